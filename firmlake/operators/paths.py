@@ -1,13 +1,14 @@
 """Shortest distances from root nodes along directed edges.
 
-A breadth-first search takes one Spark job per step, which a long chain makes unaffordable. In
-ownership data nearly every node has a single parent, so those chains are first collapsed by pointer
-doubling, in logarithmically many passes. The search then runs only over the nodes where paths meet.
+Chains are collapsed first, so the search itself runs only over the nodes where paths meet.
 """
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.chains import collapse_chains, edges_into_junctions
 from firmlake.operators.joins import lookup
 from firmlake.storage.scratch import fixpoint, materialize
 
@@ -21,61 +22,26 @@ def distances_from_roots(
     the distinct ``roots`` (node). With ``nearest_only`` a node keeps just its closest root, the
     least on ties.
     """
-    chains = _collapse_chains(edges)
-    shortcuts = materialize(_edges_into_junctions(edges, chains))
-    start = roots.select("node", F.col("node").alias("root"), F.lit(0).cast("long").alias("depth"))
-    reached = fixpoint(
-        start.withColumn("changed", F.lit(True)),
-        lambda known: _relax(known, shortcuts, nearest_only),
-    )
-    below = chains.join(reached.withColumnRenamed("node", "head"), "head")
-    return reached.unionByName(below.selectExpr("node", "root", "depth + length AS depth"))
-
-
-def _collapse_chains(edges: DataFrame) -> DataFrame:
-    """(node, head, length) for each node with one parent.
-
-    ``head`` is its nearest ancestor with no parent or several. A node on or below a ring of single
-    parents has no such ancestor; it keeps some node of the ring, which no root can reach.
-    """
-    links = (
-        edges.groupBy(F.col("dst").alias("node"))
-        .agg(F.min("src").alias("head"), F.count("*").alias("length"))
-        .where("length = 1")
-        .withColumn("arrived", F.lit(False))
+    steps = edges.selectExpr("src", "dst", "1L AS weight")
+    chains = collapse_chains(steps, operator.add)
+    shortcuts = materialize(
+        lookup(edges_into_junctions(steps), chains.toDF("head", "src", "before"), ["src"]).selectExpr(
+            "coalesce(head, src) AS src", "dst", "coalesce(before, 0) + weight AS weight"
+        )
     )
-    return fixpoint(links, _jump).drop("arrived")
+    start = roots.selectExpr("node", "node AS root", "0L AS depth", "true AS changed")
+    reached = fixpoint(start, lambda known: _relax(known, shortcuts, nearest_only))
+    return reached.unionByName(_extend(reached, chains))
 
 
-def _jump(links: DataFrame) -> DataFrame:
-    onward = links.selectExpr(
-        "node AS head", "head AS next_head", "length AS next_length", "arrived AS next_arrived"
-    )
-    return lookup(links, onward, ["head"]).selectExpr(
-        "node",
-        "coalesce(next_head, head) AS head",
-        "length + coalesce(next_length, 0) AS length",
-        "next_arrived IS NOT false AS arrived",
-        "next_arrived IS NOT false AND NOT arrived AS changed",
-    )
-
-
-def _edges_into_junctions(edges: DataFrame, chains: DataFrame) -> DataFrame:
-    """(node, dst, length): each edge into a node with several parents, from its chain's head."""
-    junctions = edges.groupBy("dst").count().where("count > 1").select("dst")
-    entering = lookup(edges, junctions, ["dst"], "left_semi")
-    return lookup(entering, chains.withColumnRenamed("node", "src"), ["src"]).selectExpr(
-        "coalesce(head, src) AS node", "dst", "coalesce(length, 0) + 1 AS length"
-    )
+def _extend(known: DataFrame, edges: DataFrame) -> DataFrame:
+    extended = edges.join(known.withColumnRenamed("node", "src"), "src")
+    return extended.selectExpr("dst AS node", "root", "depth + weight AS depth")
 
 
 def _relax(known: DataFrame, shortcuts: DataFrame, nearest_only: bool) -> DataFrame:
     """Extend the distances that just changed by one edge; a known distance beats an equal offer."""
-    offers = (
-        known.where("changed")
-        .join(shortcuts, "node")
-        .selectExpr("dst AS node", "root", "depth + length AS depth", "changed")
-    )
+    offers = _extend(known.where("changed"), shortcuts).withColumn("changed", F.lit(True))
     return (
         known.withColumn("changed", F.lit(False))
         .unionByName(offers)

@@ -9,6 +9,7 @@ what remains is treated again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.chains import collapse_chains, edges_into_junctions
 from firmlake.operators.joins import lookup, stack, with_keys
 from firmlake.storage.scratch import Snapshot, fixpoint, materialize
 
@@ -46,33 +47,50 @@ def _trimmed(edges: DataFrame) -> Snapshot:
 
 def _edges_within_classes(edges: DataFrame) -> DataFrame:
     """(src, dst, up, down) for edges whose ends agree on their least nodes up and downstream."""
-    arcs = edges.selectExpr("stack(2, 'up', src, dst, 'down', dst, src) AS (side, node, next)")
-    start = arcs.selectExpr("side", "stack(2, node, next) AS node").distinct()
+    # Both directions are searched at once, as two copies of the graph.
+    both_ways = _copy(edges, "up", "src", "dst").union(_copy(edges, "down", "dst", "src"))
     classes = (
-        fixpoint(start.withColumn("label", F.col("node")), lambda labels: _spread(labels, arcs))
-        .groupBy("node")
+        _least_ancestors(both_ways)
+        .groupBy("node.id")
         .agg(
-            F.expr("max(label) FILTER (WHERE side = 'up') AS up"),
-            F.expr("max(label) FILTER (WHERE side = 'down') AS down"),
+            F.expr("max(label.node.id) FILTER (WHERE node.side = 'up') AS up"),
+            F.expr("max(label.node.id) FILTER (WHERE node.side = 'down') AS down"),
         )
     )
-    from_class = lookup(edges, classes.withColumnRenamed("node", "src"), ["src"], "inner")
-    return with_keys(from_class, classes.withColumnRenamed("node", "dst"))
+    from_class = lookup(edges, classes.withColumnRenamed("id", "src"), ["src"], "inner")
+    return with_keys(from_class, classes.withColumnRenamed("id", "dst"))
+
+
+def _copy(edges: DataFrame, side: str, start: str, end: str) -> DataFrame:
+    """Edges from ``start`` to ``end``, weighted by the label that their end has to offer."""
+    src, dst = (F.struct(F.lit(side).alias("side"), F.col(c).alias("id")) for c in (start, end))
+    label = F.struct(F.xxhash64(end).alias("draw"), dst.alias("node"))
+    return edges.select(src.alias("src"), dst.alias("dst"), label.alias("weight"))
+
+
+def _least_ancestors(edges: DataFrame) -> DataFrame:
+    """(node, label) with the least label that reaches the node.
+
+    A chain whose head has no parent lies on no cycle, so its nodes neither get nor offer a label.
+    """
+    chains = collapse_chains(edges, F.least, around_rings=True)
+    fed = with_keys(chains, edges.selectExpr("dst AS src").distinct())
+    arcs = materialize(fed.unionByName(edges_into_junctions(edges)))
+    start = arcs.selectExpr("dst AS node", "weight AS label").distinct()
+    return fixpoint(start, lambda labels: _spread(labels.select("node", "label"), arcs))
 
 
 def _spread(labels: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Give each node the least label among its own, its neighbours' and its label's.
+    """Give each node the least label among its own, its parents' and that of its label's node.
 
-    Asking the label lets news cross a long chain in far fewer passes than it has links.
+    Asking the label's node lets news cross a long row of junctions in far fewer passes.
     """
-    labels = labels.select("side", "node", "label")
-    from_neighbours = arcs.join(labels, ["side", "node"]).select("side", "next", "label")
-    relayed = labels.join(labels.toDF("side", "label", "relayed"), ["side", "label"])
-    offers = from_neighbours.union(relayed.select("side", "node", "relayed"))
+    asking = arcs.select("src", "dst").union(labels.select("label.node", "node"))
+    offers = asking.join(labels.toDF("src", "label"), "src").selectExpr("dst", "label", "true")
     return (
         labels.withColumn("changed", F.lit(False))
-        .union(offers.withColumn("changed", F.lit(True)))
-        .groupBy("side", "node")
-        .agg(F.min(F.struct(F.xxhash64("label"), "label", "changed")).alias("best"))
-        .select("side", "node", "best.label", "best.changed")
+        .union(offers)
+        .groupBy("node")
+        .agg(F.min(F.struct("label", "changed")).alias("best"))
+        .select("node", "best.*")
     )

@@ -81,11 +81,8 @@ def plan_requests(requests: DataFrame, pages: DataFrame, downloads: DataFrame) -
         .when(F.size("members") == 0, "_empty")
     )
     first_fault = F.min(F.concat("kind", fault)).over(Window.partitionBy("request_id"))
-    return (
-        lookup(requested_archives(validate_requests(requests, pages)), inspected, ["url"])
-        .withColumn("refusal", F.coalesce(F.nullif("status", F.lit("ok")), first_fault))
-        .drop("status")
-    )
+    asked = lookup(requested_archives(validate_requests(requests, pages)), inspected, ["url"])
+    return asked.withColumn("refusal", F.coalesce(F.nullif("status", F.lit("ok")), first_fault))
 
 
 def refusals(planned: DataFrame) -> DataFrame:

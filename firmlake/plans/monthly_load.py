@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES, Entity
@@ -48,7 +48,7 @@ def load_month(
 
     Raises :class:`RequestRefused`, naming what is available instead, before anything is loaded.
     """
-    request = month_request(lake, site, ano_mes, company_shard, partner_shard)
+    request = month_request(lake.spark, site, ano_mes, company_shard, partner_shard)
     planned = acquisition.acquire(lake, request, pages, downloads)
     if refused := acquisition.refusals(planned).first():
         hint = "" if refused.available is None else f"; available: {refused.available or 'nothing'}"
@@ -57,10 +57,10 @@ def load_month(
 
 
 def month_request(
-    lake: Lake, site: str, ano_mes: str, company_shard: int | str, partner_shard: int | str
+    spark: SparkSession, site: str, ano_mes: str, company_shard: int | str, partner_shard: int | str
 ) -> DataFrame:
     """A table of one load request."""
-    return lake.spark.range(1, numPartitions=1).select(
+    return spark.range(1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         F.lit(f"{site.rstrip('/')}/").alias("base_url"),
         F.lit(ano_mes).alias("ano_mes"),
@@ -108,7 +108,17 @@ def resume(
             log.info("The load of %s has written %s", load.time, step)
             if step == stop_after:
                 return
-    _publish_gold(lake, database)
+    for entity in ENTITIES:
+        lake.bronze(entity).create_if_absent()
+        lake.silver(entity).create_if_absent()
+    publish_gold(lake, database)
+
+
+def publish_gold(lake: Lake, database: DatabaseTable | None = None) -> None:
+    """Rebuild gold from silver, and replace the rows of ``database`` with it."""
+    gold.rebuild(lake)
+    if database is not None:
+        database.replace_rows(lake.gold.read())
 
 
 def build_from_bronze(lake: Lake, bronze_rows: Mapping[Entity, DataFrame]) -> None:
@@ -156,12 +166,3 @@ def _merge_silver(entity: Entity, load: Load) -> None:
         recent = with_keys(recent, own.select(*entity.key).distinct(), nulls_match=True)
     winners = greatest_per_key(recent, entity.key, ["ano_mes", *entity.tie_breakers, "data_carga"])
     load.lake.silver(entity).replace_keys(winners, entity.key)
-
-
-def _publish_gold(lake: Lake, database: DatabaseTable | None) -> None:
-    for entity in ENTITIES:
-        lake.bronze(entity).create_if_absent()
-        lake.silver(entity).create_if_absent()
-    gold.rebuild(lake)
-    if database is not None:
-        database.replace_rows(lake.gold.read())

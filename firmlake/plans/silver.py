@@ -11,7 +11,7 @@ from firmlake.entities import PARTNERS, Entity
 from firmlake.functions import clock
 from firmlake.operators import merge
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.operators.joins import lookup, with_keys, without_keys
+from firmlake.operators.joins import lookup, mark_matches, with_keys, without_keys
 from firmlake.storage.scratch import materialize
 from firmlake.storage.table import Table
 
@@ -98,16 +98,15 @@ def backfill(
     One pass gives what upserting the months oldest first would give. Rows keep their own month and
     load time, and null keys match each other. Only keys that change are written.
     """
-    delivered = normalize(entity, bronze)
-    if months is not None:
-        delivered = delivered.where(F.col("ano_mes").isin(list(months)))
-    candidates = delivered.selectExpr("*", "true AS from_bronze", "false AS stored")
+    delivered, month = normalize(entity, bronze), F.col("ano_mes")
+    chosen = delivered if months is None else delivered.where(month.isin(list(months)))
+    candidates = chosen.selectExpr("*", "true AS from_bronze", "false AS stored")
     if table.exists():
-        # A stored row of a bronze month that is not being loaded ranks as bronze itself.
-        # Otherwise redoing one old month would roll newer rows back.
-        skipped = [] if months is None else sorted(set(_months(bronze)) - set(months))
-        ranks = {"from_bronze": F.col("ano_mes").isin(skipped), "stored": F.lit(True)}
-        candidates = candidates.unionByName(table.read().withColumns(ranks))
+        # A stored row that a later bronze month delivered still ranks as bronze. Otherwise redoing
+        # one old month would roll newer rows back.
+        later = delivered.where(month > min(months) if months else F.lit(False)).distinct()
+        standing = mark_matches(table.read(), later, "from_bronze", nulls_match=True)
+        candidates = candidates.unionByName(standing.withColumn("stored", F.lit(True)))
     order = ["from_bronze", *entity.recency, "stored"]
     winners = greatest_per_key(candidates, entity.key, order, n_stored=F.count_if("stored"))
     table.replace_keys(winners.where("NOT stored OR n_stored > 1"), entity.key)

@@ -37,10 +37,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpacked files that answer each request. Refused requests are reported."""
-    tables = Inputs(spark, data_dir)
-    planned = acquisition.acquire(
-        Lake.fresh(spark), tables["load_requests"], tables["index_pages"], tables["zip_downloads"]
-    )
+    planned = acquisition.acquire(Lake.fresh(spark), *Inputs(spark, data_dir).deliveries())
     return acquisition.served_members(planned)
 
 

@@ -16,14 +16,14 @@ def monthly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, lake, database = Inputs(spark, data_dir), Lake.fresh(spark), export_target(spark)
     for entity in ENTITIES:
         working_copy(lake, tables, entity)
-    monthly_load.load_requests(lake, *_deliveries(tables), database)
+    monthly_load.load_requests(lake, *tables.deliveries(), database)
     return lake.gold.read().where("cnpj IS NOT NULL")
 
 
 def monthly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of a lake whose load stopped between the two silver tables and was started again."""
     tables, lake = Inputs(spark, data_dir), Lake.fresh(spark)
-    monthly_load.load_requests(lake, *_deliveries(tables), stop_after=COMPANIES.silver_name)
+    monthly_load.load_requests(lake, *tables.deliveries(), stop_after=COMPANIES.silver_name)
     monthly_load.resume(Lake(spark, lake.root), tables["zip_downloads"])
     return load_audits.table_sizes(lake)
 
@@ -36,7 +36,3 @@ def lake_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAKE_FIRST_LOAD_SQL = gold_sql(NEWEST_COMPANIES_SQL, NEWEST_PARTNERS_SQL)
-
-
-def _deliveries(tables: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tables["load_requests"], tables["index_pages"], tables["zip_downloads"]

@@ -29,6 +29,10 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def deliveries(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Load requests, fetched listings and downloads."""
+        return self["load_requests"], self["index_pages"], self["zip_downloads"]
+
     def bronze(self) -> dict[Entity, DataFrame]:
         return {entity: self[entity.bronze_name] for entity in ENTITIES}
 

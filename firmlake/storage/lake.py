@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmlake import schemas
-from firmlake.entities import Entity
+from firmlake.entities import ENTITIES, Entity
 from firmlake.storage import scratch
 from firmlake.storage.table import Table
 
@@ -39,6 +39,14 @@ class Lake:
     def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
+    @property
+    def pages(self) -> Table:
+        return self.table("raw/index_pages", schemas.PAGES)
+
+    @property
+    def downloads(self) -> Table:
+        return self.table("raw/zip_downloads", schemas.DOWNLOADS)
+
     def bronze(self, entity: Entity) -> Table:
         return self.table(f"bronze/{entity.kind}", entity.bronze_schema, self.bronze_partitions)
 
@@ -49,6 +57,14 @@ class Lake:
     def gold(self) -> Table:
         return self.table(f"gold/{GOLD_NAME}", schemas.GOLD)
 
+    def layers(self) -> dict[str, Table]:
+        """The five main tables by name."""
+        return {
+            **{entity.bronze_name: self.bronze(entity) for entity in ENTITIES},
+            **{entity.silver_name: self.silver(entity) for entity in ENTITIES},
+            "gold": self.gold,
+        }
+
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``rows`` as the table ``name``, replacing an earlier version, and read it back."""
         table = self.table(name, rows.schema, partition_by)

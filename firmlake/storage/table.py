@@ -147,8 +147,9 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
         reader.parquet(self.path).createTempView(view)
         partition = ", ".join(f"{name} = ?" for name in self.partition_by)
-        nothing = f"SELECT * EXCEPT ({', '.join(self.partition_by)}) FROM {view} WHERE false"
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
+        statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} WHERE false"
         try:
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) {nothing}", values)
+            self.spark.sql(statement, values)
         finally:
             self.spark.catalog.dropTempView(view)
