@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, in the manner of Boruvka.
 
-In each pass every node merges into whichever of itself and its neighbours has the least hash. That
-shrinks the graph by a constant factor whatever its shape, so a chain of any length takes
-logarithmically many passes, each cheaper than the last.
+In each pass every node points to its neighbour with the least hash. Following these pointers soon
+leads to two nodes that point to each other, and all that reach such a pair merge. A pass shrinks a
+chain to a quarter and a star to a point, so any graph takes logarithmically many passes, each much
+cheaper than the last.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from firmlake.operators.joins import lookup
 from firmlake.storage.scratch import Snapshot, materialize
 
+# Hashes fall along the pointers, so hardly any node is further than this from its pair.
+_HOPS = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` with a column ``component``: one node that stands for all that are connected.
@@ -42,17 +46,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("leader"))
-
-    return (
-        edges.select(
-            F.explode(F.array("src", "dst")).alias("node"),
-            F.least(drawn("src"), drawn("dst")).alias("best"),
-        )
-        .groupBy("node")
-        .agg(F.min("best")["leader"].alias("leader"))
+    def draw(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+
+    pointers = (
+        edges.selectExpr("stack(2, src, dst, dst, src) AS (here, neighbour)")
+        .groupBy("here")
+        .agg(F.min(draw("neighbour"))["id"].alias("next"))
     )
+    walks = pointers.withColumn("node", F.col("here"))
+    for _ in range(_HOPS):
+        moved = walks.selectExpr("node", "next AS here")
+        walks = lookup(moved, pointers, ["here"], nulls_match=True)
+    return walks.select("node", F.least(draw("here"), draw("next"))["id"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

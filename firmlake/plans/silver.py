@@ -107,9 +107,16 @@ def backfill(
         later = delivered.where(month > min(months) if months else F.lit(False)).distinct()
         standing = mark_matches(table.read(), later, "from_bronze", nulls_match=True)
         candidates = candidates.unionByName(standing.withColumn("stored", F.lit(True)))
-    order = ["from_bronze", *entity.recency, "stored"]
-    winners = greatest_per_key(candidates, entity.key, order, n_stored=F.count_if("stored"))
-    table.replace_keys(winners.where("NOT stored OR n_stored > 1"), entity.key)
+    version = F.struct(*entity.recency)
+    winners = greatest_per_key(
+        candidates,
+        entity.key,
+        ["from_bronze", *entity.recency],
+        n_stored=F.count_if("stored"),
+        stored_version=F.max(F.when(F.col("stored"), version)),
+    )
+    changed = (F.col("n_stored") != 1) | (F.col("stored_version") != version)
+    table.replace_keys(winners.where(changed), entity.key)
 
 
 def delete_departed_partners(table: Table, bronze: DataFrame) -> None:
