@@ -14,10 +14,11 @@ from firmlake import queries
 from firmlake.entities import ENTITIES
 from firmlake.functions.delimited import SEPARATOR
 from firmlake.plans import bronze, crawl, monthly_load, silver
+from firmlake.queries import streams
 from firmlake.session import build_session
 from firmlake.sources.inputs import Inputs
 from firmlake.sources.web import WebClient
-from firmlake.storage import csv_file
+from firmlake.storage import csv_file, scratch
 from firmlake.storage.database import DatabaseTable
 from firmlake.storage.lake import GOLD_NAME, Lake
 
@@ -31,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("firmlake").setLevel(options.log_level.upper())
     spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
-        options.command(spark, options)
+        with scratch.cleaned_up():
+            options.command(spark, options)
     except monthly_load.RequestRefused as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -87,6 +89,16 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     monthly_load.publish_gold(lake, _database(spark))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many loads have left in a table."""
+    Lake(spark, options.lake).layers()[options.table].compact()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Let a stream take up the input files that have arrived since its last run."""
+    named_queries()[options.name](spark, options.inputs, Lake(spark, options.lake))
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print some rows of a lake table, or write them to one CSV file."""
     table = Lake(spark, options.lake).layers()[options.table]
@@ -98,7 +110,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query over a folder of input tables."""
+    """Run a named query over a lake or a folder of input tables."""
     result = named_queries()[options.name](spark, options.inputs)
     if options.output:
         result.write.parquet(options.output)
@@ -148,6 +160,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("backfill", _backfill).add_argument("--months", nargs="+", help="by default all")
 
+    add("compact", _compact).add_argument("table", choices=monthly_load.STEPS)
+
+    known = dict(sorted(named_queries().items()))
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=[name for name in known if hasattr(streams, name)])
+    stream.add_argument("--inputs", required=True)
+
     show = add("show", _show)
     show.add_argument("table", choices=[*monthly_load.STEPS, "gold"])
     show.add_argument("--month", help="only this month of a bronze or silver table")
@@ -155,7 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--csv", help="the file to write")
 
     query = add("query", _query, needs_lake=False)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in known.items())
+    query.add_argument("name", choices=known, metavar="NAME")
     query.add_argument("--inputs", required=True)
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -22,6 +22,7 @@ class Entity:
     kind: str
     file_suffix: str
     fields: StructType
+    name_column: str
     cleaners: Mapping[str, Callable[[Column], Column]]
     key: tuple[str, ...]
     tie_breakers: tuple[str, ...]
@@ -63,6 +64,7 @@ COMPANIES = Entity(
     kind="empresas",
     file_suffix="EMPRECSV",
     fields=schemas.COMPANY,
+    name_column="razao_social",
     cleaners={
         "cnpj": cleaning.trimmed_or_null,
         "razao_social": cleaning.upper_single_spaced,
@@ -85,6 +87,7 @@ PARTNERS = Entity(
     kind="socios",
     file_suffix="SOCIOCSV",
     fields=schemas.PARTNER,
+    name_column="nome_socio",
     cleaners={
         "cnpj": cleaning.trimmed_or_null,
         "tipo_socio": cleaning.plain_integer,

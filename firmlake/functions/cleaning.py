@@ -1,13 +1,19 @@
 """Rules that turn delivered text into typed values. A bad value gives null, never an error."""
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What counts as a number. Spark's casts alone also take "NaN", "3d", hexadecimal and control codes.
+# What counts as a number. Spark's casts alone also take "NaN", "3d", hexadecimal and control codes,
+# and they spend an exception on every value that they refuse.
 _INTEGER = r"^\s*+[+-]?\d++\s*+\z"
-_DECIMAL = r"^\s*+([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
+_DECIMAL = r"^\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
+# ASCII white space other than a lone space.
+_UNTIDY_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
 
 
 def trimmed_or_null(text: Column) -> Column:
@@ -17,8 +23,9 @@ def trimmed_or_null(text: Column) -> Column:
 
 def upper_single_spaced(text: Column) -> Column:
     """Upper case with each run of ASCII white space as one space. The ends are not trimmed."""
-    # A lone space is not matched, so a tidy name is never rebuilt.
-    return F.upper(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    # Nearly all names are tidy, and finding that out costs far less than running the pattern.
+    untidy = reduce(operator.or_, map(text.contains, _UNTIDY_SPACING))
+    return F.upper(F.when(untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
 
 
 def digits(text: Column) -> Column:
@@ -33,7 +40,7 @@ def digits_and_mask(text: Column) -> Column:
 
 def embedded_integer(text: Column) -> Column:
     """The integer left when all but digits and hyphens is dropped: 'NJ 2062' gives 2062."""
-    return F.regexp_replace(text, "[^0-9-]", "").try_cast("int")
+    return F.coalesce(plain_integer(text), plain_integer(F.regexp_replace(text, "[^0-9-]", "")))
 
 
 def plain_integer(text: Column) -> Column:
@@ -44,7 +51,7 @@ def plain_integer(text: Column) -> Column:
 def decimal_comma_number(text: Column) -> Column:
     """A finite number written with thousands dots and a decimal comma, such as '1.234,56'."""
     pointed = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
-    number = F.regexp_extract(pointed, _DECIMAL, 1).try_cast("double")
+    number = F.regexp_substr(pointed, F.lit(_DECIMAL)).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

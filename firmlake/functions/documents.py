@@ -12,6 +12,7 @@ PERSON_PARTNER = 2
 # The register's placeholders for a foreigner's document: whole, and as seen through a mask.
 FOURTEEN_NINES = "99999999999999"
 SIX_NINES = "999999"
+_SIX_NINES_AMONG_DIGITS = r"9(?:\D*+9){5}"
 
 # Forms of a cleaned document; the first that fits names it.
 _SHAPES = {
@@ -25,10 +26,10 @@ _SHAPES = {
 
 def foreign_rule(document: Column, partner_type: Column) -> Column:
     """The rule that marks a partner as foreign, 'fourteen_nines' or 'six_nines'; else null."""
-    number = digits(document)
-    return F.when(number == FOURTEEN_NINES, "fourteen_nines").when(
-        (partner_type == PERSON_PARTNER) & number.contains(SIX_NINES), "six_nines"
+    rule = F.when(digits(document) == FOURTEEN_NINES, "fourteen_nines").when(
+        partner_type == PERSON_PARTNER, "six_nines"
     )
+    return F.when(document.rlike(_SIX_NINES_AMONG_DIGITS), rule)
 
 
 def is_foreign(document: Column, partner_type: Column) -> Column:

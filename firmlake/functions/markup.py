@@ -55,7 +55,11 @@ def unescape_attribute(value: Column) -> Column:
 
 def _decode_piece(piece: Column) -> Column:
     named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), piece)
-    return F.when(piece.startswith("&#"), _decode_number(piece)).otherwise(F.coalesce(named, piece))
+    return (
+        F.when(piece.startswith("&#"), _decode_number(piece))
+        .when(piece.startswith("&"), F.coalesce(named, piece))
+        .otherwise(piece)
+    )
 
 
 def _decode_number(escape: Column) -> Column:

@@ -5,6 +5,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a decoder leaves in place of bytes that it cannot read.
+LOST_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+
 # The capital letters of the Latin blocks that decompose into a plain letter and accents.
 _ACCENTED = "".join(
     letter
@@ -20,12 +23,12 @@ _PARTICLES = ["DA", "DAS", "DE", "DO", "DOS", "E"]
 def folded(name: Column) -> Column:
     """The name without accents and with single plain spaces; null if it is blank."""
     plain = F.regexp_replace(F.translate(name, _ACCENTED, _PLAIN), r"\p{M}", "")
-    return F.nullif(_tidy(plain), F.lit(""))
+    return F.nullif(tidy(plain), F.lit(""))
 
 
 def garbled(name: Column) -> Column:
     """The name as it reads after its Latin-1 bytes were taken for UTF-8."""
-    return F.regexp_replace(_tidy(name), r"\P{ASCII}", "\N{REPLACEMENT CHARACTER}")
+    return F.regexp_replace(name, r"\P{ASCII}", LOST_CHARACTER)
 
 
 def abbreviated(folded_name: Column) -> Column:
@@ -38,5 +41,6 @@ def is_distinctive(folded_name: Column) -> Column:
     return F.size(F.array_except(F.split(folded_name, " "), F.lit(_PARTICLES))) >= 3
 
 
-def _tidy(name: Column) -> Column:
+def tidy(name: Column) -> Column:
+    """The name with single plain spaces between its words and none at its ends."""
     return F.trim(F.regexp_replace(name, r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " "))

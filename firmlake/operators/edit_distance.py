@@ -1,8 +1,8 @@
 """An exact edit-distance self-join within groups, of which some may be huge.
 
 If two texts are at most k edits apart and one is cut into k + 1 segments, the other holds one of
-them unchanged and nearly in place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). What remains of
-both texts without that segment is again at most k edits apart. So a crowded bucket is split by
+them unchanged and nearly in place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). What remains
+of both texts without that segment is again at most k edits apart. So a crowded bucket is split by
 shared segment, again and again, until every bucket is small enough to compare directly. Texts of
 any length are compared whole, and no candidate is cut off.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup, stack
-from firmlake.storage.scratch import Snapshot
+from firmlake.storage.scratch import Snapshot, materialize
 
 # A bucket is compared directly once that takes no more than this many comparisons per row.
 COMPARISONS_PER_ROW = 32
@@ -40,7 +40,9 @@ def close_pairs(
         compared.append(_compare(sized.rows.where("NOT crowded"), max_distance))
         if not sized.count:
             return stack(compared).distinct()
-        rows = _split(_without_common_ends(sized.rows.where("crowded")), max_distance)
+        # A bucket's rows were stored next to each other, and splitting multiplies them.
+        crowded = _without_common_ends(sized.rows.where("crowded")).repartition("bucket", "text")
+        rows = _split(crowded, max_distance)
 
 
 def _mark_crowded(rows: DataFrame, max_distance: int, comparisons_per_row: int) -> DataFrame:
@@ -79,7 +81,10 @@ def _without_common_ends(rows: DataFrame) -> DataFrame:
         _common_start(F.min("rest"), F.max("rest")).alias("head"),
         _common_start(F.min(backwards), F.max(backwards)).alias("tail"),
     )
-    shared = extremes.selectExpr("bucket", "head", "least(head + tail, shortest) AS n_shared")
+    # Once Spark knows how few crowded buckets there are, it does not shuffle their rows together.
+    shared = materialize(
+        extremes.selectExpr("bucket", "head", "least(head + tail, shortest) AS n_shared")
+    )
     middle = F.expr("substr(rest, head + 1, length(rest) - n_shared)")
     return lookup(rows, shared, ["bucket"], "inner").withColumn("rest", middle)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup
+from firmlake.operators.joins import lookup, with_keys
 from firmlake.storage.scratch import materialize
 
 # Longer chains of joins cost more to plan, and more to redo after losing an executor.
@@ -21,13 +21,18 @@ def upstream_scores(edges: DataFrame, iterations: int, damping: float) -> DataFr
     base = 1 - damping
     new_score = (base + damping * F.sum(F.col("score") / F.col("n_in"))).alias("score")
 
-    # A node that points nowhere receives nothing, so it needs no row until the end.
-    scored = weighted.withColumn("score", F.lit(1.0))
+    def with_scores(links: DataFrame, scores: DataFrame | None) -> DataFrame:
+        if scores is None:
+            return links.withColumn("score", F.lit(1.0))
+        return lookup(links, scores, ["dst"]).fillna(base, "score")
+
+    # Until the last iteration only relays matter: the few nodes that both receive and pass on.
+    from_relays, scores = materialize(with_keys(weighted, fan_in.selectExpr("dst AS src"))), None
     for done in range(1, iterations):
-        scores = scored.groupBy(F.col("src").alias("dst")).agg(new_score)
+        scores = with_scores(from_relays, scores).groupBy(F.col("src").alias("dst")).agg(new_score)
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        scored = lookup(weighted, scores, ["dst"]).fillna(base, "score")
 
+    scored = with_scores(weighted, scores)
     ends = scored.selectExpr("stack(2, src, score, 1, dst, 0D, 0) AS (node, score, is_out)", "n_in")
     return ends.groupBy("node").agg(new_score, F.sum("is_out").alias("n_out"))

@@ -41,7 +41,7 @@ def without_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) ->
 def mark_matches(
     rows: DataFrame, keys: DataFrame, flag: str, nulls_match: bool = False
 ) -> DataFrame:
-    """All rows, with a boolean column ``flag`` for those that equal one of the distinct ``keys``."""
+    """All rows, with the column ``flag`` true where they equal one of the distinct ``keys``."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", nulls_match)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 

@@ -22,7 +22,8 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
         .select(F.coalesce("_replacement", F.struct(*columns)).alias("_row"))
         .select("_row.*")
     )
-    return standing.unionByName(without_keys(source, target.select(*key).distinct()))
+    inserted = source.join(target.select(*key).distinct(), list(key), "left_anti")
+    return standing.unionByName(inserted)
 
 
 def replace_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

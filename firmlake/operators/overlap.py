@@ -30,7 +30,7 @@ def overlapping_sets(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFram
 
 
 def _ranked(members: DataFrame, side: str) -> DataFrame:
-    """Turn ``side`` into a (degree, id) struct. What occurs once lies on no cycle and is left out."""
+    """Turn ``side`` into a (degree, id) struct. What occurs once is on no cycle, so it goes."""
     degrees = members.groupBy(side).agg(F.count("*").alias("degree")).where("degree > 1")
     rank = F.struct("degree", F.col(side).alias("id"))
     return lookup(members, degrees, [side], "inner").withColumn(side, rank).drop("degree")

@@ -24,8 +24,9 @@ def distances_from_roots(
     """
     steps = edges.selectExpr("src", "dst", "1L AS weight")
     chains = collapse_chains(steps, operator.add)
+    into_junctions = edges_into_junctions(steps)
     shortcuts = materialize(
-        lookup(edges_into_junctions(steps), chains.toDF("head", "src", "before"), ["src"]).selectExpr(
+        lookup(into_junctions, chains.toDF("head", "src", "before"), ["src"]).selectExpr(
             "coalesce(head, src) AS src", "dst", "coalesce(before, 0) + weight AS weight"
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.operators.joins import lookup, mark_matches
+from firmlake.operators.joins import lookup, mark_matches, with_keys
 from firmlake.plans import listings
 from firmlake.sources import archives
 from firmlake.storage.lake import Lake
@@ -131,6 +131,41 @@ def download_health(downloads: DataFrame) -> DataFrame:
     return mark_matches(rated, latest_downloads(downloads).select("download_id"), "is_latest")
 
 
+def reissues(downloads: DataFrame) -> DataFrame:
+    """Addresses whose last sound download holds other lines than their first, and by how many.
+
+    The monthly job takes each address once, so it may have loaded the outdated issue. A mere retry,
+    or the same lines packed or ordered otherwise, is no reissue.
+    """
+    repeated = materialize(downloads.groupBy("url").count().where("count > 1").select("url"))
+    arrival = F.struct("downloaded_at", "download_id")
+    issues = materialize(
+        archives.list_members(with_keys(downloads, repeated))
+        .where("members IS NOT NULL")
+        .groupBy("url")
+        .agg(
+            F.min_by("download_id", arrival).alias("first_download_id"),
+            F.max_by("download_id", arrival).alias("last_download_id"),
+        )
+        .where("first_download_id != last_download_id")
+    )
+    signed = issues.selectExpr(
+        "url", "stack(2, first_download_id, -1, last_download_id, 1) AS (download_id, sign)"
+    )
+    differences = (
+        archives.read_lines(with_content(signed, downloads), latin1_fallback=True)
+        .groupBy("url", "line")
+        .agg(F.sum("sign").alias("gain"))
+        .where("gain != 0")
+        .groupBy("url")
+        .agg(
+            F.expr("sum(greatest(gain, 0)) AS n_lines_added"),
+            F.expr("sum(greatest(-gain, 0)) AS n_lines_removed"),
+        )
+    )
+    return issues.join(differences, "url")
+
+
 def backlog(pages: DataFrame, downloads: DataFrame, requests: DataFrame) -> DataFrame:
     """The offered archives that never arrived, with how often and since when they are asked for."""
     archive = ["base_url", "ano_mes", "file_name", "kind"]

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from os import PathLike
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES, Entity
@@ -34,7 +34,22 @@ def ingest_files(
 ) -> None:
     """Append the headerless files of one month and shard to ``table``."""
     rows = read_files(table.spark, paths, entity.file_schema, separator, encoding)
-    append_load(table, rows.withColumns({"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}), load_time)
+    delivery = {"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}
+    append_load(table, rows.withColumns(delivery), load_time)
+
+
+def ingest_folder(
+    table: Table, entity: Entity, folder: str, load_time: datetime | None = None
+) -> None:
+    """Append many months and shards in one scan, from files in ``folder/ano_mes=M/lote=S/``."""
+    rows = read_files(table.spark, [folder], entity.file_schema)
+
+    def folder_value(name: str) -> Column:
+        # Taken from the path as text, since Spark would guess a type and read shard '01' as 1.
+        found = F.regexp_substr("_metadata.file_path", F.lit(f"(?<=/{name}=)[^/]+"))
+        return F.coalesce(found, F.raise_error(f"A file in {folder} lies in no {name}= folder."))
+
+    append_load(table, rows.withColumns({name: folder_value(name) for name in BY_SHARD}), load_time)
 
 
 def ingest_lines(
@@ -61,7 +76,8 @@ def append_load(table: Table, rows: DataFrame, load_time: datetime | None = None
         month = F.col("ano_mes")
         misplaced = F.raise_error(F.concat(F.lit(f"{table.path} cannot take rows of "), month))
         checked = F.when(month == folder["month"], month).otherwise(misplaced)
-        table, stamped = replace(table, path=folder["table"]), stamped.withColumn("ano_mes", checked)
+        stamped = stamped.withColumn("ano_mes", checked)
+        table = replace(table, path=folder["table"])
     table.append(stamped)
 
 

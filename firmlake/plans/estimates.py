@@ -36,13 +36,13 @@ def distinct_counts(bronze_partners: DataFrame) -> DataFrame:
 
     sketches = [sketch(source).alias(name) for name, source in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return (
-        PARTNERS.clean(bronze_partners)
-        .groupBy("ano_mes", "lote")
-        .agg(F.count("*").alias("n_rows"), *sketches)
-        .rollup("ano_mes", "lote")
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
-    )
+    totals = [F.expr("coalesce(sum(n_rows), 0) AS n_rows"), *estimates]
+    shard = ["ano_mes", "lote"]
+    cleaned = PARTNERS.clean(bronze_partners)
+    shards = cleaned.groupBy(*shard).agg(F.count("*").alias("n_rows"), *sketches)
+    parts = shards.groupingSets([shard, ["ano_mes"]], *shard).agg(*totals)
+    # Unlike a rollup, this has its overall row even for an empty table.
+    return parts.unionByName(shards.agg(*totals), allowMissingColumns=True)
 
 
 def capital_quantiles(bronze_companies: DataFrame) -> DataFrame:

@@ -121,5 +121,5 @@ def refresh(
             "old.qtde_socios AS old_qtde_socios",
         )
     )
-    table.upsert(changes, ["cnpj"])
+    table.replace_keys(changes, ["cnpj"])
     return changes

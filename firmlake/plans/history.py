@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from firmlake.entities import COMPANIES, PARTNERS
 from firmlake.operators.dedupe import greatest_per_key
+from firmlake.operators.joins import lookup
 from firmlake.plans import gold
+from firmlake.storage.scratch import materialize
 
 _ATTRIBUTES = sorted(COMPANIES.tie_breakers)
 
@@ -42,6 +44,22 @@ def company_versions(bronze_companies: DataFrame) -> DataFrame:
     )
 
 
+def vanished_companies(bronze_companies: DataFrame) -> DataFrame:
+    """Companies that a later month's delivery of their own shard, ``missed_ano_mes``, leaves out.
+
+    A company whose shard has not come since it was last seen is not among them.
+    """
+    named = COMPANIES.clean(bronze_companies).where("cnpj IS NOT NULL")
+    last_seen = greatest_per_key(named, ["cnpj"], ["ano_mes", "data_carga", "lote"])
+    shards = bronze_companies.select("lote", "ano_mes").distinct().groupBy("lote")
+    newest = materialize(shards.agg(F.max("ano_mes").alias("missed_ano_mes")))
+    return (
+        lookup(last_seen, newest, ["lote"], "inner")
+        .where("ano_mes < missed_ano_mes")
+        .selectExpr("cnpj", "lote", "ano_mes AS last_ano_mes", "missed_ano_mes")
+    )
+
+
 def partner_turnover(bronze_partners: DataFrame) -> DataFrame:
     """Per company and month but its first: the documents that joined, left and stayed.
 

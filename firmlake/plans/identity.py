@@ -42,7 +42,8 @@ _MENTION = ["cnpj", "tipo_socio", "nome_socio", "documento_socio"]
 
 def resolve_partners(bronze_partners: DataFrame, partners: DataFrame) -> DataFrame:
     """Every mention with its ``partner_id``, that partner's usual name, and the ``evidence``."""
-    mentions = materialize(_mentions(silver.normalize(PARTNERS, bronze_partners).union(partners)))
+    rows = silver.normalize(PARTNERS, bronze_partners).unionByName(partners)
+    mentions = materialize(_mentions(rows))
     families = materialize(_name_families(mentions))
     documented = materialize(_by_document(mentions, families))
     resolved = materialize(_by_context(documented, families))
@@ -72,7 +73,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
     visible = F.when(shape == "person", F.substring(digits, 4, 6)).when(
         (shape != "nines") & (F.length(digits) == 6), digits
     )
-    document = F.col("documento_socio")
+    document, name = F.col("documento_socio"), names.folded(F.col("nome_socio"))
     return (
         rows.groupBy(*_MENTION)
         .agg(
@@ -81,7 +82,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
         .withColumns({"digits": cleaning.digits(document), "shape": documents.shape(document)})
-        .withColumns({"name": names.folded(F.col("nome_socio")), "whole": whole, "visible": visible})
+        .withColumns({"name": name, "whole": whole, "visible": visible})
         .drop("digits", "shape")
     )
 
@@ -102,8 +103,9 @@ def _name_families(mentions: DataFrame) -> DataFrame:
 
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     slips = close_pairs(texts, MAX_SLIPS).where(F.col("distance") * LETTERS_PER_SLIP <= longer)
-    other_forms = F.array(names.abbreviated(F.col("name")), names.garbled(F.col("nome_socio")))
-    respelt = with_keys(spellings.select("scope", "name", F.explode(other_forms).alias("text")), texts)
+    garbled = names.garbled(names.tidy(F.col("nome_socio")))
+    other_form = F.explode(F.array(names.abbreviated(F.col("name")), garbled))
+    respelt = with_keys(spellings.select("scope", "name", other_form.alias("text")), texts)
     ties = slips.drop("distance").union(respelt).select(
         F.concat("scope", "text_a").alias("src"), F.concat("scope", "text_b").alias("dst")
     )
@@ -153,7 +155,7 @@ def _by_context(mentions: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _adopt(rows: DataFrame, donors: DataFrame, value: str, key: list[str], name: str) -> DataFrame:
-    """Give ``rows`` the column ``name``: the ``value`` of the donors with their key, if they agree."""
+    """Give ``rows`` a column ``name``: the ``value`` on which the donors with their key agree."""
     offers = (
         donors.where(F.col(value).isNotNull())
         .groupBy(*key)

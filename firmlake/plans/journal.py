@@ -4,6 +4,7 @@ A load's list of archives is stored before any of its rows, and every step leave
 it ends. That is all a later start needs in order to carry on.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,6 +14,8 @@ from firmlake.storage import files
 from firmlake.storage.lake import Lake
 from firmlake.storage.scratch import Snapshot
 
+log = logging.getLogger(__name__)
+
 _FOLDER = "control/loads"
 _NAME_FORMAT = "%Y%m%dT%H%M%S%fZ"
 _LISTED = "listed"
@@ -40,18 +43,20 @@ class Load:
     def archives(self) -> DataFrame:
         return _read_archives([self])
 
-    def has_passed(self, step: str) -> bool:
-        return files.exists(self.lake.spark, f"{self.folder}/{step}")
+    def markers(self) -> set[str]:
+        return set(files.children(self.lake.spark, f"{self.folder}/markers"))
 
     def mark(self, step: str) -> None:
-        files.touch(self.lake.spark, f"{self.folder}/{step}")
+        files.touch(self.lake.spark, f"{self.folder}/markers/{step}")
+        log.info("The load of %s has reached %s", self.time, step)
 
 
 def loads(lake: Lake) -> list[Load]:
     """The lake's loads, oldest first. One whose list was not written to the end never began."""
     names = files.children(lake.spark, lake.path(_FOLDER))
-    found = (Load(lake, datetime.strptime(name, _NAME_FORMAT).replace(tzinfo=UTC)) for name in names)
-    return [load for load in found if load.has_passed(_LISTED)]
+    times = (datetime.strptime(name, _NAME_FORMAT).replace(tzinfo=UTC) for name in names)
+    found = (Load(lake, time) for time in times)
+    return [load for load in found if _LISTED in load.markers()]
 
 
 def register(lake: Lake, archives: DataFrame) -> None:

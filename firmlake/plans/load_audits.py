@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.entities import COMPANIES, ENTITIES, PARTNERS, Entity
-from firmlake.functions import clock
-from firmlake.operators.joins import lookup, mark_matches, stack
+from firmlake.functions import clock, names
+from firmlake.operators.joins import lookup, stack
 from firmlake.storage.lake import Lake
 from firmlake.storage.scratch import materialize
 
+SHORT_LOAD_SHARE = 0.75
+
 
 def load_sizes(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """(table_name, ano_mes, lote, data_carga, n_rows) for every load of the given bronze tables."""
@@ -50,6 +52,21 @@ def describe_loads(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
+def short_loads(bronze: Mapping[Entity, DataFrame], share: float = SHORT_LOAD_SHARE) -> DataFrame:
+    """Loads with less than ``share`` of the rows that their shard usually has, month after month.
+
+    They were probably cut short. ``was_rerun`` tells whether the shard's month was loaded again.
+    """
+    shard = Window.partitionBy("table_name", "lote")
+    delivery = Window.partitionBy("table_name", "lote", "ano_mes")
+    compared = load_sizes(bronze).select(
+        "*",
+        F.median("n_rows").over(shard).alias("usual_rows"),
+        (F.col("data_carga") < F.max("data_carga").over(delivery)).alias("was_rerun"),
+    )
+    return compared.where(F.col("n_rows") < share * F.col("usual_rows"))
+
+
 def shard_completeness(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """For every known month and shard label, the rows of each table's latest load there."""
 
@@ -95,7 +112,7 @@ def column_profile(entity: Entity, bronze: DataFrame) -> DataFrame:
             F.sum("count").alias("n_rows"),
             rows_where(value.isNull()).alias("n_null"),
             rows_where(F.trim(value) == "").alias("n_blank"),
-            rows_where(value.contains("\N{REPLACEMENT CHARACTER}")).alias("n_garbled"),
+            rows_where(value.contains(names.LOST_CHARACTER)).alias("n_garbled"),
             F.count(value).alias("n_distinct"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -105,9 +122,10 @@ def column_profile(entity: Entity, bronze: DataFrame) -> DataFrame:
 def reconcile(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per shard, its rows divided into unusable keys, known keys, new keys and repeats."""
     keys = entity.clean(bronze).groupBy("ano_mes", "lote", *entity.key).count()
-    unusable, copies, known = entity.has_null_key(), F.col("count"), F.col("known")
+    stored = silver.select(*entity.key).distinct().withColumn("stored", F.lit(True))
+    unusable, copies, known = entity.has_null_key(), F.col("count"), F.col("stored").isNotNull()
     return (
-        mark_matches(keys, silver.select(*entity.key).distinct(), "known")
+        keys.join(stored, list(entity.key), "left")
         .groupBy(F.lit(entity.bronze_name).alias("table_name"), "ano_mes", "lote")
         .agg(
             F.sum(copies).alias("n_rows"),

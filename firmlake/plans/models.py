@@ -72,7 +72,7 @@ def impute_partner_types(partners: DataFrame) -> DataFrame:
 
 
 def held_out_scores(predictions: DataFrame) -> DataFrame:
-    """(label, n_rows, accuracy) over the held-out rows: per label, and overall under a null label."""
+    """(label, n_rows, accuracy) of the held-out rows, per label and, under null, overall."""
     accuracy = F.avg((F.col("predicted") == F.col("truth")).cast("double"))
     return (
         predictions.where("split = 'test'")
@@ -97,12 +97,12 @@ def segment_companies(
     )
     axes = ["log_capital", "log_partners"]
     features = array_to_vector(F.array(*axes))
+    means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01, seed=SEED)
     # Capital is mostly declared in even amounts, so there are far fewer points than companies.
     distinct = Snapshot.counted(points.groupBy(*axes).count())
     with distinct as weighted:
         if not distinct.count:
             return points.withColumn("segment", F.lit(0))
-        means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01, seed=SEED)
         model = means.fit(weighted.withColumn("features", features))
     return model.transform(points.withColumn("features", features)).drop("features")
 
@@ -131,13 +131,14 @@ def _classify(examples: DataFrame, classifier: Classifier, labels: Sequence[str]
         if stored.count:
             index = (F.array_position(classes, F.col("label")) - 1).cast("double")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-            training = rows.where("split = 'train'")
-            model = classifier.fit(training.select("features", index.alias("label", metadata=nominal)))
+            target = index.alias("label", metadata=nominal)
+            model = classifier.fit(rows.where("split = 'train'").select("features", target))
             predicted = model.transform(rows)
         else:
             predicted = rows.withColumn("prediction", F.lit(0))
         chosen = classes[F.col("prediction").cast("int")].alias("predicted")
         predictions = materialize(predicted.select(*rows.drop("features").columns, chosen))
     for label, n_rows, accuracy in held_out_scores(predictions).collect():
-        log.info("Held-out accuracy for %s: %.3f of %d rows", label or "all labels", accuracy, n_rows)
+        scope = label or "all labels"
+        log.info("Held-out accuracy for %s: %.3f of %d rows", scope, accuracy, n_rows)
     return predictions

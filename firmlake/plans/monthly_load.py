@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from firmlake.entities import ENTITIES, Entity
 from firmlake.functions import clock
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.operators.joins import with_keys
 from firmlake.plans import acquisition, bronze, gold, journal, silver
 from firmlake.plans.journal import Load
+from firmlake.session import side_by_side
 from firmlake.sources import archives
 from firmlake.sources.delimited import split_lines
+from firmlake.storage import scratch
 from firmlake.storage.database import DatabaseTable
 from firmlake.storage.lake import Lake
 
@@ -34,6 +35,7 @@ class RequestRefused(ValueError):
     """The month or an archive that was asked for is not available."""
 
 
+@scratch.cleaned_up()
 def load_month(
     lake: Lake,
     site: str,
@@ -70,6 +72,7 @@ def month_request(
     )
 
 
+@scratch.cleaned_up()
 def load_requests(
     lake: Lake,
     requests: DataFrame,
@@ -95,19 +98,12 @@ def resume(
     stop_after: str | None = None,
 ) -> None:
     """Do the steps that the lake's journal shows to be open, then rebuild and export gold."""
-    actions = {
-        **{entity.bronze_name: partial(_append_bronze, entity, downloads) for entity in ENTITIES},
-        **{entity.silver_name: partial(_merge_silver, entity) for entity in ENTITIES},
-    }
+    wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
     for load in journal.loads(lake):
-        for step in STEPS:
-            if load.has_passed(step):
-                continue
-            actions[step](load)
-            load.mark(step)
-            log.info("The load of %s has written %s", load.time, step)
-            if step == stop_after:
-                return
+        if due := set(wanted) - load.markers():
+            side_by_side(lake.spark, partial(_take_steps, load, due, downloads), ENTITIES)
+    if stop_after:
+        return
     for entity in ENTITIES:
         lake.bronze(entity).create_if_absent()
         lake.silver(entity).create_if_absent()
@@ -117,7 +113,9 @@ def resume(
 def publish_gold(lake: Lake, database: DatabaseTable | None = None) -> None:
     """Rebuild gold from silver, and replace the rows of ``database`` with it."""
     gold.rebuild(lake)
-    if database is not None:
+    if database is None:
+        log.warning("No database is named, so %s was not exported", lake.gold.path)
+    else:
         database.replace_rows(lake.gold.read())
 
 
@@ -126,8 +124,12 @@ def build_from_bronze(lake: Lake, bronze_rows: Mapping[Entity, DataFrame]) -> No
 
     Silver tables that do exist are upserted instead, so running it again changes nothing.
     """
-    for entity in ENTITIES:
-        lake.silver(entity).replace_keys(silver.newest_rows(entity, bronze_rows[entity]), entity.key)
+
+    def build_silver(entity: Entity) -> None:
+        newest = silver.newest_rows(entity, bronze_rows[entity])
+        lake.silver(entity).replace_keys(newest, entity.key)
+
+    side_by_side(lake.spark, build_silver, ENTITIES)
     gold.rebuild(lake)
 
 
@@ -143,10 +145,20 @@ def _load_planned(
     resume(lake, downloads, database, stop_after)
 
 
-def _append_bronze(entity: Entity, downloads: DataFrame, load: Load) -> None:
+def _take_steps(load: Load, due: set[str], downloads: DataFrame, entity: Entity) -> None:
+    """Bring one kind of record of a load through bronze and silver, as far as these are due."""
+    if entity.bronze_name in due:
+        _append_bronze(load, entity, downloads)
+        load.mark(entity.bronze_name)
+    if entity.silver_name in due:
+        _merge_silver(load, entity)
+        load.mark(entity.silver_name)
+
+
+def _append_bronze(load: Load, entity: Entity, downloads: DataFrame) -> None:
     table = load.lake.bronze(entity)
     began = f"{entity.bronze_name}_began"
-    if load.has_passed(began) and table.exists():
+    if began in load.markers() and table.exists():
         # An earlier start stopped inside this step, and may have committed some or all rows.
         this_load = table.spark.range(1).select(clock.instant(load.time).alias("data_carga"))
         table.delete_keys(this_load)
@@ -157,12 +169,14 @@ def _append_bronze(entity: Entity, downloads: DataFrame, load: Load) -> None:
     bronze.append_load(table, rows, load.time)
 
 
-def _merge_silver(entity: Entity, load: Load) -> None:
+def _merge_silver(load: Load, entity: Entity) -> None:
     """Upsert the keys of this load. Rows of other loads compete, so a late old month cannot win."""
-    first_month = load.archives().agg(F.min("ano_mes")).first()[0]
-    recent = entity.clean(load.lake.bronze(entity).read().where(F.col("ano_mes") >= first_month))
-    if len(journal.loads(load.lake)) > 1:
-        own = recent.where(F.col("data_carga") == clock.instant(load.time))
-        recent = with_keys(recent, own.select(*entity.key).distinct(), nulls_match=True)
-    winners = greatest_per_key(recent, entity.key, ["ano_mes", *entity.tie_breakers, "data_carga"])
-    load.lake.silver(entity).replace_keys(winners, entity.key)
+    first_month = load.archives().orderBy("ano_mes").first().ano_mes
+    recent = load.lake.bronze(entity).read().where(F.col("ano_mes") >= first_month)
+    winners = greatest_per_key(
+        entity.clean(recent),
+        entity.key,
+        ["ano_mes", *entity.tie_breakers, "data_carga"],
+        in_this_load=F.bool_or(F.col("data_carga") == clock.instant(load.time)),
+    )
+    load.lake.silver(entity).replace_keys(winners.where("in_this_load"), entity.key)

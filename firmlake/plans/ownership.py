@@ -58,11 +58,8 @@ def resolved_owners(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 def sister_companies(partners: DataFrame) -> DataFrame:
     """Pairs of companies with at least two partners in common, and the share that these make up."""
-    members = materialize(
-        stakes(partners).selectExpr(
-            "cnpj AS set", "concat(length(documento_socio), ':', documento_socio, nome_socio) AS item"
-        )
-    )
+    partner = "concat(length(documento_socio), ':', documento_socio, nome_socio)"
+    members = materialize(stakes(partners).selectExpr("cnpj AS set", f"{partner} AS item"))
     sizes = members.groupBy("set").count()
     pairs = lookup(overlapping_sets(members), sizes.toDF("set_a", "n_a"), ["set_a"], "inner")
     return lookup(pairs, sizes.toDF("set_b", "n_b"), ["set_b"], "inner").selectExpr(

@@ -1,15 +1,15 @@
 """Findings about the register's content that put a gold figure in doubt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.entities import COMPANIES, PARTNERS
-from firmlake.functions import cleaning, documents
+from firmlake.entities import COMPANIES, PARTNERS, Entity
+from firmlake.functions import cleaning, documents, names
 from firmlake.operators.dedupe import greatest_per_key
 from firmlake.operators.edit_distance import close_pairs
-from firmlake.operators.joins import lookup, mark_matches
+from firmlake.operators.joins import lookup, mark_matches, with_keys
 from firmlake.operators.quantiles import exact_percentiles
-from firmlake.plans import ownership
+from firmlake.plans import gold, ownership
 from firmlake.storage.scratch import materialize
 
 CNPJ_LENGTH = 8
@@ -26,20 +26,57 @@ def orphan_partners(
     """
     delivered = COMPANIES.clean(bronze_companies).select("cnpj")
     known = delivered.union(companies.select("cnpj")).where("cnpj IS NOT NULL").distinct()
-    digits = cleaning.digits(F.col("cnpj"))
-    repaired = F.when(F.length(digits).between(1, CNPJ_LENGTH), F.lpad(digits, CNPJ_LENGTH, "0"))
     orphans = (
         _partners_of_named_companies(bronze_partners)
         .groupBy("cnpj")
         .agg(F.count("*").alias("n_rows"), F.max("ano_mes").alias("last_ano_mes"))
         .join(known, "cnpj", "left_anti")
-        .withColumn("repaired", repaired)
+        .withColumn("repaired", _repaired_cnpj())
     )
     return mark_matches(orphans, known.toDF("repaired"), "is_known").selectExpr(
         "cnpj", "n_rows", "last_ano_mes", "if(is_known, repaired, NULL) AS suggested_cnpj"
     )
 
 
+def misnumbered_companies(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Companies stored under a punctuated or shortened number, and the ``meant_cnpj``.
+
+    ``is_duplicate`` tells whether that number is stored too, so that gold lists the company twice.
+    ``n_missed_partners`` counts the documents filed under it, which this company's gold row lacks.
+    """
+    numbers = companies.select("cnpj", _repaired_cnpj().alias("meant_cnpj"))
+    odd = materialize(numbers.where("meant_cnpj != cnpj"))
+    theirs = with_keys(partners, odd.selectExpr("meant_cnpj AS cnpj").distinct())
+    counts = gold.partner_summary(theirs).withColumnRenamed("cnpj", "meant_cnpj")
+    marked = mark_matches(odd, companies.selectExpr("cnpj AS meant_cnpj"), "is_duplicate")
+    return lookup(marked, counts, ["meant_cnpj"]).selectExpr(
+        *marked.columns, "coalesce(qtde_socios, 0) AS n_missed_partners"
+    )
+
+
+def name_repairs(entity: Entity, silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Silver names that lost letters to a wrong encoding, and how they should read.
+
+    ``repaired_name`` is the name that bronze delivers intact for the same company and that the
+    same accident would garble alike. It is null if there is no such name, or more than one.
+    """
+    name, clean = F.col(entity.name_column), entity.cleaners[entity.name_column]
+    is_garbled = name.contains(names.LOST_CHARACTER)
+    damaged = silver.where(is_garbled).select("cnpj", name.alias("garbled_name")).distinct()
+    intact = (
+        bronze.where(~is_garbled & (F.octet_length(name) > F.length(name)))
+        .select(
+            entity.cleaners["cnpj"](F.col("cnpj")).alias("cnpj"),
+            clean(names.garbled(name)).alias("garbled_name"),
+            clean(name).alias("name"),
+        )
+        .groupBy("cnpj", "garbled_name")
+        .agg(F.expr("if(min(name) = max(name), min(name), NULL) AS repaired_name"))
+    )
+    repairs = damaged.join(intact, ["cnpj", "garbled_name"], "left")
+    return repairs.select(F.lit(entity.silver_name).alias("table_name"), "*")
+
+
 def key_conflicts(bronze_partners: DataFrame) -> DataFrame:
     """Merge keys that carry several names within a month, of which a merge keeps only one."""
     return (
@@ -95,11 +132,17 @@ def capital_outliers(companies: DataFrame, ratio: float = OUTLIER_RATIO) -> Data
 
 def name_variants(partners: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """Pairs of nearly equal names under one document, which probably name the same partner."""
-    names = ownership.identifiable(partners).select("documento_socio", "nome_socio").distinct()
-    pairs = close_pairs(names.toDF("scope", "text"), max_edits)
+    spellings = ownership.identifiable(partners).select("documento_socio", "nome_socio").distinct()
+    pairs = close_pairs(spellings.toDF("scope", "text"), max_edits)
     return pairs.toDF("documento_socio", "name_a", "name_b", "distance")
 
 
+def _repaired_cnpj() -> Column:
+    """The company number without punctuation and with its leading zeros, if it can be one."""
+    digits = cleaning.digits(F.col("cnpj"))
+    return F.when(F.length(digits).between(1, CNPJ_LENGTH), F.lpad(digits, CNPJ_LENGTH, "0"))
+
+
 def _partners_of_named_companies(bronze_partners: DataFrame) -> DataFrame:
     cleaned = PARTNERS.clean(bronze_partners).where("cnpj IS NOT NULL")
     return cleaned.withColumn("nome_socio", F.trim("nome_socio"))

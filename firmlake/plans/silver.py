@@ -11,7 +11,7 @@ from firmlake.entities import PARTNERS, Entity
 from firmlake.functions import clock
 from firmlake.operators import merge
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.operators.joins import lookup, mark_matches, with_keys, without_keys
+from firmlake.operators.joins import lookup, mark_matches, with_keys
 from firmlake.storage.scratch import materialize
 from firmlake.storage.table import Table
 
@@ -74,7 +74,8 @@ def preview_merge(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataF
     )
     insertion = F.when(entity.has_null_key(), "insert_null_key").otherwise("insert")
     standing = lookup(silver, winners, entity.key).select(effect_on_target.alias("action"))
-    inserted = without_keys(winners, silver.select(*entity.key).distinct()).select(insertion)
+    known = silver.select(*entity.key).distinct()
+    inserted = winners.join(known, list(entity.key), "left_anti").select(insertion)
     counts = [F.count_if(F.col("action") == action).alias(action) for action in MERGE_ACTIONS]
     return standing.union(inserted).agg(*counts).unpivot([], None, "action", "n_rows")
 
@@ -125,10 +126,15 @@ def delete_departed_partners(table: Table, bronze: DataFrame) -> None:
     A company absent from that month keeps everyone, since its shard may not have come yet.
     """
     newest_month = bronze.where(F.col("ano_mes") == max(_months(bronze), default=None))
-    listed = PARTNERS.clean(newest_month).select(*PARTNERS.key)
-    stored = table.read().select(*PARTNERS.key).distinct()
-    unlisted = without_keys(stored, listed.distinct(), nulls_match=True)
-    table.delete_keys(with_keys(unlisted, listed.select("cnpj").distinct()))
+    keys = (
+        PARTNERS.clean(newest_month)
+        .selectExpr(*PARTNERS.key, "true AS listed")
+        .union(table.read().selectExpr(*PARTNERS.key, "false"))
+        .groupBy(*PARTNERS.key)
+        .agg(F.bool_or("listed").alias("listed"))
+    )
+    delivered_companies = keys.where("listed").select("cnpj").distinct()
+    table.delete_keys(with_keys(keys.where("NOT listed").drop("listed"), delivered_companies))
 
 
 def _months(rows: DataFrame) -> list[str]:

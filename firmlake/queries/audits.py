@@ -35,6 +35,18 @@ LOAD_JOURNAL_SQL = f"""
 """
 
 
+def short_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that are so much smaller than usual that they were probably cut short."""
+    return load_audits.short_loads(Inputs(spark, data_dir).bronze())
+
+
+SHORT_LOADS_SQL = f"""
+    SELECT *, median(n_rows) OVER (PARTITION BY table_name, lote) AS usual_rows,
+           data_carga < max(data_carga) OVER (PARTITION BY table_name, lote, ano_mes) AS was_rerun
+    FROM ({_LOAD_SIZES_SQL}) QUALIFY n_rows < 0.75 * usual_rows
+"""
+
+
 def shard_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shards of which months bronze lacks."""
     return load_audits.shard_completeness(Inputs(spark, data_dir).bronze())
@@ -130,6 +142,50 @@ ORPHAN_PARTNERS_SQL = f"""
 """
 
 
+def misnumbered_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose oddly written number parts them from their partners, or lists them twice."""
+    return quality.misnumbered_companies(*Inputs(spark, data_dir).silver())
+
+
+MISNUMBERED_COMPANIES_SQL = """
+    SELECT *, EXISTS (FROM silver_empresas AS c WHERE c.cnpj = meant_cnpj) AS is_duplicate, (
+        SELECT count(DISTINCT documento_socio) FROM silver_socios AS p WHERE p.cnpj = meant_cnpj
+    ) AS n_missed_partners
+    FROM (
+        SELECT cnpj, lpad(regexp_replace(cnpj, '[^0-9]', '', 'g'), 8, '0') AS meant_cnpj
+        FROM silver_empresas WHERE len(regexp_extract_all(cnpj, '[0-9]')) BETWEEN 1 AND 8
+    )
+    WHERE meant_cnpj <> cnpj
+"""
+
+
+def garbled_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver names that a wrong encoding damaged, restored from deliveries that came intact."""
+    tables = Inputs(spark, data_dir)
+    return stack(
+        quality.name_repairs(entity, tables[entity.silver_name], tables[entity.bronze_name])
+        for entity in ENTITIES
+    )
+
+
+GARBLED_NAME_REPAIRS_SQL = " UNION ALL ".join(
+    rf"""
+    SELECT 'silver_{kind}' AS table_name, s.cnpj, s.{name} AS garbled_name,
+           if(count(DISTINCT b.{name}) = 1, min(b.{name}), NULL) AS repaired_name
+    FROM silver_{kind} AS s LEFT JOIN ({cleaned}) AS b
+      ON b.cnpj = s.cnpj AND NOT contains(b.{name}, chr(65533))
+     AND s.{name} = upper(regexp_replace(
+         regexp_replace(b.raw.{name}, '[^[:ascii:]]', chr(65533), 'g'), '[\t-\r ]+', ' ', 'g'
+     ))
+    WHERE contains(s.{name}, chr(65533)) GROUP BY ALL
+    """
+    for kind, name, cleaned in [
+        ("empresas", "razao_social", CLEAN_COMPANIES_SQL),
+        ("socios", "nome_socio", CLEAN_PARTNERS_SQL),
+    ]
+)
+
+
 def partner_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge keys that carry several names within a month."""
     return quality.key_conflicts(Inputs(spark, data_dir)["bronze_socios"])

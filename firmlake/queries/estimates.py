@@ -1,8 +1,8 @@
-"""Sketches, samples and models: results that are judged by their accuracy."""
+"""Sketches and samples, for questions that need no exact answer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.plans import estimates, identity, models
+from firmlake.plans import estimates
 from firmlake.sources.inputs import Inputs
 
 
@@ -24,25 +24,3 @@ def frequent_partner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_company_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable audit sample of one company in twenty from every size class."""
     return estimates.stratified_sample(Inputs(spark, data_dir)["silver_empresas"])
-
-
-def company_size_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted size class for every company, since the target flag depends on it."""
-    predictions = models.impute_size_classes(*Inputs(spark, data_dir).silver())
-    return predictions.selectExpr("cnpj", "split", "predicted AS predicted_porte")
-
-
-def partner_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each partner name reads like a company's or a person's."""
-    return models.impute_partner_types(Inputs(spark, data_dir)["silver_socios"])
-
-
-def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies clustered by capital and number of partners."""
-    return models.segment_companies(*Inputs(spark, data_dir).silver())
-
-
-def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One identity per real person or firm, despite masked documents and misspelt names."""
-    tables = Inputs(spark, data_dir)
-    return identity.resolve_partners(tables["bronze_socios"], tables["silver_socios"])

@@ -59,6 +59,21 @@ COMPANY_HISTORY_SQL = f"""
 """
 
 
+def vanished_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that have dropped out of the deliveries, but that silver and gold would keep."""
+    return history.vanished_companies(Inputs(spark, data_dir)["bronze_empresas"])
+
+
+VANISHED_COMPANIES_SQL = f"""
+    SELECT cnpj, lote, ano_mes AS last_ano_mes,
+           max(ano_mes) OVER (PARTITION BY lote) AS missed_ano_mes
+    FROM ({CLEAN_COMPANIES_SQL})
+    QUALIFY cnpj IS NOT NULL AND ano_mes < missed_ano_mes AND row_number() OVER (
+        PARTITION BY cnpj ORDER BY ano_mes DESC, data_carga DESC, lote DESC
+    ) = 1
+"""
+
+
 def partner_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partners joined, left and stayed in each company between deliveries."""
     return history.partner_turnover(Inputs(spark, data_dir)["bronze_socios"])

@@ -52,6 +52,11 @@ def archive_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.download_health(Inputs(spark, data_dir)["zip_downloads"])
 
 
+def reissued_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives whose content changed between downloads, so that a load may be outdated."""
+    return acquisition.reissues(Inputs(spark, data_dir)["zip_downloads"])
+
+
 def archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published archives that are still to be downloaded, and who waits for them."""
     tables = Inputs(spark, data_dir)

@@ -1,5 +1,7 @@
 """Whole runs through all layers of the lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.entities import COMPANIES, ENTITIES
@@ -7,21 +9,21 @@ from firmlake.plans import load_audits, monthly_load
 from firmlake.queries.gold import export_target
 from firmlake.queries.shared_sql import NEWEST_COMPANIES_SQL, NEWEST_PARTNERS_SQL, gold_sql
 from firmlake.queries.silver import working_copy
+from firmlake.session import side_by_side
 from firmlake.sources.inputs import Inputs
 from firmlake.storage.lake import Lake
 
 
 def monthly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after all servable requests were loaded on top of standing silver and exported."""
-    tables, lake, database = Inputs(spark, data_dir), Lake.fresh(spark), export_target(spark)
-    for entity in ENTITIES:
-        working_copy(lake, tables, entity)
-    monthly_load.load_requests(lake, *tables.deliveries(), database)
+    tables, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    side_by_side(spark, partial(working_copy, lake, tables), ENTITIES)
+    monthly_load.load_requests(lake, *tables.deliveries(), export_target(spark))
     return lake.gold.read().where("cnpj IS NOT NULL")
 
 
 def monthly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of a lake whose load stopped between the two silver tables and was started again."""
+    """The sizes of a lake whose load stopped between the two silver tables and was resumed."""
     tables, lake = Inputs(spark, data_dir), Lake.fresh(spark)
     monthly_load.load_requests(lake, *tables.deliveries(), stop_after=COMPANIES.silver_name)
     monthly_load.resume(Lake(spark, lake.root), tables["zip_downloads"])

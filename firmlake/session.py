@@ -1,20 +1,30 @@
-"""A Spark session with the settings that suit the lake's jobs."""
+"""A Spark session with the settings that suit the lake's jobs, and jobs that share one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
 # No result depends on these; they concern speed and memory only.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has statistics by which a scan can skip other loads.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop no late row, so their state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same plans again and again, and should compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,3 +38,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], object], items: Sequence[Item]) -> None:
+    """Run ``job`` for all items at once, so that each fills the executors that others leave idle.
+
+    Every job runs to its end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    for outcome in outcomes:
+        outcome.result()

@@ -17,7 +17,7 @@ def read_files(
     separator: str = delimited.SEPARATOR,
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """All ``paths`` in one scan. An empty list is refused, as it would pass for an empty delivery."""
+    """All ``paths`` in one scan. An empty list would pass for an empty delivery, so it fails."""
     paths = [str(path) for path in paths]
     if not paths:
         raise ValueError("There are no files to read.")

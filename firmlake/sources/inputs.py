@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``NAME.parquet``: one file or a folder of files."""
+"""The tables that jobs read, from a lake or from a folder that holds each as ``NAME.parquet``."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake import schemas
 from firmlake.entities import COMPANIES, ENTITIES, PARTNERS, Entity
+from firmlake.storage.lake import Lake
+from firmlake.storage.table import Table
 
 SCHEMAS = {
     **{entity.bronze_name: entity.bronze_schema for entity in ENTITIES},
@@ -27,7 +29,7 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._table(name).read()
 
     def deliveries(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Load requests, fetched listings and downloads."""
@@ -41,9 +43,11 @@ class Inputs:
         return self[COMPANIES.silver_name], self[PARTNERS.silver_name]
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table as a stream that takes up each of its files once."""
-        # By default Spark skips files that are a week older than the newest it has seen.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        return self._table(name).read_stream(files_per_batch)
+
+    def _table(self, name: str) -> Table:
+        lake = Lake(self.spark, self.folder)
+        kept = {**lake.layers(), "index_pages": lake.pages, "zip_downloads": lake.downloads}
+        if name in kept and kept[name].exists():
+            return kept[name]
+        return lake.table(f"{name}.parquet", SCHEMAS[name])

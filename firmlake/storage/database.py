@@ -1,10 +1,17 @@
 """Publishing a table to a relational database over JDBC."""
 
 import logging
+import operator
+import string
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from firmlake.operators.joins import stack
 
 log = logging.getLogger(__name__)
 
@@ -12,6 +19,8 @@ SETTINGS_PREFIX = "spark.firmlake.jdbc."
 
 # numPartitions bounds the connections that a large cluster opens at once.
 _WRITE_OPTIONS = {"truncate": True, "numPartitions": 16, "batchsize": 10_000}
+_FETCH_SIZE = 10_000
+_MAX_REFILLS = 3
 
 
 @dataclass(frozen=True)
@@ -37,30 +46,46 @@ class DatabaseTable:
             return None
         return cls(options.pop("url"), options.pop("dbtable", default_name), options)
 
-    def replace_rows(self, rows: DataFrame) -> None:
-        """Create the table, or empty and refill it so that its indexes and grants remain.
+    @classmethod
+    def in_memory(cls) -> "DatabaseTable":
+        """A new table in the Derby database that Spark ships. Only this process can reach it."""
+        return cls("jdbc:derby:memory:firmlake;create=true", f"export_{uuid.uuid4().hex}")
 
-        Each task commits its rows as one transaction. An executor lost just after its commit
-        makes Spark insert them again, so the table's size is checked at the end.
-        """
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Create the table, or empty and refill it so that its indexes and grants remain."""
         try:
-            writer = rows.write.format("jdbc").mode("overwrite").options(**_WRITE_OPTIONS)
-            writer.options(**self._connection(), dbtable=self.name).save()
-            expected, found = rows.count(), self._row_count(rows.sparkSession)
-            if found != expected:
-                raise RuntimeError(f"{self.name} holds {found} rows instead of {expected}.")
+            n_rows = self._refill_exactly(rows)
         except Exception:
             log.exception("Export to %s failed", self.name)
             raise
-        log.info("Exported %d rows to %s", found, self.name)
+        log.info("Exported %d rows to %s", n_rows, self.name)
+
+    def read(self, spark: SparkSession, split_on: str) -> DataFrame:
+        """The table, read by one task per last digit of the text column ``split_on``."""
+        table, text = self._reader(spark).option("dbtable", self.name).load(), F.col(split_on)
+        slices = [text.endswith(digit) for digit in string.digits]
+        rest = text.isNull() | ~reduce(operator.or_, slices)
+        return stack(map(table.where, [*slices, rest]))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("jdbc").options(**self._connection(), dbtable=self.name).load()
+    def _refill_exactly(self, rows: DataFrame) -> int:
+        """Write ``rows`` until the table holds each of them once, and return their number.
+
+        Each task commits its rows as one transaction. An executor lost just after its commit makes
+        Spark insert them again, which the table's size gives away.
+        """
+        expected = rows.count()
+        writer = rows.write.format("jdbc").mode("overwrite").options(**_WRITE_OPTIONS)
+        for _ in range(_MAX_REFILLS):
+            writer.options(**self.options, url=self.url, dbtable=self.name).save()
+            if (found := self._row_count(rows.sparkSession)) == expected:
+                return found
+            log.warning("%s holds %d rows instead of %d", self.name, found, expected)
+        raise RuntimeError(f"{self.name} is still wrong after {_MAX_REFILLS} refills.")
 
     def _row_count(self, spark: SparkSession) -> int:
-        query = f"SELECT COUNT(*) AS n FROM {self.name}"
-        counted = spark.read.format("jdbc").options(**self._connection(), query=query).load()
-        return int(counted.first()[0])
+        counted = self._reader(spark).option("query", f"SELECT COUNT(*) AS n FROM {self.name}")
+        return int(counted.load().first()[0])
 
-    def _connection(self) -> dict[str, str]:
-        return {**self.options, "url": self.url}
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format("jdbc").option("fetchsize", _FETCH_SIZE)
+        return reader.options(**self.options, url=self.url)

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     system, location = locate(spark, path)

@@ -1,5 +1,6 @@
 """The layout of a lake: which table lies where, and how it is partitioned."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from firmlake.entities import ENTITIES, Entity
 from firmlake.storage import scratch
 from firmlake.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 # The name under which consumers know the gold table, in the lake and in their database.
 GOLD_NAME = "gold_flat_emp_socios"
 
@@ -31,7 +34,9 @@ class Lake:
     @classmethod
     def fresh(cls, spark: SparkSession, bronze_partitions: tuple[str, ...] = BY_MONTH) -> "Lake":
         """An empty lake in the cluster's shared folder."""
-        return cls(spark, scratch.new_folder(spark, "lake"), bronze_partitions)
+        root = scratch.new_folder(spark, "lake")
+        log.info("Writing to a new lake at %s", root)
+        return cls(spark, root, bronze_partitions)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -45,7 +50,8 @@ class Lake:
 
     @property
     def downloads(self) -> Table:
-        return self.table("raw/zip_downloads", schemas.DOWNLOADS)
+        # Parquet is read and written thousands of rows at a time, too many for whole archives.
+        return Table(self.spark, self.path("raw/zip_downloads"), schemas.DOWNLOADS, rows_per_file=1)
 
     def bronze(self, entity: Entity) -> Table:
         return self.table(f"bronze/{entity.kind}", entity.bronze_schema, self.bronze_partitions)

@@ -7,13 +7,16 @@ true size of the rows, so they are broadcast only if they really are small.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.storage import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may do without the setting."""
@@ -42,12 +45,25 @@ class _OwnFolder:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self.path = new_folder(spark, "scratch")
+        if removals := _removals.get():
+            removals.callback(self.remove)
 
     def remove(self) -> None:
         system, location = files.locate(self._spark, self.path)
         system.delete(location, True)
 
 
+@contextmanager
+def cleaned_up() -> Iterator[None]:
+    """Remove the scratch tables that a block or function makes, when it ends.
+
+    Lazy results may rest on those tables, so they must be written or collected before then.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new path in the shared folder that is removed after use."""
@@ -89,7 +105,7 @@ class Snapshot:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers. The files stay, as lazy results rest on them."""
+    """Compute ``rows`` once for several readers. Only :func:`cleaned_up` removes the files."""
     return Snapshot(rows).rows
 
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from firmlake.operators.joins import mark_matches, without_keys
 from firmlake.storage import files
 from firmlake.storage.scratch import Snapshot
 
+SMALL_FILE_BYTES = 8 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -27,6 +29,7 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    rows_per_file: int | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever committed to the table."""
@@ -37,11 +40,24 @@ class Table:
         """Whether the last overwrite ran to its end."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def has_stream_log(self) -> bool:
+        """Whether a stream's file sink owns the table. Readers then see only the files it lists."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        # Spark files an empty partition value under null.
-        restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
-        return stored.withColumns(restored).select(self.schema.names)
+        return self._as_declared(self.spark.read.schema(self.schema).parquet(self.path))
+
+    def read_stream(self, files_per_batch: int) -> DataFrame:
+        """The table as a stream that takes up each of its files once."""
+        # By default Spark skips files that are a week older than the newest it has seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        path = self.path
+        if files.is_file(self.spark, path):
+            # A stream refuses the path of a single file, but takes a pattern that matches it.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        return self._as_declared(reader.parquet(path))
 
     def no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -84,8 +100,40 @@ class Table:
                 marked=mark_matches(self.read(), doomed, "leaves", nulls_match=True),
             )
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite each partition that has several small files into few large ones."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions that could be replaced safely.")
+        crumbled = (
+            self.read()
+            .where(F.col("_metadata.file_size") < small_file_bytes)
+            .groupBy(self._partition().alias("partition"))
+            .agg(F.count_distinct("_metadata.file_path").alias("n_files"))
+            .where("n_files > 1")
+            .collect()
+        )
+        if crumbled:
+            self.replace_partitions(self._rows_of(crumbled).hint("rebalance", *self.partition_by))
+
+    def _as_declared(self, stored: DataFrame) -> DataFrame:
+        """Spark moves partition columns to the end, and files an empty value of one under null."""
+        if not self.partition_by:
+            return stored
+        restored = {name: F.coalesce(name, F.lit("")).alias(name) for name in self.partition_by}
+        return stored.select([restored.get(name, name) for name in self.schema.names])
+
+    def _partition(self) -> Column:
+        return F.array(*self.partition_by)
+
+    def _rows_of(self, partitions: Sequence[Row]) -> DataFrame:
+        return self.read().where(self._partition().isin([F.lit(p.partition) for p in partitions]))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.has_stream_log():
+            raise RuntimeError(f"A stream appends to {self.path}; other writes would go unseen.")
         writer = rows.select(self.schema.names).write.format("parquet")
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         return writer.partitionBy(list(self.partition_by))
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
@@ -120,16 +168,14 @@ class Table:
             return
         touched = self._touched_partitions(marked, arriving)
         if any(found.has_rows for found in touched):
-            wanted = [F.lit(found.partition) for found in touched]
-            in_scope = F.array(*self.partition_by).isin(wanted)
-            self.replace_partitions(change(self.read().where(in_scope)))
+            self.replace_partitions(change(self._rows_of(touched)))
         for found in touched:
             if not found.has_rows:
                 self._clear_partition(found.partition)
 
     def _touched_partitions(self, marked: DataFrame, arriving: DataFrame | None) -> list[Row]:
         """One row per partition that loses or gains rows. Only key columns are scanned."""
-        partition = F.array(*self.partition_by).alias("partition")
+        partition = self._partition().alias("partition")
         effects = marked.select(partition, "leaves", ~F.col("leaves"))
         if arriving is not None:
             effects = effects.union(arriving.select(partition, F.lit(True), F.lit(True)))

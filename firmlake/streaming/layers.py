@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.entities import PARTNERS, Entity
 from firmlake.functions.documents import is_foreign
-from firmlake.operators.joins import with_keys, without_keys
+from firmlake.operators.joins import with_keys
 from firmlake.plans import bronze, gold, silver
 from firmlake.storage.lake import Lake
 from firmlake.storage.scratch import Snapshot
@@ -75,7 +75,7 @@ def announce_new_partners(
     table = lake.table("gold/new_partners", keys.select("*", foreign).schema)
 
     def announce(batch: DataFrame) -> None:
-        unknown = without_keys(batch.distinct().dropna(), known)
+        unknown = batch.distinct().dropna().join(known, list(PARTNERS.key), "left_anti")
         table.append_new(unknown.select("*", foreign), PARTNERS.key)
 
     return StreamJob(lake, "new_partners", table, interval).for_each_batch(keys, announce)

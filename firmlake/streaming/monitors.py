@@ -55,10 +55,11 @@ def match_requests(
     not with all of them, and the state of such an address is spread over many tasks.
     """
     span = within // timedelta(microseconds=1)
+    slots = F.expr(f"sequence(asked div {span}, (asked + {span}) div {span})")
     asked = (
         acquisition.requested_archives(requests)
         .selectExpr("request_id", "kind", "url", "unix_micros(requested_at) AS asked")
-        .selectExpr("*", f"explode(sequence(asked div {span}, (asked + {span}) div {span})) AS slot")
+        .withColumn("slot", F.explode(slots))
     )
     arrived = (
         downloads.where("content IS NOT NULL")

@@ -37,6 +37,8 @@ class StreamJob:
 
         Readers see only what that log lists, so nothing else may write to the table.
         """
+        if self.table.exists() and not self.table.has_stream_log():
+            raise RuntimeError(f"A stream would hide the rows that {self.table.path} holds.")
         writer = rows.select(self.table.schema.names).writeStream.format("parquet")
         writer = writer.partitionBy(list(self.table.partition_by)).option("path", self.table.path)
         return self._start(writer)

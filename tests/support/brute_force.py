@@ -146,7 +146,8 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, rival in enumerate(other):
-            costs.append(min(above[column] + (letter != rival), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != rival)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -18,11 +18,12 @@ RAW_NUMBERS = [*NUMBERS[:30], None, "", "  ", " 00000002 ", "3", "00.000.004", "
 NAMES = [
     *[None, "", " ", "ana souza", "ANA  SOUZA", " Ana\tSouza ", "ANA SOUSA", "ANA\xa0SOUZA"],
     *["joão weiß", "JOAO WEISS", "JO�O WEISS", 'A;B "C"', "😀 LTDA", "￮ LTDA", "X" * 3000],
+    *["João Weiss", "JOÂO WEISS"],
 ]
 CODES = [None, "", " ", "\t", "2062", "2135", "206-2", "1.5", "NJ 49", "-7", "-", "N/D", "9" * 11]
 CAPITALS = [
-    *[None, "", " ", "0,00", "-0,00", "1.234,56", " 10,5\t", "-3", "+4", "1,5E3", ",5", "5,", "7.7"],
-    *["R$ 5", "1,2,3", "NaN", "Infinity", "1e999", "3d", "0x1p3", "1_0", "1\x01", "١٢"],
+    *[None, "", " ", "0,00", "-0,00", "1.234,56", " 10,5\t", "-3", "+4", "1,5E3", ",5", "5,"],
+    *["7.7", "R$ 5", "1,2,3", "NaN", "Infinity", "1e999", "3d", "0x1p3", "1_0", "1\x01", "١٢"],
 ]
 SIZES = [None, "", " ", "01", "03", "03", "03", " 03 ", "3", "05", "00"]
 TYPES = [None, "", " ", "1", "1", "2", "2", "02", " 2\t", "+2", "3", "2.0", "PF", "2\x01", "9" * 11]

@@ -1,6 +1,7 @@
 import logging
 import random
 import zipfile
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -116,3 +117,21 @@ def test_each_refused_request_is_reported_once_with_its_reason(spark, lake, odd_
         else:
             assert row.refusal == status[row.request_id]
     assert "month_missing" in caplog.text
+
+
+def test_reissued_archives(spark, data_dir):
+    issues = defaultdict(list)
+    for row in read_table(data_dir, "zip_downloads"):
+        if (members := brute_force.members(row["content"])) is not None:
+            lines = Counter(
+                line
+                for data in members.values()
+                for line in brute_force.text_lines(data, brute_force.encoding_of(data))
+            )
+            issues[row["url"]].append((row["downloaded_at"], row["download_id"], lines))
+    expected = []
+    for url, found in issues.items():
+        (_, first_id, old), (_, last_id, new) = min(found), max(found)
+        if old != new:
+            expected.append((url, first_id, last_id, (new - old).total(), (old - new).total()))
+    assert_same_rows(listings.reissued_archives(spark, data_dir), expected)

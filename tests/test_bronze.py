@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -63,6 +64,20 @@ def test_files_are_appended_and_earlier_loads_stay(lake, partner_file, tmp_path)
     assert_same_rows(table.read().drop("data_carga"), expected)
 
 
+def test_a_folder_of_deliveries_is_read_in_one_load(lake, partner_file, tmp_path):
+    table, landing = lake.bronze(PARTNERS), tmp_path / "landing"
+    deliveries = [("2025-09", "01"), ("2025-09", "1"), ("2025-10", "1")]
+    for month, shard in deliveries:
+        folder = landing / f"ano_mes={month}" / f"lote={shard}"
+        folder.mkdir(parents=True)
+        shutil.copy(partner_file, folder)
+    bronze.ingest_folder(table, PARTNERS, str(landing))
+    with pytest.raises(Exception, match="lies in no"):
+        bronze.ingest_folder(table, PARTNERS, str(partner_file))
+    expected = [(*record, *delivery) for record in PARTNER_RECORDS for delivery in deliveries]
+    assert_same_rows(table.read().drop("data_carga"), expected)
+
+
 def test_an_empty_list_of_files_is_refused(lake):
     with pytest.raises(ValueError, match="no files"):
         bronze.ingest_files(lake.bronze(PARTNERS), PARTNERS, iter([]), "2025-09", "1")

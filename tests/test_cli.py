@@ -1,13 +1,18 @@
 from firmlake.cli import main
+from firmlake.entities import COMPANIES
+from firmlake.queries.history import COMPANY_HISTORY_SQL
+from firmlake.queries.streams import STREAM_SILVER_COMPANIES_SQL
+from firmlake.sources.inputs import Inputs
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_matches_sql, assert_same_rows
 
 
 def test_files_reach_gold_through_ingest_and_backfill(lake, tmp_path, capsys):
     (tmp_path / "empresas").write_text("1;acme;2062;49;1,00;03\n2;solo;2135;50;0,00;03\n")
     (tmp_path / "socios").write_text("1;2;a;11;49\n1;2;b;22;49\n")
     for kind in ("empresas", "socios"):
-        assert main(["ingest", kind, "2025-09", "1", str(tmp_path / kind), "--lake", lake.root]) == 0
+        delivery = ["2025-09", "1", str(tmp_path / kind)]
+        assert main(["ingest", kind, *delivery, "--lake", lake.root]) == 0
     assert main(["backfill", "--lake", lake.root]) == 0
     assert_same_rows(lake.gold.read(), [("1", 2, False, True), ("2", 0, False, False)])
 
@@ -31,3 +36,15 @@ def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "preview")
     assert main(["query", "merge_preview", "--inputs", odd_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_a_lake_serves_as_the_input_of_queries_and_streams(spark, lake, odd_dir, tmp_path):
+    lake.bronze(COMPANIES).append(Inputs(spark, odd_dir)["bronze_empresas"])
+    assert main(["compact", "bronze_empresas", "--lake", lake.root]) == 0
+
+    output = str(tmp_path / "history")
+    assert main(["query", "company_history", "--inputs", lake.root, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), COMPANY_HISTORY_SQL, odd_dir)
+
+    main(["stream", "stream_silver_companies", "--inputs", lake.root, "--lake", lake.root])
+    assert_matches_sql(lake.silver(COMPANIES).read(), STREAM_SILVER_COMPANIES_SQL, odd_dir)

@@ -44,7 +44,8 @@ def test_no_pair_is_lost_however_far_buckets_are_split(
 
 def test_long_texts_are_compared_to_their_end(spark):
     long = "AB" * 2500
-    texts = spark.createDataFrame([("s", long + end) for end in ("", "XY", "QRSTU")], "scope string, text string")
+    rows = [("s", long + end) for end in ("", "XY", "QRSTU")]
+    texts = spark.createDataFrame(rows, "scope string, text string")
     assert_same_rows(close_pairs(texts, 2), [("s", long, long + "XY", 2)])
 
 

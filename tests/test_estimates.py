@@ -1,23 +1,20 @@
-import logging
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from firmlake.plans import estimates, models
+from firmlake.plans import estimates
 from firmlake.queries import estimates as queries
-from firmlake.queries.shared_sql import CLEAN_COMPANIES_SQL, CLEAN_PARTNERS_SQL, gold_sql
+from firmlake.queries.shared_sql import CLEAN_COMPANIES_SQL, CLEAN_PARTNERS_SQL
 from firmlake.sources.inputs import Inputs
-from tests.support.tables import assert_matches_sql, assert_same_rows, bag, read_table, run_sql
+from tests.support.tables import assert_same_rows, bag, run_sql
 
 
 def test_distinct_counts_are_close(spark, data_dir):
     sql = f"""
-        SELECT ano_mes, lote, count(*) AS n, count(DISTINCT cnpj), count(DISTINCT documento_socio)
-        FROM ({CLEAN_PARTNERS_SQL}) GROUP BY ROLLUP (ano_mes, lote) HAVING n > 0
+        SELECT ano_mes, lote, count(*), count(DISTINCT cnpj), count(DISTINCT documento_socio)
+        FROM ({CLEAN_PARTNERS_SQL}) GROUP BY ROLLUP (ano_mes, lote)
     """
     exact = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=3) for row in run_sql(sql, data_dir)[1]}
     found = queries.approx_distinct_partners(spark, data_dir).collect()
@@ -44,7 +41,8 @@ def assert_frequent_keys(found, rows):
     n_rows = len(rows)
     found = {row[:2]: row.approx_rows for row in found.collect()}
     counts = Counter(pair for row in rows for pair in zip(("cnpj", "documento_socio"), row))
-    assert all(key in found for key, n in counts.items() if key[1] is not None and n >= n_rows / 200)
+    frequent = {key for key, n in counts.items() if key[1] is not None and n >= n_rows / 200}
+    assert frequent <= found.keys()
     for key, estimate in found.items():
         assert key[1] is not None and counts[key] >= 0.004 * n_rows
         assert abs(estimate - counts[key]) <= 0.001 * n_rows
@@ -74,73 +72,3 @@ def test_the_sample_takes_a_twentieth_of_each_class_whatever_the_row_order(spark
     assert_same_rows(sample.groupBy("cod_porte", "class_size").count(), expected)
     assert not bag(sample.drop("class_size")) - bag(companies.select(sample.columns[:-1]))
     assert_same_rows(estimates.stratified_sample(companies.repartition(5)), sample)
-
-
-def test_every_company_gets_a_size_class(spark, data_dir):
-    predicted = queries.company_size_imputation(spark, data_dir)
-    sql = """
-        SELECT cnpj, CASE WHEN coalesce(cod_porte, '') NOT IN ('01', '03', '05') THEN 'unlabelled'
-                          WHEN right(cnpj, 1) IN ('0', '1') THEN 'test' ELSE 'train' END AS split
-        FROM silver_empresas WHERE cnpj IS NOT NULL
-    """
-    assert_matches_sql(predicted.drop("predicted_porte"), sql, data_dir)
-    assert {row.predicted_porte for row in predicted.collect()} <= set(models.SIZE_CLASSES)
-
-
-def test_size_classes_beat_guessing_and_ignore_held_out_labels(spark, sample_dir, caplog):
-    companies, partners = Inputs(spark, sample_dir).silver()
-    with caplog.at_level(logging.INFO, "firmlake"):
-        rows = models.impute_size_classes(companies, partners).collect()
-    commonest = Counter(row.label for row in rows if row.split == "train").most_common(1)[0][0]
-    held_out = [row for row in rows if row.split == "test"]
-    accuracy = np.mean([row.predicted == row.label for row in held_out])
-    assert accuracy >= np.mean([row.label == commonest for row in held_out]) + 0.2
-    assert f"all labels: {accuracy:.3f}" in caplog.text
-
-    relabelled = companies.withColumn("cod_porte", F.expr("if(cnpj RLIKE '[01]$', '05', cod_porte)"))
-    again = models.impute_size_classes(relabelled, partners).select("cnpj", "predicted")
-    assert_same_rows(again, [(row.cnpj, row.predicted) for row in rows])
-
-
-def test_every_name_gets_a_partner_type(spark, data_dir):
-    types = defaultdict(set)
-    for row in read_table(data_dir, "silver_socios"):
-        if row["nome_socio"] is not None:
-            types[row["nome_socio"]].add(row["tipo_socio"])
-    expected = []
-    for name, seen in types.items():
-        label = {(1,): "company", (2,): "person"}.get(tuple(seen & {1, 2}))
-        split = "unlabelled" if label is None else "train" if len(name) % 5 else "test"
-        expected.append((name, label, split))
-    predicted = queries.partner_type_imputation(spark, data_dir)
-    assert_same_rows(predicted.drop("predicted"), expected)
-    assert {row.predicted for row in predicted.collect()} <= {"company", "person"}
-
-
-def test_partner_types_are_mostly_right_for_both_labels(spark, sample_dir):
-    held_out = queries.partner_type_imputation(spark, sample_dir).where("split = 'test'").collect()
-    for label in ("company", "person"):
-        assert np.mean([row.predicted == label for row in held_out if row.label == label]) >= 0.85
-
-
-def test_segments_cover_every_valued_company(spark, data_dir):
-    sql = f"""
-        SELECT cnpj, log10(1 + capital_social) AS log_capital, log2(1 + qtde_socios) AS log_partners
-        FROM silver_empresas JOIN ({gold_sql()}) USING (cnpj)
-        WHERE isfinite(capital_social) AND capital_social >= 0
-    """
-    segmented = queries.company_segments(spark, data_dir)
-    assert_matches_sql(segmented.drop("segment"), sql, data_dir)
-    placed = {row[1:] for row in segmented.collect()}
-    assert len(placed) == len({row[:2] for row in placed})
-    assert {row[2] for row in placed} <= set(range(8))
-
-
-def test_segments_explain_most_of_the_spread(spark, sample_dir):
-    rows = np.array([row[1:] for row in queries.company_segments(spark, sample_dir).collect()])
-    points, segments = rows[:, :2], rows[:, 2]
-
-    def spread(some):
-        return ((some - some.mean(axis=0)) ** 2).sum()
-
-    assert sum(spread(points[segments == s]) for s in set(segments)) <= 0.2 * spread(points)

@@ -2,6 +2,7 @@ import csv
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmlake.entities import PARTNERS
 from firmlake.queries import gold, silver
@@ -28,6 +29,19 @@ def test_an_export_replaces_the_earlier_one_and_keeps_the_definition(spark, odd_
     execute(spark, target, f"DROP INDEX {target.name}_index")
 
 
+def test_rows_that_a_retried_task_doubled_are_replaced(spark, monkeypatch):
+    save, modes = DataFrameWriter.save, iter([["overwrite", "append"], ["overwrite"]])
+
+    def save_twice_at_first(writer):
+        for mode in next(modes):
+            save(writer, mode=mode)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    target, rows = DatabaseTable.in_memory(), spark.range(30).selectExpr("hex(id) AS cnpj")
+    target.replace_rows(rows)
+    assert_same_rows(target.read(spark, split_on="cnpj"), rows)
+
+
 def test_a_failed_export_is_logged_and_raised(spark, caplog):
     # The password is made up for the test.
     target = DatabaseTable("jdbc:derby:memory:absent", "gold", {"password": "made-up"})

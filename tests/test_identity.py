@@ -1,7 +1,7 @@
 from collections import defaultdict
 from datetime import UTC, datetime
 
-from firmlake.queries.estimates import partner_identity_resolution
+from firmlake.queries.models import partner_identity_resolution
 from firmlake.queries.shared_sql import CLEAN_PARTNERS_SQL
 from tests.support.tables import assert_matches_sql, write_tables
 

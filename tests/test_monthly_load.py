@@ -32,7 +32,8 @@ TABLE_SIZES_SQL = f"""
 def unpacked_dir(data_dir, tmp_path):
     """Input tables whose bronze holds the served archives, unpacked without Spark."""
     tables = {name: read_table(data_dir, name) for name in ("silver_empresas", "silver_socios")}
-    by_url = {download["url"]: (*rest, download) for *rest, download in brute_force.served(data_dir)}
+    served = brute_force.served(data_dir)
+    by_url = {download["url"]: (request, kind, download) for request, kind, download in served}
     for request, kind, download in by_url.values():
         stamp = datetime(2026, 1, 1, tzinfo=UTC), request["ano_mes"], ""
         for data in brute_force.members(download["content"]).values():
@@ -111,7 +112,7 @@ def test_one_month_is_loaded_by_shard_ids_and_exported(spark, lake, deliveries,
     for entity, shard in zip((COMPANIES, PARTNERS), shards):
         stamps = lake.bronze(entity).read().select("ano_mes", "lote").distinct()
         assert_same_rows(stamps, [(month, shard)])
-    assert_same_rows(database.read(spark), lake.gold.read())
+    assert_same_rows(database.read(spark, split_on="cnpj"), lake.gold.read())
 
 
 def test_an_unknown_month_is_refused_before_anything_is_loaded(lake, deliveries):

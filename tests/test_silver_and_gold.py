@@ -19,7 +19,8 @@ def tables(spark, odd_dir):
 def test_the_newest_row_does_not_depend_on_order_or_repeats(tables, entity):
     bronze = tables[entity.bronze_name]
     shuffled = bronze.union(bronze).repartition(7)
-    assert_same_rows(*(silver.newest_rows(entity, rows).drop("n_rows") for rows in (bronze, shuffled)))
+    newest = [silver.newest_rows(entity, rows).drop("n_rows") for rows in (bronze, shuffled)]
+    assert_same_rows(*newest)
 
 
 def test_a_backfill_month_by_month_equals_one_pass_and_survives_reruns(lake, tables, odd_dir):

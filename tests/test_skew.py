@@ -65,7 +65,8 @@ def test_exact_percentiles(spark):
     }
     percents = {"p1": 1, "p7": 7, "p50": 50, "p99": 99, "p100": 100}
     rows = [(name, value) for name, values in groups.items() for value in values]
-    found = exact_percentiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", percents)
+    table = spark.createDataFrame(rows, "g string, v double")
+    found = exact_percentiles(table, ["g"], "v", percents)
     expected = [
         (name, *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()))
         for name, values in groups.items()

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from firmlake.entities import COMPANIES
+from firmlake.entities import COMPANIES, PARTNERS
 from firmlake.queries import streams
 from firmlake.sources.inputs import SCHEMAS, Inputs
 from firmlake.streaming import layers
@@ -79,3 +79,14 @@ def test_a_stream_can_keep_running_on_an_interval(spark, lake, odd_dir):
     assert running.query.isActive
     running.query.stop()
     assert_matches_sql(running.result(), streams.STREAM_SILVER_COMPANIES_SQL, odd_dir)
+
+
+def test_batch_and_stream_appends_refuse_to_hide_each_others_rows(spark, lake, odd_dir):
+    tables = Inputs(spark, odd_dir)
+    lake.bronze(PARTNERS).append(tables["bronze_socios"])
+    with pytest.raises(RuntimeError, match="would hide"):
+        layers.ingest_bronze(lake, PARTNERS, tables.stream("csv_lines"))
+
+    layers.ingest_bronze(lake, COMPANIES, tables.stream("csv_lines")).result()
+    with pytest.raises(RuntimeError, match="would go unseen"):
+        lake.bronze(COMPANIES).append(tables["bronze_empresas"])

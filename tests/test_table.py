@@ -1,10 +1,10 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.storage import scratch
 from tests.support.tables import assert_same_rows
 
 COLUMNS = "k string, v int, month string"
@@ -80,10 +80,11 @@ def test_appending_new_rows_skips_stored_keys(table, frame):
     assert_same_rows(table.read(), [*STANDING, ("z", 0, "9")])
 
 
-def test_a_snapshot_lies_in_the_shared_folder_until_its_block_ends(spark):
-    snapshot = scratch.Snapshot(spark.range(10), counting=F.col("id") > 6)
-    with snapshot as rows:
-        paths = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
-        assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in paths)
-        assert (snapshot.count, rows.count()) == (3, 10)
-    assert not any(path.exists() for path in paths)
+def test_compaction_merges_small_files_and_spares_tidy_partitions(lake, frame):
+    table = lake.table("t", StructType.fromDDL(COLUMNS), ("month",))
+    replace(table, rows_per_file=1).append(frame(*STANDING).coalesce(1))
+    before = data_files(table)
+    table.compact()
+    assert {path.parent.name for path in before - data_files(table)} == {"month=2"}
+    assert (len(before), len(data_files(table))) == (5, 3)
+    assert_same_rows(table.read(), STANDING)
