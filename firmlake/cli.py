@@ -74,11 +74,14 @@ def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append unpacked files to bronze."""
+    """Append delimited files, or zip archives of them, to bronze."""
     entity = _ENTITIES[options.kind]
     table = Lake(spark, options.lake).bronze(entity)
     delivery = options.files, options.month, options.shard
-    bronze.ingest_files(table, entity, *delivery, options.separator, options.encoding)
+    if options.zipped:
+        bronze.ingest_archives(table, entity, *delivery)
+    else:
+        bronze.ingest_files(table, entity, *delivery, options.separator, options.encoding)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,8 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("month", help="YYYY-MM")
     ingest.add_argument("shard")
     ingest.add_argument("files", nargs="+")
-    ingest.add_argument("--separator", default=SEPARATOR)
-    ingest.add_argument("--encoding", default="UTF-8")
+    ingest.add_argument("--zipped", action="store_true", help="the files are zip archives")
+    ingest.add_argument("--separator", default=SEPARATOR, help="of files that are not zipped")
+    ingest.add_argument("--encoding", default="UTF-8", help="of files that are not zipped")
 
     add("backfill", _backfill).add_argument("--months", nargs="+", help="by default all")
 

@@ -1,10 +1,12 @@
-"""What a partner's document says about the partner."""
+"""Company numbers, and what a partner's document says about the partner."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmlake.functions.cleaning import digits
 
+CNPJ_LENGTH = 8
+
 # Values of tipo_socio.
 CORPORATE_PARTNER = 1
 PERSON_PARTNER = 2
@@ -56,4 +58,10 @@ def names_a_company(document: Column, partner_type: Column) -> Column:
 
 def company_number(document: Column) -> Column:
     """The eight digits that all branches of a company share."""
-    return F.substring(document, 1, 8)
+    return F.substring(document, 1, CNPJ_LENGTH)
+
+
+def standard_cnpj(cnpj: Column) -> Column:
+    """A company number without punctuation and with its leading zeros; null if it cannot be one."""
+    number = digits(cnpj)
+    return F.when(F.length(number).between(1, CNPJ_LENGTH), F.lpad(number, CNPJ_LENGTH, "0"))

@@ -31,7 +31,7 @@ def collapse_chains(
         changed = arrived & ~F.col("arrived")
         if around_rings:
             changed |= weight != F.col("weight")
-        return lookup(links, above, ["src"]).select(
+        return lookup(links, above, ["src"], nulls_match=True).select(
             F.coalesce("above.src", "src").alias("src"),
             "dst",
             weight.alias("weight"),

@@ -16,10 +16,10 @@ from firmlake.storage.scratch import Snapshot, materialize
 _HOPS = 3
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes`` with a column ``component``: one node that stands for all that are connected.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, least, size) for each node that is tied to another: see :func:`described_groups`.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``, read as undirected.
+    ``edges`` has the columns ``src`` and ``dst``, and is read as undirected.
     """
     merges: list[DataFrame] = []
     remaining = Snapshot.counted(_simple(edges))
@@ -30,14 +30,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             remaining = Snapshot.counted(_simple(contracted))
         merges.append(leaders)
 
-    labelled = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
     # Composed from the last pass backwards, so that each join is only as large as its own pass.
-    final = merges.pop()
+    final = merges.pop() if merges else remaining.rows.toDF("node", "leader")
     while merges:
         final = _follow(merges.pop(), "leader", final)
-    return _follow(labelled, "component", final)
+    return described_groups(final, "leader")
+
+
+def described_groups(members: DataFrame, label: str) -> DataFrame:
+    """Each ``node`` with the ``least`` node that bears its label, and their number, ``size``."""
+    members = materialize(members)
+    facts = members.groupBy(label).agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return lookup(members, facts, [label], "inner").select("node", "least", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ def greatest_per_key(
 
     Rows compare by the ``order`` columns in turn, null least. Null keys form a group. As an
     aggregate rather than a window, it lets each task pass on just one row of even the hottest key.
+    Spark sorts the rows for it, which is fastest if the most varied column of ``key`` comes first.
     """
     greatest = F.max(F.struct(*order)).alias("_greatest")
     named_totals = [total.alias(name) for name, total in totals.items()]

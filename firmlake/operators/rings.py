@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.chains import collapse_chains, edges_into_junctions
+from firmlake.operators.components import described_groups
 from firmlake.operators.joins import lookup, stack, with_keys
 from firmlake.storage.scratch import Snapshot, fixpoint, materialize
 
@@ -18,7 +19,7 @@ _TRIM_WHILE_KEEPING = 0.9
 
 
 def find_rings(edges: DataFrame) -> DataFrame:
-    """One row of (node, ring) per node on a cycle; ``ring`` is one node that stands for the rest.
+    """(node, least, size) for each node on a cycle: the least node of its ring, and their number.
 
     ``edges`` holds distinct (src, dst) pairs without self-loops.
     """
@@ -29,7 +30,7 @@ def find_rings(edges: DataFrame) -> DataFrame:
             inner = materialize(_edges_within_classes(current))
         found.append(inner.where("up = down").selectExpr("src AS node", "up AS ring"))
         remaining = _trimmed(inner.where("up != down").select("src", "dst"))
-    return stack(found).distinct()
+    return described_groups(stack(found).distinct(), "ring")
 
 
 def _trimmed(edges: DataFrame) -> Snapshot:
@@ -37,9 +38,15 @@ def _trimmed(edges: DataFrame) -> Snapshot:
     kept = Snapshot.counted(edges)
     while before := kept.count:
         with kept as current:
-            entered = current.selectExpr("dst AS src").distinct()
-            left = current.selectExpr("src AS dst").distinct()
-            kept = Snapshot.counted(with_keys(with_keys(current, entered), left))
+            passable = (
+                current.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+                .groupBy("node")
+                .agg((F.min("leaves") != F.max("leaves")).alias("both_ways"))
+                .where("both_ways")
+                .select("node")
+            )
+            from_passable = with_keys(current, passable.toDF("src"))
+            kept = Snapshot.counted(with_keys(from_passable, passable.toDF("dst")))
         if kept.count > before * _TRIM_WHILE_KEEPING:
             break
     return kept

@@ -38,6 +38,28 @@ def ingest_files(
     append_load(table, rows.withColumns(delivery), load_time)
 
 
+def ingest_archives(
+    table: Table,
+    entity: Entity,
+    paths: Iterable[str | PathLike],
+    ano_mes: str,
+    lote: str,
+    load_time: datetime | None = None,
+) -> None:
+    """Append the zipped files of one month and shard, each read as UTF-8 or else as Latin-1.
+
+    Nothing is loaded unless there are archives and all of them are sound.
+    """
+    zips = archives.read_archive_files(table.spark, [str(path) for path in paths])
+    if zips.isEmpty():
+        raise ValueError("There are no archives to read.")
+    if damaged := archives.list_members(zips).where("members IS NULL").first():
+        raise ValueError(f"{damaged.url} is damaged.")
+    lines = archives.read_lines(zips.select("content"), latin1_fallback=True)
+    delivery = {"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}
+    append_load(table, split_lines(lines, entity.file_schema).withColumns(delivery), load_time)
+
+
 def ingest_folder(
     table: Table, entity: Entity, folder: str, load_time: datetime | None = None
 ) -> None:

@@ -72,7 +72,7 @@ def foreign_partners(partners: DataFrame) -> DataFrame:
 
 def monthly_snapshots(bronze_companies: DataFrame, bronze_partners: DataFrame) -> DataFrame:
     """Gold for each month from that month's delivery alone, so departed partners do not count."""
-    key = ["ano_mes", "cnpj"]
+    key = ["cnpj", "ano_mes"]
     named = COMPANIES.clean(bronze_companies).where("cnpj IS NOT NULL")
     companies = greatest_per_key(named, key, ["data_carga", "cod_porte"])
     snapshots = with_measures(companies, PARTNERS.clean(bronze_partners), key)

@@ -46,7 +46,9 @@ def resolve_partners(bronze_partners: DataFrame, partners: DataFrame) -> DataFra
     mentions = materialize(_mentions(rows))
     families = materialize(_name_families(mentions))
     documented = materialize(_by_document(mentions, families))
-    resolved = materialize(_by_context(documented, families))
+    settled = documented.where("identity IS NOT NULL")
+    others = _by_context(documented.where("identity IS NULL"), settled, families)
+    resolved = settled.unionByName(materialize(others))
 
     spellings = resolved.where("name IS NOT NULL").groupBy("identity", "nome_socio")
     usual = greatest_per_key(
@@ -64,7 +66,7 @@ def resolve_partners(bronze_partners: DataFrame, partners: DataFrame) -> DataFra
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
-    """Mentions with their folded ``name``, ``whole`` number and ``visible`` six digits."""
+    """Mentions with ``company``, folded ``name``, ``whole`` number and ``visible`` six digits."""
     digits, shape = F.col("digits"), F.col("shape")
     whole = F.when(shape == "person", _label("person", digits)).when(
         shape == "company", _label("firm", documents.company_number(digits))
@@ -73,7 +75,13 @@ def _mentions(rows: DataFrame) -> DataFrame:
     visible = F.when(shape == "person", F.substring(digits, 4, 6)).when(
         (shape != "nines") & (F.length(digits) == 6), digits
     )
-    document, name = F.col("documento_socio"), names.folded(F.col("nome_socio"))
+    traits = {
+        "company": F.coalesce(documents.standard_cnpj(F.col("cnpj")), "cnpj"),
+        "name": names.folded(F.col("nome_socio")),
+        "whole": whole,
+        "visible": visible,
+    }
+    document = F.col("documento_socio")
     return (
         rows.groupBy(*_MENTION)
         .agg(
@@ -82,88 +90,86 @@ def _mentions(rows: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
         .withColumns({"digits": cleaning.digits(document), "shape": documents.shape(document)})
-        .withColumns({"name": name, "whole": whole, "visible": visible})
+        .withColumns(traits)
         .drop("digits", "shape")
     )
 
 
 def _name_families(mentions: DataFrame) -> DataFrame:
-    """(scope, name, family): like names of one scope share a family, the least of those names.
+    """(scope, name, family) for each name that has like names in its scope: the least of them.
 
     A scope is either six visible digits, or a company in which some mention lacks a number.
     """
     named = mentions.where("name IS NOT NULL")
-    with_gaps = named.where("whole IS NULL AND visible IS NULL").select("cnpj").distinct()
+    with_gaps = named.where("whole IS NULL AND visible IS NULL").select("company").distinct()
     by_digits = named.where("visible IS NOT NULL").withColumn("scope", _digits_scope())
     by_company = with_keys(named, with_gaps).withColumn("scope", _company_scope())
-    spellings = materialize(
-        by_digits.unionByName(by_company).select("scope", "name", "nome_socio").distinct()
-    )
-    texts = spellings.selectExpr("scope", "name AS text").distinct()
+    scoped = by_digits.unionByName(by_company)
+    spellings = materialize(scoped.selectExpr("scope", "name AS text", "nome_socio").distinct())
+    texts = spellings.select("scope", "text").distinct()
 
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     slips = close_pairs(texts, MAX_SLIPS).where(F.col("distance") * LETTERS_PER_SLIP <= longer)
-    garbled = names.garbled(names.tidy(F.col("nome_socio")))
-    other_form = F.explode(F.array(names.abbreviated(F.col("name")), garbled))
-    respelt = with_keys(spellings.select("scope", "name", other_form.alias("text")), texts)
-    ties = slips.drop("distance").union(respelt).select(
-        F.concat("scope", "text_a").alias("src"), F.concat("scope", "text_b").alias("dst")
+    text = F.col("text")
+    reduced = texts.where(text.contains(". ") | text.contains(names.LOST_CHARACTER))
+    reductions = F.array(names.abbreviated(text), names.garbled(names.tidy(F.col("nome_socio"))))
+    originals = with_keys(spellings, reduced.select("scope").distinct()).select(
+        "scope", text.alias("original"), F.explode(reductions).alias("text")
     )
-    nodes = texts.selectExpr("scope", "text AS name", "concat(scope, text) AS node")
-    linked = materialize(connected_components(nodes, ties))
-    least = linked.groupBy("component").agg(F.min("name").alias("family"))
-    return lookup(linked, least, ["component"]).select("scope", "name", "family")
+    alike = slips.drop("distance").union(with_keys(originals, reduced))
+    ties = alike.selectExpr("(scope, text_a AS text) AS src", "(scope, text_b AS text) AS dst")
+    linked = connected_components(ties)
+    return linked.selectExpr("node.scope", "node.text AS name", "least.text AS family")
 
 
 def _by_document(mentions: DataFrame, families: DataFrame) -> DataFrame:
     """Add ``identity`` and ``evidence`` where a whole number, or a mask and a name, give them."""
-    placed = lookup(mentions.withColumn("scope", _digits_scope()), families, ["scope", "name"])
-    placed = _adopt(placed, placed, "whole", ["scope", "family"], "holder")
-    masked = F.coalesce("holder", _label("masked", F.concat("scope", "family")))
-    evidence = F.when(F.col("whole").isNotNull(), "document").when(
-        F.col("family").isNotNull(), "mask_and_name"
-    )
-    return placed.select(
+    person = ["visible", "family"]
+    placed = _with_family(mentions, families, _digits_scope())
+    holders = _consensus(placed, person, "whole", "holder")
+    masked = F.coalesce("holder.value", _label("masked", F.concat(*person)))
+    evidence = F.when(F.col("whole").isNotNull(), "document").otherwise("mask_and_name")
+    return lookup(placed, holders, person).select(
         *mentions.columns, F.coalesce("whole", masked).alias("identity"), evidence.alias("evidence")
     )
 
 
-def _by_context(mentions: DataFrame, families: DataFrame) -> DataFrame:
-    """Fill in the identities that documents left open."""
-    placed = lookup(mentions.withColumn("scope", _company_scope()), families, ["scope", "name"])
-    unsettled = placed.where("identity IS NULL")
-    unsettled = _adopt(unsettled, placed, "identity", ["cnpj", "family"], "like_named")
-    unsettled = _adopt(unsettled, mentions, "identity", ["cnpj", "visible"], "like_masked")
-    bearers = mentions.withColumn("family", F.col("name"))
-    unsettled = unsettled.withColumn("family", F.coalesce("family", "name"))
-    unsettled = _adopt(unsettled, bearers, "identity", ["family"], "namesake")
-
-    colleague = F.coalesce("like_named", "like_masked")
-    by_name = F.when(
-        names.is_distinctive(F.col("family")) & ~F.col("namesake_is_ambiguous"),
-        F.coalesce("namesake", _label("name", F.col("family"))),
+def _by_context(unsettled: DataFrame, settled: DataFrame, families: DataFrame) -> DataFrame:
+    """The ``unsettled`` mentions with an identity, taken from ``settled`` ones where one fits."""
+    askers = materialize(_with_family(unsettled, families, _company_scope()))
+    colleagues = with_keys(settled, askers.select("company").distinct())
+    sources = {
+        "like_named": (_with_family(colleagues, families, _company_scope()), ["company", "family"]),
+        "like_masked": (colleagues, ["company", "visible"]),
+        "namesake": (settled.withColumn("family", F.col("name")), ["family"]),
+    }
+    for name, (donors, key) in sources.items():
+        askers = lookup(askers, _consensus(donors, key, "identity", name), key)
+
+    colleague = F.coalesce("like_named.value", "like_masked.value")
+    only_bearer = F.when(F.col("namesake").isNull(), _label("name", F.col("family"))).otherwise(
+        F.col("namesake.value")
     )
+    by_name = F.when(names.is_distinctive(F.col("family")), only_bearer)
     unnamed = F.when(F.col("name").isNull(), F.struct("tipo_socio", "documento_socio"))
-    local = _label("local", F.to_json(F.struct("cnpj", "family", unnamed.alias("unnamed"))))
+    local = _label("local", F.to_json(F.struct("company", "family", unnamed.alias("unnamed"))))
     evidence = (
         F.when(colleague.isNotNull(), "company").when(by_name.isNotNull(), "name").otherwise("none")
     )
-    settled = unsettled.withColumns(
-        {"identity": F.coalesce(colleague, by_name, local), "evidence": evidence}
-    )
-    return mentions.where("identity IS NOT NULL").union(settled.select(mentions.columns))
+    verdict = {"identity": F.coalesce(colleague, by_name, local), "evidence": evidence}
+    return askers.withColumns(verdict).select(unsettled.columns)
 
 
-def _adopt(rows: DataFrame, donors: DataFrame, value: str, key: list[str], name: str) -> DataFrame:
-    """Give ``rows`` a column ``name``: the ``value`` on which the donors with their key agree."""
-    offers = (
-        donors.where(F.col(value).isNotNull())
-        .groupBy(*key)
-        .agg(F.min(value).alias("_least"), F.max(value).alias("_greatest"))
-    )
-    agreed = F.col("_least").eqNullSafe(F.col("_greatest"))
-    verdict = {name: F.when(agreed, F.col("_least")), f"{name}_is_ambiguous": ~agreed}
-    return lookup(rows, offers, key).withColumns(verdict).drop("_least", "_greatest")
+def _with_family(mentions: DataFrame, families: DataFrame, scope: Column) -> DataFrame:
+    """Add each name's ``family`` within ``scope``. A name without like names is its own."""
+    placed = lookup(mentions.withColumn("scope", scope), families, ["scope", "name"])
+    return placed.withColumn("family", F.coalesce("family", "name")).drop("scope")
+
+
+def _consensus(donors: DataFrame, key: list[str], value: str, name: str) -> DataFrame:
+    """Per key with donors, a struct ``name`` whose ``value`` is theirs, or null if they differ."""
+    agreed = F.when(F.min(value) == F.max(value), F.min(value)).alias("value")
+    return donors.where(F.col(value).isNotNull()).groupBy(*key).agg(F.struct(agreed).alias(name))
 
 
 def _digits_scope() -> Column:
@@ -171,7 +177,7 @@ def _digits_scope() -> Column:
 
 
 def _company_scope() -> Column:
-    return _label("company", F.col("cnpj"))
+    return _label("company", F.col("company"))
 
 
 def _label(kind: str, value: Column) -> Column:

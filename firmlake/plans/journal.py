@@ -53,7 +53,7 @@ class Load:
 
 def loads(lake: Lake) -> list[Load]:
     """The lake's loads, oldest first. One whose list was not written to the end never began."""
-    names = files.children(lake.spark, lake.path(_FOLDER))
+    names = sorted(files.children(lake.spark, lake.path(_FOLDER)))
     times = (datetime.strptime(name, _NAME_FORMAT).replace(tzinfo=UTC) for name in names)
     found = (Load(lake, time) for time in times)
     return [load for load in found if _LISTED in load.markers()]

@@ -4,6 +4,8 @@ A site's root page links to month folders, and a month page links to that month'
 per-page group below is bounded by the size of one page.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +117,9 @@ def _current(pages: DataFrame, key: list[str], carrying: tuple[str, ...] = ()) -
     return greatest_per_key(pages, key, ["fetched_at", "fetch_id", "html", *carrying])
 
 
+@cache
 def _links() -> Column:
+    """Built once, as the expression takes hundreds of calls into the JVM."""
     return page_links(F.col("url"), F.col("html"))
 
 

@@ -1,9 +1,8 @@
 """Models that fill gaps in the register, trained and applied by Spark MLlib."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.ml.classification import Classifier, DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
@@ -18,35 +17,36 @@ from firmlake.storage.scratch import Snapshot, materialize
 log = logging.getLogger(__name__)
 
 SIZE_CLASSES = ("01", "03", "05")
-PARTNER_LABELS = ("person", "company")
 N_SEGMENTS = 8
 SEED = 7
 
+_CAPITAL_BANDS_PER_E_FOLD = 2
+_MANY_PARTNERS = 4
+_SMOOTHING = 0.05
+
 
 def impute_size_classes(companies: DataFrame, partners: DataFrame) -> DataFrame:
-    """(cnpj, label, split, predicted): a size class for every company, from a decision tree.
+    """(cnpj, label, split, predicted): a size class for every company.
 
-    Companies whose number ends in 0 or 1 are held out. Legal form and role codes serve as numbers,
-    since neighbouring codes belong to the same family.
+    Naive Bayes learns from the band of its capital, and from its legal form together with its
+    number of partners, since the form largely sets that number. Companies whose number ends in 0 or
+    1 are held out.
     """
     label = F.when(F.col("cod_porte").isin(*SIZE_CLASSES), F.col("cod_porte"))
     capital = F.col("capital_social")
-    signals = [
-        F.when(is_finite(capital) & (capital >= 0), F.log1p(capital)),
-        F.col("natureza_juridica"),
-        F.col("qualificacao_responsavel"),
-        F.col("qtde_socios"),
-        F.col("flag_socio_estrangeiro"),
-    ]
-    features = F.array(*(F.coalesce(signal.cast("double"), F.lit(-1.0)) for signal in signals))
+    band = F.when(is_finite(capital), F.floor(F.log1p(capital) * _CAPITAL_BANDS_PER_E_FOLD))
+    n_partners = F.least("qtde_socios", F.lit(_MANY_PARTNERS))
+    tokens = F.array(
+        F.format_string("capital %s", band),
+        F.format_string("form %s with %s", "natureza_juridica", n_partners),
+    )
     examples = gold.with_measures(companies.where("cnpj IS NOT NULL"), partners).select(
         "cnpj",
         label.alias("label"),
         _split(label, held_out=F.col("cnpj").rlike(r"[01]\z")),
-        array_to_vector(features).alias("features"),
+        tokens.alias("tokens"),
     )
-    tree = DecisionTreeClassifier(maxDepth=6, maxBins=64, minInstancesPerNode=10, seed=SEED)
-    return _classify(examples, tree, SIZE_CLASSES)
+    return _classify(examples, n_features=1 << 12, fallback=SIZE_CLASSES[0])
 
 
 def impute_partner_types(partners: DataFrame) -> DataFrame:
@@ -66,9 +66,7 @@ def impute_partner_types(partners: DataFrame) -> DataFrame:
         .select("*", _split(F.col("label"), held_out=F.length(name) % 5 == 0))
         .withColumn("tokens", _name_tokens(name))
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16)
-    examples = hashing.transform(names).drop("tokens").withMetadata("features", {})
-    return _classify(examples, NaiveBayes(smoothing=0.05), PARTNER_LABELS)
+    return _classify(names, n_features=1 << 16, fallback="person")
 
 
 def held_out_scores(predictions: DataFrame) -> DataFrame:
@@ -120,24 +118,22 @@ def _name_tokens(name: Column) -> Column:
     return F.concat(words, endings, F.array(opening))
 
 
-def _classify(examples: DataFrame, classifier: Classifier, labels: Sequence[str]) -> DataFrame:
-    """Fit on the 'train' rows, replace ``features`` by ``predicted``, and log held-out accuracy.
+def _classify(examples: DataFrame, n_features: int, fallback: str) -> DataFrame:
+    """Fit on the 'train' rows, replace ``tokens`` by ``predicted``, and log held-out accuracy.
 
-    With nothing to learn from, every row gets the first label.
+    The model is a table of counts, so it takes one pass and does not depend on the order of rows.
+    With nothing to learn from, every row gets the ``fallback``.
     """
-    stored = Snapshot(examples, counting=F.col("split") == "train")
-    classes = F.lit(list(labels))
-    with stored as rows:
-        if stored.count:
-            index = (F.array_position(classes, F.col("label")) - 1).cast("double")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-            target = index.alias("label", metadata=nominal)
-            model = classifier.fit(rows.where("split = 'train'").select("features", target))
-            predicted = model.transform(rows)
-        else:
-            predicted = rows.withColumn("prediction", F.lit(0))
-        chosen = classes[F.col("prediction").cast("int")].alias("predicted")
-        predictions = materialize(predicted.select(*rows.drop("features").columns, chosen))
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features)
+    rows = hashing.transform(materialize(examples))
+    training = rows.where("split = 'train'")
+    predicted = F.lit(fallback)
+    if labels := sorted(row.label for row in training.select("label").distinct().collect()):
+        index = F.array_position(F.lit(labels), F.col("label")) - 1
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", index))
+        rows = model.transform(rows)
+        predicted = F.lit(labels)[F.col("prediction").cast("int")]
+    predictions = rows.select(*examples.drop("tokens").columns, predicted.alias("predicted"))
     for label, n_rows, accuracy in held_out_scores(predictions).collect():
         scope = label or "all labels"
         log.info("Held-out accuracy for %s: %.3f of %d rows", scope, accuracy, n_rows)

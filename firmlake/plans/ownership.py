@@ -77,15 +77,11 @@ def economic_groups(partners: DataFrame) -> DataFrame:
     # A partner ties each of its companies to one of them, which connects as much as all pairs do.
     hubs = held.groupBy(*partner).agg(F.min("cnpj").alias("src"), F.count("*").alias("n"))
     shared = lookup(held, hubs.where("n > 1"), partner, "inner").selectExpr("src", "cnpj AS dst")
-    owning = corporate_stakes(partners).select("owner_cnpj", "cnpj")
-    companies = (
-        partners.where("cnpj IS NOT NULL")
-        .selectExpr("cnpj AS node")
-        .union(owning.select("owner_cnpj"))
-        .distinct()
+    tied = connected_components(shared.unionByName(ownership_graph(partners)))
+    companies = partners.where("cnpj IS NOT NULL").selectExpr("cnpj AS node").distinct()
+    return companies.join(tied, "node", "full").selectExpr(
+        "node AS cnpj", "coalesce(least, node) AS group_cnpj", "coalesce(size, 1) AS group_size"
     )
-    grouped = connected_components(companies, shared.union(owning))
-    return _named_by_least(grouped, "component").toDF("cnpj", "group_cnpj", "group_size")
 
 
 def ultimate_owners(partners: DataFrame) -> DataFrame:
@@ -115,8 +111,7 @@ def foreign_exposure(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 def ownership_rings(partners: DataFrame) -> DataFrame:
     """The companies that own each other in a circle, each with its ring's name and size."""
-    rings = find_rings(ownership_graph(partners))
-    return _named_by_least(rings, "ring").toDF("cnpj", "ring_cnpj", "ring_size")
+    return find_rings(ownership_graph(partners)).toDF("cnpj", "ring_cnpj", "ring_size")
 
 
 def owner_influence(
@@ -125,10 +120,3 @@ def owner_influence(
     """A score for how much of the register a company owns, directly and through others."""
     scores = upstream_scores(ownership_graph(partners), iterations, damping)
     return scores.toDF("cnpj", "score", "n_owned")
-
-
-def _named_by_least(members: DataFrame, label: str) -> DataFrame:
-    """(node, least node with its label, number of nodes with its label)."""
-    members = materialize(members)
-    facts = members.groupBy(label).agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return lookup(members, facts, [label], "inner").select("node", "least", "size")

@@ -1,6 +1,6 @@
 """Findings about the register's content that put a gold figure in doubt."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.entities import COMPANIES, PARTNERS, Entity
@@ -12,7 +12,6 @@ from firmlake.operators.quantiles import exact_percentiles
 from firmlake.plans import gold, ownership
 from firmlake.storage.scratch import materialize
 
-CNPJ_LENGTH = 8
 OUTLIER_RATIO = 1000
 MAX_NAME_EDITS = 2
 
@@ -31,7 +30,7 @@ def orphan_partners(
         .groupBy("cnpj")
         .agg(F.count("*").alias("n_rows"), F.max("ano_mes").alias("last_ano_mes"))
         .join(known, "cnpj", "left_anti")
-        .withColumn("repaired", _repaired_cnpj())
+        .withColumn("repaired", documents.standard_cnpj(F.col("cnpj")))
     )
     return mark_matches(orphans, known.toDF("repaired"), "is_known").selectExpr(
         "cnpj", "n_rows", "last_ano_mes", "if(is_known, repaired, NULL) AS suggested_cnpj"
@@ -44,7 +43,7 @@ def misnumbered_companies(companies: DataFrame, partners: DataFrame) -> DataFram
     ``is_duplicate`` tells whether that number is stored too, so that gold lists the company twice.
     ``n_missed_partners`` counts the documents filed under it, which this company's gold row lacks.
     """
-    numbers = companies.select("cnpj", _repaired_cnpj().alias("meant_cnpj"))
+    numbers = companies.select("cnpj", documents.standard_cnpj(F.col("cnpj")).alias("meant_cnpj"))
     odd = materialize(numbers.where("meant_cnpj != cnpj"))
     theirs = with_keys(partners, odd.selectExpr("meant_cnpj AS cnpj").distinct())
     counts = gold.partner_summary(theirs).withColumnRenamed("cnpj", "meant_cnpj")
@@ -83,13 +82,14 @@ def key_conflicts(bronze_partners: DataFrame) -> DataFrame:
         _partners_of_named_companies(bronze_partners)
         .select("ano_mes", *PARTNERS.key, F.nullif("nome_socio", F.lit("")).alias("name"))
         .distinct()
-        .groupBy("ano_mes", *PARTNERS.key)
+        .groupBy(*PARTNERS.key, "ano_mes")
         .agg(
             F.count("name").alias("n_names"),
             F.min("name").alias("least_name"),
             F.max("name").alias("greatest_name"),
         )
         .where("n_names > 1")
+        .select("ano_mes", *PARTNERS.key, "n_names", "least_name", "greatest_name")
     )
 
 
@@ -137,12 +137,6 @@ def name_variants(partners: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataF
     return pairs.toDF("documento_socio", "name_a", "name_b", "distance")
 
 
-def _repaired_cnpj() -> Column:
-    """The company number without punctuation and with its leading zeros, if it can be one."""
-    digits = cleaning.digits(F.col("cnpj"))
-    return F.when(F.length(digits).between(1, CNPJ_LENGTH), F.lpad(digits, CNPJ_LENGTH, "0"))
-
-
 def _partners_of_named_companies(bronze_partners: DataFrame) -> DataFrame:
     cleaned = PARTNERS.clean(bronze_partners).where("cnpj IS NOT NULL")
     return cleaned.withColumn("nome_socio", F.trim("nome_socio"))

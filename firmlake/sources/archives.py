@@ -55,12 +55,12 @@ _DAMAGE = (
 )
 
 
-def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files at or below ``path`` as ``url`` and ``content``."""
+def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The zip files at or below ``paths`` as ``url`` and ``content``."""
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]"
     )
-    return reader.load(path).select(F.col("path").alias("url"), "content")
+    return reader.load(paths).select(F.col("path").alias("url"), "content")
 
 
 def list_members(archives: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,12 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, in no order; none if it does not exist."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        for status in system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

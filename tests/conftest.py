@@ -8,8 +8,7 @@ from firmlake.storage.lake import Lake
 from tests.support import odd_tables
 from tests.support.tables import write_tables
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-SHORT_JOB_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_FLAGS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +21,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{SHORT_JOB_FLAGS} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JVM_FLAGS} -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             # Half an hour off and with summer time, to expose any dependence on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -172,9 +172,10 @@ class Graph:
         """The length of the shortest path from ``start`` to each node that it reaches."""
         found, queue = {start: 0}, [start]
         for node in queue:
-            for target in self.targets[node] - found.keys():
-                found[target] = found[node] + 1
-                queue.append(target)
+            for target in self.targets[node]:
+                if target not in found:
+                    found[target] = found[node] + 1
+                    queue.append(target)
         return found
 
 

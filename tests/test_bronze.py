@@ -10,6 +10,7 @@ from firmlake.queries import bronze as queries
 from firmlake.sources.inputs import Inputs
 from firmlake.storage.lake import BY_SHARD
 from tests.support import brute_force
+from tests.support.odd_tables import zipped
 from tests.support.tables import assert_same_rows, final_plan, read_table
 
 WIDTHS = {"EMPRECSV": 6, "SOCIOCSV": 5}
@@ -78,6 +79,23 @@ def test_a_folder_of_deliveries_is_read_in_one_load(lake, partner_file, tmp_path
     assert_same_rows(table.read().drop("data_carga"), expected)
 
 
+def test_archives_are_loaded_only_if_all_are_sound(lake, partner_file, tmp_path):
+    table, folder = lake.bronze(PARTNERS), tmp_path / "zips"
+    folder.mkdir()
+    with pytest.raises(ValueError, match="no archives"):
+        bronze.ingest_archives(table, PARTNERS, [folder], "2025-09", "1")
+
+    archive = zipped([("K", partner_file.read_text("utf-8").encode("latin-1"))])
+    (folder / "whole.zip").write_bytes(archive)
+    # Deliberately cut short for the test.
+    (folder / "cut.zip").write_bytes(archive[:-9])
+    with pytest.raises(ValueError, match="cut.zip is damaged"):
+        bronze.ingest_archives(table, PARTNERS, [folder], "2025-09", "1")
+
+    bronze.ingest_archives(table, PARTNERS, [folder / "whole.zip"], "2025-09", "1")
+    assert_same_rows(table.read().select(PARTNERS.fields.names), PARTNER_RECORDS)
+
+
 def test_an_empty_list_of_files_is_refused(lake):
     with pytest.raises(ValueError, match="no files"):
         bronze.ingest_files(lake.bronze(PARTNERS), PARTNERS, iter([]), "2025-09", "1")

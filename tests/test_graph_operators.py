@@ -42,27 +42,20 @@ def frame(spark, rows, *columns):
     return materialize(spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns)))
 
 
-def groups_of(labelled):
-    groups = defaultdict(list)
-    for node, label in labelled.collect():
-        groups[label].append(node)
-    return sorted(map(sorted, groups.values()))
+def described(groups):
+    return [(node, min(group), len(group)) for group in groups if len(group) > 1 for node in group]
 
 
 def test_connected_components(spark, edges):
-    nodes = {"alone", *(node for edge in edges for node in edge)}
-    found = connected_components(
-        frame(spark, list(zip(nodes)), "node"), frame(spark, edges * 2, "src", "dst")
-    )
-    assert groups_of(found) == sorted(map(sorted, brute_force.components(nodes, edges)))
+    found = connected_components(frame(spark, [*edges * 2, ("alone", "alone")], "src", "dst"))
+    assert_same_rows(found, described(brute_force.components({src for src, _ in edges}, edges)))
 
 
 def test_rings(spark, edges):
     graph = brute_force.Graph(edges)
     reach = {node: graph.distances(node) for edge in edges for node in edge}
     rings = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    expected = sorted(sorted(ring) for ring in rings if len(ring) > 1)
-    assert groups_of(find_rings(frame(spark, edges, "src", "dst"))) == expected
+    assert_same_rows(find_rings(frame(spark, edges, "src", "dst")), described(rings))
 
 
 @pytest.mark.parametrize("nearest_only", [False, True])

@@ -23,7 +23,7 @@ PARTNERS = {
         ("2", "ACME COMÉRCIO E SERVIÇOS", "11222333000262"),
     ],
     "HANS PETER MEIER": [("7", "HANS PETER MEIER", "9" * 14), ("8", "HANS PETER MEIER", "9" * 14)],
-    "YUKI TANAKA": [("7", "YUKI TANAKA", "9" * 14)],
+    "YUKI TANAKA": [("7", "YUKI TANAKA", "9" * 14), ("00.000.007", "YUKI TANAKA", None)],
 }
 
 # Made-up mentions that look alike, of which no two may be taken for the same partner.

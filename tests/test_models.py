@@ -34,8 +34,14 @@ def test_size_classes_beat_guessing_and_ignore_held_out_labels(spark, sample_dir
 
     other_label = F.expr("if(cnpj RLIKE '[01]$', '05', cod_porte)")
     relabelled = companies.withColumn("cod_porte", other_label)
-    again = models.impute_size_classes(relabelled, partners).select("cnpj", "predicted")
-    assert_same_rows(again, [(row.cnpj, row.predicted) for row in rows])
+    again = models.impute_size_classes(relabelled.repartition(5), partners)
+    assert_same_rows(again.select("cnpj", "predicted"), [(row.cnpj, row.predicted) for row in rows])
+
+
+def test_only_a_class_that_was_seen_is_predicted(spark, odd_dir):
+    companies, partners = Inputs(spark, odd_dir).silver()
+    predicted = models.impute_size_classes(companies.withColumn("cod_porte", F.lit("05")), partners)
+    assert {row.predicted for row in predicted.collect()} == {"05"}
 
 
 def test_every_name_gets_a_partner_type(spark, data_dir):
