@@ -14,7 +14,6 @@ from firmlake import queries
 from firmlake.entities import ENTITIES
 from firmlake.functions.delimited import SEPARATOR
 from firmlake.plans import bronze, crawl, monthly_load, silver
-from firmlake.queries import streams
 from firmlake.session import build_session
 from firmlake.sources.inputs import Inputs
 from firmlake.sources.web import WebClient
@@ -168,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     known = dict(sorted(named_queries().items()))
     stream = add("stream", _stream)
-    stream.add_argument("name", choices=[name for name in known if hasattr(streams, name)])
+    stream.add_argument("name", choices=[name for name in known if name.startswith("stream_")])
     stream.add_argument("--inputs", required=True)
 
     show = add("show", _show)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,17 @@ class Entity:
         """The columns by which the newest of a key's rows is the greatest."""
         return ("ano_mes", "data_carga", *self.tie_breakers)
 
+    @cached_property
+    def cleaned_columns(self) -> dict[str, Column]:
+        """Each rule applied to its column. Built once, as that takes many calls into the JVM."""
+        return {name: rule(F.col(name)) for name, rule in self.cleaners.items()}
+
     def has_null_key(self) -> Column:
         return F.expr(" OR ".join(f"{name} IS NULL" for name in self.key))
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Clean and type the record's columns in place; all other columns pass through."""
-        return raw.withColumns({name: rule(F.col(name)) for name, rule in self.cleaners.items()})
+        return raw.withColumns(self.cleaned_columns)
 
 
 COMPANIES = Entity(

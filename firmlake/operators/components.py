@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup
+from firmlake.operators.remainder import MAX_REMAINDER, strong_components
 from firmlake.storage.scratch import Snapshot, materialize
 
 # Hashes fall along the pointers, so hardly any node is further than this from its pair.
 _HOPS = 3
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER) -> DataFrame:
     """(node, least, size) for each node that is tied to another: see :func:`described_groups`.
 
     ``edges`` has the columns ``src`` and ``dst``, and is read as undirected.
@@ -25,6 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = Snapshot.counted(_simple(edges))
     while remaining.count:
         with remaining as current:
+            if merges and remaining.count <= max_remainder:
+                merges.append(materialize(strong_components(_both_ways(current))))
+                break
             leaders = materialize(_leaders(current, seed=len(merges)))
             contracted = _follow(_follow(current, "src", leaders), "dst", leaders)
             remaining = Snapshot.counted(_simple(contracted))
@@ -34,14 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = merges.pop() if merges else remaining.rows.toDF("node", "leader")
     while merges:
         final = _follow(merges.pop(), "leader", final)
-    return described_groups(final, "leader")
+    return described_groups(final)
 
 
-def described_groups(members: DataFrame, label: str) -> DataFrame:
-    """Each ``node`` with the ``least`` node that bears its label, and their number, ``size``."""
+def described_groups(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``least`` node that has its ``leader``, and their number, ``size``."""
     members = materialize(members)
-    facts = members.groupBy(label).agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return lookup(members, facts, [label], "inner").select("node", "least", "size")
+    facts = members.groupBy("leader").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return lookup(members, facts, ["leader"], "inner").select("node", "least", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -49,14 +53,18 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").select(*ordered).distinct()
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
 
     pointers = (
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (here, neighbour)")
-        .groupBy("here")
-        .agg(F.min(draw("neighbour"))["id"].alias("next"))
+        _both_ways(edges)
+        .groupBy(F.col("src").alias("here"))
+        .agg(F.min(draw("dst"))["id"].alias("next"))
     )
     walks = pointers.withColumn("node", F.col("here"))
     for _ in range(_HOPS):

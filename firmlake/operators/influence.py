@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import lookup, with_keys
+from firmlake.operators.joins import lookup, mark_matches
 from firmlake.storage.scratch import materialize
 
 # Longer chains of joins cost more to plan, and more to redo after losing an executor.
 _ITERATIONS_PER_PLAN = 5
 
 
-def upstream_scores(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def upstream_scores(edges: DataFrame, iterations: int, base_score: float) -> DataFrame:
     """One row of (node, score, n_out) per node of the distinct (src, dst) ``edges``.
 
     All scores start at 1. In each iteration every node shares its score equally among the nodes
-    that point to it, and takes ``1 - damping`` plus ``damping`` times what it receives.
+    that point to it, and takes ``base_score`` plus ``1 - base_score`` times what it receives.
     """
     fan_in = edges.groupBy("dst").agg(F.count("*").alias("n_in"))
-    weighted = materialize(lookup(edges, fan_in, ["dst"], "inner"))
-    base = 1 - damping
-    new_score = (base + damping * F.sum(F.col("score") / F.col("n_in"))).alias("score")
+    shares = lookup(edges, fan_in, ["dst"], "inner")
+    weighted = materialize(mark_matches(shares, fan_in.selectExpr("dst AS src"), "from_relay"))
+    received = F.sum(F.col("score") / F.col("n_in"))
+    new_score = (base_score + (1 - base_score) * received).alias("score")
 
     def with_scores(links: DataFrame, scores: DataFrame | None) -> DataFrame:
         if scores is None:
             return links.withColumn("score", F.lit(1.0))
-        return lookup(links, scores, ["dst"]).fillna(base, "score")
+        return lookup(links, scores, ["dst"], nulls_match=True).fillna(base_score, "score")
 
     # Until the last iteration only relays matter: the few nodes that both receive and pass on.
-    from_relays, scores = materialize(with_keys(weighted, fan_in.selectExpr("dst AS src"))), None
+    from_relays, scores = weighted.where("from_relay"), None
     for done in range(1, iterations):
         scores = with_scores(from_relays, scores).groupBy(F.col("src").alias("dst")).agg(new_score)
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
 
-    scored = with_scores(weighted, scores)
-    ends = scored.selectExpr("stack(2, src, score, 1, dst, 0D, 0) AS (node, score, is_out)", "n_in")
-    return ends.groupBy("node").agg(new_score, F.sum("is_out").alias("n_out"))
+    return (
+        with_scores(weighted, scores)
+        .selectExpr("stack(2, src, score, 1, dst, 0D, 0) AS (node, score, is_out)", "n_in")
+        .groupBy("node")
+        .agg(new_score, F.sum("is_out").alias("n_out"))
+    )

@@ -21,11 +21,12 @@ def lookup(
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which holds each key at most once."""
-    if not nulls_match:
-        table = table.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
     renamed = {name: f"_looked_up_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    conditions = [f"`{name}` <=> `{other}`" for name, other in renamed.items()]
+    if not nulls_match:
+        conditions += [f"`{other}` IS NOT NULL" for other in renamed.values()]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*renamed.values())
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Finishing off the last few edges that the distributed passes over a graph leave.
+
+Further passes would spend their time on scheduling and not on work. Callers count the edges first,
+and go on with their passes while there are more than ``MAX_REMAINDER``.
+"""
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The functions below travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_REMAINDER = 20_000
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """(node, leader) for a remainder of (src, dst) edges; nodes that reach each other share one.
+
+    Which of them leads depends on the order of the rows, so store the result before using it.
+    """
+    labelled = edges.selectExpr("src AS node", "src AS leader").schema
+    return edges.coalesce(1).mapInArrow(_kosaraju, labelled)
+
+
+def _kosaraju(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    targets, sources = defaultdict(list), defaultdict(list)
+    for batch in batches:
+        for src, dst in zip(batch["src"], batch["dst"]):
+            targets[src].append(dst)
+            sources[dst].append(src)
+    if finished := [node for node, _ in _depth_first(list(targets), targets)]:
+        columns = zip(*_depth_first(reversed(finished), sources))
+        arrays = [pa.array(values, finished[0].type) for values in columns]
+        yield pa.record_batch(arrays, names=["node", "leader"])
+
+
+def _depth_first(
+    starts: Iterable[pa.Scalar], neighbours: Mapping[pa.Scalar, list[pa.Scalar]]
+) -> Iterator[tuple[pa.Scalar, pa.Scalar]]:
+    """Each node once, when its search is finished, together with the start that led to it."""
+    seen = set()
+    for start in starts:
+        pending = [(start, False)]
+        while pending:
+            node, is_finished = pending.pop()
+            if is_finished:
+                yield node, start
+            elif node not in seen:
+                seen.add(node)
+                pending += [(node, True), *((other, False) for other in neighbours[node])]

@@ -12,28 +12,31 @@ from pyspark.sql import functions as F
 from firmlake.operators.chains import collapse_chains, edges_into_junctions
 from firmlake.operators.components import described_groups
 from firmlake.operators.joins import lookup, stack, with_keys
+from firmlake.operators.remainder import MAX_REMAINDER, strong_components
 from firmlake.storage.scratch import Snapshot, fixpoint, materialize
 
 # Trimming eats a chain one link per pass, so it stops once a pass leaves more than this share.
 _TRIM_WHILE_KEEPING = 0.9
 
 
-def find_rings(edges: DataFrame) -> DataFrame:
+def find_rings(edges: DataFrame, max_remainder: int = MAX_REMAINDER) -> DataFrame:
     """(node, least, size) for each node on a cycle: the least node of its ring, and their number.
 
     ``edges`` holds distinct (src, dst) pairs without self-loops.
     """
-    found = [edges.selectExpr("src AS node", "dst AS ring").limit(0)]
-    remaining = _trimmed(edges)
-    while remaining.count:
+    found = [edges.selectExpr("src AS node", "dst AS leader").limit(0)]
+    remaining = _trimmed(edges, max_remainder)
+    while remaining.count > max_remainder:
         with remaining as current:
             inner = materialize(_edges_within_classes(current))
-        found.append(inner.where("up = down").selectExpr("src AS node", "up AS ring"))
-        remaining = _trimmed(inner.where("up != down").select("src", "dst"))
-    return described_groups(stack(found).distinct(), "ring")
+        found.append(inner.where("up = down").selectExpr("src AS node", "up AS leader").distinct())
+        remaining = _trimmed(inner.where("up != down").select("src", "dst"), max_remainder)
+    if remaining.count:
+        found.append(strong_components(remaining.rows))
+    return described_groups(stack(found)).where("size > 1")
 
 
-def _trimmed(edges: DataFrame) -> Snapshot:
+def _trimmed(edges: DataFrame, max_remainder: int) -> Snapshot:
     """Drop edges that leave a node with no way in, or enter a node with no way out."""
     kept = Snapshot.counted(edges)
     while before := kept.count:
@@ -47,7 +50,7 @@ def _trimmed(edges: DataFrame) -> Snapshot:
             )
             from_passable = with_keys(current, passable.toDF("src"))
             kept = Snapshot.counted(with_keys(from_passable, passable.toDF("dst")))
-        if kept.count > before * _TRIM_WHILE_KEEPING:
+        if not max_remainder < kept.count <= before * _TRIM_WHILE_KEEPING:
             break
     return kept
 

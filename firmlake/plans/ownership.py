@@ -14,7 +14,7 @@ from firmlake.plans import gold
 from firmlake.storage.scratch import materialize
 
 INFLUENCE_ITERATIONS = 10
-INFLUENCE_DAMPING = 0.85
+BASE_INFLUENCE = 0.15
 
 
 def identifiable(partners: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def ownership_rings(partners: DataFrame) -> DataFrame:
 
 
 def owner_influence(
-    partners: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping: float = INFLUENCE_DAMPING
+    partners: DataFrame, iterations: int = INFLUENCE_ITERATIONS, base_score: float = BASE_INFLUENCE
 ) -> DataFrame:
     """A score for how much of the register a company owns, directly and through others."""
-    scores = upstream_scores(ownership_graph(partners), iterations, damping)
+    scores = upstream_scores(ownership_graph(partners), iterations, base_score)
     return scores.toDF("cnpj", "score", "n_owned")

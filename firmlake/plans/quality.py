@@ -65,7 +65,7 @@ def name_repairs(entity: Entity, silver: DataFrame, bronze: DataFrame) -> DataFr
     intact = (
         bronze.where(~is_garbled & (F.octet_length(name) > F.length(name)))
         .select(
-            entity.cleaners["cnpj"](F.col("cnpj")).alias("cnpj"),
+            entity.cleaned_columns["cnpj"].alias("cnpj"),
             clean(names.garbled(name)).alias("garbled_name"),
             clean(name).alias("name"),
         )

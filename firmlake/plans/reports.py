@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.entities import PARTNERS
 from firmlake.functions.cleaning import is_finite
 from firmlake.operators.joins import lookup, with_keys
 from firmlake.operators.quantiles import exact_percentiles
@@ -22,7 +23,8 @@ def target_companies(companies: DataFrame, partners: DataFrame) -> DataFrame:
     small = companies.where(F.col("cod_porte") == gold.SMALL_COMPANY).select(
         "cnpj", "razao_social", "capital_social", "cod_porte"
     )
-    theirs = with_keys(partners, small.select("cnpj"))
+    named_keys = partners.select(*PARTNERS.key, "nome_socio")
+    theirs = materialize(with_keys(named_keys, small.select("cnpj")))
     names = (
         theirs.select("cnpj", "nome_socio")
         .distinct()

@@ -34,7 +34,7 @@ def rejected_values(entity: Entity, bronze: DataFrame) -> DataFrame:
 
     def rejection(name: str) -> Column:
         raw = F.col(name)
-        lost = (F.trim(raw) != "") & entity.cleaners[name](raw).isNull()
+        lost = (F.trim(raw) != "") & entity.cleaned_columns[name].isNull()
         return F.struct(F.lit(name).alias("column_name"), F.when(lost, raw).alias("raw_value"))
 
     numeric = [field.name for field in entity.fields if isinstance(field.dataType, NumericType)]

@@ -1,4 +1,4 @@
-"""Every job as a function of ``(spark, data_dir)``, wired to a folder of input tables.
+"""Every job as a function of ``(spark, data_dir)``, wired to a lake or a folder of input tables.
 
 Jobs that write do so in a new folder under ``spark.checkpoint.dir`` and leave their inputs alone.
 Where DuckDB SQL can state a result, it stands below the function as a constant, and the tests

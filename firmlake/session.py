@@ -7,11 +7,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from firmlake.functions.clock import REGISTER_ZONE
+
 Item = TypeVar("Item")
 
-# No result depends on these; they concern speed and memory only.
+# No result depends on these; they concern speed, memory and how times are shown.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": REGISTER_ZONE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -95,10 +95,8 @@ class Table:
     def delete_keys(self, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys`` in all its columns. Nulls match."""
         with Snapshot(keys) as doomed:
-            self._rewrite(
-                lambda stored: without_keys(stored, doomed, nulls_match=True),
-                marked=mark_matches(self.read(), doomed, "leaves", nulls_match=True),
-            )
+            marked = mark_matches(self.read(), doomed, "leaves", nulls_match=True)
+            self._rewrite(lambda stored: without_keys(stored, doomed, nulls_match=True), marked)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite each partition that has several small files into few large ones."""
@@ -149,12 +147,11 @@ class Table:
         if not self.exists():
             self.append(source)
             return
-        with Snapshot(source.select(self.schema.names)) as arriving:
-            self._rewrite(
-                lambda stored: combine(stored, arriving, key),
-                marked=mark_matches(self.read(), arriving.select(*key), "leaves", nulls_match),
-                arriving=arriving,
-            )
+        snapshot = Snapshot.counted(source.select(self.schema.names))
+        with snapshot as arriving:
+            if snapshot.count:
+                marked = mark_matches(self.read(), arriving.select(*key), "leaves", nulls_match)
+                self._rewrite(lambda stored: combine(stored, arriving, key), marked, arriving)
 
     def _rewrite(
         self,
@@ -162,6 +159,11 @@ class Table:
         marked: DataFrame,
         arriving: DataFrame | None = None,
     ) -> None:
+        """Store what ``change`` makes of the partitions that lose or gain rows.
+
+        ``marked`` is the table with a column ``leaves`` for the rows that ``change`` takes out, and
+        ``arriving`` holds the rows that it puts in.
+        """
         if not self.partition_by:
             with Snapshot(change(self.read())) as changed:
                 self.overwrite(changed)

@@ -38,8 +38,8 @@ def maintain_gold(
 ) -> RunningStream:
     """Keep gold true for the standing ``companies`` and ``partners`` plus all that arrive.
 
-    A distinct count cannot be advanced without knowing what was counted, so the streamed keys are
-    kept in a table of their own. Each batch recomputes only the companies that it names.
+    A distinct count cannot be advanced without knowing what was counted, so the streamed keys that
+    ``partners`` lacks are kept in a table. A batch recomputes only the companies with such keys.
     """
     standing = partners.select(*PARTNERS.key)
     streamed = lake.table("control/streamed_partner_keys", standing.schema)
@@ -48,7 +48,8 @@ def maintain_gold(
         return standing.unionByName(streamed.read()) if streamed.exists() else standing
 
     def take_in(batch: DataFrame) -> None:
-        with Snapshot(batch.distinct()) as arrived:
+        unknown = batch.distinct().join(standing.distinct(), list(PARTNERS.key), "left_anti")
+        with Snapshot(unknown) as arrived:
             streamed.append_new(arrived, PARTNERS.key)
             named = arrived.select("cnpj").distinct()
             rows = gold.company_flat(with_keys(companies, named), with_keys(all_partners(), named))
