@@ -61,9 +61,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         tables = Inputs(spark, options.inputs)
         pages, downloads = tables["index_pages"], tables["zip_downloads"]
     else:
-        crawl.fetch_requested(lake, monthly_load.month_request(spark, *wanted), WebClient())
+        request = monthly_load.month_request(spark, *wanted)
+        crawl.fetch_requested(lake, request, WebClient(), options.reissue)
         pages, downloads = lake.pages.read(), lake.downloads.read()
-    monthly_load.load_month(lake, *wanted, pages, downloads, _database(spark))
+    monthly_load.load_month(lake, *wanted, pages, downloads, _database(spark), options.reissue)
 
 
 def _load_requests(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("partner_shard")
     load.add_argument("--site", required=True, help="address of the publishing site")
     load.add_argument("--inputs", help="use the listings and downloads in this folder; fetch none")
+    load.add_argument("--reissue", action="store_true", help="the archives have been corrected")
 
     add("load-requests", _load_requests).add_argument("--inputs", required=True)
 

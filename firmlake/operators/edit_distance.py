@@ -14,7 +14,7 @@ from firmlake.operators.joins import lookup, stack
 from firmlake.storage.scratch import Snapshot, materialize
 
 # A bucket is compared directly once that takes no more than this many comparisons per row.
-COMPARISONS_PER_ROW = 32
+COMPARISONS_PER_ROW = 128
 
 
 def close_pairs(

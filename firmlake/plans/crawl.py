@@ -8,13 +8,16 @@ from firmlake.sources.web import WebClient
 from firmlake.storage.lake import Lake
 
 
-def fetch_requested(lake: Lake, requests: DataFrame, client: WebClient) -> None:
+def fetch_requested(
+    lake: Lake, requests: DataFrame, client: WebClient, reissue: bool = False
+) -> None:
     """Fetch the listings that the requests name, then the archives that valid requests lack.
 
-    An archive whose latest download is sound is not fetched again; a lost or damaged one is.
+    A lost or damaged archive is fetched again, a sound one only for a ``reissue``.
     """
     root_and_month = F.array("base_url", F.concat("base_url", "ano_mes", F.lit("/")))
     lake.pages.append(client.fetch_pages(requests.select(F.explode(root_and_month).alias("url"))))
     lake.downloads.create_if_absent()
     planned = acquisition.plan_requests(requests, lake.pages.read(), lake.downloads.read())
-    lake.downloads.append(client.download(planned.where("status = 'ok' AND members IS NULL")))
+    valid = planned.where("status = 'ok'")
+    lake.downloads.append(client.download(valid if reissue else valid.where("members IS NULL")))

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 _FOLDER = "control/loads"
 _NAME_FORMAT = "%Y%m%dT%H%M%S%fZ"
-_LISTED = "listed"
+_LISTED, _REISSUE = "listed", "reissue"
 _ARCHIVE_COLUMNS = {
     "url": "string",
     "kind": "string",
@@ -59,16 +59,27 @@ def loads(lake: Lake) -> list[Load]:
     return [load for load in found if _LISTED in load.markers()]
 
 
-def register(lake: Lake, archives: DataFrame) -> None:
-    """Open a load for those ``archives`` whose address no earlier load holds, if there are any."""
+def reissue_times(lake: Lake) -> list[datetime]:
+    """The times of the loads that were made to overrule earlier ones."""
+    return [load.time for load in loads(lake) if _REISSUE in load.markers()]
+
+
+def register(lake: Lake, archives: DataFrame, reissue: bool = False) -> None:
+    """Open a load for those ``archives`` whose address no earlier load holds, if there are any.
+
+    A ``reissue`` also takes a known address, provided that the download is another one.
+    """
     fresh = archives.select(*_ARCHIVE_COLUMNS).distinct()
     if earlier := loads(lake):
-        fresh = fresh.join(_read_archives(earlier), "url", "left_anti")
+        identity = ["url", "download_id"] if reissue else ["url"]
+        fresh = fresh.join(_read_archives(earlier), identity, "left_anti")
     snapshot = Snapshot.counted(fresh)
     with snapshot as rows:
         if snapshot.count:
             load = Load(lake, datetime.now(UTC))
             rows.write.parquet(f"{load.folder}/archives")
+            if reissue:
+                load.mark(_REISSUE)
             load.mark(_LISTED)
 
 

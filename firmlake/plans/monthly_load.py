@@ -1,7 +1,8 @@
 """The monthly job: requests, archives, bronze, silver, gold and the database export.
 
 The job may stop anywhere and be started again. Each archive address enters bronze once, however
-many requests or starts name it, and the order of requests does not matter.
+many requests or starts name it, and the order of requests does not matter. Only a load that is
+declared a reissue takes an address again.
 """
 
 import logging
@@ -45,9 +46,11 @@ def load_month(
     pages: DataFrame,
     downloads: DataFrame,
     database: DatabaseTable | None = None,
+    reissue: bool = False,
 ) -> None:
     """Load one company shard and one partner shard of a month from ``site``.
 
+    With ``reissue``, newer downloads of archives that are loaded already overrule their old rows.
     Raises :class:`RequestRefused`, naming what is available instead, before anything is loaded.
     """
     request = month_request(lake.spark, site, ano_mes, company_shard, partner_shard)
@@ -55,7 +58,8 @@ def load_month(
     if refused := acquisition.refusals(planned).first():
         hint = "" if refused.available is None else f"; available: {refused.available or 'nothing'}"
         raise RequestRefused(f"{refused.refusal} for {ano_mes} at {site}{hint}")
-    _load_planned(lake, planned, downloads, database)
+    journal.register(lake, _served_shards(planned), reissue)
+    resume(lake, downloads, database)
 
 
 def month_request(
@@ -88,7 +92,8 @@ def load_requests(
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}.")
     planned = acquisition.acquire(lake, requests, pages, downloads)
-    _load_planned(lake, planned, downloads, database, stop_after)
+    journal.register(lake, _served_shards(planned))
+    resume(lake, downloads, database, stop_after)
 
 
 def resume(
@@ -133,16 +138,10 @@ def build_from_bronze(lake: Lake, bronze_rows: Mapping[Entity, DataFrame]) -> No
     gold.rebuild(lake)
 
 
-def _load_planned(
-    lake: Lake,
-    planned: DataFrame,
-    downloads: DataFrame,
-    database: DatabaseTable | None,
-    stop_after: str | None = None,
-) -> None:
+def _served_shards(planned: DataFrame) -> DataFrame:
+    """The archives of the served requests, each with the shard that its name gives as ``lote``."""
     shard = F.regexp_replace(F.substr("file_name", F.length("kind") + 1), r"(?i)\.zip\z", "")
-    journal.register(lake, acquisition.served(planned).withColumn("lote", shard))
-    resume(lake, downloads, database, stop_after)
+    return acquisition.served(planned).withColumn("lote", shard)
 
 
 def _take_steps(load: Load, due: set[str], downloads: DataFrame, entity: Entity) -> None:
@@ -170,13 +169,18 @@ def _append_bronze(load: Load, entity: Entity, downloads: DataFrame) -> None:
 
 
 def _merge_silver(load: Load, entity: Entity) -> None:
-    """Upsert the keys of this load. Rows of other loads compete, so a late old month cannot win."""
+    """Upsert the keys of this load. Rows of other loads compete, so a late old month cannot win.
+
+    Within a month the values decide and not the time of loading, unless a load is a reissue.
+    """
     first_month = load.archives().orderBy("ano_mes").first().ano_mes
     recent = load.lake.bronze(entity).read().where(F.col("ano_mes") >= first_month)
+    load_time = F.col("data_carga")
+    is_reissue = load_time.isin(journal.reissue_times(load.lake))
     winners = greatest_per_key(
-        entity.clean(recent),
+        entity.clean(recent).withColumn("reissued_at", F.when(is_reissue, load_time)),
         entity.key,
-        ["ano_mes", *entity.tie_breakers, "data_carga"],
-        in_this_load=F.bool_or(F.col("data_carga") == clock.instant(load.time)),
+        ["ano_mes", "reissued_at", *entity.tie_breakers, "data_carga"],
+        in_this_load=F.bool_or(load_time == load.time),
     )
     load.lake.silver(entity).replace_keys(winners.where("in_this_load"), entity.key)

@@ -61,15 +61,16 @@ def name_repairs(entity: Entity, silver: DataFrame, bronze: DataFrame) -> DataFr
     """
     name, clean = F.col(entity.name_column), entity.cleaners[entity.name_column]
     is_garbled = name.contains(names.LOST_CHARACTER)
-    damaged = silver.where(is_garbled).select("cnpj", name.alias("garbled_name")).distinct()
+    damaged = materialize(
+        silver.where(is_garbled).select("cnpj", name.alias("garbled_name")).distinct()
+    )
+    accented = bronze.where(~is_garbled & (F.octet_length(name) > F.length(name))).select(
+        entity.cleaned_columns["cnpj"].alias("cnpj"), name
+    )
     intact = (
-        bronze.where(~is_garbled & (F.octet_length(name) > F.length(name)))
-        .select(
-            entity.cleaned_columns["cnpj"].alias("cnpj"),
-            clean(names.garbled(name)).alias("garbled_name"),
-            clean(name).alias("name"),
-        )
-        .groupBy("cnpj", "garbled_name")
+        with_keys(accented, damaged.select("cnpj").distinct())
+        .select("cnpj", names.garbled(name).alias("misread"), clean(name).alias("name"))
+        .groupBy("cnpj", clean(F.col("misread")).alias("garbled_name"))
         .agg(F.expr("if(min(name) = max(name), min(name), NULL) AS repaired_name"))
     )
     repairs = damaged.join(intact, ["cnpj", "garbled_name"], "left")

@@ -5,13 +5,14 @@ Given the same ``lake`` again, a function resumes its stream and takes up only n
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.entities import COMPANIES, ENTITIES
+from firmlake.entities import COMPANIES, ENTITIES, PARTNERS
 from firmlake.operators.joins import stack
 from firmlake.plans import load_audits
 from firmlake.queries.shared_sql import (
     CLEAN_PARTNERS_SQL,
     FOREIGN_RULE_SQL,
     NEWEST_COMPANIES_SQL,
+    NEWEST_PARTNERS_SQL,
     gold_sql,
 )
 from firmlake.sources.inputs import Inputs
@@ -39,6 +40,20 @@ def stream_silver_companies(
 STREAM_SILVER_COMPANIES_SQL = f"SELECT * FROM ({NEWEST_COMPANIES_SQL}) WHERE cnpj IS NOT NULL"
 
 
+def stream_silver_partners(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Silver partners with a whole key, kept current from arriving bronze rows."""
+    arriving = Inputs(spark, data_dir).stream("bronze_socios")
+    return layers.maintain_silver(lake or Lake.fresh(spark), PARTNERS, arriving).result()
+
+
+STREAM_SILVER_PARTNERS_SQL = f"""
+    SELECT * FROM ({NEWEST_PARTNERS_SQL})
+    WHERE cnpj IS NOT NULL AND documento_socio IS NOT NULL AND tipo_socio IS NOT NULL
+"""
+
+
 def stream_gold_upkeep(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Gold, kept current while partner rows arrive."""
     tables = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,9 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], object], items: Sequ
     Every job runs to its end; then the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        outcomes = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     for outcome in outcomes:
         outcome.result()

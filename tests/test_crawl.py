@@ -36,12 +36,18 @@ def client(site):
     return WebClient(connections=2, open_url=open_url)
 
 
-def test_a_lost_archive_is_fetched_again_and_a_sound_one_is_not(spark, lake, site, client):
-    def fetch_and_load():
+@pytest.fixture
+def fetch_and_load(spark, lake, client):
+    def run(reissue=False):
         wanted = SITE, "2025-11", 1, 2
-        crawl.fetch_requested(lake, monthly_load.month_request(spark, *wanted), client)
-        monthly_load.load_month(lake, *wanted, lake.pages.read(), lake.downloads.read())
+        crawl.fetch_requested(lake, monthly_load.month_request(spark, *wanted), client, reissue)
+        fetched = lake.pages.read(), lake.downloads.read()
+        monthly_load.load_month(lake, *wanted, *fetched, reissue=reissue)
+
+    return run
+
 
+def test_a_lost_archive_is_fetched_again_and_a_sound_one_is_not(lake, site, fetch_and_load):
     with pytest.raises(monthly_load.RequestRefused, match="socios_unreadable"):
         fetch_and_load()
     (site / "2025-11/Socios2.zip").write_bytes(zipped([("S", "1;2;a;11;49\n1;2;b;***999999**;49")]))
@@ -51,6 +57,15 @@ def test_a_lost_archive_is_fetched_again_and_a_sound_one_is_not(spark, lake, sit
     assert_same_rows(fetched, [("Empresas1.zip",), ("Socios2.zip",), ("Socios2.zip",)])
 
 
+def test_a_reissue_overrules_the_rows_that_it_corrects(lake, site, fetch_and_load):
+    (site / "2025-11/Socios2.zip").write_bytes(zipped([("S", "1;2;a;11;49\n1;2;b;22;49")]))
+    fetch_and_load()
+    assert_same_rows(lake.gold.read(), [("1", 2, False, True)])
+    (site / "2025-11/Empresas1.zip").write_bytes(zipped([("E", "1;acme;2062;49;1,00;01")]))
+    fetch_and_load(reissue=True)
+    assert_same_rows(lake.gold.read(), [("1", 2, False, False)])
+
+
 def test_nothing_is_downloaded_for_an_invalid_request(spark, lake, client):
     crawl.fetch_requested(lake, monthly_load.month_request(spark, SITE, "2025-11", 1, 9), client)
     assert lake.pages.read().count() == 2 and lake.downloads.read().isEmpty()
