@@ -8,8 +8,13 @@ from pyspark.sql.types import StructType
 SEPARATOR = ";"
 CSV_OPTIONS = {"sep": SEPARATOR, "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-_OPENED = r'"(?:[^"\\]++|\\.?+)*+'
+_QUOTED_TEXT = r'(?:[^"\\]++|\\.?+)*+'
+_OPENED = f'"{_QUOTED_TEXT}'
 _FIELD = rf"(?:{_OPENED})?+[^{SEPARATOR}]*+"
+_NEXT_VALUE = rf'(?s)\G"?+((?<="){_QUOTED_TEXT}|[^{SEPARATOR}]*+)[^{SEPARATOR}]*+{SEPARATOR}?+'
+
+# Spark's CSV parser takes 20,480 fields, which no line up to this length can exceed.
+_LONG_LINE_BYTES = 20_000
 
 
 def is_blank(line: Column) -> Column:
@@ -28,8 +33,25 @@ def field_count(line: Column) -> Column:
 
 
 def split_fields(line: Column, schema: StructType) -> Column:
-    """The leading fields as a struct. Empty and missing ones are null, surplus ones are dropped."""
-    # Spark reads an opening quote at the very end of a line as a value, so it is closed first.
-    cut_at_quote = (line == '"') | (line.endswith(f'{SEPARATOR}"') & ends_inside_quotes(line))
-    closed = F.when(cut_at_quote, F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, schema.simpleString(), CSV_OPTIONS)
+    """The leading fields as a struct. Empty and missing ones are null, surplus ones are dropped.
+
+    Spark's CSV parser is twice as fast as a pattern, so it gets all lines but the few that trip it:
+    it fails on too many fields, takes a final opening quote for a value, and after U+FFFF garbles
+    even the lines that follow.
+    """
+    trips_parser = (
+        (F.octet_length(line) > _LONG_LINE_BYTES)
+        | (line == '"')
+        | line.endswith(f'{SEPARATOR}"')
+        | line.contains("\uffff")
+    )
+    parsed = F.from_csv(line, schema.simpleString(), CSV_OPTIONS)
+    return F.when(trips_parser, _split_by_pattern(line, schema)).otherwise(parsed)
+
+
+def _split_by_pattern(line: Column, schema: StructType) -> Column:
+    def unescaped(value: Column) -> Column:
+        return F.when(value != "", F.replace(value, F.lit('\\"'), F.lit('"')))
+
+    values = F.transform(F.regexp_extract_all(line, F.lit(_NEXT_VALUE), 1), unescaped)
+    return F.struct([F.get(values, index).alias(name) for index, name in enumerate(schema.names)])

@@ -7,6 +7,7 @@ import pytest
 from firmlake.entities import COMPANIES, PARTNERS
 from firmlake.plans import bronze
 from firmlake.queries import bronze as queries
+from firmlake.sources.delimited import split_lines
 from firmlake.sources.inputs import Inputs
 from firmlake.storage.lake import BY_SHARD
 from tests.support import brute_force
@@ -43,6 +44,16 @@ def test_lines_are_split_by_position(spark, data_dir, query, suffix):
     assert len(load_times) <= 1 and None not in load_times
 
 
+def test_a_freak_line_neither_stops_the_load_nor_spoils_other_lines(spark):
+    # Made-up lines, among them deliberately corrupted ones.
+    ordinary = ['"1";" a;\\"b\\" ";;"";é ;surplus', "2;x"]
+    freaks = ["\uffff", 'a\uffff;"\\"\uffff;";"cut', "\ufeff;\0", "a;" * 30_000, '"', '1;"', '"1;"']
+    lines = [line for freak in freaks for usual in ordinary for line in (freak, usual)]
+    lines += [f"{usual};\uffff" for usual in ordinary]
+    table = spark.createDataFrame(list(zip(lines)), "line string").coalesce(1)
+    assert_same_rows(split_lines(table, PARTNERS.file_schema), brute_force.records(lines, 5))
+
+
 def test_malformed_line_quarantine(spark, data_dir):
     expected = []
     for row in read_table(data_dir, "csv_lines"):
