@@ -73,7 +73,8 @@ def name_repairs(entity: Entity, silver: DataFrame, bronze: DataFrame) -> DataFr
         .groupBy("cnpj", clean(F.col("misread")).alias("garbled_name"))
         .agg(F.expr("if(min(name) = max(name), min(name), NULL) AS repaired_name"))
     )
-    repairs = damaged.join(intact, ["cnpj", "garbled_name"], "left")
+    # Under a plain join Spark would garble every bronze name early, just to test it for null.
+    repairs = lookup(damaged, intact, ["cnpj", "garbled_name"], nulls_match=True)
     return repairs.select(F.lit(entity.silver_name).alias("table_name"), "*")
 
 
