@@ -1,44 +1,34 @@
-"""Connected components by randomised contraction, in the manner of Boruvka.
+"""Connected components by hooking and shortcutting (Liu and Tarjan, 2019).
 
-In each pass every node points to its neighbour with the least hash. Following these pointers soon
-leads to two nodes that point to each other, and all that reach such a pair merge. A pass shrinks a
-chain to a quarter and a star to a point, so any graph takes logarithmically many passes, each much
-cheaper than the last.
+Every edge points from its greater node to its lesser one, and a node's least target is its parent.
+A pass moves each parent edge up to the grandparent, and each other edge to the parents of its two
+ends. That keeps connected what was connected, and halves the trees until all of them are stars.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import lookup
-from firmlake.operators.remainder import MAX_REMAINDER, strong_components
-from firmlake.storage.scratch import Snapshot, materialize
+from firmlake.storage.scratch import fixpoint, materialize
 
-# Hashes fall along the pointers, so hardly any node is further than this from its pair.
-_HOPS = 3
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for each node that is tied to a lesser one; ``root`` is the least of those.
 
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER) -> DataFrame:
-    """(node, least, size) for each node that is tied to another: see :func:`described_groups`.
-
-    ``edges`` has the columns ``src`` and ``dst``, and is read as undirected.
+    ``edges`` has the columns ``src`` and ``dst`` of any type with an order. It is undirected, and
+    is read several times.
     """
-    merges: list[DataFrame] = []
-    remaining = Snapshot.counted(_simple(edges))
-    while remaining.count:
-        with remaining as current:
-            if merges and remaining.count <= max_remainder:
-                merges.append(materialize(strong_components(_both_ways(current))))
-                break
-            leaders = materialize(_leaders(current, seed=len(merges)))
-            contracted = _follow(_follow(current, "src", leaders), "dst", leaders)
-            remaining = Snapshot.counted(_simple(contracted))
-        merges.append(leaders)
+    return fixpoint(_downwards(edges), _hook).toDF("node", "root")
+
 
-    # Composed from the last pass backwards, so that each join is only as large as its own pass.
-    final = merges.pop() if merges else remaining.rows.toDF("node", "leader")
-    while merges:
-        final = _follow(merges.pop(), "leader", final)
-    return described_groups(final)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, least, size) for each node that is tied to another: see :func:`described_groups`."""
+    followers = component_roots(materialize(edges))
+    sizes = followers.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    members = lookup(followers, sizes, ["root"], "inner")
+    return members.unionByName(sizes.withColumn("node", F.col("root"))).selectExpr(
+        "node", "root AS least", "size"
+    )
 
 
 def described_groups(members: DataFrame) -> DataFrame:
@@ -48,32 +38,19 @@ def described_groups(members: DataFrame) -> DataFrame:
     return lookup(members, facts, ["leader"], "inner").select("node", "least", "size")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return edges.where("src != dst").select(*ordered).distinct()
-
+def _downwards(edges: DataFrame) -> DataFrame:
+    ends = {"src": F.greatest("src", "dst"), "dst": F.least("src", "dst")}
+    return edges.where("src != dst").withColumns(ends)
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
-
-    pointers = (
-        _both_ways(edges)
-        .groupBy(F.col("src").alias("here"))
-        .agg(F.min(draw("dst"))["id"].alias("next"))
+def _hook(edges: DataFrame) -> DataFrame:
+    edges = edges.select("src", "dst")
+    parents = edges.groupBy("src").agg(F.min("dst"))
+    known = lookup(edges, parents.toDF("src", "parent"), ["src"], nulls_match=True)
+    known = lookup(known, parents.toDF("dst", "beyond"), ["dst"], nulls_match=True)
+    moved = known.selectExpr(
+        "if(dst = parent, src, parent) AS src",
+        "coalesce(beyond, dst) AS dst",
+        "dst != parent OR beyond IS NOT NULL AS changed",
     )
-    walks = pointers.withColumn("node", F.col("here"))
-    for _ in range(_HOPS):
-        moved = walks.selectExpr("node", "next AS here")
-        walks = lookup(moved, pointers, ["here"], nulls_match=True)
-    return walks.select("node", F.least(draw("here"), draw("next"))["id"].alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its leader, if it has one."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column])
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return _downwards(moved).groupBy("src", "dst").agg(F.max("changed").alias("changed"))

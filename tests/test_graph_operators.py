@@ -7,7 +7,6 @@ import pytest
 from firmlake.operators.components import connected_components
 from firmlake.operators.overlap import overlapping_sets
 from firmlake.operators.paths import distances_from_roots
-from firmlake.operators.remainder import MAX_REMAINDER
 from firmlake.operators.rings import find_rings
 from firmlake.storage.scratch import materialize
 from tests.support import brute_force
@@ -47,11 +46,10 @@ def described(groups):
     return [(node, min(group), len(group)) for group in groups if len(group) > 1 for node in group]
 
 
-@pytest.mark.parametrize("max_remainder", [0, MAX_REMAINDER])
-def test_connected_components(spark, edges, max_remainder):
+def test_connected_components(spark, edges):
     ties = frame(spark, [*edges * 2, ("alone", "alone")], "src", "dst")
     groups = brute_force.components({src for src, _ in edges}, edges)
-    assert_same_rows(connected_components(ties, max_remainder), described(groups))
+    assert_same_rows(connected_components(ties), described(groups))
 
 
 def test_nodes_may_be_structs(spark):
@@ -60,12 +58,11 @@ def test_nodes_may_be_structs(spark):
     assert_same_rows(found, described([range(61)]))
 
 
-@pytest.mark.parametrize("max_remainder", [0, MAX_REMAINDER])
-def test_rings(spark, edges, max_remainder):
+def test_rings(spark, edges):
     graph = brute_force.Graph(edges)
     reach = {node: graph.distances(node) for edge in edges for node in edge}
     rings = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    assert_same_rows(find_rings(frame(spark, edges, "src", "dst"), max_remainder), described(rings))
+    assert_same_rows(find_rings(frame(spark, edges, "src", "dst")), described(rings))
 
 
 @pytest.mark.parametrize("nearest_only", [False, True])
