@@ -101,14 +101,24 @@ def _scaled(rows: SparseRows, log_ratios: np.ndarray) -> SparseRows:
 
 
 def _indicators(texts: pa.Array) -> SparseRows:
+    """Word n-grams take the even features and shape n-grams the odd ones.
+
+    Each half is scaled to length 1 by itself, or the many words would drown the few shapes.
+    """
     words = Words(texts)
     hashes, positions = words.hashes(), words.positions()
     shapes = _shapes(words, echoes=(hashes == np.roll(hashes, 1)) & (positions > 0))
-    streams = [(hashes, 1), (hashes, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
-    ends, grams = map(np.concatenate, zip(*(ngram_hashes(s, positions, n) for s, n in streams)))
-    features = grams >> 64 - _FEATURE_BITS
-    rows = SparseRows.counted(words.owners[ends], features, len(texts), 1 << _FEATURE_BITS)
-    return rows.with_values(np.ones_like(rows.values)).normalised()
+    halves, features = [], []
+    for half, (items, longest) in enumerate([(hashes, 2), (shapes, 3)]):
+        for n in range(1, longest + 1):
+            ends, grams = ngram_hashes(items, positions, n)
+            halves.append(2 * words.owners[ends] + half)
+            features.append(2 * (grams >> 65 - _FEATURE_BITS) + half)
+    rows = SparseRows.counted(
+        np.concatenate(halves), np.concatenate(features), 2 * len(texts), 1 << _FEATURE_BITS
+    )
+    rows = rows.with_values(np.ones_like(rows.values)).normalised()
+    return SparseRows(rows.bounds[::2], rows.features, rows.values)
 
 
 def _shapes(words: Words, echoes: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ from firmlake.operators.joins import lookup
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 N_TREES = 100
-TREE_ROWS = 256
+# Junk comes in families. In a larger sample their members would hide each other.
+TREE_ROWS = 64
 UNCALIBRATED_THRESHOLD = 0.65
 SYMBOLS = "#*$%&|<>"
 
