@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +41,29 @@ def without_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", nulls_match)
 
 
+def unknown_to(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored ``rows`` that equal none of a great many ``keys``, which may repeat. Nulls match.
+
+    An anti join cannot broadcast its left side. So the keys are first cut down to those of the
+    rows, and a few rows then cost a scan of the keys and no shuffle of them.
+    """
+    known = with_keys(keys, rows.select(keys.columns), nulls_match=True).distinct()
+    return without_keys(rows, known, nulls_match=True)
+
+
+def sieved(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All rows whose integer ``column`` occurs in ``keys``, and perhaps others, without a shuffle.
+
+    This keeps wide rows out of a join that would drop them. Each key sets one bit in a table of
+    bounded size, which is safe to broadcast; with very many keys it merely lets more rows pass.
+    """
+    word = F.expr(f"pmod(shiftright(`{column}`, 6), {_SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(`{column}` & 63))")
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def mark_matches(
     rows: DataFrame, keys: DataFrame, flag: str, nulls_match: bool = False
 ) -> DataFrame:
