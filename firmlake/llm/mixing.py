@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.running_totals import with_total_before
+from firmlake.llm.running_totals import with_totals_before
 from firmlake.llm.tables import document_key, store
 from firmlake.llm.words import WORD
 from firmlake.operators.joins import lookup
@@ -78,7 +78,7 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     return served.orderBy("position").select("whole.*")
 
 
-def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def source_targets(sizes: DataFrame, recipe: Recipe, budget: float) -> DataFrame:
     """Add ``target`` to (source, source_size): the budget shared by weight, under each one's cap.
 
     Think of a level of words per unit of weight, at which sources fill up one after another. Taking
@@ -89,17 +89,22 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             "cap", F.col("source_size") * float(recipe.max_epochs)
         )
     )
-    all_words, all_weight = weighted.selectExpr("sum(source_size)", "sum(weight)").first()
-    filling = weighted.where("weight > 0").withColumn("full_at", F.expr("cap / weight"))
-    for name in ("cap", "weight"):
-        filling = with_total_before(filling, f"{name}_before", F.col(name), ["full_at", "source"])
-    words_left = recipe.budget_share * (all_words or 0) - F.col("cap_before")
-    weight_left = F.greatest((all_weight or 0.0) - F.col("weight_before"), "weight")
-    level = filling.select(F.max(words_left / weight_left)).first()[0] or 0.0
+    filling = with_totals_before(
+        weighted.where("weight > 0").withColumn("full_at", F.expr("cap / weight")),
+        ["full_at", "source"],
+        words_used=F.col("cap"),
+        weight_used=F.col("weight"),
+    )
+    weight_left = F.greatest(_total(weighted, "weight") - F.col("weight_used"), "weight")
+    level = filling.select(F.max((budget - F.col("words_used")) / weight_left)).first()[0] or 0.0
     target = F.least("cap", F.col("weight") * level)
     return weighted.select("source", "source_size", target.alias("target"))
 
 
+def _total(rows: DataFrame, column: str) -> float:
+    return rows.select(F.sum(column)).first()[0] or 0
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 
@@ -114,7 +119,7 @@ def _with_weights(
         ]
         return sizes.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
     null_last = sizes.withColumn("unnamed", F.isnull("source"))
-    ranked = with_total_before(null_last, "rank", F.lit(1), ["unnamed", "source"])
+    ranked = with_totals_before(null_last, ["unnamed", "source"], rank=F.lit(1))
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.withColumn("weight", cycle[(F.col("rank") % len(weights)).cast("int")])
 
@@ -130,20 +135,19 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
         )
     )
     sizes = store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = source_targets(sizes, recipe)
-    budget = recipe.budget_share * (sizes.select(F.sum("source_size")).first()[0] or 0)
+    budget = recipe.budget_share * _total(sizes, "source_size")
+    targets = source_targets(sizes, recipe, budget)
 
-    shuffled = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(recipe.seed), "document"))
-    queued = with_total_before(
-        shuffled, "ahead", F.col("size"), ["draw", "document", "row"], within=["source"]
-    )
+    drawn = sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit(recipe.seed), "document"))
+    queued = with_totals_before(drawn, ["draw", "document", "row"], ["source"], ahead=F.col("size"))
     # A copy that starts beyond its source's target may not use up what other sources leave over.
     copies = store(
         lookup(queued, targets, ["source"], nulls_match=True)
         .withColumn("epoch", F.explode(F.lit(list(range(math.ceil(recipe.max_epochs))))))
         .withColumn("start", F.expr("epoch * source_size + ahead"))
         .where("start < target")
-        .selectExpr("row", "document", "source", "size", "start", "(start + size) / target AS finish")
+        .withColumn("finish", F.expr("(start + size) / target"))
+        .select("row", "document", "source", "size", "start", "finish")
     )
-    served = with_total_before(copies, "position", F.col("size"), ["finish", "source", "start"])
+    served = with_totals_before(copies, ["finish", "source", "start"], position=F.col("size"))
     return sized, targets, served.where(F.col("position") + F.col("size") <= budget)

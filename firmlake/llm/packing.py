@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import blocks
 from firmlake.llm.hilbert import hilbert_keys
-from firmlake.llm.running_totals import with_total_before
+from firmlake.llm.running_totals import with_totals_before
 from firmlake.llm.tables import ids_and_texts, store
 from firmlake.llm.tokens import Encoder, read_tokenizer
 from firmlake.llm.words import scramble
@@ -55,12 +55,9 @@ def pack(
         .mapInArrow(encode, "doc_id long, doc_tokens long, curve long, ids binary")
         .withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")})
     )
-    numbered = with_total_before(
-        encoded.drop("ids"), "copy", F.lit(1), ["digest", "row"], within=["doc_id"]
-    )
-    placed = with_total_before(
-        store(numbered), "position", F.col("doc_tokens"), ["copy", "curve", "doc_id"]
-    )
+    numbered = with_totals_before(encoded.drop("ids"), ["digest", "row"], ["doc_id"], copy=F.lit(1))
+    walk = ["copy", "curve", "doc_id"]
+    placed = with_totals_before(store(numbered), walk, position=F.col("doc_tokens"))
     return (
         encoded.select("row", "doc_id", "doc_tokens", "ids")
         .join(placed.select("row", "copy", "position"), "row")

@@ -1,22 +1,22 @@
 """Running totals over an order that spans the cluster.
 
 A window without a partition, or over a key that holds much of the table, would run in one task.
-Here the rows are range-sorted, each range sums its own rows, and only the totals of the ranges meet.
+Here the rows are range-sorted, each range sums its own rows, and only the ranges' totals meet.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmlake.llm.tables import shuffle_partitions, store
 from firmlake.operators.joins import lookup
 
 
-def with_total_before(
-    rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
+def with_totals_before(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **amounts: Column
 ) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the earlier rows that are equal in ``within``.
+    """Add, under each name, the sum of its amount over the earlier rows equal in ``within``.
 
     Nulls are equal and sort first. ``order`` should tell all rows apart, since rows that tie stay
     in one range and follow each other in any order. ``rows`` is read twice.
@@ -25,22 +25,25 @@ def with_total_before(
     in_range = Window.partitionBy("_range", *within).orderBy(*order)
     summed = store(
         rows.repartitionByRange(n_ranges, *within, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_amount": amount})
+        .withColumn("_range", F.spark_partition_id())
         .repartitionById(n_ranges, "_range")
-        .withColumn(name, _sum_before("_amount", in_range))
+        .withColumns({name: _sum_before(amount, in_range) for name, amount in amounts.items()})
     )
-    earlier_ranges = Window.partitionBy(*within or [F.lit(0)]).orderBy("_range")
+    over_ranges = Window.partitionBy(*within or [F.lit(0)]).orderBy("_range")
+    carries = {f"_carried_{name}": _sum_before(F.col(name), over_ranges) for name in amounts}
     carried = (
         summed.groupBy("_range", *within)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select("_range", *within, _sum_before("_amount", earlier_ranges).alias("_carried"))
-        .where("_carried != 0")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({**carries, "_turn": F.row_number().over(over_ranges)})
+        .where("_turn > 1")
+        .select("_range", *within, *carries)
     )
     # Only the first key of a range can have begun earlier, so this is one row per range at most.
     joined = lookup(summed, F.broadcast(carried), ["_range", *within], nulls_match=True)
-    return joined.select(*rows.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
+    totals = [(F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in amounts]
+    return joined.select(*rows.columns, *totals)
 
 
-def _sum_before(column: str, window: Window) -> Column:
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(column).over(so_far) - F.col(column)
+    return F.sum(amount).over(so_far) - amount
