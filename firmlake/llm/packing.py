@@ -18,12 +18,12 @@ from firmlake.llm import blocks
 from firmlake.llm.hilbert import hilbert_keys
 from firmlake.llm.running_totals import with_totals_before
 from firmlake.llm.tables import ids_and_texts, store
-from firmlake.llm.tokens import Encoder, read_tokenizer
+from firmlake.llm.tokens import Encoder, Vocabulary
 from firmlake.llm.words import scramble
 
 SEQUENCE_LENGTH = 1024
 DIMENSIONS = 4
-_ENCODE_BYTES = 2 << 20
+_ENCODE_BYTES = 3 << 20
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "copy long, ids array<int>"
@@ -48,7 +48,7 @@ def pack(
     the curve go by id. Other columns are ignored, and no rows give no rows.
     """
     encode = partial(
-        _encode, definition=read_tokenizer(tokenizer_path), end_id=end_id, dimensions=dimensions
+        _encode, vocabulary=Vocabulary(tokenizer_path), end_id=end_id, dimensions=dimensions
     )
     encoded = store(
         ids_and_texts(documents)
@@ -118,12 +118,12 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray, n_ids: int, dimensions: int)
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, dimensions: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dimensions: int
 ) -> Iterator[pa.RecordBatch]:
     """Ids are stored as narrowly as the vocabulary allows, which mostly halves the shuffle."""
     encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or Encoder(vocabulary)
         narrow = np.min_scalar_type(max(encoder.n_ids - 1, end_id)).newbyteorder("<")
         for run in blocks.text_runs(batch["text"], _ENCODE_BYTES):
             ids, bounds = encoder.encode(batch["text"][run])

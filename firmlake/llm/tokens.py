@@ -2,46 +2,55 @@
 
 import json
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from firmlake.llm.blocks import binaries, bounds_of, raw_bytes
+from firmlake.llm.blocks import binaries, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 160
+_CACHE_BYTES = 32 << 20
+_PLAIN_WORD = r"^ ?\pL+$"
+# Merging in bulk takes quadratic time in a word's length, so longer ones go the general way.
+_BULK_WORD_BYTES = 256
 # The bytes that stand second to last in the UTF-8 form of white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` file, by default one in the folder ``TOKENIZER_DIR``.
+class Vocabulary:
+    """A ``tokenizers`` file, by default one in the folder ``TOKENIZER_DIR``.
 
-    Only the submitting machine needs the file; its text travels with the tasks.
+    Only the submitting machine needs the file; its content travels with the tasks.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+
+    def __init__(self, path: str | None = None):
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+        self.definition = file.read_text("utf-8")
+        self.byte_ranks = _byte_ranks(json.loads(self.definition))
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, many times faster.
 
-    Byte-level BPE never merges a space with a visible character before it. Texts are cut at such
-    spaces, and the pieces, which repeat as words do, are looked up in a cache of bounded size.
-    Other kinds of tokenizer get whole texts.
+    Byte-level BPE never merges across the end of a word. Texts are cut where that is sure, and the
+    pieces, which repeat as words do, are looked up in a cache of bounded size. A new piece that is
+    just a word needs nothing but the file's merges, which ``tiktoken`` applies in bulk. Other kinds
+    of tokenizer get whole texts.
     """
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _may_cut_at_spaces(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._merger = vocabulary.byte_ranks and tiktoken.Encoding(
+            "words", pat_str=".+|\n", mergeable_ranks=vocabulary.byte_ranks, special_tokens={}
+        )
+        self._pieces = self._ids = pa.array([], pa.binary())
         self.n_ids = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,42 +58,95 @@ class Encoder:
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        if self._cuts_at_spaces:
-            is_cut[_spaces_after_visible(data)] = True
+        if self._merger:
+            is_cut[_word_borders(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binaries(data, cuts).dictionary_encode()
-        known = pa.array(self._encoded(pieces.dictionary.to_numpy(False).tolist()), pa.binary())
-        id_bytes, piece_bounds = raw_bytes(known.take(pieces.indices))
-        return id_bytes.view("<u4"), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
-
-    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._cache]
-        encodings = self._tokenizer.encode_batch_fast(
-            [piece.decode() for piece in new], add_special_tokens=False
-        )
-        id_lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(id_lists), "<u4")
-        packed = binaries(ids, bounds_of(list(map(len, id_lists))))
-        self._cache.update(zip(new, packed.to_numpy(False)))
-        self._cached_bytes += ids.nbytes + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        return list(map(self._cache.__getitem__, pieces))
-
-
-def _may_cut_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+        id_bytes, piece_bounds = raw_bytes(self._looked_up(pieces.dictionary).take(pieces.indices))
+        return id_bytes.view(np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _looked_up(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. The cache probes them, as they are fewer to hash."""
+        if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._pieces = self._ids = pa.array([], pa.binary())
+        hits = pc.index_in(self._pieces, pieces)
+        rows = np.full(len(pieces), -1)
+        rows[hits.drop_null().to_numpy()] = np.flatnonzero(np.asarray(hits.is_valid()))
+        new = np.flatnonzero(rows < 0)
+        in_bulk = _are_short_words(pieces.take(new)) & bool(self._merger)
+        for chosen, encode in [(new[in_bulk], self._merged), (new[~in_bulk], self._tokenized)]:
+            if len(chosen):
+                rows[chosen] = len(self._pieces) + np.arange(len(chosen))
+                self._pieces = pa.concat_arrays([self._pieces, pieces.take(chosen)])
+                self._ids = pa.concat_arrays([self._ids, encode(pieces.take(chosen))])
+        return self._ids.take(rows)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        data, bounds = raw_bytes(words)
+        ids = self._merger.encode_to_numpy(np.insert(data, bounds, ord("\n")).tobytes().decode())
+        is_break = ids == self._merger.encode_single_token("\n")
+        return binaries(ids[~is_break], np.flatnonzero(is_break) - np.arange(len(bounds)))
+
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.string()).to_pylist()
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings])
+
+
+def _are_short_words(pieces: pa.Array) -> np.ndarray:
+    is_word = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD)
+    return np.asarray(is_word) & (pc.binary_length(pieces).to_numpy() <= _BULK_WORD_BYTES)
+
+
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if this is plain byte-level BPE with ids in merge order."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(map(_is_unlike_text, definition["added_tokens"]))
     )
+    if not is_plain:
+        return None
+    alphabet = sorted(ByteLevel.alphabet())
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token) for token in alphabet + merged]
+    if None in ids or ids[256:] != sorted(ids[256:]):
+        return None
+    # Printable bytes stand for themselves, and the others in turn for the characters from 256 on.
+    by_character = sorted(range(256), key=lambda byte: chr(byte) not in alphabet)
+    to_byte = dict(zip(map(ord, alphabet), by_character))
+    return dict(zip((token.translate(to_byte).encode("latin-1") for token in alphabet + merged), ids))
+
+
+def _is_unlike_text(added: dict) -> bool:
+    """Whether an added token can neither span one of our cuts nor lie inside a word."""
+    content = added["content"]
+    reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
+    return not (reaches_out or content.isalpha() or set(content) & set(" \n.,"))
+
+
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Places at which byte-level BPE splits whatever stands around them.
+
+    They lie before a space or line feed that follows a visible character, between such a line feed
+    and a letter, and between a letter and a full stop or comma. Letters are those of Latin-1.
+    """
 
-
-def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, second_last = data[spaces - 1], data[spaces - 2]
-    maybe_wide_space = (last >= 0x80) & np.isin(second_last, _WIDE_SPACE_BYTES)
-    return spaces[(last > 0x20) & ~maybe_wide_space]
+    def is_letter(first: np.ndarray, last: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        is_accented = (first == 0xC3) & (last != "×".encode()[1]) & (last != "÷".encode()[1])
+        return is_accented | (alone | 0x20 >= ord("a")) & (alone | 0x20 <= ord("z"))
+
+    inner = data[2:-2]
+    gaps = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
+    last = data[gaps - 1]
+    gaps = gaps[(last > 0x20) & ~((last >= 0x80) & np.isin(data[gaps - 2], _WIDE_SPACE_BYTES))]
+    starts = gaps[data[gaps] == ord("\n")] + 1
+    starts = starts[is_letter(data[starts], data[starts + 1], alone=data[starts])]
+    stops = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 2
+    stops = stops[is_letter(data[stops - 2], data[stops - 1], alone=data[stops - 1])]
+    return np.concatenate([gaps, starts, stops])

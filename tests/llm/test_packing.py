@@ -14,17 +14,20 @@ from tokenizers import Tokenizer
 
 from firmlake.llm import packing
 from firmlake.llm.hilbert import hilbert_keys
-from firmlake.llm.tokens import Encoder, read_tokenizer
+from firmlake.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import SYLLABLES, Writer, with_clashing_columns, with_odd_rows
 from tests.support.tables import assert_same_rows
 
-AWKWARD = [*" " * 6, *"\n\t\x1c\x85\xa0   　aéÀ1.😀\0", "'s", "<|endoftext|>"]
+AWKWARD = [
+    *"    \n\n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000aaéÀ×語1.,😀\0",
+    *["'s", "the", "ing", "<|endoftext|>"],
+]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
-    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
-    return Encoder(definition), Tokenizer.from_str(definition)
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+    return Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
 
 
 @settings(max_examples=400, deadline=None)
@@ -45,7 +48,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def test_pieces_give_back_every_row_and_fill_the_sequences(table):
-    writer, tokenizer = Writer(1), Tokenizer.from_str(read_tokenizer())
+    writer, tokenizer = Writer(1), Tokenizer.from_str(Vocabulary().definition)
     rows = with_odd_rows([writer.prose(writer.choice([2, 30, 200]), "fr") for _ in range(60)])
     packed = packing.pack(with_clashing_columns(table(rows)), sequence_length=128)
     pieces = packed.withColumn("crc", packing.ids_crc32(F.col("ids"))).collect()
