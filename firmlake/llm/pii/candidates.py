@@ -64,7 +64,7 @@ GENERATORS = (
     # Assigned values, and long tokens with a digit.
     Generator(
         "secret",
-        r"(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27,;]{8,}+",
+        r"(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27,;]{7,}[^\s\x22\x27,;.]",
         possible="contains(text, '=') OR contains(text, ':')",
     ),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"),
@@ -95,6 +95,7 @@ FEATURES = {
     "n_lower": "regexp_count(c.value, '[a-z]')",
     "n_upper": "regexp_count(c.value, '[A-Z]')",
     "n_separators": "regexp_count(c.value, '[ .-]')",
+    "n_spaces": "regexp_count(c.value, ' ')",
     "n_colons": "regexp_count(c.value, ':')",
     "n_alternations": "regexp_count(c.value, '[A-Za-z][0-9]')",
     "first_group": "length(regexp_extract(c.value, '^[0-9]*+', 0))",

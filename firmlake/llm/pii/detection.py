@@ -38,14 +38,14 @@ def train(
 ) -> Detector:
     """Learn from (text, spans), where ``spans`` lists the true (kind, start, end); null is empty.
 
-    A candidate is true if it shares four fifths of its extent with a true span of its kind. Spark
+    A candidate is true if it shares nine tenths of its extent with a true span of its kind. Spark
     counts the true and false candidates of each feature vector, and at most ``max_rows`` of those
     counts reach the driver. Three quarters of the texts fit the trees. The rest calibrate each
     kind's threshold, so that a miss weighs ``miss_cost`` false alarms; a kind they lack gets 0.5.
     """
     overlap = "least(s.end, c.end) - greatest(s.start, c.start)"
     extent = "greatest(s.end, c.end) - least(s.start, c.start)"
-    is_true = f"exists(spans, s -> s.kind = c.kind AND {overlap} >= 0.8 * ({extent})) IS TRUE"
+    is_true = f"exists(spans, s -> s.kind = c.kind AND {overlap} >= 0.9 * ({extent})) IS TRUE"
     counts = (
         store(annotated.selectExpr("coalesce(text, '') AS text", "spans"))
         .selectExpr("pmod(hash(text), 4) = 0 AS calibrates", "spans", f"explode({candidates()}) AS c")

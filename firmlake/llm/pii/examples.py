@@ -83,7 +83,7 @@ SCENES = (
 )
 
 _OPENINGS = ("", "Xxxx xx xxxxxx ", "xxx xxxxx, xx xxxx. ", "xxxxxxx xxx xxxxxxxxx xxxx x ")
-_CLOSINGS = ("", ".", " xxx xxxxx.", ", xxxx xx", '" xxxxx', ". Xxxx")
+_CLOSINGS = ("", ".", " xxx xxxxx.", ", xxxx xx", '" xxxxx', ". Xxxx", " 99.9 99999 xx")
 
 
 def made_up_annotations(spark: SparkSession, n_examples: int) -> DataFrame:
