@@ -56,8 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document's second copy lies far from its first, and a null text is just the end token.
     """
-    pieces = packing.pack(docs)
-    return pieces.withColumn("ids_crc32", packing.ids_crc32(F.col("ids")))
+    return packing.pack(docs)
 
 
 STAGES = [

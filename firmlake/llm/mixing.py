@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.running_totals import with_totals_before
-from firmlake.llm.tables import document_key, store
+from firmlake.llm.tables import document_key, shuffle_partitions, store
 from firmlake.llm.words import WORD
 from firmlake.operators.joins import lookup
 
@@ -48,7 +48,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     source and then by the shuffle, so reruns agree however the input is partitioned. Columns
     besides doc_id, text and source are ignored, and no rows give no rows.
     """
-    sized, targets, queue = _schedule(documents, recipe)
+    sized, targets, queue, _ = _schedule(documents, recipe)
     copies = queue.groupBy("row").agg(F.sort_array(F.collect_list("position")).alias("positions"))
     return (
         lookup(sized.join(copies, "row", "left"), targets, ["source"], nulls_match=True)
@@ -70,12 +70,18 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     Rows that are equal in id, text and source stand in for each other.
     """
-    _, _, queue = _schedule(documents, recipe)
+    _, _, queue, budget = _schedule(documents, recipe)
     key = F.struct(document_key().alias("document"), _source().alias("source"))
     rows = documents.select(key.alias("key"), F.struct("*").alias("whole"))
     wanted = queue.select(F.struct("document", "source").alias("key"), "position")
-    served = store(wanted.join(rows.dropDuplicates(["key"]), "key").drop("key"))
-    return served.orderBy("position").select("whole.*")
+    # Positions fill the budget evenly, so the ranges of this sort need no pass to sample them.
+    n_ranges = shuffle_partitions(documents.sparkSession)
+    return (
+        wanted.join(rows.dropDuplicates(["key"]), "key")
+        .repartitionById(n_ranges, (F.col("position") / (budget + 1) * n_ranges).cast("int"))
+        .sortWithinPartitions("position")
+        .select("whole.*")
+    )
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe, budget: float) -> DataFrame:
@@ -124,8 +130,10 @@ def _with_weights(
     return ranked.withColumn("weight", cycle[(F.col("rank") % len(weights)).cast("int")])
 
 
-def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows with their sizes, the sources with their targets, and the copies that are served."""
+def _schedule(
+    documents: DataFrame, recipe: Recipe
+) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """The rows with their sizes, the sources with their targets, the copies served, the budget."""
     sized = store(
         documents.select(
             F.monotonically_increasing_id().alias("row"),
@@ -150,4 +158,4 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
         .select("row", "document", "source", "size", "start", "finish")
     )
     served = with_totals_before(copies, ["finish", "source", "start"], position=F.col("size"))
-    return sized, targets, served.where(F.col("position") + F.col("size") <= budget)
+    return sized, targets, served.where(F.col("position") + F.col("size") <= budget), budget

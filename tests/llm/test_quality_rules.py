@@ -48,9 +48,9 @@ def test_the_calibrated_forest_catches_junk_that_the_hard_rules_pass(table):
     assert np.mean([row.kept for row in held_out if not is_good[row.doc_id]]) <= 0.02
 
 
-def test_an_outlier_has_the_shortest_paths():
+def test_an_outlier_that_every_tree_sees_has_the_shortest_paths():
     points = np.vstack([np.random.default_rng(1).standard_normal((500, 3)), [0, 9, 0]])
-    scores = IsolationForest.grow(points, 100, 256, np.ones(3)).anomaly(points)
+    scores = IsolationForest.grow(points, 100, len(points), np.ones(3)).anomaly(points)
     assert scores.argmax() == 500 and np.median(scores) < 0.5
 
 
