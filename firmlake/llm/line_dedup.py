@@ -19,7 +19,7 @@ from firmlake.llm.blocks import bounds_of
 from firmlake.llm.tables import document_key, keyed_rows, store
 from firmlake.llm.tiles import map_tiles, with_roots
 from firmlake.llm.words import WORD, scramble
-from firmlake.operators.joins import lookup, with_keys
+from firmlake.operators.joins import lookup, sieved, with_keys
 
 MAX_EDITS = 2
 MIN_LENGTH = 20
@@ -128,7 +128,8 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         .groupBy("bucket", "hash")
         .agg(F.max("indexed").alias("indexed"))
     )
-    texts = with_keys(sized.select("hash", "line"), hits.select("hash").distinct()).distinct()
+    likely = sieved(sized.select("hash", "line"), hits, "hash")
+    texts = with_keys(likely, hits.select("hash").distinct()).distinct()
     return store(
         hits.join(texts, "hash").selectExpr("bucket", "indexed", "unhex(md5(line)) AS node", "line")
     )
