@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.llm import segments
 from firmlake.llm.banded_distance import within_edits
 from firmlake.llm.blocks import bounds_of
 from firmlake.llm.tables import document_key, keyed_rows, store
@@ -56,12 +57,11 @@ def dedup_lines(
 def without_repeated_lines(
     documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
 ) -> DataFrame:
-    """The documents with the texts of :func:`dedup_lines`; those that it leaves no word are gone."""
+    """The documents with the texts of :func:`dedup_lines`, but for those that it empties."""
     rewritten = _rewritten(documents, _removals(documents, max_edits, min_length, TILE_LINES))
     emptied = (F.size("removed") > 0) & (F.size("removed") == F.col("n_worded"))
-    return rewritten.where(~emptied).select(
-        F.col("row").withField("text", F.col("text")).alias("row")
-    ).select("row.*")
+    shortened = F.col("row").withField("text", F.col("text")).alias("row")
+    return rewritten.where(~emptied).select(shortened).select("row.*")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -83,9 +83,10 @@ def _removals(documents: DataFrame, max_edits: int, min_length: int, tile_lines:
     if not 0 <= max_edits < min_length:
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
     lines = _lines(documents)
+    suspects = _suspects(lines.where(F.length("line") >= min_length), max_edits, min_length)
     links = store(
         map_tiles(
-            _suspects(lines.where(F.length("line") >= min_length), max_edits, min_length),
+            segments.split_crowded(suspects, max_edits, 2 * tile_lines),
             F.greatest(F.length("line"), F.lit(_LINE_CHARS)),
             tile_lines * _LINE_CHARS,
             partial(_verify_tiles, max_edits=max_edits),
@@ -113,13 +114,17 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     probe that hits it.
     """
     sized = lines.selectExpr("line", "length(line) AS length", "xxhash64(line) AS hash")
-    own, shifted = _segment_keys(max_edits, min_length)
+    keys = [
+        F.expr(f"if({probe.sought_length} >= {min_length}, {probe.key('line')}, NULL)")
+        for probe in segments.probes(max_edits)
+    ]
+    own = keys[: max_edits + 1]
     index = (
         sized.select("hash", F.explode(F.array(*own)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"))
     )
-    probes = sized.select("hash", F.posexplode(F.array(*own, *shifted)).alias("probe", "bucket"))
+    probes = sized.select("hash", F.posexplode(F.array(*keys)).alias("probe", "bucket"))
     probes = probes.select("hash", "bucket", (F.col("probe") < len(own)).alias("own"))
     hits = store(
         lookup(probes.dropna(), index, ["bucket"], "inner")
@@ -135,25 +140,6 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     )
 
 
-def _segment_keys(max_edits: int, min_length: int) -> tuple[list[Column], list[Column]]:
-    """The keys of a line's own segments, and of the other substrings with which it must probe.
-
-    Some untouched segment has no more edits on either side than there are segments on that side,
-    which bounds how far it can have moved from the start and from the end.
-    """
-    own, shifted = [], []
-    for surplus in range(max_edits + 1):
-        length = f"(length - {surplus})"
-        for part in range(max_edits + 1):
-            start, end = (f"{length} * {n} DIV {max_edits + 1}" for n in (part, part + 1))
-            after = max_edits - part
-            for shift in range(max(-part, surplus - after), min(part, surplus + after) + 1):
-                piece = f"substring(line, int({start} + {shift + 1}), int({end} - {start}))"
-                key = f"if({length} >= {min_length}, xxhash64({length}, {part}, {piece}), NULL)"
-                (shifted if surplus or shift else own).append(F.expr(key))
-    return own, shifted
-
-
 def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.RecordBatch:
     """Verified links that span the classes of each tile; pairs connected already are skipped."""
     lines = tiles["line"].to_pylist()

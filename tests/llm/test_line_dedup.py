@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from firmlake.llm import segments
 from firmlake.llm.banded_distance import within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
@@ -65,6 +66,22 @@ def test_all_classes_of_lines_are_found(table, max_edits, min_length, tile_lines
     assert_same_rows(found, brute_force(texts, max_edits, min_length))
 
 
+def test_lines_from_one_template_are_not_all_compared(table, monkeypatch):
+    numbers = Writer(1).sample(range(10**11, 10**12), 3000)
+    texts = [f"This page has been served to reader {number} by our mirror" for number in numbers]
+    texts += [texts[5].replace("has", "hs"), texts[6].replace(str(numbers[6]), f"0{numbers[6]}0")]
+    split, buckets = segments.split_crowded, []
+
+    def watched(*arguments):
+        buckets.append(split(*arguments))
+        return buckets[0]
+
+    monkeypatch.setattr(segments, "split_crowded", watched)
+    found = dedup_lines(table(enumerate(texts))).where("n_removed > 0")
+    assert_same_rows(found.select("doc_id", "removed"), [(3000, [(0, 5, 0)]), (3001, [(0, 6, 0)])])
+    assert max(row["count"] for row in buckets[0].groupBy("bucket").count().collect()) < 100
+
+
 def test_very_long_lines_are_compared_to_their_ends(table):
     line = " ".join(Writer(1).words(20_000))
     texts = [line, f"1{line}2", f"{line[:-5]}12345"]
