@@ -51,9 +51,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Each row's (vec_id, n_links, component_id, kept), from its ``vec_id`` and ``embedding``.
 
-    Rows are linked if the search finds them at ``min_cosine`` or more in double precision, and never
-    below it. ``n_links`` counts a row's links, ``component_id`` is the least id that it reaches,
-    and ``kept`` marks that id.
+    Rows are linked if the search finds them at ``min_cosine`` or more in double precision, and
+    never below it. ``n_links`` counts a row's links, ``component_id`` is the least id that it
+    reaches, and ``kept`` marks that id.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     Nor do vectors of different lengths. Repeated rows link with each other and get the same result.
@@ -123,8 +123,8 @@ def _located(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> D
     usual_length = pc.mode(pc.list_value_length(drawn["vector"]))[0]["mode"].as_py()
     drawn = drawn.filter(pc.equal(pc.list_value_length(drawn["vector"]), usual_length))
     sample = _directions(drawn["vector"].combine_chunks(), usual_length)
-    n_codes = min(math.isqrt(distinct.count() // options.cell_size), len(sample) // _SAMPLE_ROWS_PER_CODE)
-    index = MultiIndex.fit(sample, max(n_codes, 1))
+    n_codes = math.isqrt(distinct.count() // options.cell_size)
+    index = MultiIndex.fit(sample, max(1, min(n_codes, len(sample) // _SAMPLE_ROWS_PER_CODE)))
 
     queries = sample[: options.recall_queries]
     query_nodes = drawn["node"].to_numpy()[: options.recall_queries]
@@ -211,7 +211,8 @@ def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, min_cosine: float)
         hosts, guests = (start + np.flatnonzero(side[start:stop]) for side in (indexed, probing))
         if not len(hosts) or not len(guests):
             continue
-        units = _unit_rows(values[value_bounds[start] : value_bounds[stop]].reshape(stop - start, -1))
+        own_values = values[value_bounds[start] : value_bounds[stop]]
+        units = _unit_rows(own_values.reshape(stop - start, -1))
         linked = units[hosts - start] @ units[guests - start].T >= min_cosine
         n_visits = cell_bounds[hosts[0] + 1] - cell_bounds[hosts[0]]
         host_visits = cells[cell_bounds[hosts, None] + np.arange(n_visits)]
@@ -224,11 +225,11 @@ def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, min_cosine: float)
             ends = hosts[host] - start, guests[guest] - start
             least[start:stop] = start + least_linked(stop - start, *ends)
     told = np.flatnonzero(n_found)
-    return pa.record_batch({"src": nodes[told], "dst": nodes[least[told]], "n_found": n_found[told]})
+    return pa.record_batch({"src": nodes, "dst": nodes[least], "n_found": n_found}).take(told)
 
 
 def _directions(vectors: pa.Array, length: int) -> np.ndarray:
-    """Unit vectors for finding cells. One of another length is cut or padded with zeros for that."""
+    """Unit vectors for finding cells. One of another length is cut or padded with zeros."""
     fitted = pc.list_slice(vectors, 0, length, return_fixed_size_list=True)
     return _unit_rows(fitted.flatten().fill_null(0).to_numpy().reshape(len(vectors), length))
 

@@ -22,7 +22,7 @@ class IsolationForest:
     def grow(
         cls, points: np.ndarray, n_trees: int, tree_rows: int, chances: np.ndarray
     ) -> "IsolationForest":
-        """Each tree splits its own ``tree_rows`` points, on features drawn by positive ``chances``."""
+        """Each tree splits its own ``tree_rows`` points, on features drawn by ``chances``."""
         tree_rows = min(tree_rows, len(points))
         height = math.ceil(math.log2(max(tree_rows, 2)))
         features = np.zeros((n_trees, 1 << height), np.int64)
@@ -48,7 +48,7 @@ class IsolationForest:
         return cls(features, cuts, path_lengths, _mean_depth(tree_rows))
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
-        """From 0 to 1. A path of the usual length gives 0.5, as does a forest that saw no spread."""
+        """From 0 to 1. The usual path length gives 0.5, as does a forest that saw no spread."""
         if not self.usual_length:
             return np.full(len(points), 0.5)
         n_leaves = self.cuts.shape[1]

@@ -45,7 +45,8 @@ class LanguageModel:
 
     def predict(self, text: Column) -> Column:
         """A struct of (lang_pred, score, ambiguous): see :func:`identify`."""
-        return per_text(self._predictions, "lang_pred string, score double, ambiguous boolean", text)
+        fields = "lang_pred string, score double, ambiguous boolean"
+        return per_text(self._predictions, fields, text)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """For each row of bit margins, scores of the languages that add up to 1."""

@@ -51,9 +51,10 @@ def score_documents(
 
     Words are lower-cased in A to Z. A word scores the count of the longest known n-gram that it
     ends, over the count of that n-gram's context, times ``backoff`` for each word of context that
-    had to be given up. The context of a single word is all words. An unknown word scores ``backoff``
-    over one more than their number. A document's own n-grams are taken off every count, or it would
-    vouch for itself. ``n_matched[k]`` counts the words whose longest known n-gram has k words.
+    had to be given up. The context of a single word is all words. An unknown word scores
+    ``backoff`` over one more than their number. A document's own n-grams are taken off every count,
+    or it would vouch for itself. ``n_matched[k]`` counts the words whose longest known n-gram has k
+    words.
 
     A null, empty or blank text has no words, score 0 and a null perplexity; long texts count whole.
     Ids are only passed through, so null ids do no harm and repeated rows vouch for each other.
@@ -146,7 +147,8 @@ def _with_counts(ngrams: DataFrame, counts: DataFrame, n_lanes: int) -> DataFram
         grams, bounds = raw_bytes(asking["grams"].combine_chunks())
         rows = pc.index_in(grams.view(np.int64), table["gram"].combine_chunks())
         totals = table["count"].take(rows).fill_null(0).to_numpy()
-        return asking.select(["block", "bucket"]).append_column("totals", binaries(totals, bounds // 8))
+        packed = binaries(totals, bounds // 8)
+        return asking.select(["block", "bucket"]).append_column("totals", packed)
 
     asking = ngrams.drop("counts").withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
     table = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
@@ -160,7 +162,7 @@ def _with_counts(ngrams: DataFrame, counts: DataFrame, n_lanes: int) -> DataFram
 def _summed(
     blocks: DataFrame, answers: DataFrame, order: int, backoff: float, corpus_words: int
 ) -> DataFrame:
-    """The scores of all documents. Sorted by bucket, a block's answers follow its sorted n-grams."""
+    """All documents' scores. Sorted by bucket, a block's answers follow its sorted n-grams."""
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         words = Words(pc.ascii_lower(block["texts"][0].values))

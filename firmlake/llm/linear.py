@@ -30,7 +30,9 @@ class SparseRows:
         return cls(bounds, features.astype(np.int32), counts.astype(np.float32))
 
     @classmethod
-    def of_texts(cls, texts: pa.Array, describe: Callable[[pa.Array], "SparseRows"]) -> "SparseRows":
+    def of_texts(
+        cls, texts: pa.Array, describe: Callable[[pa.Array], "SparseRows"]
+    ) -> "SparseRows":
         """The rows that ``describe`` gives for the texts, which it gets block by block."""
         parts = [describe(block) for block in text_blocks(texts)] or [describe(texts)]
         return cls(

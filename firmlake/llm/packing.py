@@ -65,10 +65,12 @@ def pack(
     )
 
 
-def assemble(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
+def assemble(
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
+) -> DataFrame:
     """Training rows from pieces: (sequence_id, input_ids, n_tokens, doc_ids, offsets).
 
-    ``input_ids`` is padded to ``sequence_length``, and ``offsets`` tells where each document begins.
+    ``input_ids`` is padded to ``sequence_length``; ``offsets`` tells where each document begins.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     padding = F.array_repeat(F.lit(pad_id), (sequence_length - F.col("n_tokens")).cast("int"))
@@ -144,7 +146,8 @@ def _cut(batches: Iterator[pa.RecordBatch], sequence_length: int) -> Iterator[pa
             placed = batch[run]
             first, n_tokens = (placed[name].to_numpy() for name in ("position", "doc_tokens"))
             beyond = first + n_tokens
-            owners, sequences = blocks.ranges(first // sequence_length, -(-beyond // sequence_length))
+            last_sequences = (beyond - 1) // sequence_length
+            owners, sequences = blocks.ranges(first // sequence_length, last_sequences + 1)
             begins = np.maximum(sequences * sequence_length, first[owners])
             lengths = np.minimum((sequences + 1) * sequence_length, beyond[owners]) - begins
             data, _ = blocks.raw_bytes(placed["ids"])

@@ -89,7 +89,8 @@ def _grow(
     pull, stiff = pulls[rows].sum(), stiffness[rows].sum()
     best_worth, best = worth(pull, stiff) + _MIN_GAIN, None
     for feature, (_, ranks) in enumerate(bins if depth and len(rows) else []):
-        low_pull, low_stiff = (np.bincount(ranks[rows], w[rows]).cumsum() for w in (pulls, stiffness))
+        low_pull = np.bincount(ranks[rows], pulls[rows]).cumsum()
+        low_stiff = np.bincount(ranks[rows], stiffness[rows]).cumsum()
         worths = worth(low_pull, low_stiff) + worth(pull - low_pull, stiff - low_stiff)
         if worths.max() > best_worth:
             best_worth, best = worths.max(), (feature, worths.argmax())
@@ -98,5 +99,6 @@ def _grow(
     feature, rank = best
     levels, ranks = bins[feature]
     is_low = ranks[rows] <= rank
-    sides = (_grow(bins, rows[side], pulls, stiffness, depth - 1, rate) for side in (is_low, ~is_low))
-    return Split(feature, int(levels[rank]), *sides)
+    low = _grow(bins, rows[is_low], pulls, stiffness, depth - 1, rate)
+    high = _grow(bins, rows[~is_low], pulls, stiffness, depth - 1, rate)
+    return Split(feature, int(levels[rank]), low, high)

@@ -79,7 +79,9 @@ CUES = {
     "id_number": "ssn|social|tax|national|insurance",
     "secret": "password|passwd|pwd|secret|token|key|bearer|auth",
 }
-IMPERSONAL_CUES = "order|invoice|isbn|version|build|commit|sha|checksum|serial|sku|ref|tracking|time"
+IMPERSONAL_CUES = (
+    "order|invoice|isbn|version|build|commit|sha|checksum|serial|sku|ref|tracking|time"
+)
 
 
 def _follows(cues: str) -> str:
@@ -127,7 +129,8 @@ def candidates() -> str:
         "struct(c.kind AS kind, c.end - length(c.value) AS start, c.end AS end, "
         f"c.certain AS certain, {FEATURE_VECTOR} AS features)"
     )
-    return let("has_digit", "text RLIKE '[0-9]'", f"transform(concat({proposals}), c -> {described})")
+    found = f"transform(concat({proposals}), c -> {described})"
+    return let("has_digit", "text RLIKE '[0-9]'", found)
 
 
 def _proposals(generator: Generator) -> str:

@@ -19,6 +19,7 @@ MISS_COST = 2.0
 N_TREES = 30
 _DEPTH = 5
 _RATE = 0.4
+_SPAN_FIELDS = ("kind", "start", "end", "certain", "score")
 _KIND_RANK = f"array_position(array({', '.join(map(repr, KINDS))}), s.kind)"
 
 
@@ -48,7 +49,8 @@ def train(
     is_true = f"exists(spans, s -> s.kind = c.kind AND {overlap} >= 0.9 * ({extent})) IS TRUE"
     counts = (
         store(annotated.selectExpr("coalesce(text, '') AS text", "spans"))
-        .selectExpr("pmod(hash(text), 4) = 0 AS calibrates", "spans", f"explode({candidates()}) AS c")
+        .withColumn("calibrates", F.expr("pmod(hash(text), 4) = 0"))
+        .withColumn("c", F.explode(F.expr(candidates())))
         .where("NOT c.certain")
         .groupBy("calibrates", "c.kind", "c.features")
         .agg(F.expr(f"count_if({is_true}) AS n_true"), F.count("*").alias("n"))
@@ -113,17 +115,19 @@ def _chosen_spans(detector: Detector) -> str:
 
 
 def _by_kind(spans: str) -> str:
-    fields = ", ".join(f"s.{name} AS {name}" for name in ("kind", "start", "end", "certain", "score"))
-    return f"sort_array(transform({spans}, s -> struct({_KIND_RANK}, struct({fields}) AS span))).span"
+    fields = ", ".join(f"s.{name} AS {name}" for name in _SPAN_FIELDS)
+    ranked = f"transform({spans}, s -> struct({_KIND_RANK}, struct({fields}) AS span))"
+    return f"sort_array({ranked}).span"
 
 
 def _redacted(spans: str) -> str:
-    """Slicing an array of characters takes the time of the slice, and ``substring`` that of the text."""
+    """The text is sliced as an array, since ``substring`` would scan it anew for each span."""
 
     def between(start: str, end: str) -> str:
         return f"array_join(slice(chars, {start} + 1, {end} - {start}), '')"
 
-    piece = f"if(s.start < s.reach, '', {between('s.reach', 's.start')} || '[' || upper(s.kind) || ']')"
+    lead_and_mark = f"{between('s.reach', 's.start')} || '[' || upper(s.kind) || ']'"
+    pieces = f"transform({spans}, s -> if(s.start < s.reach, '', {lead_and_mark}))"
     rest = between(f"array_max({spans}.end)", "size(chars)")
-    rebuilt = f"array_join(transform({spans}, s -> {piece}), '') || {rest}"
-    return f"if(size({spans}) = 0, text, " + let("chars", "split(text, '')", rebuilt) + ")"
+    rebuilt = let("chars", "split(text, '')", f"array_join({pieces}, '') || {rest}")
+    return f"if(size({spans}) = 0, text, {rebuilt})"

@@ -61,7 +61,9 @@ SCENES = (
         ("AKIA" + "X" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
     ),
     Scene("", _RECORD_LEADS, ("999-999-9999", "999-99-9999", "978-9-99-999999-9", "X" * 22)),
-    Scene("", ("", "about ", *_RECORD_LEADS), (*_BARE_NUMBERS, *_MISTYPED_CARDS, "9" * 7, "9" * 22)),
+    Scene(
+        "", ("", "about ", *_RECORD_LEADS), (*_BARE_NUMBERS, *_MISTYPED_CARDS, "9" * 7, "9" * 22)
+    ),
     Scene(
         "",
         ("", "on ", "from ", "call on ", "scores "),

@@ -29,4 +29,5 @@ def luhn_remainder(digits: str) -> str:
     """The Luhn sum of a non-empty string of digits, modulo 10; a valid number gives 0."""
     doubled = "(ascii(_d) - 48) * 2 - if(_d > '4', 9, 0)"
     term = f"(_d, _i) -> if(_i % 2 = 0, ascii(_d) - 48, {doubled})"
-    return f"aggregate(transform(split(reverse({digits}), ''), {term}), 0, (_a, _b) -> _a + _b) % 10"
+    terms = f"transform(split(reverse({digits}), ''), {term})"
+    return f"aggregate({terms}, 0, (_a, _b) -> _a + _b) % 10"

@@ -86,9 +86,8 @@ def accepted(documents: DataFrame, model: QualityModel) -> DataFrame:
 def log_count_ratios(rows: SparseRows, is_good: np.ndarray) -> np.ndarray:
     """The log of each feature's smoothed share among good rows over that among bad ones."""
     in_good = np.repeat(is_good, np.diff(rows.bounds))
-    good, bad = (
-        np.bincount(rows.features[side], minlength=1 << _FEATURE_BITS) for side in (in_good, ~in_good)
-    )
+    good = np.bincount(rows.features[in_good], minlength=1 << _FEATURE_BITS)
+    bad = np.bincount(rows.features[~in_good], minlength=1 << _FEATURE_BITS)
     seen = good + bad > 0
     good, bad = good[seen] + 1, bad[seen] + 1
     ratios = np.zeros(len(seen), np.float32)

@@ -41,7 +41,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens, with its checksum."""
     pieces = packing.pack(read_table(spark, data_dir, "documents"))
     checksum = packing.ids_crc32(F.col("ids")).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,10 +140,10 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes = xxh64_of_spans(data, bounds[firsts], bounds[beyond] - 1).astype("<u8")
 
     # Counting the values of each byte takes an eighth of the passes that counting bits would.
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
+    votes = []
+    for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+        counts = np.bincount(owners * 256 + byte, minlength=len(texts) * 256)
+        votes.append(counts.reshape(-1, 256) @ _BITS_OF_BYTE)
     majority = 2 * np.hstack(votes) > n_shingles[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 

@@ -120,7 +120,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     # Printable bytes stand for themselves, and the others in turn for the characters from 256 on.
     by_character = sorted(range(256), key=lambda byte: chr(byte) not in alphabet)
     to_byte = dict(zip(map(ord, alphabet), by_character))
-    return dict(zip((token.translate(to_byte).encode("latin-1") for token in alphabet + merged), ids))
+    tokens = (token.translate(to_byte).encode("latin-1") for token in alphabet + merged)
+    return dict(zip(tokens, ids))
 
 
 def _is_unlike_text(added: dict) -> bool:

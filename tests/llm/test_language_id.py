@@ -28,10 +28,12 @@ def test_held_out_texts_get_their_language(table):
     assert all(by_id[n].lang_pred in model.languages for n in range(924, 931))
 
 
-@pytest.mark.parametrize(("lang", "expected"), [("de", ("de", 1.0, False)), (None, ("und", 0.0, True))])
+@pytest.mark.parametrize(
+    ("lang", "expected"), [("de", (1, "de", 1.0, False)), (None, (1, "und", 0.0, True))]
+)
 def test_one_language_or_none(table, lang, expected):
     documents = table([(1, "ein wort", lang)], COLUMNS)
-    assert_same_rows(language_id.identify(documents, language_id.train(documents)), [(1, *expected)])
+    assert_same_rows(language_id.identify(documents, language_id.train(documents)), [expected])
 
 
 @pytest.mark.parametrize(("n_languages", "n_errors"), [(2, 0), (4, 1), (5, 3), (12, 5), (150, 8)])

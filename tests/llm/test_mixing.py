@@ -62,7 +62,8 @@ def test_every_stretch_of_the_mix_holds_the_target_shares(table):
     assert len(mixed) == 300
     assert set(map(tuple, mixed)) <= {(*row, *CLASHING) for row in rows}
     for start in range(0, 300, 50):
-        assert Counter(row.source for row in mixed[start : start + 50]) == {"a": 30, "b": 10, None: 10}
+        shares = Counter(row.source for row in mixed[start : start + 50])
+        assert shares == {"a": 30, "b": 10, None: 10}
     order = defaultdict(list)
     for row in mixed:
         order[row.source].append(row.doc_id)

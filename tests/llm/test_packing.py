@@ -63,7 +63,9 @@ def test_pieces_give_back_every_row_and_fill_the_sequences(table):
         own += piece.ids
         stream += piece.ids
     assert all(len(documents[piece.doc_id, piece["copy"]]) == piece.doc_tokens for piece in pieces)
-    expected = [(n, *tokenizer.encode(text or "", add_special_tokens=False).ids, 0) for n, text in rows]
+    expected = [
+        (n, *tokenizer.encode(text or "", add_special_tokens=False).ids, 0) for n, text in rows
+    ]
     assert Counter((n, *ids) for (n, _), ids in documents.items()) == Counter(expected)
 
     sequences = sorted(packing.assemble(packed, 128, pad_id=7).collect())

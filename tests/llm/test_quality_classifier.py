@@ -51,7 +51,8 @@ def test_descent_comes_near_the_least_hinge_loss():
     model = fit_hinge(rows, signs[:, None], n_features=1, cost=0.1)
 
     def objective(weight, bias):
-        return (weight**2 + bias**2) / 2 + 0.1 * (1 - signs * (weight * values + bias)).clip(0).sum()
+        losses = (1 - signs * (weight * values + bias)).clip(0)
+        return (weight**2 + bias**2) / 2 + 0.1 * losses.sum()
 
     grid = np.linspace(-2, 2, 161)
     least = min(objective(weight, bias) for weight in grid for bias in grid)

@@ -52,7 +52,8 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir, query, predic
 
 
 @pytest.mark.parametrize(
-    ("query", "n_folds", "fold"), [(queries.quality_scores, 3, 1), (queries.predicted_languages, 4, 2)]
+    ("query", "n_folds", "fold"),
+    [(queries.quality_scores, 3, 1), (queries.predicted_languages, 4, 2)],
 )
 def test_held_out_labels_change_nothing(spark, tmp_path, query, n_folds, fold):
     held_out = [zlib.crc32(str(n).encode()) % n_folds == fold for n in range(60)]
