@@ -34,7 +34,7 @@ def replace_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
 def newer_than(
     target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The source rows whose key is new, or that are greater by ``order`` than the target's row."""
-    standing = target.select(*key, F.struct(*order).alias("_standing"))
+    """The source rows whose key is new, or that are greater by ``order`` than its target rows."""
+    standing = target.groupBy(*key).agg(F.max(F.struct(*order)).alias("_standing"))
     is_newer = F.col("_standing").isNull() | (F.struct(*order) > F.col("_standing"))
     return lookup(source, standing, key, nulls_match=True).where(is_newer).drop("_standing")

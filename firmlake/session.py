@@ -13,6 +13,17 @@ from firmlake.functions.clock import REGISTER_ZONE
 
 Item = TypeVar("Item")
 
+# The streams drop no late row, so their state only grows and belongs on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Spark would otherwise guess a type for the values in folder names, and read shard '01' as 1.
+FOLDER_VALUES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+
 # No result depends on these; they concern speed, memory and how times are shown.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,11 +33,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default type, this one has statistics by which a scan can skip other loads.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams drop no late row, so their state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and streams run the same plans again and again, and should compile them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

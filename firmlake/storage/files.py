@@ -1,6 +1,8 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop file system."""
 
 from collections.abc import Iterator
+from contextlib import closing
+from itertools import filterfalse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +22,11 @@ def children(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -36,6 +43,35 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move all data from one folder into another, joining subfolders. Nothing there is replaced."""
+    present = set(children(spark, target))
+    for name in filterfalse(is_hidden, children(spark, source)):
+        if name not in present:
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not is_file(spark, f"{source}/{name}"):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of ``source`` to the file ``target``, which may exist."""
     target_system, target_location = locate(spark, target)

@@ -4,11 +4,14 @@ A written table survives the loss of any executor and cuts lineage. It also give
 true size of the rows, so they are broadcast only if they really are small.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,15 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-"))
-    return context.getCheckpointDir()
+    return _process_folder()
+
+
+@cache
+def _process_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="firmlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -40,7 +50,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class _OwnFolder:
-    """A folder under a new random name, and the only kind that the library ever removes."""
+    """A folder under a new random name, which is therefore safe to remove."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -83,14 +93,15 @@ class Snapshot:
     def __init__(self, rows: DataFrame, counting: Column | None = None):
         spark = rows.sparkSession
         self._folder = _OwnFolder(spark)
+        self.path = self._folder.path
         self.count: int | None = None
         if counting is None:
-            rows.write.parquet(self._folder.path)
+            rows.write.parquet(self.path)
         else:
             observed = Observation()
-            rows.observe(observed, F.count_if(counting).alias("n")).write.parquet(self._folder.path)
+            rows.observe(observed, F.count_if(counting).alias("n")).write.parquet(self.path)
             self.count = observed.get["n"]
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     @classmethod
     def counted(cls, rows: DataFrame) -> "Snapshot":
@@ -104,6 +115,12 @@ class Snapshot:
         self._folder.remove()
 
 
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of several snapshots with the same columns, in one scan."""
+    first = snapshots[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in snapshots))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers. Only :func:`cleaned_up` removes the files."""
     return Snapshot(rows).rows

@@ -1,24 +1,29 @@
 """Parquet tables with the writes that a layered lake needs.
 
-Changes by key rewrite only the partitions that they touch, through Spark's dynamic partition
-overwrite. A failed task or job leaves such a table as it was. Plain Parquet has no transactions,
-though: a table takes one writer at a time, and the final commit is not atomic across partitions.
+Changes by key rewrite only the partitions that they touch. Whatever replaces stored rows is written
+once, beside the table, and swapped in only when it is complete. A job that stops before then leaves
+the table as it was. If it stops during the swap, readers already get the new rows, and the next
+write finishes the swap first. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence, Set
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.operators import merge
-from firmlake.operators.joins import mark_matches, without_keys
+from firmlake.operators.joins import unknown_to, with_keys, without_keys
 from firmlake.storage import files
 from firmlake.storage.scratch import Snapshot
+from firmlake.storage.staging import CLEARED, PUBLISHED, WRITTEN, Partition, Staging
 
 SMALL_FILE_BYTES = 8 << 20
+# How Spark names the folder of an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,18 +39,27 @@ class Table:
     def exists(self) -> bool:
         """Whether anything was ever committed to the table."""
         names = files.children(self.spark, self.path)
-        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
+        return self.is_whole() or any(not files.is_hidden(name) for name in names)
 
     def is_whole(self) -> bool:
-        """Whether the last overwrite ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the write that created the table ran to its end."""
+        marked = files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return marked or self._staging.pending_step() is not None
 
     def has_stream_log(self) -> bool:
         """Whether a stream's file sink owns the table. Readers then see only the files it lists."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def read(self) -> DataFrame:
-        return self._as_declared(self.spark.read.schema(self.schema).parquet(self.path))
+        """The committed rows, wherever a stopped swap has left them. Reading changes no file."""
+        step = self._staging.pending_step()
+        if step is None:
+            return self._scan()
+        staged = self._staged._scan()
+        replaced = self._staging.replaced() if step == WRITTEN else set()
+        if replaced is None:
+            return staged
+        return self._scan().where(~self._is_in(replaced)).unionByName(staged)
 
     def read_stream(self, files_per_batch: int) -> DataFrame:
         """The table as a stream that takes up each of its files once."""
@@ -68,50 +82,92 @@ class Table:
             self.append(self.no_rows())
 
     def append(self, rows: DataFrame) -> None:
+        self.finish_swap()
         self._writer(rows).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
-        if self.exists():
-            rows = without_keys(rows, self.read().select(*key), nulls_match=True)
-        self.append(rows)
+        """Append those stored ``rows`` whose key is not here yet, so that a repeat adds nothing."""
+        self.finish_swap()
+        self.append(unknown_to(self.read().select(*key), rows) if self.exists() else rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be read from it."""
-        self._overwrite(rows, "static")
+        """Make ``rows`` the whole table."""
+        self._replace(rows, None)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-        self._overwrite(rows, "dynamic")
+        self._replace(rows, set())
 
     def upsert(self, source: DataFrame, key: Sequence[str]) -> None:
         """Create the table, or change it as SQL's MERGE does: see :func:`merge.upsert`."""
-        self._merge(source, key, merge.upsert, nulls_match=False)
+        self._merge(source, lambda arriving: self._combine(arriving, key, merge.upsert, False))
 
     def replace_keys(self, source: DataFrame, key: Sequence[str]) -> None:
         """Create the table, or make each source row the only one of its key. Nulls match."""
-        self._merge(source, key, merge.replace_keys, nulls_match=True)
+        self._merge(source, lambda arriving: self._combine(arriving, key, merge.replace_keys, True))
+
+    def keep_newest(self, source: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Like :meth:`replace_keys`, for the rows that are greater by ``order`` than all stored."""
+
+        def take(offered: DataFrame) -> None:
+            with (
+                Snapshot(with_keys(self.read(), offered.select(*key), True)) as standing,
+                Snapshot(merge.newer_than(standing, offered, key, order)) as winners,
+            ):
+                self._combine(winners, key, merge.replace_keys, True, standing)
+
+        self._merge(source, take)
+
+    def restate(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In one commit, take out all rows of the distinct ``keys`` and put in ``rows``.
+
+        A row leaves if it equals a key in all the key's columns. Nulls match.
+        """
+        with Snapshot(keys) as doomed, Snapshot(rows.select(self.schema.names)) as arriving:
+            self.finish_swap()
+            self._rewrite(
+                lambda stored: without_keys(stored, doomed, True).unionByName(arriving),
+                with_keys(self.read(), doomed, nulls_match=True).unionByName(arriving),
+            )
 
     def delete_keys(self, keys: DataFrame) -> None:
-        """Delete the rows that equal a row of ``keys`` in all its columns. Nulls match."""
-        with Snapshot(keys) as doomed:
-            marked = mark_matches(self.read(), doomed, "leaves", nulls_match=True)
-            self._rewrite(lambda stored: without_keys(stored, doomed, nulls_match=True), marked)
+        self.restate(keys, self.no_rows())
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite each partition that has several small files into few large ones."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions that could be replaced safely.")
-        crumbled = (
+        self.finish_swap()
+        counted = (
             self.read()
             .where(F.col("_metadata.file_size") < small_file_bytes)
-            .groupBy(self._partition().alias("partition"))
+            .groupBy(*self.partition_by)
             .agg(F.count_distinct("_metadata.file_path").alias("n_files"))
-            .where("n_files > 1")
-            .collect()
         )
-        if crumbled:
-            self.replace_partitions(self._rows_of(crumbled).hint("rebalance", *self.partition_by))
+        if crumbled := set(map(tuple, counted.where("n_files > 1").drop("n_files").collect())):
+            rows = self.read().where(self._is_in(crumbled))
+            self._replace(rows.hint("rebalance", *self.partition_by), crumbled)
+
+    def finish_swap(self) -> None:
+        """Bring committed rows from staging into the table's folder, if any still wait there."""
+        staging = self._staging
+        step = staging.pending_step()
+        if step == WRITTEN:
+            self._empty(staging.replaced())
+            staging.move_on(WRITTEN, CLEARED)
+        if step is not None:
+            files.move_contents(self.spark, staging.path, self.path)
+            staging.move_on(CLEARED, PUBLISHED)
+            self.spark.catalog.refreshByPath(self.path)
+
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, f"{self.path.rstrip('/')}.staged")
+
+    @property
+    def _staged(self) -> "Table":
+        return replace(self, path=self._staging.path)
+
+    def _scan(self) -> DataFrame:
+        return self._as_declared(self.spark.read.schema(self.schema).parquet(self.path))
 
     def _as_declared(self, stored: DataFrame) -> DataFrame:
         """Spark moves partition columns to the end, and files an empty value of one under null."""
@@ -120,11 +176,20 @@ class Table:
         restored = {name: F.coalesce(name, F.lit("")).alias(name) for name in self.partition_by}
         return stored.select([restored.get(name, name) for name in self.schema.names])
 
-    def _partition(self) -> Column:
-        return F.array(*self.partition_by)
-
-    def _rows_of(self, partitions: Sequence[Row]) -> DataFrame:
-        return self.read().where(self._partition().isin([F.lit(p.partition) for p in partitions]))
+    def _is_in(self, partitions: Set[Partition]) -> Column:
+        return F.array(*self.partition_by).isin([F.lit(list(values)) for values in partitions])
+
+    def _partitions(self) -> Set[Partition]:
+        """The partitions that have a folder."""
+        folders = {(): self.path}
+        for name in self.partition_by:
+            folders = {
+                (*values, _folder_value(child)): f"{folder}/{child}"
+                for values, folder in folders.items()
+                for child in files.children(self.spark, folder)
+                if child.startswith(f"{name}=")
+            }
+        return folders.keys()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.has_stream_log():
@@ -134,63 +199,60 @@ class Table:
             writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         return writer.partitionBy(list(self.partition_by))
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
+    def _write_over(self, path: str, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
-    def _merge(
-        self,
-        source: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
-        nulls_match: bool,
-    ) -> None:
+    def _merge(self, source: DataFrame, take: Callable[[DataFrame], None]) -> None:
+        """Create the table from ``source``, or else store it and, unless empty, ``take`` it in."""
         if not self.exists():
             self.append(source)
             return
         snapshot = Snapshot.counted(source.select(self.schema.names))
         with snapshot as arriving:
+            self.finish_swap()
             if snapshot.count:
-                marked = mark_matches(self.read(), arriving.select(*key), "leaves", nulls_match)
-                self._rewrite(lambda stored: combine(stored, arriving, key), marked, arriving)
+                take(arriving)
 
-    def _rewrite(
+    def _combine(
         self,
-        change: Callable[[DataFrame], DataFrame],
-        marked: DataFrame,
-        arriving: DataFrame | None = None,
+        arriving: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
+        nulls_match: bool,
+        among: DataFrame | None = None,
     ) -> None:
-        """Store what ``change`` makes of the partitions that lose or gain rows.
+        """Merge rows in. Those that they replace are sought ``among`` some rows, or among all."""
+        searched = self.read() if among is None else among
+        leaving = with_keys(searched, arriving.select(*key), nulls_match)
+        self._rewrite(lambda stored: combine(stored, arriving, key), leaving.unionByName(arriving))
 
-        ``marked`` is the table with a column ``leaves`` for the rows that ``change`` takes out, and
-        ``arriving`` holds the rows that it puts in.
-        """
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame], moving: DataFrame) -> None:
+        """Store what ``change`` makes of the partitions that ``moving`` rows leave or enter."""
         if not self.partition_by:
-            with Snapshot(change(self.read())) as changed:
-                self.overwrite(changed)
-            return
-        touched = self._touched_partitions(marked, arriving)
-        if any(found.has_rows for found in touched):
-            self.replace_partitions(change(self._rows_of(touched)))
-        for found in touched:
-            if not found.has_rows:
-                self._clear_partition(found.partition)
-
-    def _touched_partitions(self, marked: DataFrame, arriving: DataFrame | None) -> list[Row]:
-        """One row per partition that loses or gains rows. Only key columns are scanned."""
-        partition = self._partition().alias("partition")
-        effects = marked.select(partition, "leaves", ~F.col("leaves"))
-        if arriving is not None:
-            effects = effects.union(arriving.select(partition, F.lit(True), F.lit(True)))
-        return (
-            effects.toDF("partition", "changes", "remains")
-            .groupBy("partition")
-            .agg(F.bool_or("changes").alias("touched"), F.bool_or("remains").alias("has_rows"))
-            .where("touched")
-            .collect()
-        )
+            self.overwrite(change(self.read()))
+        elif touched := set(map(tuple, moving.select(*self.partition_by).distinct().collect())):
+            self._replace(change(self.read().where(self._is_in(touched))), touched)
 
-    def _clear_partition(self, values: list[str]) -> None:
-        """A dynamic overwrite skips a partition that ends up without rows, so it is named here."""
+    def _replace(self, rows: DataFrame, partitions: Set[Partition] | None) -> None:
+        """Let ``rows`` replace their own partitions and those given; with None, the whole table."""
+        if not self.exists():
+            self._write_over(self.path, rows)
+            return
+        self.finish_swap()
+        self._write_over(self._staging.path, rows)
+        replaced = None
+        if partitions is not None:
+            stored = self._partitions()
+            if spared := stored - partitions - self._staged._partitions():
+                replaced = stored - spared
+        self._staging.commit(replaced)
+        self.finish_swap()
+
+    def _empty(self, partitions: Set[Partition] | None) -> None:
+        """The first half of an overwrite: Spark replaces the old rows by none."""
+        if partitions is None:
+            self._write_over(self.path, self.no_rows())
+            return
         view = f"table_{uuid.uuid4().hex}"
         reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
         reader.parquet(self.path).createTempView(view)
@@ -198,6 +260,12 @@ class Table:
         nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
         statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT {nulls} WHERE false"
         try:
-            self.spark.sql(statement, values)
+            for values in partitions:
+                self.spark.sql(statement, [value or _EMPTY_VALUE for value in values])
         finally:
             self.spark.catalog.dropTempView(view)
+
+
+def _folder_value(folder_name: str) -> str:
+    value = folder_name.partition("=")[2]
+    return "" if value == _EMPTY_VALUE else unquote(value)

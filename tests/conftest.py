@@ -1,12 +1,14 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from firmlake.session import build_session
 from firmlake.storage.lake import Lake
 from tests.support import odd_tables
-from tests.support.tables import write_tables
+from tests.support.tables import final_plan, write_tables
 
 JVM_FLAGS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -53,8 +55,24 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """A list that gets each DataFrame that is written from now on, with its rows and its plan."""
+    found, write = [], ClassicDataFrame.write.fget
+
+    def recorded(rows):
+        plan = final_plan(rows)
+        found.append(SimpleNamespace(columns=rows.columns, rows=rows.collect(), plan=plan))
+        return write(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(recorded))
+    return found
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

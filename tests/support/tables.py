@@ -79,3 +79,16 @@ def final_plan(rows):
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def shuffles_whole_scan(plan, mark):
+    """Whether a scan that mentions ``mark`` reaches a shuffle before a join has thinned it out."""
+    path = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [*(step for step in path if step[0] < depth), (depth, line)]
+        if "FileScan" in line and mark in line:
+            above = (text for _, text in reversed(path) if "Exchange" in text or "Join" in text)
+            if " Exchange " in next(above, ""):
+                return True
+    return False

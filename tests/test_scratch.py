@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,3 +27,12 @@ def test_a_failing_job_removes_its_own_tables_and_no_others(spark):
         raise InterruptedError
     assert own and not any(path.exists() for path in own)
     assert earlier.count() == 2
+
+
+def test_a_local_session_without_the_setting_is_left_as_it_is():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(scratch.shared_root(session).removeprefix("file:")).is_dir()
+    context.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(session)

@@ -1,3 +1,6 @@
+import contextlib
+import itertools
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -5,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlake.storage import files
 from tests.support.tables import assert_same_rows
 
 COLUMNS = "k string, v int, month string"
@@ -69,6 +73,39 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, frame):
     assert_same_rows(table.read(), STANDING)
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_readable(table, frame):
+    failing = frame(("a", 1, "9")).withColumn("v", F.raise_error("no value").cast("int"))
+    with pytest.raises(Exception, match="no value"):
+        table.overwrite(failing)
+    assert_same_rows(table.read(), STANDING)
+    table.overwrite(table.read().where("k = 'b'"))
+    assert_same_rows(table.read(), [("b", 3, "2")])
+
+
+def test_an_upsert_may_stop_at_any_step_of_its_commit(table, frame, monkeypatch):
+    arriving = frame(("a", 6, "9"), ("d", 7, "")).coalesce(1)
+    merged = [*STANDING[2:], ("a", 6, "9"), ("a", 6, "9"), ("d", 7, "")]
+    rename, allowed = files.rename, []
+
+    def rename_or_stop(*arguments):
+        if not allowed:
+            raise InterruptedError
+        rename(*arguments)
+        allowed.pop()
+
+    for n_steps in itertools.count():
+        attempt = replace(table, path=shutil.copytree(table.path, f"{table.path}{n_steps}"))
+        allowed[:] = range(n_steps)
+        with monkeypatch.context() as patch, contextlib.suppress(InterruptedError):
+            patch.setattr(files, "rename", rename_or_stop)
+            attempt.upsert(arriving, ["k"])
+            break
+        assert_same_rows(attempt.read(), merged if n_steps else STANDING)
+        attempt.upsert(arriving, ["k"])
+        assert_same_rows(attempt.read(), merged)
+    assert n_steps > 3
+
+
 def test_an_overwrite_leaves_no_earlier_row_whatever_the_session_says(table, frame, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table.overwrite(frame(("z", 1, "9")))
