@@ -1,20 +1,17 @@
-"""Splitting and checking single lines of the register's delimited files."""
+"""Splitting and checking single lines of the register's delimited files.
+
+Fields end at a separator outside quotes. Within quotes a backslash protects the next character, and
+a quote that is never closed ends with its line. Spark's CSV parser is not used: it fails on lines
+with very many fields, and some characters make it garble the lines that follow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-# The register's file format: fields end at a semicolon, and \" is a quote within quotes.
 SEPARATOR = ";"
-CSV_OPTIONS = {"sep": SEPARATOR, "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?+)*+'
 _OPENED = f'"{_QUOTED_TEXT}'
-_FIELD = rf"(?:{_OPENED})?+[^{SEPARATOR}]*+"
-_NEXT_VALUE = rf'(?s)\G"?+((?<="){_QUOTED_TEXT}|[^{SEPARATOR}]*+)[^{SEPARATOR}]*+{SEPARATOR}?+'
-
-# Spark's CSV parser takes 20,480 fields, which no line up to this length can exceed.
-_LONG_LINE_BYTES = 20_000
 
 
 def is_blank(line: Column) -> Column:
@@ -24,34 +21,32 @@ def is_blank(line: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the line's last field opens a quote and never closes it."""
-    return line.rlike(rf"(?s)^(?:{_FIELD}{SEPARATOR})*+{_OPENED}\z")
+    return line.rlike(rf"(?s)^(?:{_field(SEPARATOR)}{SEPARATOR})*+{_OPENED}\z")
 
 
 def field_count(line: Column) -> Column:
     """The number of fields, empty and unclosed ones included."""
-    return F.regexp_count(line, F.lit(rf"(?s)\G{_FIELD}{SEPARATOR}")) + 1
+    return F.regexp_count(line, F.lit(rf"(?s)\G{_field(SEPARATOR)}{SEPARATOR}")) + 1
 
 
-def split_fields(line: Column, schema: StructType) -> Column:
-    """The leading fields as a struct. Empty and missing ones are null, surplus ones are dropped.
+def fields(line: Column, separator: str = SEPARATOR) -> Column:
+    """An array of the line's fields without their enclosing quotes, for :func:`value_at`.
 
-    Spark's CSV parser is twice as fast as a pattern, so it gets all lines but the few that trip it:
-    it fails on too many fields, takes a final opening quote for a value, and after U+FFFF garbles
-    even the lines that follow.
+    A field that goes on after its closing quote is not enclosed, and stays whole.
     """
-    trips_parser = (
-        (F.octet_length(line) > _LONG_LINE_BYTES)
-        | (line == '"')
-        | line.endswith(f'{SEPARATOR}"')
-        | line.contains("\uffff")
-    )
-    parsed = F.from_csv(line, schema.simpleString(), CSV_OPTIONS)
-    return F.when(trips_parser, _split_by_pattern(line, schema)).otherwise(parsed)
-
-
-def _split_by_pattern(line: Column, schema: StructType) -> Column:
-    def unescaped(value: Column) -> Column:
-        return F.when(value != "", F.replace(value, F.lit('\\"'), F.lit('"')))
-
-    values = F.transform(F.regexp_extract_all(line, F.lit(_NEXT_VALUE), 1), unescaped)
-    return F.struct([F.get(values, index).alias(name) for index, name in enumerate(schema.names)])
+    if len(separator) != 1 or separator in '"\\':
+        raise ValueError(f"{separator!r} cannot separate fields.")
+    end = rf"\x{{{ord(separator):x}}}"
+    enclosed = rf'(?<="){_QUOTED_TEXT}(?="?+(?:{end}|\z))'
+    pattern = rf'(?s)\G"?({enclosed}|(?<!"){_field(end)})"?+{end}?+'
+    return F.regexp_extract_all(line, F.lit(pattern), 1)
+
+
+def value_at(line_fields: Column, index: int) -> Column:
+    """One of the :func:`fields` with its inner quotes restored; null if it is empty or missing."""
+    value = F.get(line_fields, index)
+    return F.when(value != "", F.replace(value, F.lit('\\"'), F.lit('"')))
+
+
+def _field(separator: str) -> str:
+    return f"(?:{_OPENED})?+[^{separator}]*+"

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES, Entity
@@ -14,7 +14,7 @@ from firmlake.functions import clock, delimited
 from firmlake.operators.joins import with_keys, without_keys
 from firmlake.plans import acquisition
 from firmlake.sources import archives
-from firmlake.sources.delimited import read_files, split_lines
+from firmlake.sources.delimited import read_lines, split_lines
 from firmlake.storage.lake import BY_SHARD
 from firmlake.storage.scratch import Snapshot, materialize
 from firmlake.storage.table import Table
@@ -33,7 +33,8 @@ def ingest_files(
     load_time: datetime | None = None,
 ) -> None:
     """Append the headerless files of one month and shard to ``table``."""
-    rows = read_files(table.spark, paths, entity.file_schema, separator, encoding)
+    lines = read_lines(table.spark, paths, encoding).select("line")
+    rows = split_lines(lines, entity.file_schema, separator)
     delivery = {"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}
     append_load(table, rows.withColumns(delivery), load_time)
 
@@ -51,27 +52,30 @@ def ingest_archives(
     Nothing is loaded unless there are archives and all of them are sound.
     """
     zips = archives.read_archive_files(table.spark, [str(path) for path in paths])
-    if zips.isEmpty():
-        raise ValueError("There are no archives to read.")
-    if damaged := archives.list_members(zips).where("members IS NULL").first():
-        raise ValueError(f"{damaged.url} is damaged.")
-    lines = archives.read_lines(zips.select("content"), latin1_fallback=True)
-    delivery = {"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}
-    append_load(table, split_lines(lines, entity.file_schema).withColumns(delivery), load_time)
+    snapshot = Snapshot.counted(archives.list_members(zips))
+    with snapshot as inspected:
+        if not snapshot.count:
+            raise ValueError("There are no archives to read.")
+        if damaged := inspected.where("members IS NULL").first():
+            raise ValueError(f"{damaged.url} is damaged.")
+        # The list is tiny, but each of its rows is a whole archive's work.
+        lines = archives.read_lines(inspected.repartition(snapshot.count), latin1_fallback=True)
+        delivery = {"ano_mes": F.lit(ano_mes), "lote": F.lit(lote)}
+        append_load(table, split_lines(lines, entity.file_schema).withColumns(delivery), load_time)
 
 
 def ingest_folder(
     table: Table, entity: Entity, folder: str, load_time: datetime | None = None
 ) -> None:
     """Append many months and shards in one scan, from files in ``folder/ano_mes=M/lote=S/``."""
-    rows = read_files(table.spark, [folder], entity.file_schema)
-
-    def folder_value(name: str) -> Column:
-        # Taken from the path as text, since Spark would guess a type and read shard '01' as 1.
-        found = F.regexp_substr("_metadata.file_path", F.lit(f"(?<=/{name}=)[^/]+"))
-        return F.coalesce(found, F.raise_error(f"A file in {folder} lies in no {name}= folder."))
-
-    append_load(table, rows.withColumns({name: folder_value(name) for name in BY_SHARD}), load_time)
+    lines = read_lines(table.spark, [folder])
+    misplaced = {
+        name: F.raise_error(f"A file in {folder} lies in no {name}= folder.").cast("string")
+        for name in BY_SHARD
+        if name not in lines.columns
+    }
+    labelled = lines.withColumns(misplaced).select(*BY_SHARD, "line")
+    append_load(table, split_lines(labelled, entity.file_schema), load_time)
 
 
 def ingest_lines(

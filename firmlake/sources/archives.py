@@ -1,4 +1,4 @@
-"""Zip archives held in a binary column.
+"""Zip archives, held in a binary column ``content`` or lying as files at a ``location``.
 
 Spark cannot inflate, so Python does that much, a block at a time: memory does not grow with the
 unpacked size. The blocks are then spread over the cluster and cut into lines in the JVM, so one
@@ -8,13 +8,18 @@ giant archive does not make one giant task for the steps that follow.
 import codecs
 import io
 import lzma
+import re
+import string
 import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,9 @@ from pyspark.sql.types import StructType
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# An archive's bytes or its location; None for a lost download.
+Source = bytes | str | None
+
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 
 BLOCK_SIZE = 1 << 20
@@ -56,15 +64,18 @@ _DAMAGE = (
 
 
 def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The zip files at or below ``paths`` as ``url`` and ``content``."""
+    """The zip files at or below ``paths`` as ``url`` and ``location``.
+
+    Tasks open the files themselves and stream their members, so an archive may have any size.
+    """
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]"
     )
-    return reader.load(paths).select(F.col("path").alias("url"), "content")
+    return reader.load(paths).selectExpr("path AS url", "_metadata.file_path AS location")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``members``, an array of (member, n_bytes, is_utf8).
+    """Add ``members``, an array of (member, n_bytes, is_utf8), and drop ``content``.
 
     It is null unless the content is a complete zip whose members all unpack with right checksums.
     Folder entries are left out, and of equally named members the last counts.
@@ -72,12 +83,12 @@ def list_members(archives: DataFrame) -> DataFrame:
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [_verified_members(content.as_py()) for content in batch["content"]]
-            inspected = batch.append_column("members", pa.array(members, _MEMBERS))
-            yield inspected.drop_columns("content")
+            members = pa.array(list(map(_verified_members, _sources(batch))), _MEMBERS)
+            yield batch.append_column("members", members).select(names)
 
-    added = pa.schema([("members", _MEMBERS)])
-    return archives.mapInArrow(inspect, _instead_of_content(archives, added))
+    schema = _extended(archives.drop("content"), pa.schema([("members", _MEMBERS)]))
+    names = schema.names
+    return archives.mapInArrow(inspect, schema)
 
 
 def read_lines(
@@ -86,18 +97,21 @@ def read_lines(
     latin1_fallback: bool = False,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Replace ``content`` by one row of (member, encoding, line_no, line) per line of text.
+    """Replace each archive by one row of (member, encoding, line_no, line) per line of text.
 
     An archive that is not sound throughout gives no rows at all. Members are read as UTF-8 with
     U+FFFD for invalid bytes; with ``latin1_fallback``, one that holds such bytes is read as Latin-1
-    instead. Lines end at LF, CRLF or CR.
+    instead. Lines end at LF, CRLF or CR. An archive that comes with the ``members`` of
+    :func:`list_members` is not verified again.
     """
+    others = archives.drop("content", "location", "members")
+    carried, is_listed = others.columns, "members" in archives.columns
 
-    def blocks_of(content: bytes | None) -> Iterator[tuple[str, str, int, str]]:
-        members = _verified_members(content)
+    def blocks_of(source: Source, listed: list[dict] | None) -> Iterator[tuple[str, str, int, str]]:
+        members = [tuple(entry.values()) for entry in listed or []] or _verified_members(source)
         if not members:
             return
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with _opened(source) as file, zipfile.ZipFile(file) as archive:
             for name, _, is_utf8 in members:
                 if name.endswith(member_suffix):
                     encoding = LATIN1 if latin1_fallback and not is_utf8 else UTF8
@@ -107,23 +121,24 @@ def read_lines(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, blocks, size = [], [], 0
-            for origin, content in enumerate(batch["content"]):
-                for block in blocks_of(content.as_py()):
+            for origin, source in enumerate(_sources(batch)):
+                listed = batch["members"][origin].as_py() if is_listed else None
+                for block in blocks_of(source, listed):
                     origins.append(origin)
                     blocks.append(block)
                     size += len(block[-1])
                     if size >= block_size * _BLOCKS_PER_BATCH:
-                        yield _block_batch(batch, origins, blocks)
+                        yield _block_batch(batch.select(carried), origins, blocks)
                         origins, blocks, size = [], [], 0
             if blocks:
-                yield _block_batch(batch, origins, blocks)
+                yield _block_batch(batch.select(carried), origins, blocks)
 
     return (
-        archives.mapInArrow(unpack, _instead_of_content(archives, _BLOCK))
+        archives.mapInArrow(unpack, _extended(others, _BLOCK))
         .hint("rebalance")
         .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         .select(
-            *archives.drop("content").columns,
+            *carried,
             "member",
             "encoding",
             (F.col("first_line_no") + F.col("offset")).alias("line_no"),
@@ -132,22 +147,39 @@ def read_lines(
     )
 
 
-def _instead_of_content(archives: DataFrame, added: pa.Schema) -> StructType:
-    return StructType([*archives.drop("content").schema, *from_arrow_schema(added)])
+def _extended(rows: DataFrame, added: pa.Schema) -> StructType:
+    return StructType([*rows.schema, *from_arrow_schema(added)])
+
+
+def _sources(batch: pa.RecordBatch) -> Iterator[Source]:
+    column = batch["content" if "content" in batch.schema.names else "location"]
+    return (source.as_py() for source in column)
+
+
+def _opened(source: bytes | str) -> BinaryIO:
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    # Unlike Hadoop, Arrow takes only ASCII addresses, and knows S3 only under the scheme s3.
+    address = quote(re.sub("^s3[an]:", "s3:", source), safe=string.punctuation)
+    system, path = FileSystem.from_uri(address)
+    return system.open_input_file(path)
 
 
-def _block_batch(batch: pa.RecordBatch, origins: list[int], blocks: list[tuple]) -> pa.RecordBatch:
-    carried = batch.drop_columns("content")
+def _block_batch(
+    carried: pa.RecordBatch, origins: list[int], blocks: list[tuple]
+) -> pa.RecordBatch:
     columns = [column.take(origins) for column in carried.columns]
     columns += [pa.array(values, field.type) for field, values in zip(_BLOCK, zip(*blocks))]
     return pa.record_batch(columns, names=carried.schema.names + _BLOCK.names)
 
 
-def _verified_members(content: bytes | None) -> list[tuple[str, int, bool]] | None:
-    if content is None:
+def _verified_members(source: Source) -> list[tuple[str, int, bool]] | None:
+    if source is None:
         return None
+    # A file that cannot be opened is not thereby damaged, so that failure is raised.
+    file = _opened(source)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with file, zipfile.ZipFile(file) as archive:
             measured = {entry.filename: _measure(archive, entry) for entry in archive.infolist()}
     except _DAMAGE:
         return None

@@ -1,5 +1,6 @@
 """Headerless delimited text, read by position from files or from a table of lines."""
 
+import codecs
 from collections.abc import Iterable
 from os import PathLike
 
@@ -8,29 +9,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions import delimited
+from firmlake.session import FOLDER_VALUES_AS_TEXT, overriding
 
 
-def read_files(
-    spark: SparkSession,
-    paths: Iterable[str | PathLike],
-    schema: StructType,
-    separator: str = delimited.SEPARATOR,
-    encoding: str = "UTF-8",
+def read_lines(
+    spark: SparkSession, paths: Iterable[str | PathLike], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """All ``paths`` in one scan. An empty list would pass for an empty delivery, so it fails."""
+    """Each ``line`` of all ``paths`` in one scan, with a text column for each NAME=VALUE folder.
+
+    The encoding is UTF-8, where invalid bytes become U+FFFD, or Latin-1. An empty list of paths
+    would pass for an empty delivery, so it fails.
+    """
     paths = [str(path) for path in paths]
     if not paths:
         raise ValueError("There are no files to read.")
-    options = {**delimited.CSV_OPTIONS, "sep": separator, "encoding": encoding}
-    return spark.read.schema(schema).options(**options).csv(paths)
+    decoders = {
+        "utf-8": F.make_valid_utf8("value"),
+        "iso8859-1": F.decode(F.col("value").cast("binary"), "ISO-8859-1"),
+    }
+    if (codec := codecs.lookup(encoding).name) not in decoders:
+        raise ValueError(f"Files must be in UTF-8 or ISO-8859-1, not in {encoding}.")
+    with overriding(spark, FOLDER_VALUES_AS_TEXT):
+        raw = spark.read.text(paths)
+    labels = [F.coalesce(name, F.lit("")).alias(name) for name in raw.columns[1:]]
+    return raw.select(decoders[codec].alias("line"), *labels)
+
 
+def split_lines(
+    lines: DataFrame, schema: StructType, separator: str = delimited.SEPARATOR
+) -> DataFrame:
+    """Replace the column ``line`` by the leading fields, under the names of ``schema``.
 
-def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the column ``line`` by the fields of ``schema``. Blank lines give no row."""
+    Blank lines give no row. Empty and missing fields are null, and surplus ones are dropped.
+    """
     line = F.col("line")
     others = [name for name in lines.columns if name != "line"]
+    values = [
+        delimited.value_at(F.col("_fields"), index).alias(name)
+        for index, name in enumerate(schema.names)
+    ]
     return (
         lines.where(~delimited.is_blank(line))
-        .select(*others, delimited.split_fields(line, schema).alias("_fields"))
-        .select(*others, "_fields.*")
+        .select(*others, delimited.fields(line, separator).alias("_fields"))
+        .select(*others, *values)
     )

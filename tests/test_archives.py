@@ -56,14 +56,22 @@ def test_one_large_archive_is_cut_into_lines_by_several_tasks(spark, settings):
 
 
 def test_archives_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "2025-11").mkdir()
-    (tmp_path / "2025-11" / "Socios1.ZIP").write_bytes(zipped([("m", "a\nb")]))
+    (tmp_path / "50% é").mkdir()
+    (tmp_path / "50% é" / "Socios1.ZIP").write_bytes(zipped([("m", "a\nb")]))
     (tmp_path / "notes.txt").write_text("not an archive")
     found = archives.read_archive_files(spark, str(tmp_path))
-    assert found.count() == 1
+    assert found.count() == 1 and "content" not in found.columns
     assert_same_rows(archives.read_lines(found).select("line"), [("a",), ("b",)])
 
 
+def test_listed_members_are_not_verified_again(spark):
+    # The second member is deliberately corrupted, which verifying would notice.
+    content = zipped([("m", "a"), ("n", "sound")], zipfile.ZIP_STORED).replace(b"sound", b"wrong")
+    columns = "content binary, members array<struct<member string, n_bytes long, is_utf8 boolean>>"
+    listed = spark.createDataFrame([(content, [("m", 1, True)]), (content, None)], columns)
+    assert_same_rows(archives.read_lines(listed).select("line"), [("a",)])
+
+
 def test_archive_health_audit(spark, data_dir):
     def rate(content):
         members = brute_force.members(content)

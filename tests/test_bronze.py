@@ -54,6 +54,29 @@ def test_a_freak_line_neither_stops_the_load_nor_spoils_other_lines(spark):
     assert_same_rows(split_lines(table, PARTNERS.file_schema), brute_force.records(lines, 5))
 
 
+def test_a_long_surplus_field_changes_no_value(spark):
+    line = r'1;"BAR "ZE" LTDA";"A ""B"" C";"C:\\D";"x" y'
+    lines = spark.createDataFrame([(line,), (f"{line};{'z' * 50_000}",)], "line string")
+    expected = ("1", '"BAR "ZE" LTDA"', '"A ""B"" C"', r"C:\\D", '"x" y')
+    assert_same_rows(split_lines(lines, PARTNERS.file_schema), [expected] * 2)
+
+
+def test_real_files_give_the_same_bronze_as_a_table_of_lines(spark, lake, odd_dir, tmp_path):
+    # Made-up lines, among them deliberately corrupted ones.
+    freaks = ["a;" * 30_000, '5;"', "\x01", '"A ""B"" C";\uffff', "#;é"]
+    shards = ["a b", "x:y", "", "01", "50%"]
+    odd = Inputs(spark, odd_dir)["csv_lines"].where("endswith(file_name, 'SOCIOCSV')")
+    more = [("SOCIOCSV", 1, "2025-09", shard, line) for shard in shards for line in freaks]
+    lines = odd.union(spark.createDataFrame(more, odd.schema))
+    lines.select("line", *BY_SHARD).write.partitionBy(*BY_SHARD).text(str(tmp_path / "landing"))
+
+    table = lake.bronze(PARTNERS)
+    bronze.ingest_folder(table, PARTNERS, str(tmp_path / "landing"))
+    from_lines = bronze.parse_lines(PARTNERS, lines)
+    assert_same_rows(table.read().select(from_lines.columns), from_lines)
+    assert from_lines.where("lote = 'x:y'").count() == len(freaks)
+
+
 def test_malformed_line_quarantine(spark, data_dir):
     expected = []
     for row in read_table(data_dir, "csv_lines"):
