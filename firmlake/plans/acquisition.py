@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.operators.joins import lookup, mark_matches, with_keys
+from firmlake.operators.joins import lookup, mark_matches, sieved, with_keys
 from firmlake.plans import listings
 from firmlake.sources import archives
 from firmlake.storage.lake import Lake
@@ -63,7 +63,12 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
 
 def with_content(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows with distinct values of ``download_id``, joined to the ``content`` downloaded."""
-    return downloads.select("download_id", "content").join(chosen, "download_id")
+    return _contents(chosen, downloads).join(chosen, "download_id")
+
+
+def with_members(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Such rows with the ``members`` of their downloads, inspected where they are read."""
+    return archives.list_members(_contents(chosen, downloads)).join(chosen, "download_id")
 
 
 def plan_requests(requests: DataFrame, pages: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def plan_requests(requests: DataFrame, pages: DataFrame, downloads: DataFrame) -
     """
     wanted = requested_archives(requests).select("url").distinct()
     chosen = materialize(latest_downloads(downloads).join(wanted, "url", "left_semi"))
-    inspected = archives.list_members(with_content(chosen, downloads))
+    inspected = with_members(chosen, downloads)
     fault = (
         F.when(F.col("download_id").isNull(), "_not_downloaded")
         .when(F.col("members").isNull(), "_unreadable")
@@ -137,10 +142,10 @@ def reissues(downloads: DataFrame) -> DataFrame:
     The monthly job takes each address once, so it may have loaded the outdated issue. A mere retry,
     or the same lines packed or ordered otherwise, is no reissue.
     """
-    repeated = materialize(downloads.groupBy("url").count().where("count > 1").select("url"))
+    repeated = downloads.groupBy("url").count().where("count > 1").select("url")
     arrival = F.struct("downloaded_at", "download_id")
     issues = materialize(
-        archives.list_members(with_keys(downloads, repeated))
+        with_members(materialize(with_keys(downloads.drop("content"), repeated)), downloads)
         .where("members IS NOT NULL")
         .groupBy("url")
         .agg(
@@ -184,6 +189,16 @@ def backlog(pages: DataFrame, downloads: DataFrame, requests: DataFrame) -> Data
     )
 
 
+def _contents(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The chosen downloads, picked out at the scan so that the others' bytes enter no shuffle.
+
+    The range of their ids lets the scan skip the files of older downloads altogether.
+    """
+    least, greatest = chosen.select(F.min("download_id"), F.max("download_id")).first()
+    in_range = downloads.where(F.col("download_id").between(least, greatest))
+    return sieved(in_range.select("download_id", "content"), chosen, "download_id")
+
+
 def _sorted_list(values: Column | str) -> Column:
     return F.sort_array(F.collect_list(values))
 

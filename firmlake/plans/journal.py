@@ -25,6 +25,7 @@ _ARCHIVE_COLUMNS = {
     "ano_mes": "string",
     "lote": "string",
     "download_id": "bigint",
+    "members": "array<struct<member string, n_bytes bigint, is_utf8 boolean>>",
 }
 _ARCHIVE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ARCHIVE_COLUMNS.items())
 

@@ -16,6 +16,7 @@ from firmlake.operators.sequence import with_previous
 
 _MONTH_PAGE = r"(?s)^(.*/)(\d{4}-\d{2})/\z"
 _MONTH_LINK = r"(\d{4}-\d{2})/*+\z"
+_ARCHIVE_URL = r"/(\d{4}-\d{2})/([^/]*+)\z"
 _PARENT_LINK = "../"
 
 
@@ -39,6 +40,20 @@ def archive_url(file_name: str) -> Column:
     return F.concat("base_url", "ano_mes", F.lit("/"), file_name)
 
 
+def shard_label() -> Column:
+    """What ``file_name`` holds between its ``kind`` and its ending: '1' for 'Empresas1.zip'."""
+    return F.regexp_replace(F.substr("file_name", F.length("kind") + 1), r"(?i)\.zip\z", "")
+
+
+def with_archive_names(rows: DataFrame) -> DataFrame:
+    """The rows whose ``url`` is an archive's, with its ano_mes, file_name, kind and lote."""
+    parts = {
+        "ano_mes": F.regexp_extract("url", _ARCHIVE_URL, 1),
+        "file_name": F.regexp_extract("url", _ARCHIVE_URL, 2),
+    }
+    return _only_archives(rows.withColumns(parts)).withColumn("lote", shard_label())
+
+
 def all_links(pages: DataFrame) -> DataFrame:
     """(fetch_id, position, link) for every link of every successful fetch."""
     numbered = _answered(pages).select("fetch_id", F.posexplode(_links()).alias("index", "link"))

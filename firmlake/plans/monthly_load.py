@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from firmlake.entities import ENTITIES, Entity
 from firmlake.functions import clock
 from firmlake.operators.dedupe import greatest_per_key
-from firmlake.plans import acquisition, bronze, gold, journal, silver
+from firmlake.operators.joins import with_keys
+from firmlake.plans import acquisition, bronze, gold, journal, listings, silver
 from firmlake.plans.journal import Load
 from firmlake.session import side_by_side
 from firmlake.sources import archives
@@ -103,16 +104,19 @@ def resume(
     stop_after: str | None = None,
 ) -> None:
     """Do the steps that the lake's journal shows to be open, then rebuild and export gold."""
+    take_open_steps(lake, downloads, stop_after)
+    if not stop_after:
+        publish_gold(lake, database)
+
+
+def take_open_steps(lake: Lake, downloads: DataFrame, stop_after: str | None = None) -> None:
+    """Bring all loads of the lake's journal into bronze and silver."""
     wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
     for load in journal.loads(lake):
         if due := set(wanted) - load.markers():
             side_by_side(lake.spark, partial(_take_steps, load, due, downloads), ENTITIES)
-    if stop_after:
-        return
-    for entity in ENTITIES:
-        lake.bronze(entity).create_if_absent()
-        lake.silver(entity).create_if_absent()
-    publish_gold(lake, database)
+    for name in wanted:
+        lake.layers()[name].create_if_absent()
 
 
 def publish_gold(lake: Lake, database: DatabaseTable | None = None) -> None:
@@ -140,8 +144,7 @@ def build_from_bronze(lake: Lake, bronze_rows: Mapping[Entity, DataFrame]) -> No
 
 def _served_shards(planned: DataFrame) -> DataFrame:
     """The archives of the served requests, each with the shard that its name gives as ``lote``."""
-    shard = F.regexp_replace(F.substr("file_name", F.length("kind") + 1), r"(?i)\.zip\z", "")
-    return acquisition.served(planned).withColumn("lote", shard)
+    return acquisition.served(planned).withColumn("lote", listings.shard_label())
 
 
 def _take_steps(load: Load, due: set[str], downloads: DataFrame, entity: Entity) -> None:
@@ -163,24 +166,27 @@ def _append_bronze(load: Load, entity: Entity, downloads: DataFrame) -> None:
         table.delete_keys(this_load)
     load.mark(began)
     own = load.archives().where(F.col("kind") == entity.kind)
-    contents = acquisition.with_content(own, downloads).select("ano_mes", "lote", "content")
-    rows = split_lines(archives.read_lines(contents), entity.file_schema)
-    bronze.append_load(table, rows, load.time)
+    contents = acquisition.with_content(own, downloads)
+    lines = archives.read_lines(contents.select("ano_mes", "lote", "members", "content"))
+    bronze.append_load(table, split_lines(lines, entity.file_schema), load.time)
 
 
 def _merge_silver(load: Load, entity: Entity) -> None:
     """Upsert the keys of this load. Rows of other loads compete, so a late old month cannot win.
 
-    Within a month the values decide and not the time of loading, unless a load is a reissue.
+    Within a month the values decide and not the time of loading, unless a load is a reissue. Other
+    loads are cut down to this one's keys before anything is regrouped.
     """
     first_month = load.archives().orderBy("ano_mes").first().ano_mes
-    recent = load.lake.bronze(entity).read().where(F.col("ano_mes") >= first_month)
+    recent = entity.clean(load.lake.bronze(entity).read().where(F.col("ano_mes") >= first_month))
     load_time = F.col("data_carga")
-    is_reissue = load_time.isin(journal.reissue_times(load.lake))
-    winners = greatest_per_key(
-        entity.clean(recent).withColumn("reissued_at", F.when(is_reissue, load_time)),
-        entity.key,
-        ["ano_mes", "reissued_at", *entity.tie_breakers, "data_carga"],
-        in_this_load=F.bool_or(load_time == load.time),
-    )
-    load.lake.silver(entity).replace_keys(winners.where("in_this_load"), entity.key)
+    own = recent.where(load_time == load.time)
+    reissued_at = F.when(load_time.isin(journal.reissue_times(load.lake)), load_time)
+    with scratch.Snapshot(own.select(*entity.key).distinct()) as keys:
+        rivals = with_keys(recent.where(load_time != load.time), keys, nulls_match=True)
+        winners = greatest_per_key(
+            own.unionByName(rivals).withColumn("reissued_at", reissued_at),
+            entity.key,
+            ["ano_mes", "reissued_at", *entity.tie_breakers, "data_carga"],
+        )
+        load.lake.silver(entity).replace_keys(winners, entity.key)
