@@ -1,6 +1,8 @@
 """Shortest distances from root nodes along directed edges.
 
-Chains are collapsed first, so the search itself runs only over the nodes where paths meet.
+Chains are collapsed first, so the search itself runs only over the nodes where paths meet. A pass
+stores just the distances that it improves, and the next pass sets out from those alone. While the
+search goes on, arcs are joined into ever longer ones, so that a pass crosses many levels.
 """
 
 import operator
@@ -9,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.chains import collapse_chains, edges_into_junctions
-from firmlake.operators.joins import lookup
-from firmlake.storage.scratch import fixpoint, materialize
+from firmlake.operators.joins import lookup, with_keys
+from firmlake.storage.scratch import Snapshot, read_together
+
+# Most searches end within a few passes, and longer arcs would not pay for themselves.
+_PLAIN_PASSES = 3
+# Arcs are joined across a node only where that makes no more new ones. Hubs are simply walked.
+_ARCS_PER_BRIDGE = 256
 
 
 def distances_from_roots(
@@ -24,29 +31,62 @@ def distances_from_roots(
     """
     steps = edges.selectExpr("src", "dst", "1L AS weight")
     chains = collapse_chains(steps, operator.add)
-    into_junctions = edges_into_junctions(steps)
-    shortcuts = materialize(
-        lookup(into_junctions, chains.toDF("head", "src", "before"), ["src"]).selectExpr(
-            "coalesce(head, src) AS src", "dst", "coalesce(before, 0) + weight AS weight"
-        )
+    arcs = lookup(edges_into_junctions(steps), chains.toDF("head", "src", "before"), ["src"])
+    reached = _search(
+        arcs.selectExpr("coalesce(head, src) AS src", "dst", "nvl(before, 0) + weight AS weight"),
+        roots.selectExpr("node", "node AS root", "0L AS depth"),
+        ["node"] if nearest_only else ["node", "root"],
     )
-    start = roots.selectExpr("node", "node AS root", "0L AS depth", "true AS changed")
-    reached = fixpoint(start, lambda known: _relax(known, shortcuts, nearest_only))
     return reached.unionByName(_extend(reached, chains))
 
 
+def _search(weighted: DataFrame, start: DataFrame, key: list[str]) -> DataFrame:
+    arcs, frontiers = Snapshot.counted(weighted), [Snapshot.counted(start)]
+    can_lengthen = True
+    while frontiers[-1].count:
+        if can_lengthen and len(frontiers) > _PLAIN_PASSES:
+            n_before = arcs.count
+            with arcs as shorter:
+                arcs = Snapshot.counted(_with_bridges(shorter))
+            can_lengthen = arcs.count > n_before
+        offered = Snapshot.counted(_nearest(_extend(frontiers[-1].rows, arcs.rows), key))
+        with offered as offers:
+            if not offered.count:
+                break
+            frontiers.append(Snapshot.counted(_improvements(offers, read_together(frontiers), key)))
+    return _nearest(read_together(frontiers), key)
+
+
 def _extend(known: DataFrame, edges: DataFrame) -> DataFrame:
     extended = edges.join(known.withColumnRenamed("node", "src"), "src")
     return extended.selectExpr("dst AS node", "root", "depth + weight AS depth")
 
 
-def _relax(known: DataFrame, shortcuts: DataFrame, nearest_only: bool) -> DataFrame:
-    """Extend the distances that just changed by one edge; a known distance beats an equal offer."""
-    offers = _extend(known.where("changed"), shortcuts).withColumn("changed", F.lit(True))
-    return (
-        known.withColumn("changed", F.lit(False))
-        .unionByName(offers)
-        .groupBy(["node"] if nearest_only else ["node", "root"])
-        .agg(F.min(F.struct("depth", "root", "changed")).alias("best"))
-        .select("node", "best.root", "best.depth", "best.changed")
+def _nearest(distances: DataFrame, key: list[str]) -> DataFrame:
+    best = distances.groupBy(key).agg(F.min(F.struct("depth", "root")).alias("best"))
+    return best.select("node", "best.root", "best.depth")
+
+
+def _improvements(offers: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The offers that beat all that is known. Only known rows that they contest are regrouped."""
+    contested = _nearest(with_keys(known, offers.select(key)), key)
+    standing = contested.select(*key, F.struct("depth", "root").alias("standing"))
+    compared = offers.join(standing, key, "left")
+    return compared.where("standing IS NULL OR (depth, root) < standing").drop("standing")
+
+
+def _with_bridges(arcs: DataFrame) -> DataFrame:
+    """The arcs, and one more for each two that meet at a quiet node. No distance changes."""
+    quiet = (
+        arcs.selectExpr("stack(2, src, true, dst, false) AS (via, leaves)")
+        .groupBy("via")
+        .agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS n_ways"))
+        .where(F.col("n_ways").between(1, _ARCS_PER_BRIDGE))
+    )
+    bridges = (
+        with_keys(arcs.toDF("src", "via", "before"), quiet.select("via"))
+        .join(arcs.toDF("via", "dst", "after"), "via")
+        .where("src != dst")
+        .selectExpr("src", "dst", "before + after")
     )
+    return arcs.union(bridges).groupBy("src", "dst").agg(F.min("weight").alias("weight"))

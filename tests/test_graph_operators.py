@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -81,6 +81,20 @@ def test_distances_from_roots(spark, edges, nearest_only):
     assert_same_rows(distances_from_roots(*given, nearest_only), expected)
 
 
+def test_many_levels_of_joint_owners_take_few_passes(spark, written):
+    levels = [(f"a{level}", f"b{level}") for level in range(201)]
+    edges = [edge for upper, lower in pairwise(levels) for edge in product(upper, lower)]
+    roots = frame(spark, list(zip(levels[0])), "node")
+    found = distances_from_roots(frame(spark, edges, "src", "dst"), roots)
+    expected = [(*pair, n) for n in range(1, 201) for pair in product(levels[n], levels[0])]
+    assert_same_rows(found.where("depth > 0"), expected)
+
+    # After the roots, each pass stores what it offers, and then those offers that are news.
+    frontiers = [write.rows for write in written if write.columns == found.columns][2::2]
+    assert len(frontiers) < 20
+    assert_same_rows([row for rows in frontiers for row in rows], expected)
+
+
 @pytest.mark.parametrize(("n_sets", "n_items"), [(30, 30), (90, 8), (8, 90), (150, 150)])
 def test_overlapping_sets(spark, n_sets, n_items):
     draw, items = random.Random(n_sets), defaultdict(set)
