@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from firmlake.entities import PARTNERS, Entity
+from firmlake.entities import COMPANIES, PARTNERS, Entity
 from firmlake.functions import clock
 from firmlake.operators import merge
 from firmlake.operators.dedupe import greatest_per_key
@@ -23,9 +23,12 @@ def normalize(entity: Entity, bronze: DataFrame) -> DataFrame:
     return entity.clean(bronze).select(entity.silver_schema.names)
 
 
-def newest_rows(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """The newest cleaned row of each key, with ``n_rows``, the number of rows that the key had."""
-    newest = greatest_per_key(entity.clean(bronze), entity.key, entity.recency, n_rows=F.count("*"))
+def newest_rows(entity: Entity, bronze: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The newest cleaned row of each key, or of the given ones, and how many it had: ``n_rows``."""
+    rows = entity.clean(bronze)
+    if keys is not None:
+        rows = with_keys(rows, keys, nulls_match=True)
+    newest = greatest_per_key(rows, entity.key, entity.recency, n_rows=F.count("*"))
     return newest.select(*entity.silver_schema.names, "n_rows")
 
 
@@ -83,12 +86,13 @@ def preview_merge(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataF
 def advance(table: Table, entity: Entity, bronze: DataFrame) -> None:
     """Store each key's newest row unless the table holds a newer one. Rows keep their own stamps.
 
-    The outcome does not depend on the order or the number of times that rows are offered.
+    The outcome does not depend on the order or the number of times that rows are offered. A company
+    without a number is left out. A partner's key may hold nulls, since gold still counts that row.
     """
-    offered = newest_rows(entity, bronze).dropna(subset=list(entity.key))
-    if table.exists():
-        offered = merge.newer_than(table.read(), offered, entity.key, entity.recency)
-    table.replace_keys(offered, entity.key)
+    offered = newest_rows(entity, bronze)
+    if entity is COMPANIES:
+        offered = offered.where("cnpj IS NOT NULL")
+    table.keep_newest(offered, entity.key, entity.recency)
 
 
 def backfill(

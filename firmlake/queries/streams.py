@@ -43,15 +43,12 @@ STREAM_SILVER_COMPANIES_SQL = f"SELECT * FROM ({NEWEST_COMPANIES_SQL}) WHERE cnp
 def stream_silver_partners(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Silver partners with a whole key, kept current from arriving bronze rows."""
+    """Silver partners, kept current from arriving bronze rows."""
     arriving = Inputs(spark, data_dir).stream("bronze_socios")
     return layers.maintain_silver(lake or Lake.fresh(spark), PARTNERS, arriving).result()
 
 
-STREAM_SILVER_PARTNERS_SQL = f"""
-    SELECT * FROM ({NEWEST_PARTNERS_SQL})
-    WHERE cnpj IS NOT NULL AND documento_socio IS NOT NULL AND tipo_socio IS NOT NULL
-"""
+STREAM_SILVER_PARTNERS_SQL = NEWEST_PARTNERS_SQL
 
 
 def stream_gold_upkeep(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

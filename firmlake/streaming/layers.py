@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlake.entities import PARTNERS, Entity
 from firmlake.functions.documents import is_foreign
-from firmlake.operators.joins import with_keys
+from firmlake.operators.joins import unknown_to, with_keys
 from firmlake.plans import bronze, gold, silver
 from firmlake.storage.lake import Lake
 from firmlake.storage.scratch import Snapshot
@@ -48,14 +48,12 @@ def maintain_gold(
         return standing.unionByName(streamed.read()) if streamed.exists() else standing
 
     def take_in(batch: DataFrame) -> None:
-        unknown = batch.distinct().join(standing.distinct(), list(PARTNERS.key), "left_anti")
-        with Snapshot(unknown) as arrived:
+        with _new_keys(batch, standing) as arrived:
             streamed.append_new(arrived, PARTNERS.key)
             named = arrived.select("cnpj").distinct()
             rows = gold.company_flat(with_keys(companies, named), with_keys(all_partners(), named))
             lake.gold.replace_keys(rows, ["cnpj"])
 
-    # This also mends a table that a stop caught in the middle of being rewritten.
     if not lake.gold.is_whole():
         lake.gold.overwrite(gold.company_flat(companies.where("cnpj IS NOT NULL"), all_partners()))
     keys = PARTNERS.clean(bronze_partners).select(*PARTNERS.key)
@@ -71,12 +69,17 @@ def announce_new_partners(
     this needs no ever-growing state and thins out a hot key before the shuffle.
     """
     keys = PARTNERS.clean(bronze_partners).select(*PARTNERS.key)
-    known = partners.select(*PARTNERS.key).distinct()
     foreign = is_foreign(F.col("documento_socio"), F.col("tipo_socio")).alias("is_foreign")
     table = lake.table("gold/new_partners", keys.select("*", foreign).schema)
 
     def announce(batch: DataFrame) -> None:
-        unknown = batch.distinct().dropna().join(known, list(PARTNERS.key), "left_anti")
-        table.append_new(unknown.select("*", foreign), PARTNERS.key)
+        with _new_keys(batch.dropna(), partners.select(*PARTNERS.key)) as arrived:
+            table.append_new(arrived.select("*", foreign), PARTNERS.key)
 
     return StreamJob(lake, "new_partners", table, interval).for_each_batch(keys, announce)
+
+
+def _new_keys(batch: DataFrame, standing: DataFrame) -> Snapshot:
+    """The batch's keys that ``standing`` lacks. Once stored, a small batch is seen to be small."""
+    with Snapshot(batch.distinct()) as offered:
+        return Snapshot(unknown_to(standing, offered))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firmlake.session import STATE_ON_DISK, overriding
 from firmlake.storage.lake import Lake
 from firmlake.storage.table import Table
 
@@ -53,5 +54,9 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> RunningStream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.lake.path(f"control/streams/{self.name}")
-        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        spark = self.lake.spark
+        chosen = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        # A stream copies the settings when it starts, so the caller's session can get its own back.
+        with overriding(spark, chosen):
+            query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
         return RunningStream(query, self.table)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from firmlake.entities import COMPANIES, PARTNERS
-from firmlake.queries import streams
+from firmlake.plans import gold
+from firmlake.queries import loads, streams
 from firmlake.sources.inputs import SCHEMAS, Inputs
 from firmlake.streaming import layers
 from tests.support import brute_force
@@ -14,6 +15,7 @@ from tests.support.tables import (
     assert_matches_sql,
     assert_same_rows,
     read_table,
+    shuffles_whole_scan,
     write_tables,
 )
 
@@ -64,6 +66,48 @@ def test_arrival_order_restarts_and_replays_do_not_matter(spark, lake, odd_dir,
     assert_same_rows(query(spark, arrivals, lake), expected)
 
 
+def test_streamed_silver_gives_the_gold_of_batch_silver(spark, odd_dir):
+    companies = streams.stream_silver_companies(spark, odd_dir)
+    streamed = gold.company_flat(companies, streams.stream_silver_partners(spark, odd_dir))
+    assert_same_rows(streamed, loads.lake_first_load(spark, odd_dir).where("cnpj IS NOT NULL"))
+
+
+@pytest.mark.parametrize(
+    ("query", "standing"),
+    [
+        (streams.stream_gold_upkeep, "silver_socios"),
+        (streams.stream_new_partners, "silver_socios"),
+        (streams.stream_silver_partners, "silver/socios"),
+    ],
+)
+def test_a_small_batch_shuffles_no_standing_table(
+    spark, lake, sample_dir, tmp_path, settings, request, query, standing
+):
+    names = (*STANDING, "bronze_socios")
+    arrivals = write_tables(tmp_path / "in", {name: read_table(sample_dir, name) for name in names})
+    n_rows = query(spark, arrivals, lake).count()
+    cnpj = read_table(sample_dir, "silver_empresas")[9]["cnpj"]
+    late = read_table(sample_dir, "bronze_socios")[0] | {"cnpj": cnpj, "documento_socio": "7"}
+    known = next(row for row in read_table(sample_dir, "silver_socios") if None not in row.values())
+    repeated = late | {name: str(known[name]) for name in PARTNERS.key}
+    add_file(arrivals, "bronze_socios", [late | {"tipo_socio": "2"}, repeated])
+
+    # The limit lets the batch be broadcast, but no standing table.
+    limits = {"autoBroadcastJoinThreshold": "4k", "maxMetadataStringLength": "999"}
+    settings({f"spark.sql.{name}": value for name, value in limits.items()})
+    written = request.getfixturevalue("written")
+    query(spark, arrivals, lake)
+    assert any(standing in write.plan for write in written)
+    assert not any(shuffles_whole_scan(write.plan, standing) for write in written)
+    assert sum(len(write.rows) for write in written) < 1.1 * n_rows
+
+
+def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, lake, odd_dir):
+    streams.stream_download_monitor(spark, odd_dir, lake)
+    assert list(Path(lake.root).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_gold_is_mended_after_a_stop_in_the_middle_of_its_rewrite(spark, lake, odd_dir):
     streams.stream_gold_upkeep(spark, odd_dir, lake)
     for path in Path(lake.gold.path).iterdir():
