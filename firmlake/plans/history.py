@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmlake.entities import COMPANIES, PARTNERS
+from firmlake.functions.documents import standard_cnpj
 from firmlake.operators.dedupe import greatest_per_key
 from firmlake.operators.joins import lookup
 from firmlake.plans import gold
@@ -47,10 +48,12 @@ def company_versions(bronze_companies: DataFrame) -> DataFrame:
 def vanished_companies(bronze_companies: DataFrame) -> DataFrame:
     """Companies that a later month's delivery of their own shard, ``missed_ano_mes``, leaves out.
 
-    A company whose shard has not come since it was last seen is not among them.
+    A company whose shard has not come since it was last seen is not among them. Nor is one that
+    comes again under another spelling of its number; ``cnpj`` is the spelling that was last seen.
     """
     named = COMPANIES.clean(bronze_companies).where("cnpj IS NOT NULL")
-    last_seen = greatest_per_key(named, ["cnpj"], ["ano_mes", "data_carga", "lote"])
+    numbered = named.withColumn("number", F.coalesce(standard_cnpj(F.col("cnpj")), "cnpj"))
+    last_seen = greatest_per_key(numbered, ["number"], ["ano_mes", "data_carga", "lote", "cnpj"])
     shards = bronze_companies.select("lote", "ano_mes").distinct().groupBy("lote")
     newest = materialize(shards.agg(F.max("ano_mes").alias("missed_ano_mes")))
     return (

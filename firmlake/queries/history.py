@@ -67,9 +67,10 @@ def vanished_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 VANISHED_COMPANIES_SQL = f"""
     SELECT cnpj, lote, ano_mes AS last_ano_mes,
            max(ano_mes) OVER (PARTITION BY lote) AS missed_ano_mes
-    FROM ({CLEAN_COMPANIES_SQL})
+    FROM (SELECT *, regexp_replace(cnpj, '[^0-9]', '', 'g') AS digits FROM ({CLEAN_COMPANIES_SQL}))
     QUALIFY cnpj IS NOT NULL AND ano_mes < missed_ano_mes AND row_number() OVER (
-        PARTITION BY cnpj ORDER BY ano_mes DESC, data_carga DESC, lote DESC
+        PARTITION BY if(length(digits) BETWEEN 1 AND 8, lpad(digits, 8, '0'), cnpj)
+        ORDER BY ano_mes DESC, data_carga DESC, lote DESC, cnpj DESC
     ) = 1
 """
 
