@@ -7,13 +7,14 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake import queries
 from firmlake.entities import ENTITIES
 from firmlake.functions.delimited import SEPARATOR
-from firmlake.plans import bronze, crawl, monthly_load, silver
+from firmlake.plans import bronze, corrections, crawl, monthly_load, silver, takeover
 from firmlake.session import build_session
 from firmlake.sources.inputs import Inputs
 from firmlake.sources.web import WebClient
@@ -25,7 +26,7 @@ _ENTITIES = {entity.kind: entity for entity in ENTITIES}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the month or an archive is not available."""
+    """Run one command. The exit status is 1 if a load or an import is refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmlake").setLevel(options.log_level.upper())
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch.cleaned_up():
             options.command(spark, options)
-    except monthly_load.RequestRefused as refusal:
+    except (monthly_load.RequestRefused, takeover.ImportRefused) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -92,6 +93,21 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     monthly_load.publish_gold(lake, _database(spark))
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one load out of bronze, undo it in silver and gold, and export gold."""
+    lake = Lake(spark, options.lake)
+    load = _ENTITIES[options.kind], options.month, options.shard, options.time
+    corrections.withdraw(lake, [corrections.BronzeLoad(*load)])
+    if database := _database(spark):
+        database.replace_rows(lake.gold.read())
+
+
+def _import_lake(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy bronze and silver from a lake in another table format, and build gold."""
+    lake = Lake(spark, options.lake)
+    takeover.import_lake(lake, options.old_lake, options.format, dict(options.option))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that many loads have left in a table."""
     Lake(spark, options.lake).layers()[options.table].compact()
@@ -161,10 +177,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("files", nargs="+")
     ingest.add_argument("--zipped", action="store_true", help="the files are zip archives")
     ingest.add_argument("--separator", default=SEPARATOR, help="of files that are not zipped")
-    ingest.add_argument("--encoding", default="UTF-8", help="of files that are not zipped")
+    ingest.add_argument("--encoding", default="UTF-8", help="or ISO-8859-1, if not zipped")
 
     add("backfill", _backfill).add_argument("--months", nargs="+", help="by default all")
 
+    withdraw = add("withdraw", _withdraw)
+    withdraw.add_argument("kind", choices=_ENTITIES)
+    withdraw.add_argument("month", help="YYYY-MM")
+    withdraw.add_argument("shard")
+    withdraw.add_argument("time", type=datetime.fromisoformat, help="data_carga, with an offset")
+
+    import_lake = add("import-lake", _import_lake)
+    import_lake.add_argument("old_lake", help="the folder that holds bronze/ and silver/")
+    import_lake.add_argument("--format", required=True, help="delta, orc or any other of Spark's")
+    import_lake.add_argument("--option", action="append", default=[], type=_setting)
+
     add("compact", _compact).add_argument("table", choices=monthly_load.STEPS)
 
     known = dict(sorted(named_queries().items()))

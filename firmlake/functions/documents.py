@@ -1,5 +1,7 @@
 """Company numbers, and what a partner's document says about the partner."""
 
+from itertools import cycle
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ _SHAPES = {
     "company": r"^\d{14}\z",
 }
 
+# For each form of a whole number: the digits before its two check digits, and the greatest weight.
+_CHECKED_BODIES = {"person": (9, 11), "company": (12, 9)}
+
 
 def foreign_rule(document: Column, partner_type: Column) -> Column:
     """The rule that marks a partner as foreign, 'fourteen_nines' or 'six_nines'; else null."""
@@ -47,6 +52,26 @@ def shape(document: Column) -> Column:
     return named.otherwise("other")
 
 
+def whole_number_kind(document: Column) -> Column:
+    """'person' or 'company' for a cleaned document that is a whole number, but not all nines."""
+    kinds = [F.when(document.rlike(_SHAPES[kind]), kind) for kind in _CHECKED_BODIES]
+    return F.when(document.rlike("[^9]"), F.coalesce(*kinds))
+
+
+def check_digits(number: Column, kind: Column) -> Column:
+    """The two digits that a whole number of that kind should end in, by the modulo-11 rule."""
+    by_kind = []
+    for name, (length, top_weight) in _CHECKED_BODIES.items():
+        body = [F.ascii(F.substring(number, place + 1, 1)) - ord("0") for place in range(length)]
+        for _ in range(2):
+            weights = cycle(range(2, top_weight + 1))
+            total = sum(digit * weight for digit, weight in zip(reversed(body), weights))
+            # This is eleven less the remainder, and zero for remainders below two.
+            body.append(total * 10 % 11 % 10)
+        by_kind.append(F.when(kind == name, F.concat_ws("", *body[-2:])))
+    return F.coalesce(*by_kind)
+
+
 def names_a_company(document: Column, partner_type: Column) -> Column:
     """Whether the partner is a company that states its real fourteen-digit number."""
     return (

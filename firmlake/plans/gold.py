@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake import schemas
@@ -12,7 +12,7 @@ from firmlake.operators.dedupe import greatest_per_key
 from firmlake.operators.joins import with_keys
 from firmlake.plans import silver
 from firmlake.storage.lake import Lake
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import Snapshot, materialize
 from firmlake.storage.table import Table
 
 # A target is a company of the small size class with at least two partners.
@@ -35,6 +35,11 @@ def partner_summary(partners: DataFrame, key: Sequence[str] = ("cnpj",)) -> Data
     )
 
 
+def is_target(n_partners: Column) -> Column:
+    """Whether a company with so many partners is a target, given its ``cod_porte``."""
+    return (n_partners >= MIN_TARGET_PARTNERS) & (F.col("cod_porte") == SMALL_COMPANY)
+
+
 def with_measures(
     companies: DataFrame, partners: DataFrame, key: Sequence[str] = ("cnpj",)
 ) -> DataFrame:
@@ -44,12 +49,11 @@ def with_measures(
     only the missing size class keeps it from being decided.
     """
     n_partners = F.coalesce("qtde_socios", F.lit(0))
-    is_target = (n_partners >= MIN_TARGET_PARTNERS) & (F.col("cod_porte") == SMALL_COMPANY)
     return companies.join(partner_summary(partners, key), list(key), "left").select(
         *companies.columns,
         n_partners.alias("qtde_socios"),
         F.coalesce("flag_socio_estrangeiro", F.lit(False)).alias("flag_socio_estrangeiro"),
-        is_target.alias("doc_alvo"),
+        is_target(n_partners).alias("doc_alvo"),
     )
 
 
@@ -63,6 +67,34 @@ def rebuild(lake: Lake) -> None:
     lake.gold.overwrite(company_flat(lake.silver(COMPANIES).read(), lake.silver(PARTNERS).read()))
 
 
+def recompute(lake: Lake, named: DataFrame) -> None:
+    """Make gold agree with silver for the companies in the column ``cnpj``, present or gone."""
+    snapshot = Snapshot.counted(named.distinct())
+    with snapshot as keys:
+        if snapshot.count:
+            companies = with_keys(lake.silver(COMPANIES).read(), keys, nulls_match=True)
+            partners = with_keys(lake.silver(PARTNERS).read(), keys)
+            lake.gold.restate(keys, company_flat(companies, partners))
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each numbered company of two gold tables: its ``change``, new measures and ``old_`` ones.
+
+    The change is 'insert', 'delete', 'update' or 'same'; null equals only null.
+    """
+    before, after = (
+        rows.where("cnpj IS NOT NULL").select("cnpj", F.struct(*_MEASURES).alias(side))
+        for side, rows in [("old", old), ("new", new)]
+    )
+    return before.join(after, "cnpj", "full").selectExpr(
+        "cnpj",
+        """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
+                WHEN old = new THEN 'same' ELSE 'update' END AS change""",
+        "new.*",
+        *(f"old.{name} AS old_{name}" for name in _MEASURES),
+    )
+
+
 def foreign_partners(partners: DataFrame) -> DataFrame:
     """The partner rows behind the foreign flag, each with the ``matched_rule``."""
     rule = foreign_rule(F.col("documento_socio"), F.col("tipo_socio")).alias("matched_rule")

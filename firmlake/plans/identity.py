@@ -31,7 +31,7 @@ from firmlake.operators.components import connected_components
 from firmlake.operators.dedupe import greatest_per_key
 from firmlake.operators.edit_distance import close_pairs
 from firmlake.operators.joins import lookup, with_keys
-from firmlake.plans import silver
+from firmlake.plans import gold, silver
 from firmlake.storage.scratch import materialize
 
 MAX_SLIPS = 2
@@ -65,6 +65,37 @@ def resolve_partners(bronze_partners: DataFrame, partners: DataFrame) -> DataFra
     )
 
 
+def recount_partners(
+    bronze_partners: DataFrame, companies: DataFrame, partners: DataFrame
+) -> DataFrame:
+    """Each numbered company's partner count and target flag, by document and by identity.
+
+    Gold counts documents. It misses partners who share a mask or the foreigners' nines, or have no
+    document, and counts twice whoever is given both masked and whole.
+    """
+    counts = (
+        resolve_partners(bronze_partners, partners)
+        .groupBy("cnpj")
+        .agg(
+            F.count_distinct("documento_socio").alias("qtde_socios"),
+            F.count_distinct("partner_id").alias("resolved_socios"),
+        )
+    )
+    by_document, by_identity = F.zeroifnull("qtde_socios"), F.zeroifnull("resolved_socios")
+    return (
+        companies.where("cnpj IS NOT NULL")
+        .join(counts, "cnpj", "left")
+        .select(
+            "cnpj",
+            by_document.alias("qtde_socios"),
+            gold.is_target(by_document).alias("doc_alvo"),
+            by_identity.alias("resolved_socios"),
+            gold.is_target(by_identity).alias("resolved_doc_alvo"),
+        )
+        .withColumn("flag_changed", F.expr("doc_alvo IS DISTINCT FROM resolved_doc_alvo"))
+    )
+
+
 def _mentions(rows: DataFrame) -> DataFrame:
     """Mentions with ``company``, folded ``name``, ``whole`` number and ``visible`` six digits."""
     digits, shape = F.col("digits"), F.col("shape")

@@ -137,6 +137,32 @@ def reconcile(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataFrame
     )
 
 
+def inventory(lake: Lake) -> DataFrame:
+    """Per table and month: its rows, distinct rows, companies and last load. Gold has one row.
+
+    Rows that differ only in their shard are not distinct.
+    """
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        is_monthly = "ano_mes" in rows.columns
+        last_load = F.max("data_carga") if is_monthly else F.lit(None).cast("timestamp")
+        counted = (
+            rows.groupBy(rows.drop("lote").columns)
+            .count()
+            .groupBy(["ano_mes"] if is_monthly else [])
+            .agg(
+                F.zeroifnull(F.sum("count")).alias("n_rows"),
+                F.count("*").alias("n_distinct_rows"),
+                F.count_distinct("cnpj").alias("n_companies"),
+                last_load.alias("last_load"),
+            )
+        )
+        no_month = [] if is_monthly else ["string(NULL) AS ano_mes"]
+        return counted.selectExpr(f"'{name}' AS table_name", *no_month, "*")
+
+    return stack(summary(name, table.read()) for name, table in lake.layers().items())
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """(table_name, row_count) for the lake's tables; above bronze, only rows with a whole key."""
     tables = {"gold": lake.gold.read().where("cnpj IS NOT NULL")}

@@ -16,6 +16,26 @@ OUTLIER_RATIO = 1000
 MAX_NAME_EDITS = 2
 
 
+def wrong_check_digits(partners: DataFrame) -> DataFrame:
+    """Each whole number in ``documento_socio`` that ends in other digits than it should.
+
+    Such a number was mistyped, so gold may count its holder twice. Punctuation is dropped first;
+    masked numbers and the foreigners' nines cannot be judged.
+    """
+    number = F.col("documento_socio")
+    # Stored, or the last filter would be pushed down and would clean each row once for every digit.
+    numbers = materialize(
+        partners.withColumn("documento_socio", cleaning.digits_and_mask(number))
+        .withColumn("kind", documents.whole_number_kind(number))
+        .where("kind IS NOT NULL")
+        .groupBy(number, "kind")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("cnpj").alias("n_companies"))
+    )
+    expected = documents.check_digits(number, F.col("kind")).alias("expected_digits")
+    checked = numbers.select(number, "kind", expected, "n_rows", "n_companies")
+    return checked.where(~number.endswith(F.col("expected_digits")))
+
+
 def orphan_partners(
     bronze_partners: DataFrame, bronze_companies: DataFrame, companies: DataFrame
 ) -> DataFrame:

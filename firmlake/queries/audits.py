@@ -1,6 +1,7 @@
 """Audits of the loads and of what they brought."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.entities import ENTITIES
 from firmlake.operators.joins import stack
@@ -234,6 +235,39 @@ DOCUMENT_SHAPES_SQL = f"""
 """
 
 
+def document_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole person and company numbers, in silver and in filings, with wrong check digits."""
+    tables = Inputs(spark, data_dir)
+    return stack(
+        quality.wrong_check_digits(tables[name]).select(F.lit(name).alias("table_name"), "*")
+        for name in ("silver_socios", "partner_filings")
+    )
+
+
+_CHECK_DIGIT_SQL = """
+    list_value(0, 0, 9, 8, 7, 6, 5, 4, 3, 2, 1)[1 + list_sum([
+        reverse({0})[place + 1]::INT * (2 + if(kind = 'company', place % 8, place))
+        FOR place IN range(length({0}))
+    ])::INT % 11]::TEXT
+"""
+
+DOCUMENT_CHECK_DIGITS_SQL = f"""
+    WITH cleaned AS (
+        SELECT table_name, cnpj, regexp_replace(documento_socio, '[^0-9*]', '', 'g') AS number
+        FROM (SELECT 'silver_socios' AS table_name, cnpj, documento_socio FROM silver_socios
+              UNION ALL SELECT 'partner_filings', cnpj, documento_socio FROM partner_filings)
+    ), whole AS MATERIALIZED (
+        SELECT *, if(length(number) = 11, 'person', 'company') AS kind, left(number, -2) AS body
+        FROM cleaned
+        WHERE regexp_full_match(number, '[0-9]{{11}}|[0-9]{{14}}') AND trim(number, '9') != ''
+    ), once AS (SELECT *, body || {_CHECK_DIGIT_SQL.format("body")} AS longer FROM whole),
+    twice AS (SELECT *, longer || {_CHECK_DIGIT_SQL.format("longer")} AS expected FROM once)
+    SELECT table_name, number AS documento_socio, kind, right(expected, 2) AS expected_digits,
+           count(*) AS n_rows, count(DISTINCT cnpj) AS n_companies
+    FROM twice WHERE number != expected GROUP BY ALL
+"""
+
+
 def capital_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared capital that is implausibly large for the company's legal form."""
     return quality.capital_outliers(Inputs(spark, data_dir)["silver_empresas"])

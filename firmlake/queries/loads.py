@@ -4,21 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake import schemas
 from firmlake.entities import COMPANIES, ENTITIES
-from firmlake.plans import load_audits, monthly_load
+from firmlake.plans import corrections, gold, journal, load_audits, monthly_load
 from firmlake.queries.gold import export_target
 from firmlake.queries.shared_sql import NEWEST_COMPANIES_SQL, NEWEST_PARTNERS_SQL, gold_sql
 from firmlake.queries.silver import working_copy
 from firmlake.session import side_by_side
 from firmlake.sources.inputs import Inputs
 from firmlake.storage.lake import Lake
+from firmlake.storage.scratch import materialize
 
 
 def monthly_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after all servable requests were loaded on top of standing silver and exported."""
     tables, lake = Inputs(spark, data_dir), Lake.fresh(spark)
     side_by_side(spark, partial(working_copy, lake, tables), ENTITIES)
-    monthly_load.load_requests(lake, *tables.deliveries(), export_target(spark))
+    database = export_target(spark, f"monthly load of {data_dir}")
+    monthly_load.load_requests(lake, *tables.deliveries(), database)
     return lake.gold.read().where("cnpj IS NOT NULL")
 
 
@@ -38,3 +41,49 @@ def lake_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAKE_FIRST_LOAD_SQL = gold_sql(NEWEST_COMPANIES_SQL, NEWEST_PARTNERS_SQL)
+
+
+def reissued_archive_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows that are new or different once reissued archives follow their first issues."""
+    tables, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    side_by_side(spark, partial(working_copy, lake, tables), ENTITIES)
+    downloads = corrections.as_one_log(tables["zip_downloads"], tables["zip_reissues"])
+    first_issues, reissues = corrections.first_issues_and_reissues(downloads)
+    journal.register(lake, first_issues)
+    monthly_load.take_open_steps(lake, downloads)
+    gold.rebuild(lake)
+    before = materialize(lake.gold.read())
+    corrections.load_reissues(lake, reissues, downloads)
+    return gold.changes_between(before, lake.gold.read()).where("change != 'same'")
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each gold row when the newest load of each bronze table is withdrawn."""
+    delivered, lake = Inputs(spark, data_dir).bronze(), Lake.fresh(spark)
+    side_by_side(spark, lambda entity: lake.bronze(entity).append(delivered[entity]), ENTITIES)
+    monthly_load.build_from_bronze(lake, {kind: lake.bronze(kind).read() for kind in ENTITIES})
+    before = materialize(lake.gold.read())
+    newest = (corrections.newest_load(lake, entity) for entity in ENTITIES)
+    corrections.withdraw(lake, [load for load in newest if load])
+    cnpj, *measures = schemas.GOLD.names
+    return gold.changes_between(before, lake.gold.read()).select(cnpj, "change", *measures)
+
+
+_WITHOUT_NEWEST_LOADS_SQL = ", ".join(
+    f"""{entity.bronze_name} AS (
+        FROM main.{entity.bronze_name}
+        QUALIFY rank() OVER (ORDER BY ano_mes DESC, data_carga DESC, lote DESC) > 1
+    )"""
+    for entity in ENTITIES
+)
+
+LOAD_ROLLBACK_SQL = f"""
+    SELECT earlier.cnpj,
+           CASE WHEN later.cnpj IS NULL THEN 'delete'
+                WHEN earlier IS DISTINCT FROM later THEN 'update' ELSE 'same' END AS change,
+           later.* EXCLUDE (cnpj)
+    FROM ({LAKE_FIRST_LOAD_SQL}) AS earlier
+    LEFT JOIN (WITH {_WITHOUT_NEWEST_LOADS_SQL} {LAKE_FIRST_LOAD_SQL}) AS later
+        ON earlier.cnpj = later.cnpj
+    WHERE earlier.cnpj IS NOT NULL
+"""

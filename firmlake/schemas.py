@@ -75,6 +75,14 @@ DOWNLOADS = _schema(
     ("content", BinaryType(), "Bytes received, null if the download was lost"),
 )
 
+FILINGS = _schema(
+    ("filing_id", _LONG, "Unique number of the filing"),
+    ("cnpj", _TEXT, "Number of the filing company, as typed"),
+    ("tipo_socio", _TEXT, "Type of the partner, as typed"),
+    ("documento_socio", _TEXT, "Tax number of the partner, as typed and mostly unmasked"),
+    ("filed_at", _TIME, "Time of the filing"),
+)
+
 PAGES = _schema(
     ("fetch_id", _LONG, "Unique number of the fetch"),
     ("url", _TEXT, "Address of the folder listing"),

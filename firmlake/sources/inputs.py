@@ -14,6 +14,8 @@ SCHEMAS = {
     **{entity.silver_name: entity.silver_schema for entity in ENTITIES},
     "csv_lines": schemas.FILE_LINES,
     "zip_downloads": schemas.DOWNLOADS,
+    "zip_reissues": schemas.DOWNLOADS,
+    "partner_filings": schemas.FILINGS,
     "index_pages": schemas.PAGES,
     "load_requests": schemas.REQUESTS,
 }

@@ -1,17 +1,12 @@
 """Publishing a table to a relational database over JDBC."""
 
 import logging
-import operator
-import string
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-
-from firmlake.operators.joins import stack
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +14,7 @@ SETTINGS_PREFIX = "spark.firmlake.jdbc."
 
 # numPartitions bounds the connections that a large cluster opens at once.
 _WRITE_OPTIONS = {"truncate": True, "numPartitions": 16, "batchsize": 10_000}
+READ_RANGES = 4
 _FETCH_SIZE = 10_000
 _MAX_REFILLS = 3
 
@@ -47,9 +43,13 @@ class DatabaseTable:
         return cls(options.pop("url"), options.pop("dbtable", default_name), options)
 
     @classmethod
-    def in_memory(cls) -> "DatabaseTable":
-        """A new table in the Derby database that Spark ships. Only this process can reach it."""
-        return cls("jdbc:derby:memory:firmlake;create=true", f"export_{uuid.uuid4().hex}")
+    def in_memory(cls, subject: str) -> "DatabaseTable":
+        """A table in the Derby database that Spark ships, for trials. Only this process reaches it.
+
+        The same ``subject`` names the same table, so repeated exports do not pile up on the heap.
+        """
+        name = f"export_{uuid.uuid5(uuid.NAMESPACE_URL, subject).hex}"
+        return cls("jdbc:derby:memory:firmlake;create=true", name)
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Create the table, or empty and refill it so that its indexes and grants remain."""
@@ -60,12 +60,23 @@ class DatabaseTable:
             raise
         log.info("Exported %d rows to %s", n_rows, self.name)
 
-    def read(self, spark: SparkSession, split_on: str) -> DataFrame:
-        """The table, read by one task per last digit of the text column ``split_on``."""
-        table, text = self._reader(spark).option("dbtable", self.name).load(), F.col(split_on)
-        slices = [text.endswith(digit) for digit in string.digits]
-        rest = text.isNull() | ~reduce(operator.or_, slices)
-        return stack(map(table.where, [*slices, rest]))
+    def read(self, spark: SparkSession, split_on: str, n_ranges: int = READ_RANGES) -> DataFrame:
+        """The table in one scan of ``n_ranges`` tasks, each with a range that an index can serve.
+
+        ``split_on`` is a text column of numbers, which are cut evenly by their first digits. Null
+        and any other text are read too, with the range that they sort into.
+        """
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        key = dialect.quoteIdentifier(split_on)
+        if self.url.startswith("jdbc:derby:"):
+            # Spark stores text in Derby as CLOB, which cannot be compared.
+            key = f"CAST({key} AS VARCHAR(32672))"
+        cuts = [f"'{10**6 * n // n_ranges:06d}'" for n in range(1, n_ranges)]
+        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges += [f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"]
+        options = {"fetchsize": str(_FETCH_SIZE), **self.options}
+        return spark.read.jdbc(self.url, self.name, predicates=ranges or None, properties=options)
 
     def _refill_exactly(self, rows: DataFrame) -> int:
         """Write ``rows`` until the table holds each of them once, and return their number.
@@ -83,9 +94,6 @@ class DatabaseTable:
         raise RuntimeError(f"{self.name} is still wrong after {_MAX_REFILLS} refills.")
 
     def _row_count(self, spark: SparkSession) -> int:
-        counted = self._reader(spark).option("query", f"SELECT COUNT(*) AS n FROM {self.name}")
+        query = f"SELECT COUNT(*) AS n FROM {self.name}"
+        counted = spark.read.format("jdbc").options(**self.options, url=self.url, query=query)
         return int(counted.load().first()[0])
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.format("jdbc").option("fetchsize", _FETCH_SIZE)
-        return reader.options(**self.options, url=self.url)

@@ -73,6 +73,8 @@ def build(seed):
         "zip_downloads": draw.downloads(),
         "index_pages": draw.pages(),
         "load_requests": [draw.request(number) for number in range(120)],
+        "zip_reissues": draw.downloads(),
+        "partner_filings": [draw.filing(number) for number in range(400)],
     }
 
 
@@ -110,6 +112,12 @@ class _Draw(random.Random):
         month = self.choice(["2025-05", "2025-06", "2025-09", "2026-01"])
         return cnpj, kind, name, document, role, self.moment(), month
 
+    def filing(self, number):
+        digits = "".join(self.choices("0123456789", k=self.choice([10, 11, 11, 14, 14])))
+        typed = [digits, f" {digits[:-2]}-{digits[-2:]}", *(digit * 11 for digit in "019１")]
+        document = self.choice(self.choice([typed, typed, RAW_DOCUMENTS]))
+        return number, *self.each(RAW_NUMBERS, TYPES), document, self.moment()
+
     def line(self, values):
         def field(value):
             value = value or ""

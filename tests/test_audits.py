@@ -48,3 +48,19 @@ def test_a_company_whose_shard_is_missing_has_not_vanished(spark, tmp_path):
     rows = [row("gone"), row("stays"), row("stays", ano_mes="2025-08"), row("waits", lote="2")]
     found = history.vanished_companies(spark, write_tables(tmp_path, {"bronze_empresas": rows}))
     assert_same_rows(found, [("gone", "1", "2025-07", "2025-08")])
+
+
+def test_a_company_under_another_spelling_has_not_vanished(spark, tmp_path):
+    july = [row(cnpj) for cnpj in ("02836044", "17", "00.000.005", "5")]
+    august = [row(cnpj, ano_mes="2025-08") for cnpj in ("2836044", "00.000.017")]
+    tables = write_tables(tmp_path, {"bronze_empresas": july + august})
+    assert_same_rows(history.vanished_companies(spark, tables), [("5", "1", "2025-07", "2025-08")])
+
+
+def test_check_digits_are_judged_by_the_form_of_the_number(spark, tmp_path):
+    typed = ["000.000.001-90", "00000000190", "1" * 11, "9" * 14, "***000001**", "0" * 13 + "1"]
+    filings = [(n, str(n), "1", document, LOADED) for n, document in enumerate(typed)]
+    tables = write_tables(tmp_path, {"partner_filings": filings})
+    found = audits.document_check_digits(spark, tables)
+    expected = [("00000000190", "person", "91", 2, 2), ("0" * 13 + "1", "company", "00", 1, 1)]
+    assert_same_rows(found.drop("table_name"), expected)

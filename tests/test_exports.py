@@ -9,7 +9,7 @@ from firmlake.queries import gold, silver
 from firmlake.sources.inputs import Inputs
 from firmlake.storage.csv_file import export_sample
 from firmlake.storage.database import DatabaseTable
-from tests.support.tables import assert_matches_sql, assert_same_rows, bag
+from tests.support.tables import assert_matches_sql, assert_same_rows, bag, final_plan
 
 
 def execute(spark, target, statement):
@@ -21,7 +21,7 @@ def execute(spark, target, statement):
 
 
 def test_an_export_replaces_the_earlier_one_and_keeps_the_definition(spark, odd_dir, data_dir):
-    target = gold.export_target(spark)
+    target = gold.export_target(spark, "two exports")
     gold.gold_database_export(spark, odd_dir, target)
     execute(spark, target, f'CREATE INDEX {target.name}_index ON {target.name} ("qtde_socios")')
     exported = gold.gold_database_export(spark, data_dir, target)
@@ -37,11 +37,22 @@ def test_rows_that_a_retried_task_doubled_are_replaced(spark, monkeypatch):
             save(writer, mode=mode)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
-    target, rows = DatabaseTable.in_memory(), spark.range(30).selectExpr("hex(id) AS cnpj")
+    target, rows = DatabaseTable.in_memory("retry"), spark.range(30).selectExpr("hex(id) AS cnpj")
     target.replace_rows(rows)
     assert_same_rows(target.read(spark, split_on="cnpj"), rows)
 
 
+@pytest.mark.parametrize("n_ranges", [1, 2, 7])
+def test_the_export_is_read_back_in_one_scan_of_key_ranges(spark, n_ranges):
+    keys = list(zip([None, "", " 1", "5", "500000", "z", *map("{:02d}".format, range(99))]))
+    target = DatabaseTable.in_memory("ranges")
+    target.replace_rows(spark.createDataFrame(keys, "cnpj string"))
+    found = target.read(spark, "cnpj", n_ranges)
+    assert_same_rows(found, keys)
+    assert final_plan(found).count("JDBCRelation") == 1
+    assert found.selectExpr("spark_partition_id()").distinct().count() == n_ranges
+
+
 def test_a_failed_export_is_logged_and_raised(spark, caplog):
     # The password is made up for the test.
     target = DatabaseTable("jdbc:derby:memory:absent", "gold", {"password": "made-up"})

@@ -1,9 +1,15 @@
-from collections import defaultdict
+import math
+import random
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+from firmlake.queries.gold import gold_resolved_partners
 from firmlake.queries.models import partner_identity_resolution
 from firmlake.queries.shared_sql import CLEAN_PARTNERS_SQL
-from tests.support.tables import assert_matches_sql, write_tables
+from firmlake.queries.streams import STREAM_GOLD_UPKEEP_SQL
+from tests.support.tables import assert_matches_sql, assert_same_rows, write_tables
+
+STAMP = datetime(2025, 6, 1, tzinfo=UTC), "2025-06"
 
 # Made-up partners. Each list holds the (cnpj, name, document) mentions of one real partner.
 PARTNERS = {
@@ -44,8 +50,7 @@ NAMESAKES = [
 
 def test_mentions_are_joined_by_evidence_and_namesakes_stay_apart(spark, tmp_path):
     truth = [*PARTNERS.values(), *([mention] for mention in NAMESAKES)]
-    stamp = datetime(2025, 6, 1, tzinfo=UTC), "2025-06"
-    rows = [(cnpj, 2, *who, "49", *stamp) for mentions in truth for cnpj, *who in mentions]
+    rows = [(cnpj, 2, *who, "49", *STAMP) for mentions in truth for cnpj, *who in mentions]
     resolved = partner_identity_resolution(spark, write_tables(tmp_path, {"silver_socios": rows}))
 
     found, usual_names = defaultdict(set), {}
@@ -66,3 +71,64 @@ def test_every_mention_gets_exactly_one_identity(spark, data_dir):
     """
     assert_matches_sql(resolved.drop("partner_id", "partner_name", "evidence"), sql, data_dir)
     assert resolved.where("partner_id IS NULL OR evidence IS NULL").isEmpty()
+
+
+def generated_mentions(n_people):
+    """The true person behind each made-up mention. Names and masks are often shared."""
+    draw, truth = random.Random(1), {}
+    syllables = "MA RI JO SÉ AN TÔ LU CA SIL VA PE DRO".split()
+    words = ["".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(40)]
+    for person in range(n_people):
+        name = " ".join(draw.choices(words, k=draw.choice([2, 3, 3, 4])))
+        number = "{:03d}{:06d}{:02d}".format(*map(draw.randrange, [1000, n_people, 100]))
+        for company in draw.sample(range(n_people // 2), draw.randint(1, 4)):
+            for _ in range(draw.randint(1, 3)):
+                at = draw.randrange(len(name))
+                slips = [name[:at] + name[at + 1 :], name.replace("É", "E"), f" {name}"]
+                documents = [f"***{number[3:9]}**"] * 7 + [number, number, None]
+                spelling = draw.choice([name] * 9 + slips)
+                truth[str(company), spelling, draw.choice(documents)] = person
+    return truth
+
+
+def test_pairs_of_mentions_are_joined_precisely_and_nearly_all(spark, tmp_path):
+    def n_pairs(labels):
+        return sum(math.comb(size, 2) for size in Counter(labels).values())
+
+    truth = generated_mentions(1500)
+    rows = [(cnpj, 2, *who, "49", *STAMP) for cnpj, *who in truth]
+    resolved = partner_identity_resolution(spark, write_tables(tmp_path, {"silver_socios": rows}))
+    labels = [
+        (row.partner_id, truth[row.cnpj, row.nome_socio, row.documento_socio])
+        for row in resolved.collect()
+    ]
+    found, true = zip(*labels)
+    assert n_pairs(labels) / n_pairs(found) >= 0.99
+    assert n_pairs(labels) / n_pairs(true) >= 0.95
+
+
+def test_identities_are_counted_where_documents_mislead(spark, tmp_path):
+    partners = {
+        "1": [("HANS MEIER", "9" * 14), ("YUKI TANAKA", "9" * 14)],
+        "2": [("ANA PAULA SOUZA", "***123456**"), ("ANA PAULA SOUSA", "00012345699")],
+        "3": [("BEATRIZ LIMA", None), ("CARLOS ROCHA", None)],
+        "4": [],
+    }
+    sizes = {"1": "03", "2": "03", "3": None, "4": "03"}
+    tables = {
+        "silver_empresas": [(n, "A", 1, 1, 1.0, sizes[n], *STAMP) for n in partners],
+        "silver_socios": [(n, 2, *who, "49", *STAMP) for n in partners for who in partners[n] * 2],
+    }
+    expected = [
+        ("1", 1, False, 2, True, True),
+        ("2", 2, True, 1, False, True),
+        ("3", 0, False, 2, None, True),
+        ("4", 0, False, 0, False, False),
+    ]
+    assert_same_rows(gold_resolved_partners(spark, write_tables(tmp_path, tables)), expected)
+
+
+def test_the_recount_starts_from_golds_own_figures(spark, odd_dir):
+    by_document = gold_resolved_partners(spark, odd_dir).select("cnpj", "qtde_socios", "doc_alvo")
+    sql = f"SELECT cnpj, qtde_socios, doc_alvo FROM ({STREAM_GOLD_UPKEEP_SQL})"
+    assert_matches_sql(by_document, sql, odd_dir)

@@ -16,6 +16,7 @@ from tests.support.tables import (
     assert_same_rows,
     bag,
     read_table,
+    shuffles_whole_scan,
     write_tables,
 )
 
@@ -104,10 +105,32 @@ def test_the_order_of_requests_does_not_matter(lake, deliveries, uninterrupted,
     assert contents(lake) == uninterrupted
 
 
+def test_a_load_moves_only_its_own_archives_and_keys(
+    lake, deliveries, settings, written, monkeypatch
+):
+    requests, *fetched = deliveries
+    monthly_load.load_requests(lake, requests.where("ano_mes = '2025-12'"), *fetched)
+    regrouped, greatest_per_key = {}, monthly_load.greatest_per_key
+
+    def watched(rows, key, order):
+        regrouped[key] = set(bag(rows.select(*key)))
+        return greatest_per_key(rows, key, order)
+
+    monkeypatch.setattr(monthly_load, "greatest_per_key", watched)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monthly_load.load_requests(lake, requests, *fetched)
+    assert any("content#" in write.plan for write in written)
+    assert not any(shuffles_whole_scan(write.plan, "content#") for write in written)
+    for entity in (COMPANIES, PARTNERS):
+        rows = entity.clean(lake.bronze(entity).read())
+        own = rows.where(rows.data_carga == journal.loads(lake)[-1].time)
+        assert regrouped[entity.key] == set(bag(own.select(*entity.key)))
+
+
 def test_one_month_is_loaded_by_shard_ids_and_exported(spark, lake, deliveries, odd_dir):
     request, _, _ = next(brute_force.served(odd_dir))
     month, shards = request["ano_mes"], (request["empresas_zip"][-5], request["socios_zip"][-5])
-    database = export_target(spark)
+    database = export_target(spark, lake.root)
     monthly_load.load_month(lake, request["base_url"], month, *shards, *deliveries[1:], database)
     for entity, shard in zip((COMPANIES, PARTNERS), shards):
         stamps = lake.bronze(entity).read().select("ano_mes", "lote").distinct()
