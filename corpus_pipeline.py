@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of the documents.
+
+In every stage, texts count whole however long they are, a null id is an id like any other, and an
+empty table gives an empty one. Columns that a stage does not name are carried along untouched,
+whatever they are called and whether or not they are null.
 """
 
 import argparse
@@ -69,10 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each is written as Parquet and read again.
-
-    An empty table gives an empty result, and extra columns are carried along up to the packing.
-    """
+    """Apply all stages to the folder's ``documents``; each is written as Parquet and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))

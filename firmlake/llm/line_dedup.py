@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import segments
 from firmlake.llm.banded_distance import within_edits
-from firmlake.llm.blocks import bounds_of
+from firmlake.llm.blocks import bounds_of, text_blocks
 from firmlake.llm.tables import document_key, keyed_rows, store
 from firmlake.llm.tiles import map_tiles, with_roots
 from firmlake.llm.words import WORD, scramble
@@ -143,7 +143,7 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.RecordBatch:
     """Verified links that span the classes of each tile; pairs connected already are skipped."""
     lines = tiles["line"].to_pylist()
-    sketches = _bigram_sketches(lines)
+    sketches = np.concatenate([_bigram_sketches(block) for block in text_blocks(tiles["line"])])
     indexed, probing = (np.asarray(tiles[side]) for side in ("indexed", "probing"))
     classes = np.arange(len(lines))
     for start, stop in pairwise(bounds.tolist()):
@@ -160,8 +160,9 @@ def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, max_edits: int) ->
     return pa.record_batch({"src": nodes.take(linked), "dst": nodes.take(classes[linked])})
 
 
-def _bigram_sketches(lines: list[str]) -> np.ndarray:
+def _bigram_sketches(block: pa.Array) -> np.ndarray:
     """Each pair of neighbouring characters flips one of 64 bits, so one edit flips at most four."""
+    lines = block.to_pylist()
     codes = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
     flips = np.uint64(1) << (scramble(codes[:-1] << 21 | codes[1:]) >> 58)
     return np.bitwise_xor.reduceat(flips, bounds_of([len(line) + 1 for line in lines])[:-1])
@@ -169,17 +170,14 @@ def _bigram_sketches(lines: list[str]) -> np.ndarray:
 
 def _rewritten(documents: DataFrame, removals: DataFrame) -> DataFrame:
     """(row, text, removed, n_lines, n_worded): each row with its text after the removals."""
-    numbered = F.transform(
-        F.split("row.text", "\n"), lambda line, n: F.struct(n.alias("n"), line.alias("line"))
-    )
     joined = lookup(keyed_rows(documents), removals, ["document"]).select(
-        "row", numbered.alias("lines"), F.expr("coalesce(removed, array()) AS removed")
+        "row", F.split("row.text", "\n").alias("lines"), F.expr("nvl(removed, array()) AS removed")
     )
-    kept = F.expr("array_except(lines, transform(removed.line_no, n -> lines[n]))")
+    kept = "array_except(sequence(0, array_size(lines) - 1), removed.line_no)"
     return joined.select(
         "row",
-        F.array_join(kept["line"], "\n").alias("text"),
+        F.array_join(F.expr(f"transform({kept}, n -> lines[n])"), "\n").alias("text"),
         "removed",
         F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
-        F.array_size(F.filter("lines.line", _has_word)).alias("n_worded"),
+        F.array_size(F.filter("lines", _has_word)).alias("n_worded"),
     )

@@ -4,7 +4,7 @@ Each source is a queue of its shuffled documents, repeated for as many epochs as
 copy's virtual finish time is the source's words up to and including it, divided by the source's
 target. Served in that order, every stretch of the mix holds the sources in their target shares.
 All running totals are range-sorted, so neither a huge source nor a great number of sources ever
-meets in one task or on the driver.
+meets in one task.
 """
 
 import math

@@ -41,7 +41,7 @@ def train(
 
     A candidate is true if it shares nine tenths of its extent with a true span of its kind. Spark
     counts the true and false candidates of each feature vector, and at most ``max_rows`` of those
-    counts reach the driver. Three quarters of the texts fit the trees. The rest calibrate each
+    counts are collected. Three quarters of the texts fit the trees. The rest calibrate each
     kind's threshold, so that a miss weighs ``miss_cost`` false alarms; a kind they lack gets 0.5.
     """
     overlap = "least(s.end, c.end) - greatest(s.start, c.start)"

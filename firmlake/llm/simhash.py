@@ -4,7 +4,7 @@ Equal fingerprints are merged first. The 64 bits are then cut into blocks, of wh
 within the radius share all but ``max_distance``. So each choice of the other blocks makes buckets,
 and every link lies inside some bucket. A bucket is dealt into shards of bounded size. Each shard's
 tree is built once and sent to the other shards of its bucket, from executor to executor, so that no
-fingerprint passes through the driver.
+fingerprint is ever collected.
 """
 
 from collections.abc import Iterator

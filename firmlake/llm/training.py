@@ -23,7 +23,7 @@ def sizes_of(documents: DataFrame, *more: Column) -> DataFrame:
 def sample_texts(
     documents: DataFrame, labelled: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False
 ) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their labels on the driver, at most ``max_rows`` and ``max_bytes`` of them.
+    """Collect whole texts and their labels, at most ``max_rows`` and ``max_bytes`` of them.
 
     ``labelled`` holds (document, n_bytes, label). The draw goes by hash, so it does not depend on
     the partitioning, and leaves out texts that would take over a sixteenth of the bytes.

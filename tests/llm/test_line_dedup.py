@@ -82,11 +82,13 @@ def test_lines_from_one_template_are_not_all_compared(table, monkeypatch):
     assert max(row["count"] for row in buckets[0].groupBy("bucket").count().collect()) < 100
 
 
-def test_very_long_lines_are_compared_to_their_ends(table):
+def test_very_long_lines_and_very_many_lines_are_compared_to_their_ends(table):
     line = " ".join(Writer(1).words(20_000))
     texts = [line, f"1{line}2", f"{line[:-5]}12345"]
+    texts.append("\n".join(str(number % 70_000) for number in range(100_000)))
     found = dedup_lines(table(enumerate(texts)))
-    assert_same_rows(found.select("doc_id", "n_removed"), [(0, 0), (1, 1), (2, 0)])
+    expected = [texts[0], "", texts[2], "\n".join(map(str, range(70_000)))]
+    assert_same_rows(found.select("doc_id", "text"), enumerate(expected))
 
 
 def test_emptied_documents_go_and_odd_rows_keep_their_columns(table):
