@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.running_totals import with_totals_before
-from firmlake.llm.tables import document_key, shuffle_partitions, store
+from firmlake.llm.tables import DOCUMENT_KEY, document_key, shuffle_partitions, store
 from firmlake.llm.words import WORD
 from firmlake.operators.joins import lookup
 
+_ROW_KEY = f"struct<document {DOCUMENT_KEY}, source string>"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -71,7 +73,7 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     Rows that are equal in id, text and source stand in for each other.
     """
     _, _, queue, budget = _schedule(documents, recipe)
-    key = F.struct(document_key().alias("document"), _source().alias("source"))
+    key = F.struct(document_key(), _source()).cast(_ROW_KEY)
     rows = documents.select(key.alias("key"), F.struct("*").alias("whole"))
     wanted = queue.select(F.struct("document", "source").alias("key"), "position")
     # Positions fill the budget evenly, so the ranges of this sort need no pass to sample them.

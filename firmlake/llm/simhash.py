@@ -62,9 +62,9 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, for each component of :func:`near_duplicates`."""
     components = _components(documents, shingle_words, max_distance, SHARD_SIZE)
-    keepers = components.where("document = keeper").select("document")
-    kept = keyed_rows(documents).join(keepers, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    keepers = components.where("document = keeper").select("document").distinct()
+    rows = keyed_rows(documents).dropDuplicates(["document"])
+    return rows.join(keepers, "document").select("row.*")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

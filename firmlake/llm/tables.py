@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from firmlake.session import overriding
 from firmlake.storage.scratch import materialize
 
+# The type of a key that was stored and read back. Were a fresh key's fields less nullable, a join
+# of the two would add a cast, and could no longer share its shuffle with a grouping by the key.
+DOCUMENT_KEY = "struct<doc_id long, digest long>"
+
 # A stored table needs its shuffle files no longer, so a job's disk use is that of its largest
 # step and not the sum of all steps.
 _WHILE_STORING = {
@@ -42,7 +46,7 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """What identifies a document even if ids are null or repeat. It sorts by id, nulls first."""
     digest = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    return F.struct("doc_id", digest).cast(DOCUMENT_KEY)
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

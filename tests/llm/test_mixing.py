@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -70,9 +71,12 @@ def test_every_stretch_of_the_mix_holds_the_target_shares(table):
     assert len(set(order["a"][:100])) == 100 and order["b"] != sorted(order["b"])
 
 
-def test_repeated_rows_and_null_ids_are_each_taken(table):
+def test_repeated_rows_and_null_ids_are_each_taken(table, settings):
     rows = [(1, "same", "a"), (1, "same", "a"), (1, "same", "b"), (None, "no id", None)]
-    assert_same_rows(mix(table(rows, COLUMNS), Recipe([1], 2, 2)), rows * 2)
+    mixed = mix(table(rows, COLUMNS), Recipe([1], 2, 2))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(mixed, rows * 2)
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*key#", final_plan(mixed))) == 2
 
 
 @pytest.mark.parametrize("within", [[], ["k"]])

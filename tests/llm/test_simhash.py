@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +16,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, final_plan
 
 
 def fingerprint(text):
@@ -76,9 +77,12 @@ def test_any_four_bits_leave_a_mask_untouched(n_fingerprints):
     assert np.any([flips & mask == 0 for mask in masks], axis=0).all()
 
 
-def test_one_row_of_each_group_stays_whatever_its_ids(table):
+def test_one_row_of_each_group_stays_whatever_its_ids(table, settings):
     rows = [(None, "a b"), (7, "A b"), (7, "A b"), (9, "a B"), (7, "c"), (None, "d"), (4, None)]
     documents = with_clashing_columns(table([*rows, (5, " ")]))
     expected = [(7, "A b"), (7, "c"), (None, "d"), (4, None)]
     kept = simhash.without_near_duplicates(documents)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = re.findall(r"Exchange hashpartitioning.*", final_plan(kept))
+    assert sum("document#" in keys and "root#" not in keys for keys in shuffles) == 2, shuffles
     assert_same_rows(kept, [(*row, *CLASHING) for row in expected])
