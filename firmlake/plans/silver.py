@@ -9,7 +9,6 @@ from pyspark.sql.types import NumericType
 
 from firmlake.entities import COMPANIES, PARTNERS, Entity
 from firmlake.functions import clock
-from firmlake.operators import merge
 from firmlake.operators.dedupe import greatest_per_key
 from firmlake.operators.joins import lookup, mark_matches, with_keys
 from firmlake.storage.scratch import materialize
