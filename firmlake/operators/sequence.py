@@ -2,32 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.storage.scratch import materialize
+from firmlake.storage.scratch import Snapshot, materialize
 
 
 def with_previous(
-    rows: DataFrame,
-    key: Sequence[str],
-    period: Column,
-    order: Sequence[str],
-    value: str,
-    previous: str,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, previous: str
 ) -> DataFrame:
     """Add the column ``previous``: the non-null ``value`` of the row before, null for the first.
 
-    ``period`` cuts a key's history into stretches and must ascend with ``order``. Rows look back
-    within their own stretch; only the first and last row of each meet across stretches.
+    A range sort cuts the histories into stretches of even size, however the rows crowd in one key
+    or one moment; ``order`` should tell a key's rows apart. Rows look back within their own
+    stretch, and only the first and last row of each meet across stretches.
     """
-    stretch = Window.partitionBy(*key, period).orderBy(*order)
+    stretch = Window.partitionBy(*key, "_stretch").orderBy(*order)
     history = Window.partitionBy(*key).orderBy(*order)
-    linked = materialize(
-        rows.withColumns(
-            {previous: F.lag(value).over(stretch), "_last": F.lead(value).over(stretch).isNull()}
+    beside = {previous: F.lag(value).over(stretch), "_last": F.lead(value).over(stretch).isNull()}
+    # Stored first, as the sort reads its input twice.
+    with Snapshot(rows) as stored:
+        linked = materialize(
+            stored.repartitionByRange(*key, *order)
+            .withColumn("_stretch", F.spark_partition_id())
+            .withColumns(beside)
+            .drop("_stretch")
         )
-    )
     is_first = F.col(previous).isNull()
     firsts = (
         linked.where(is_first | F.col("_last"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.entities import ENTITIES
 from firmlake.functions import addresses, markup
 from firmlake.operators.dedupe import greatest_per_key
+from firmlake.operators.joins import sieved
 from firmlake.operators.sequence import with_previous
 
 _MONTH_PAGE = r"(?s)^(.*/)(\d{4}-\d{2})/\z"
@@ -103,9 +104,8 @@ def changes_between_fetches(pages: DataFrame) -> DataFrame:
     fetches = _answered(pages).select(
         "url", "fetched_at", "fetch_id", F.coalesce(zips, F.array()).alias("zips")
     )
-    hour = F.floor(F.unix_seconds("fetched_at") / 3600)
     return (
-        with_previous(fetches, ["url"], hour, ["fetched_at", "fetch_id"], "zips", "before")
+        with_previous(fetches, ["url"], ["fetched_at", "fetch_id"], "zips", "before")
         .where("before IS NOT NULL")
         .selectExpr(
             "*", "array_except(zips, before) AS added", "array_except(before, zips) AS removed"
@@ -128,8 +128,13 @@ def _month_pages(pages: DataFrame) -> DataFrame:
 
 
 def _current(pages: DataFrame, key: list[str], carrying: tuple[str, ...] = ()) -> DataFrame:
-    """Each page's latest fetch. It is chosen first, so that outdated pages are never parsed."""
-    return greatest_per_key(pages, key, ["fetched_at", "fetch_id", "html", *carrying])
+    """Each page's latest fetch, chosen without the HTML so that outdated pages drop out unsorted.
+
+    The sieve may let a few outdated fetches pass, which the second choice removes.
+    """
+    recency = ["fetched_at", "fetch_id"]
+    likely = sieved(pages, greatest_per_key(pages, key, recency), "fetch_id")
+    return greatest_per_key(likely, key, [*recency, "html", *carrying])
 
 
 @cache

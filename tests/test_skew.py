@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -48,11 +49,20 @@ def test_the_greatest_row_is_chosen_before_the_shuffle(skewed):
     assert "partial_max" in plan and "Window" not in plan
 
 
-def test_previous_values_cross_the_borders_of_stretches(spark):
-    rows = spark.range(300).selectExpr("id % 4 AS k", "id * id AS t", "string(id) AS v")
+def test_previous_values_cross_the_borders_of_stretches(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS k", "id * id AS t", "string(id) AS v")
     expected = rows.withColumn("before", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
-    found = with_previous(rows, ["k"], F.floor(F.col("t") / 1000), ["t"], "v", "before")
-    assert_same_rows(found, expected)
+    assert_same_rows(with_previous(rows, ["k"], ["t"], "v", "before"), expected)
+
+
+def test_a_hot_key_is_cut_into_stretches_even_within_one_moment(spark, settings, written):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(4000).selectExpr("'hot' AS k", "0 AS t", "id")
+    found = with_previous(rows, ["k"], ["t", "id"], "id", "before")
+    assert_same_rows(found.select("id", "before"), enumerate([None, *range(3999)]))
+    starts = sorted(row.id for row in written[-1].rows if row.before is None)
+    assert max(stop - start for start, stop in pairwise([*starts, 4000])) < 1000
 
 
 def test_exact_percentiles(spark):
