@@ -10,6 +10,7 @@ from firmlake.storage.lake import BY_MONTH, Lake
 from firmlake.streaming.sinks import RunningStream, StreamJob
 
 ANSWER_WITHIN = timedelta(hours=1)
+LANES = 3
 
 
 def discover_archives(lake: Lake, pages: DataFrame, interval: str | None = None) -> RunningStream:
@@ -47,27 +48,37 @@ def match_requests(
     downloads: DataFrame,
     within: timedelta = ANSWER_WITHIN,
     interval: str | None = None,
+    lanes: int = LANES,
 ) -> RunningStream:
     """Append a row for each download that answers a request ``within`` the given time.
 
     Time is cut into slots of that length, and the slot is part of the join key. A request waits in
     its own slot and the next, so it is compared with two slots of a busy address's downloads and
     not with all of them, and the state of such an address is spread over many tasks.
+
+    A burst within one slot is split too. Each side is dealt into ``lanes`` lanes, and each pair of
+    lanes is a key of its own, at the price of keeping every row ``lanes`` times. A restarted stream
+    must use the same ``within`` and ``lanes``.
     """
     span = within // timedelta(microseconds=1)
     slots = F.expr(f"sequence(asked div {span}, (asked + {span}) div {span})")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     asked = (
         acquisition.requested_archives(requests)
         .selectExpr("request_id", "kind", "url", "unix_micros(requested_at) AS asked")
         .withColumn("slot", F.explode(slots))
+        .withColumn("request_lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+        .withColumn("download_lane", every_lane)
     )
     arrived = (
         downloads.where("content IS NOT NULL")
         .selectExpr("download_id", "url", "unix_micros(downloaded_at) AS arrived")
         .selectExpr("*", f"arrived div {span} AS slot")
+        .withColumn("request_lane", every_lane)
+        .withColumn("download_lane", F.pmod(F.hash("download_id"), F.lit(lanes)))
     )
     matches = (
-        asked.join(arrived, ["url", "slot"])
+        asked.join(arrived, ["url", "slot", "request_lane", "download_lane"])
         .where(f"arrived - asked BETWEEN 0 AND {span}")
         .selectExpr(
             "request_id", "kind", "download_id", "(arrived - asked) div 1000000 AS wait_seconds"

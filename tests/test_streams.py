@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -102,6 +103,28 @@ def test_a_small_batch_shuffles_no_standing_table(
     assert sum(len(write.rows) for write in written) < 1.1 * n_rows
 
 
+def test_a_burst_on_one_address_is_matched_once_across_all_lanes(spark, tmp_path):
+    site, noon = "https://a.example/", datetime(2025, 11, 1, 12, tzinfo=UTC)
+    times = [noon + timedelta(minutes=2 * n) for n in range(40)]
+    request = {"base_url": site, "ano_mes": "2025-11", "empresas_zip": "Empresas1.zip"}
+    download = {"url": f"{site}2025-11/Empresas1.zip", "content": b"made up"}
+    tables = {
+        "load_requests": [
+            request | {"request_id": n, "requested_at": time} for n, time in enumerate(times)
+        ],
+        "zip_downloads": [
+            download | {"download_id": n, "downloaded_at": time} for n, time in enumerate(times)
+        ],
+    }
+    expected = [
+        (asked, "empresas", answer, 120 * (answer - asked))
+        for asked in range(40)
+        for answer in range(asked, min(asked + 31, 40))
+    ]
+    found = streams.stream_request_fulfilment(spark, write_tables(tmp_path, tables))
+    assert_same_rows(found, expected)
+
+
 def test_a_stream_keeps_its_state_on_disk_without_changing_the_session(spark, lake, odd_dir):
     streams.stream_download_monitor(spark, odd_dir, lake)
     assert list(Path(lake.root).rglob("*.changelog"))
