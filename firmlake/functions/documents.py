@@ -72,6 +72,18 @@ def check_digits(number: Column, kind: Column) -> Column:
     return F.coalesce(*by_kind)
 
 
+def one_slip_away(number: Column) -> Column:
+    """The other numbers that differ in one digit, or in the order of two neighbouring digits."""
+    places, all_digits = F.sequence(F.lit(1), F.length(number)), F.lit(list("0123456789"))
+    retyped = F.transform(
+        places, lambda place: F.transform(all_digits, lambda digit: F.overlay(number, digit, place))
+    )
+    swapped = F.transform(
+        places, lambda place: F.overlay(number, F.reverse(F.substring(number, place, 2)), place)
+    )
+    return F.array_except(F.concat(F.flatten(retyped), swapped), F.array(number))
+
+
 def names_a_company(document: Column, partner_type: Column) -> Column:
     """Whether the partner is a company that states its real fourteen-digit number."""
     return (

@@ -36,6 +36,35 @@ def wrong_check_digits(partners: DataFrame) -> DataFrame:
     return checked.where(~number.endswith(F.col("expected_digits")))
 
 
+def intended_company_numbers(partners: DataFrame, companies: DataFrame) -> DataFrame:
+    """(documento_socio, n_rows, n_candidates, repaired) for each mistyped company number.
+
+    A candidate lies one typing slip away, has right check digits, and names a company that is in
+    ``companies`` under any spelling. ``repaired`` is the candidate if there is just one, else null.
+    Each number is tried once however often it was typed, and nearly all slips fail their check
+    digits before the join.
+    """
+    wrong = wrong_check_digits(partners).where("kind = 'company'")
+    candidate = F.col("candidate")
+    sound = (
+        wrong.withColumn("candidate", F.explode(documents.one_slip_away(F.col("documento_socio"))))
+        .where(candidate.endswith(documents.check_digits(candidate, F.lit("company"))))
+        .select("documento_socio", candidate, documents.company_number(candidate).alias("cnpj"))
+    )
+    registered = companies.select(documents.standard_cnpj(F.col("cnpj")).alias("cnpj")).distinct()
+    found = (
+        with_keys(sound, registered)
+        .groupBy("documento_socio")
+        .agg(F.count("*").alias("n"), F.min(candidate).alias("candidate"))
+    )
+    return wrong.join(found, "documento_socio", "left").selectExpr(
+        "documento_socio",
+        "n_rows",
+        "coalesce(n, 0) AS n_candidates",
+        "if(n = 1, candidate, NULL) AS repaired",
+    )
+
+
 def orphan_partners(
     bronze_partners: DataFrame, bronze_companies: DataFrame, companies: DataFrame
 ) -> DataFrame:

@@ -291,3 +291,44 @@ CAPITAL_OUTLIERS_SQL = """
 def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that probably name the same partner: one document, nearly the same name."""
     return quality.name_variants(Inputs(spark, data_dir)["silver_socios"])
+
+
+def check_digit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company number with wrong check digits, and the known company that it meant."""
+    tables = Inputs(spark, data_dir)
+    typed = stack(
+        tables[name].select("cnpj", "documento_socio")
+        for name in ("silver_socios", "partner_filings")
+    )
+    known = stack(tables[name].select("cnpj") for name in ("silver_empresas", "bronze_empresas"))
+    return quality.intended_company_numbers(typed, known)
+
+
+CHECK_DIGIT_REPAIRS_SQL = f"""
+    WITH wrong AS MATERIALIZED (
+        SELECT documento_socio AS typed, sum(n_rows)::BIGINT AS n_rows
+        FROM ({DOCUMENT_CHECK_DIGITS_SQL}) WHERE kind = 'company' GROUP BY ALL
+    ), slips AS (
+        SELECT typed, left(typed, place) || digit || substr(typed, place + 2) AS candidate
+        FROM wrong, range(14) AS places(place), range(10) AS digits(digit)
+        UNION
+        SELECT typed, left(typed, place) || reverse(substr(typed, place + 1, 2))
+                      || substr(typed, place + 3)
+        FROM wrong, range(13) AS places(place)
+    ), known AS (
+        SELECT regexp_replace(cnpj, '[^0-9]', '', 'g') AS number
+        FROM (SELECT cnpj FROM silver_empresas UNION SELECT cnpj FROM bronze_empresas)
+    ), named AS MATERIALIZED (
+        SELECT *, 'company' AS kind, left(candidate, 12) AS body, left(candidate, 13) AS longer
+        FROM slips
+        WHERE left(candidate, 8) IN (
+            SELECT lpad(number, 8, '0') FROM known WHERE length(number) BETWEEN 1 AND 8
+        )
+    ), sound AS (
+        FROM named WHERE longer = body || {_CHECK_DIGIT_SQL.format("body")}
+                     AND candidate = longer || {_CHECK_DIGIT_SQL.format("longer")}
+    )
+    SELECT typed AS documento_socio, n_rows, count(candidate) AS n_candidates,
+           if(count(candidate) = 1, min(candidate), NULL) AS repaired
+    FROM wrong LEFT JOIN sound USING (typed) GROUP BY typed, n_rows
+"""

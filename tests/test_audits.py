@@ -64,3 +64,31 @@ def test_check_digits_are_judged_by_the_form_of_the_number(spark, tmp_path):
     found = audits.document_check_digits(spark, tables)
     expected = [("00000000190", "person", "91", 2, 2), ("0" * 13 + "1", "company", "00", 1, 1)]
     assert_same_rows(found.drop("table_name"), expected)
+
+
+def never_issued(company):
+    """The company's whole number with right check digits, for a branch that cannot exist."""
+    number = f"{company}0000"
+    for _ in range(2):
+        remainder = sum(int(digit) * (2 + n % 8) for n, digit in enumerate(number[::-1])) % 11
+        number += str(0 if remainder < 2 else 11 - remainder)
+    return number
+
+
+def test_a_number_is_repaired_only_to_one_known_company(spark, tmp_path):
+    meant, unknown = never_issued("01234567"), never_issued("87654321")
+    retyped, swapped, stranger = f"9{meant[1:]}", f"021{meant[3:]}", f"1{unknown[1:]}"
+    # Two companies with the same check digits, and a number one digit away from both.
+    first = never_issued("55555500")
+    others = (never_issued(f"555555{n}") for n in range(11, 100) if n % 10)
+    second = next(number for number in others if number[12:] == first[12:])
+    torn = first[:7] + second[7:]
+    typed = [meant, retyped, retyped, swapped, stranger, torn, "00000000190", None]
+    tables = {
+        "partner_filings": [(n, "1", "1", document, LOADED) for n, document in enumerate(typed)],
+        "silver_empresas": [row(cnpj) for cnpj in ("1.234.567", first[:8], None)],
+        "bronze_empresas": [row(cnpj) for cnpj in ("01234567", second[:8])],
+    }
+    expected = [(retyped, 2, 1, meant), (swapped, 1, 1, meant)]
+    expected += [(stranger, 1, 0, None), (torn, 1, 2, None)]
+    assert_same_rows(audits.check_digit_repairs(spark, write_tables(tmp_path, tables)), expected)
