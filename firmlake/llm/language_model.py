@@ -30,6 +30,8 @@ BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 # Blocks ask for counts in lanes of this many, which splits the partition of a hot n-gram.
 BLOCKS_PER_LANE = 1 << 20
+# The shuffles hold several times the corpus, so their tasks are counted from its words.
+WORDS_PER_TASK = 1 << 23
 _WORDS_PER_BUCKET = 1 << 19
 # Parquet's defaults expect thousands of rows in the memory that a few blocks take.
 _FOR_HUGE_ROWS = {
@@ -46,6 +48,7 @@ def score_documents(
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
     blocks_per_lane: int = BLOCKS_PER_LANE,
+    words_per_task: int = WORDS_PER_TASK,
 ) -> DataFrame:
     """Each row's (doc_id, n_words, log10_score, perplexity, n_matched), judged by all other rows.
 
@@ -58,7 +61,7 @@ def score_documents(
 
     A null, empty or blank text has no words, score 0 and a null perplexity; long texts count whole.
     Ids are only passed through, so null ids do no harm and repeated rows vouch for each other.
-    Other columns are ignored, and no rows give no rows. The last two parameters change no result.
+    Other columns are ignored, and no rows give no rows. The last three parameters change no result.
     """
     spark = documents.sparkSession
     with sparing_disk(spark), overriding(spark, _FOR_HUGE_ROWS):
@@ -66,13 +69,10 @@ def score_documents(
             n_blocks, n_words = blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
             n_buckets = max(4 * shuffle_partitions(spark), n_words // _WORDS_PER_BUCKET)
             n_lanes = max(1, math.ceil(n_blocks / blocks_per_lane))
-            answers = []
-            for n in range(order, 0, -1):
-                ngrams = _exploded(blocks, n, n_buckets)
-                with Snapshot(_count_table(ngrams)) as counts:
-                    answered = materialize(_with_counts(ngrams, counts, n_lanes))
-                answers.append(answered.withColumn("n", F.lit(n)))
-            scores = materialize(_summed(blocks, stack(answers), order, backoff, n_words))
+            n_tasks = max(shuffle_partitions(spark), n_words // words_per_task)
+            with overriding(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+                answers = [_answers(blocks, n, n_buckets, n_lanes) for n in range(order, 0, -1)]
+                scores = materialize(_summed(blocks, stack(answers), order, backoff, n_words))
     perplexity = F.pow(F.lit(10.0), F.try_divide(-F.col("log10_score"), "n_words"))
     return scores.select(
         "doc_id", "n_words", "log10_score", perplexity.alias("perplexity"), "n_matched"
@@ -97,6 +97,13 @@ def _in_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _answers(blocks: DataFrame, n: int, n_buckets: int, n_lanes: int) -> DataFrame:
+    """(block, bucket, totals, n), stored: the corpus counts of every block's n-grams."""
+    ngrams = _exploded(blocks, n, n_buckets)
+    with Snapshot(_count_table(ngrams)) as counts:
+        return materialize(_with_counts(ngrams, counts, n_lanes)).withColumn("n", F.lit(n))
+
+
 def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     """(block, bucket, grams, counts). A bucket is a range of hashes, and the hashes are sorted."""
 

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -40,6 +41,14 @@ def test_scores_equal_brute_force(table, options):
     assert_same_rows(scores, brute_force(rows, options["order"]))
 
 
+def test_the_number_of_tasks_grows_with_the_words(spark, table, written):
+    rows = [(n, f"a b c {n % 7} d") for n in range(40)]
+    assert_same_rows(score_documents(table(rows), order=2, words_per_task=20), brute_force(rows, 2))
+    plans = "\n".join(write.plan for write in written)
+    assert set(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plans)) == {"10"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_a_lone_document_cannot_vouch_for_itself(table):
     (scored,) = score_documents(table([(1, "so so so")]), order=2).collect()
     assert scored.n_matched == [3, 0, 0]
