@@ -4,6 +4,9 @@ Equal vectors are merged first. Every distinct vector is indexed in its home cel
 nearest cells, where it is compared exactly with those at home. How many cells it visits follows
 from the recall asked for: first on neighbours made up at the very threshold, the hardest case, and
 then on the true neighbours of some vectors, found by brute force among all rows.
+
+A large group of near copies would make that quadratic. Its tight core is a clique, whose members
+are linked by counting and are compared only with vectors from outside it.
 """
 
 import logging
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.blocks import flattened, lists
+from firmlake.llm.cliques import MAX_CLIQUES, NO_CLIQUE, Cliques
 from firmlake.llm.multi_index import MultiIndex
 from firmlake.llm.tables import store
 from firmlake.llm.tiles import least_linked, map_tiles, with_roots
@@ -67,25 +71,16 @@ def near_duplicates(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = _located(distinct.drop("least_id"), min_cosine, options).select(
-        "*", F.posexplode("cells").alias("visit", "cell")
-    )
-    found = store(
-        map_tiles(
-            entries.selectExpr(
-                "shiftleft(bigint(size(vector)), 32) + cell AS bucket",
-                "visit = 0 AS indexed",
-                "node",
-                "copies",
-                "vector",
-                "if(visit = 0, cells, slice(cells, 1, 1)) AS cells",
-            ),
-            F.lit(1),
-            options.tile_size,
-            partial(_verify_tiles, min_cosine=min_cosine),
-            "src long, dst long, n_found long",
-        )
+    located = _located(distinct.drop("least_id"), min_cosine, options)
+    compared = map_tiles(
+        _entries(located),
+        F.lit(1),
+        options.tile_size,
+        partial(_verify_tiles, min_cosine=min_cosine),
+        "src long, dst long, n_found long",
+        probes="is_guest",
     )
+    found = store(compared.unionByName(_links_within_cliques(located)))
     degrees = found.groupBy(F.col("src").alias("node")).agg(F.sum("n_found").alias("n_found"))
     rooted = with_roots(distinct.drop("vector"), found.select("src", "dst"))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("name"))
@@ -116,29 +111,73 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _located(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> DataFrame:
-    """Add ``cells``: as many of each vector's nearest cells as the target recall needs."""
+    """Add each vector's ``clique``, and as many of its nearest ``cells`` as the recall needs."""
     drawn = distinct.orderBy(F.xxhash64("vector")).limit(options.sample_rows).toArrow()
     if not len(drawn):
-        return distinct.withColumn("cells", F.lit([0]))
+        return distinct.withColumns({"cells": F.lit([0]), "clique": F.lit(NO_CLIQUE)})
     usual_length = pc.mode(pc.list_value_length(drawn["vector"]))[0]["mode"].as_py()
     drawn = drawn.filter(pc.equal(pc.list_value_length(drawn["vector"]), usual_length))
     sample = _directions(drawn["vector"].combine_chunks(), usual_length)
+    cliques = Cliques.find(sample, min_cosine)
+    # A clique counts once, or it would draw many codes to one spot and leave the other cells huge.
+    spread = np.vstack([sample[cliques.of(sample) == NO_CLIQUE], cliques.centres])
     n_codes = math.isqrt(distinct.count() // options.cell_size)
-    index = MultiIndex.fit(sample, max(1, min(n_codes, len(sample) // _SAMPLE_ROWS_PER_CODE)))
+    index = MultiIndex.fit(spread, max(1, min(n_codes, len(spread) // _SAMPLE_ROWS_PER_CODE)))
 
     queries = sample[: options.recall_queries]
     query_nodes = drawn["node"].to_numpy()[: options.recall_queries]
-    n_visits = visits_for_recall(index, sample, min_cosine, options.target_recall)
+    query_groups = _groups(query_nodes, cliques.of(queries))
+    n_visits = visits_for_recall(index, spread, min_cosine, options.target_recall)
     while True:
-        located = store(_with_cells(distinct, index, n_visits))
+        located = store(_with_places(distinct, index, cliques, n_visits))
         query_cells = index.nearest_cells(queries, n_visits)
-        n_true, n_met = _count_met(located, query_nodes, queries, query_cells, min_cosine)
+        n_true, n_met = _count_met(located, query_groups, queries, query_cells, min_cosine)
         log.info("%d of %d cells reach %d of %d links", n_visits, index.n_cells, n_met, n_true)
         if n_met >= options.target_recall * n_true or n_visits == index.n_cells:
             return located
         n_visits = min(2 * n_visits, index.n_cells)
 
 
+def _entries(located: DataFrame) -> DataFrame:
+    """(bucket, indexed, is_guest, node, copies, vector, cells): who is compared with whom.
+
+    A cell has one bucket for each clique that is at home in it, and one for its other vectors. A
+    visitor of the cell is a guest in all of these but that of its own clique.
+    """
+    place = "shiftleft(bigint(size(vector)), 32) + {}"
+    residents = store(
+        located.where(F.col("clique") != NO_CLIQUE)
+        .groupBy(F.expr(place.format("cells[0]")).alias("place"))
+        .agg(F.collect_set("clique").alias("resident"))
+    )
+    visits = located.select("*", F.posexplode("cells").alias("visit", "cell"))
+    return (
+        lookup(visits.withColumn("place", F.expr(place.format("cell"))), residents, ["place"])
+        .withColumn("hosts", F.expr(f"explode(array_append(nvl(resident, array()), {NO_CLIQUE}))"))
+        .withColumn("indexed", F.expr("visit = 0 AND hosts = clique"))
+        .withColumn("is_guest", F.expr(f"hosts = {NO_CLIQUE} OR hosts != clique"))
+        .where("indexed OR is_guest")
+        .selectExpr(
+            f"place * {MAX_CLIQUES + 1} + hosts AS bucket",
+            "indexed",
+            "is_guest",
+            "node",
+            "copies",
+            "vector",
+            "if(indexed, cells, slice(cells, 1, 1)) AS cells",
+        )
+    )
+
+
+def _links_within_cliques(located: DataFrame) -> DataFrame:
+    """(src, dst, n_found): each member, its clique's least node, and the other members' rows."""
+    members = located.where(F.col("clique") != NO_CLIQUE).select("clique", "node", "copies")
+    totals = members.groupBy("clique").agg(F.min("node").alias("dst"), F.sum("copies").alias("n"))
+    return lookup(members, F.broadcast(totals), ["clique"], "inner").selectExpr(
+        "node AS src", "dst", "n - copies AS n_found"
+    )
+
+
 def visits_for_recall(
     index: MultiIndex, sample: np.ndarray, min_cosine: float, target_recall: float
 ) -> int:
@@ -159,25 +198,45 @@ def visits_for_recall(
     return n_visits
 
 
-def _with_cells(distinct: DataFrame, index: MultiIndex, n_visits: int) -> DataFrame:
+def _with_places(
+    distinct: DataFrame, index: MultiIndex, cliques: Cliques, n_visits: int
+) -> DataFrame:
     def locate(vectors: pa.Array) -> pa.Array:
-        cells = index.nearest_cells(_directions(vectors, index.n_dimensions), n_visits)
-        return lists(cells.ravel(), np.arange(0, cells.size + 1, n_visits))
+        units = _directions(vectors, index.n_dimensions)
+        nearest = index.nearest_cells(units, n_visits)
+        cells = lists(nearest.ravel().astype(np.int32), np.arange(0, nearest.size + 1, n_visits))
+        is_whole = pc.list_value_length(vectors).to_numpy() == index.n_dimensions
+        clique = pa.array(np.where(is_whole, cliques.of(units), NO_CLIQUE), pa.int32())
+        return pa.StructArray.from_arrays([cells, clique], ["cells", "clique"])
+
+    place = F.arrow_udf(locate, "cells array<int>, clique int")("vector")
+    return distinct.withColumn("place", place).select(*distinct.columns, "place.*")
+
 
-    return distinct.withColumn("cells", F.arrow_udf(locate, "array<int>")("vector"))
+def _groups(nodes: np.ndarray, cliques: np.ndarray) -> np.ndarray:
+    """Numbers that are equal just for one vector, or for the members of one clique."""
+    return np.where(cliques == NO_CLIQUE, nodes, -1 - cliques)
 
 
 def _count_met(
-    located: DataFrame, nodes: np.ndarray, queries: np.ndarray, cells: np.ndarray, min_cosine: float
+    located: DataFrame,
+    groups: np.ndarray,
+    queries: np.ndarray,
+    cells: np.ndarray,
+    min_cosine: float,
 ) -> tuple[int, int]:
-    """How many links the queries truly have, and how many of these pairs meet in some cell."""
+    """How many links the queries truly have, and how many of these pairs meet in some cell.
+
+    Links within a clique are left out. They are all found, and would hide misses elsewhere.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(start, _ROWS_AT_ONCE)
                 near = _directions(rows["vector"], queries.shape[1]) @ queries.T >= min_cosine
-                near &= rows["node"].to_numpy()[:, None] != nodes
+                own_groups = _groups(rows["node"].to_numpy(), rows["clique"].to_numpy())
+                near &= own_groups[:, None] != groups
                 visits = rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
                 met = _are_visited(cells[:, 0], visits) | _are_visited(visits[:, 0], cells).T
                 yield pa.record_batch({"n_true": [near.sum()], "n_met": [(near & met).sum()]})

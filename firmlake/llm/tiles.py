@@ -1,6 +1,6 @@
 """Comparing the entries of each bucket with each other, in pieces of bounded size.
 
-A crowded bucket is cut into a grid: its indexed entries are dealt over the rows, all its entries
+A crowded bucket is cut into a grid: its indexed entries are dealt over the rows, its probing ones
 over the columns, and every tile is a unit of work of its own. Each pair of an indexed and a probing
 entry meets in exactly one tile. Tasks send on only a spanning forest of the links they find, so
 that no group of copies is ever expanded into its pairs.
@@ -29,26 +29,32 @@ def with_shard_counts(entries: DataFrame, limit: int, **weights: Column) -> Data
 
 
 def map_tiles(
-    entries: DataFrame, weight: Column, limit: int, work: TileWork, schema: str
+    entries: DataFrame,
+    weight: Column,
+    limit: int,
+    work: TileWork,
+    schema: str,
+    probes: str = "true",
 ) -> DataFrame:
     """Run ``work`` over the tiles of ``entries`` (bucket long, node, indexed boolean, ...).
 
     Each side of a tile weighs about ``limit``. ``work`` gets a batch of whole tiles and their
     bounds; the columns ``indexed`` and ``probing`` tell on which sides an entry stands in its tile.
-    ``entries`` is read twice.
+    Only entries that meet the SQL condition ``probes`` are probing. ``entries`` is read twice.
     """
     indexed_weight = weight * F.col("indexed").cast("int")
+    probing_weight = weight * F.expr(probes).cast("int")
     placed = (
-        with_shard_counts(entries, limit, height=indexed_weight, width=weight)
-        .where("height > 0")
+        with_shard_counts(entries, limit, height=indexed_weight, width=probing_weight)
+        .where("height > 0 AND width > 0")
         .withColumn("y", F.expr("pmod(xxhash64(node), greatest(height, 1))"))
-        .withColumn("x", F.expr("pmod(xxhash64(node), width)"))
+        .withColumn("x", F.expr("pmod(xxhash64(node), greatest(width, 1))"))
     )
-    down = F.expr("sequence(x, height * width - 1, width)")
+    down = F.expr(f"if({probes}, sequence(x, height * width - 1, width), array())")
     across = F.expr("if(indexed, sequence(y * width, (y + 1) * width - 1), array())")
     sides = {
         "indexed": F.expr("indexed AND tile DIV width = y"),
-        "probing": F.expr("tile % width = x"),
+        "probing": F.expr(f"({probes}) AND tile % width = x"),
     }
 
     def by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

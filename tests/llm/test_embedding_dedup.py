@@ -3,6 +3,8 @@ import math
 import numpy as np
 import pytest
 
+from firmlake.llm import embedding_dedup
+from firmlake.llm.cliques import NO_CLIQUE, Cliques
 from firmlake.llm.embedding_dedup import IndexOptions, near_duplicates
 from firmlake.llm.multi_index import MultiIndex
 from tests.llm.corpus import with_clashing_columns
@@ -41,6 +43,54 @@ def test_links_are_true_nearly_all_found_and_the_same_in_any_tiles(table):
     assert_same_rows(in_small_tiles, found)
 
 
+def test_cliques_with_fringes_and_neighbours_count_every_link_once(table):
+    draw = np.random.default_rng(3)
+    centre = draw.standard_normal(24)
+    spots = [centre, centre + 0.45 * draw.standard_normal(24), -centre]
+    spreads = draw.uniform(0.01, 0.25, (150, 1))
+    crowds = np.vstack([spot + spreads * draw.standard_normal((150, 24)) for spot in spots])
+    vectors = np.vstack([crowds, crowds[::9], draw.standard_normal((200, 24))]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert len(set(Cliques.find(units, 0.95).of(units[:450]))) > 3
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    groups = brute_force.components(range(len(units)), np.argwhere(linked).tolist())
+    least = {n: min(group) for group in groups for n in group}
+    expected = [(n, linked[n].sum(), least[n], n == least[n]) for n in least]
+    longer = (9000, [*centre.tolist(), 0.0])
+
+    embeddings = table([*enumerate(vectors.tolist()), longer], FLOATS)
+    found = near_duplicates(embeddings, options=IndexOptions(target_recall=1.0, tile_size=32))
+    assert_same_rows(found, [*expected, (9000, 0, 9000, True)])
+
+
+def test_a_hot_group_of_near_copies_is_counted_and_not_paired(spark, table, monkeypatch):
+    draw = np.random.default_rng(4)
+    hot = draw.standard_normal(32) + 0.03 * draw.standard_normal((6000, 32))
+    vectors = np.vstack([hot, draw.standard_normal((2000, 32))])
+    n_compared, verify = spark.sparkContext.accumulator(0), embedding_dedup._verify_tiles
+
+    def counting(tiles, bounds, min_cosine):
+        sides = [np.asarray(tiles[side]).astype(int) for side in ("indexed", "probing")]
+        n_compared.add(int(np.add.reduceat(sides, bounds[:-1], axis=1).prod(axis=0).sum()))
+        return verify(tiles, bounds, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_verify_tiles", counting)
+    found = sorted(near_duplicates(table(enumerate(vectors.tolist()), FLOATS)).collect())
+    assert {(row.n_links, row.component_id) for row in found[:6000]} == {(5999, 0)}
+    assert all(row.kept and not row.n_links for row in found[6000:])
+    assert 0 < n_compared.value < 6000**2 / 10
+
+
+@pytest.mark.parametrize("min_cosine", [-1.0, 0.5, 0.95, 1.0])
+def test_all_members_of_a_clique_are_linked(min_cosine):
+    angles = np.random.default_rng(5).uniform(0, 2 * math.pi, 2000)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    cliques = Cliques.find(units, min_cosine).of(units)
+    together = (cliques[:, None] == cliques) & (cliques != NO_CLIQUE)
+    assert together.any() == (min_cosine < 1)
+    assert ((units @ units.T)[together] >= min_cosine).all()
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = list(enumerate(unusable, 100))
