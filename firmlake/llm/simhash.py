@@ -2,9 +2,12 @@
 
 Equal fingerprints are merged first. The 64 bits are then cut into blocks, of which two fingerprints
 within the radius share all but ``max_distance``. So each choice of the other blocks makes buckets,
-and every link lies inside some bucket. A bucket is dealt into shards of bounded size. Each shard's
-tree is built once and sent to the other shards of its bucket, from executor to executor, so that no
-fingerprint is ever collected.
+and every link lies inside some bucket. A bucket is dealt into shards of bounded size, and each
+shard builds a tree and searches it.
+
+That alone connects most of a large group of near copies, and more links inside a group add nothing.
+So only a bucket's strays, the fingerprints outside its largest group, search its other shards. The
+trees are sent to them from executor to executor, and no fingerprint is ever collected.
 """
 
 from collections.abc import Iterator
@@ -19,10 +22,10 @@ from pyspark.sql import functions as F
 
 from firmlake.llm import bk_trees
 from firmlake.llm.blocks import flattened, lists, owners_of, per_text, runs
-from firmlake.llm.tables import document_key, keyed_rows, store
-from firmlake.llm.tiles import least_linked, with_roots, with_shard_counts
+from firmlake.llm.tables import document_key, keyed_rows, shuffle_partitions, store
+from firmlake.llm.tiles import least_linked, roots_of, with_roots, with_shard_counts
 from firmlake.llm.words import Words, xxh64_of_spans
-from firmlake.operators.joins import lookup
+from firmlake.operators.joins import lookup, without_keys
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -79,27 +82,15 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def hamming_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """(src, dst) pairs that connect just what the links among distinct ``node`` values connect."""
-    masks = bucket_masks(fingerprints.count(), max_distance)
-    keys = [f"xxhash64({table}, node & {mask}L)" for table, mask in enumerate(masks)]
-    entries = fingerprints.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
-    trees = store(
-        with_shard_counts(entries, shard_size, n_shards=F.lit(1))
-        .groupBy("bucket", "n_shards", F.expr("pmod(xxhash64(node), n_shards) AS shard"))
-        .agg(F.sort_array(F.collect_list("node")).alias("points"))
-        .where("n_shards > 1 OR size(points) > 1")
-        .mapInArrow(
-            _build_trees,
-            "bucket long, n_shards long, shard long, points array<long>, parents array<int>",
-        )
-    )
-    sent = trees.selectExpr(
-        "bucket", "explode(sequence(shard, n_shards - 1)) AS shard", "points", "parents"
-    )
-    asking = trees.selectExpr("bucket", "shard", "points AS queries")
-    return sent.join(asking, ["bucket", "shard"]).mapInArrow(
-        partial(_search_trees, radius=max_distance), "src long, dst long"
-    )
+    """Stored (src, dst) pairs that connect just what links among distinct ``node`` values do."""
+    trees = store(_shard_trees(fingerprints, max_distance, shard_size))
+    within_shards = store(_searched(trees.withColumn("queries", F.col("points")), max_distance))
+    split = trees.where("n_shards > 1")
+    if split.isEmpty():
+        return within_shards
+    roots = roots_of(within_shards)
+    tiles = _sent_to_strays(split, _strays(split, roots), shard_size)
+    return roots.toDF("src", "dst").unionByName(store(_searched(tiles, max_distance)))
 
 
 def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -125,11 +116,58 @@ def _components(
     fingerprint = simhash(F.col("text"), shingle_words)
     signed = store(documents.select(document_key().alias("document"), fingerprint.alias("node")))
     distinct = store(signed.select("node").distinct())
-    rooted = with_roots(signed, store(hamming_links(distinct, max_distance, shard_size)))
+    rooted = with_roots(signed, hamming_links(distinct, max_distance, shard_size))
     first = F.expr("min(struct(document.doc_id IS NULL, document)).document AS keeper")
     return lookup(rooted, rooted.groupBy("root").agg(first), ["root"], nulls_match=True)
 
 
+def _shard_trees(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """(bucket, n_shards, shard, points, parents): one tree for each shard.
+
+    Every bucket deals in its own way, so that the shards of one bridge those of another.
+    """
+    masks = bucket_masks(fingerprints.count(), max_distance)
+    keys = [f"xxhash64({table}, node & {mask}L)" for table, mask in enumerate(masks)]
+    entries = fingerprints.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
+    return (
+        with_shard_counts(entries, shard_size, n_shards=F.lit(1))
+        .groupBy("bucket", "n_shards", F.expr("pmod(xxhash64(bucket, node), n_shards) AS shard"))
+        .agg(F.sort_array(F.collect_list("node")).alias("points"))
+        .where("n_shards > 1 OR size(points) > 1")
+        .mapInArrow(
+            _build_trees,
+            "bucket long, n_shards long, shard long, points array<long>, parents array<int>",
+        )
+    )
+
+
+def _strays(trees: DataFrame, roots: DataFrame) -> DataFrame:
+    """(bucket, n_shards, node) for the points that lack their bucket's commonest root."""
+    points = trees.selectExpr("bucket", "n_shards", "explode(points) AS node")
+    rooted = lookup(points, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    sizes = rooted.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS root"))
+    return store(without_keys(rooted, largest).drop("root"))
+
+
+def _sent_to_strays(trees: DataFrame, strays: DataFrame, batch_size: int) -> DataFrame:
+    """Each tree with each batch of its bucket's strays as ``queries``, spread over all tasks."""
+    batches = (
+        with_shard_counts(strays, batch_size, n_batches=F.lit(1))
+        .groupBy("bucket", "n_shards", F.expr("pmod(xxhash64(node), n_batches) AS batch"))
+        .agg(F.collect_list("node").alias("queries"))
+        .selectExpr("bucket", "explode(sequence(0, n_shards - 1)) AS shard", "batch", "queries")
+    )
+    n_tasks = shuffle_partitions(trees.sparkSession)
+    return trees.join(batches, ["bucket", "shard"]).repartition(n_tasks, "bucket", "shard", "batch")
+
+
+def _searched(tiles: DataFrame, radius: int) -> DataFrame:
+    """(src, dst): a spanning forest of the links between each row's ``queries`` and its tree."""
+    search = partial(_search_trees, radius=radius)
+    return tiles.select("points", "parents", "queries").mapInArrow(search, "src long, dst long")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(pc.ascii_lower(texts))
     data, bounds = words.spaced()

@@ -97,8 +97,12 @@ def least_linked(n_items: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return least
 
 
+def roots_of(links: DataFrame) -> DataFrame:
+    """(node, root) for each node that stored (src, dst) ``links`` tie to a lesser one."""
+    with sparing_disk(links.sparkSession):
+        return component_roots(links)
+
+
 def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``root``: the least node that a row's ``node`` reaches by stored (src, dst) ``links``."""
-    with sparing_disk(rows.sparkSession):
-        roots = component_roots(links)
-    return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    return lookup(rows, roots_of(links), ["node"]).withColumn("root", F.coalesce("root", "node"))

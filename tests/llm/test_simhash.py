@@ -50,13 +50,28 @@ def test_fingerprints_and_components_equal_brute_force(table):
     assert_same_rows(simhash.near_duplicates(documents), expected)
 
 
-def test_no_link_is_lost_between_shards(table):
+@pytest.mark.parametrize("shard_size", [1, 8])
+def test_no_link_is_lost_between_shards(table, shard_size):
     prints = clustered_fingerprints(500, seed=2).view(np.int64).tolist()
-    links = simhash.hamming_links(table(zip(prints), "node long"), shard_size=8).collect()
+    links = simhash.hamming_links(table(zip(prints), "node long"), shard_size=shard_size).collect()
     expected = set(map(frozenset, groups(prints, are_near).values()))
     assert set(map(frozenset, brute_force.components(prints, links))) == expected
 
 
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(table, monkeypatch):
+    prints = [sum(bits) for bits in combinations([1 << bit for bit in range(0, 64, 4)], 4)]
+    n_queries, searched = [], simhash._searched
+
+    def counted(tiles, radius):
+        n_queries.extend(len(tile.queries) for tile in tiles.collect())
+        return searched(tiles, radius)
+
+    monkeypatch.setattr(simhash, "_searched", counted)
+    links = simhash.hamming_links(table(zip(prints), "node long"), shard_size=32).collect()
+    assert len(list(brute_force.components(prints, links))) == 1
+    assert sum(n_queries) <= 1.1 * len(prints) * len(simhash.bucket_masks(len(prints), 4))
+
+
 def test_trees_return_just_the_points_within_the_radius():
     points, bounds = clustered_fingerprints(400, seed=3)[:350], np.array([0, 1, 120, 350])
     trees = np.arange(350) % 3
