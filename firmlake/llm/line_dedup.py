@@ -6,6 +6,7 @@ least as long therefore finds it by probing a few substrings for each length wit
 runs on hashes; only lines that hit another line's segment are fetched as text and verified.
 """
 
+import string
 from functools import partial
 from itertools import pairwise
 
@@ -19,7 +20,7 @@ from firmlake.llm.banded_distance import within_edits
 from firmlake.llm.blocks import bounds_of, text_blocks
 from firmlake.llm.tables import document_key, keyed_rows, store
 from firmlake.llm.tiles import map_tiles, with_roots
-from firmlake.llm.words import WORD, scramble
+from firmlake.llm.words import scramble
 from firmlake.operators.joins import lookup, sieved, with_keys
 
 MAX_EDITS = 2
@@ -66,16 +67,17 @@ def without_repeated_lines(
 
 def _lines(documents: DataFrame) -> DataFrame:
     """(place, line, node) for each line with a word; ``node`` is a 128-bit digest of the line."""
+    # Were the lines a column first, Spark would infer filters on it that split the text again.
     return (
-        documents.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
-        .select("document", F.posexplode("lines").alias("line_no", "line"))
+        documents.select(document_key().alias("document"), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_word(F.col("line")))
         .selectExpr("struct(document, line_no) AS place", "line", "unhex(md5(line)) AS node")
     )
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(WORD)
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
 def _removals(documents: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
@@ -83,7 +85,7 @@ def _removals(documents: DataFrame, max_edits: int, min_length: int, tile_lines:
     if not 0 <= max_edits < min_length:
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
     lines = _lines(documents)
-    suspects = _suspects(lines.where(F.length("line") >= min_length), max_edits, min_length)
+    suspects = _suspects(lines, max_edits, min_length)
     links = store(
         map_tiles(
             segments.split_crowded(suspects, max_edits, 2 * tile_lines),
@@ -113,27 +115,29 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     With several owners, each meets another through its own probes; a sole owner is added by the
     probe that hits it.
     """
-    sized = lines.selectExpr("line", "length(line) AS length", "xxhash64(line) AS hash")
-    keys = [
-        F.expr(f"if({probe.sought_length} >= {min_length}, {probe.key('line')}, NULL)")
-        for probe in segments.probes(max_edits)
-    ]
-    own = keys[: max_edits + 1]
+    hashed = lines.selectExpr("xxhash64(line) AS hash", "line")
+
+    def keys(chosen: list[segments.Probe]) -> DataFrame:
+        probed = segments.probed(hashed, "line", chosen, max_edits)
+        return probed.where(F.col("sought_length") >= min_length)
+
     index = (
-        sized.select("hash", F.explode(F.array(*own)).alias("bucket"))
-        .groupBy("bucket")
+        keys(segments.own_segments(max_edits))
+        .groupBy(F.col("key").alias("bucket"))
         .agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"))
     )
-    probes = sized.select("hash", F.posexplode(F.array(*keys)).alias("probe", "bucket"))
-    probes = probes.select("hash", "bucket", (F.col("probe") < len(own)).alias("own"))
+    # Comparing complements gives the index a shuffle of its own, so that a hot segment can be
+    # split. Unlike a null-safe comparison, it leaves one integer key, which Spark sorts by radix.
     hits = store(
-        lookup(probes.dropna(), index, ["bucket"], "inner")
+        keys(segments.probes(max_edits))
+        .select("hash", "key", "own")
+        .join(index, F.expr("~key = ~bucket"))
         .where("hash != least OR hash != greatest")
         .selectExpr("bucket", "stack(2, hash, own, least, true) AS (hash, indexed)")
         .groupBy("bucket", "hash")
         .agg(F.max("indexed").alias("indexed"))
     )
-    likely = sieved(sized.select("hash", "line"), hits, "hash")
+    likely = sieved(hashed, hits, "hash")
     texts = with_keys(likely, hits.select("hash").distinct()).distinct()
     return store(
         hits.join(texts, "hash").selectExpr("bucket", "indexed", "unhex(md5(line)) AS node", "line")
@@ -174,9 +178,10 @@ def _rewritten(documents: DataFrame, removals: DataFrame) -> DataFrame:
         "row", F.split("row.text", "\n").alias("lines"), F.expr("nvl(removed, array()) AS removed")
     )
     kept = "array_except(sequence(0, array_size(lines) - 1), removed.line_no)"
+    shortened = F.array_join(F.expr(f"transform({kept}, n -> lines[n])"), "\n")
     return joined.select(
         "row",
-        F.array_join(F.expr(f"transform({kept}, n -> lines[n])"), "\n").alias("text"),
+        F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text")).alias("text"),
         "removed",
         F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
         F.array_size(F.filter("lines", _has_word)).alias("n_worded"),

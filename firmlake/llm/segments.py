@@ -5,6 +5,7 @@ of the shorter is untouched and has no more edits on either side than there are
 side. That bounds how far it can have moved from the start and from the end of the longer.
 """
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,37 +16,46 @@ from firmlake.operators.joins import lookup, stack, with_keys, without_keys
 
 
 class Probe(NamedTuple):
-    """Where segment ``part`` of a text of ``sought_length`` may lie in a text of ``length``.
+    """Seeks segment ``part`` of a text that is ``surplus`` shorter, ``shift`` places further on."""
 
-    Lengths and places are SQL over that column. An ``own`` probe is one of the text's own segments.
-    """
-
-    own: bool
-    sought_length: str
+    surplus: int
     part: int
-    start: str
-    size: str
+    shift: int
 
-    def key(self, text: str) -> str:
-        piece = f"substring({text}, {self.start} + 1, {self.size})"
-        return f"xxhash64({self.sought_length}, {self.part}, {piece})"
 
-    def rest(self, text: str) -> str:
-        return f"left({text}, {self.start}) || substring({text}, {self.start} + {self.size} + 1)"
+def own_segments(max_edits: int) -> list[Probe]:
+    return [Probe(0, part, 0) for part in range(max_edits + 1)]
 
 
 def probes(max_edits: int) -> list[Probe]:
-    """All probes for texts that are as long or up to ``max_edits`` shorter, own segments first."""
+    """All probes for texts that are as long or up to ``max_edits`` shorter, own segments too."""
     found = []
-    for surplus in range(max_edits + 1):
-        length = f"(length - {surplus})"
-        for part in range(max_edits + 1):
-            start, end = (f"{length} * {n} DIV {max_edits + 1}" for n in (part, part + 1))
-            after = max_edits - part
-            for shift in range(max(-part, surplus - after), min(part, surplus + after) + 1):
-                place = f"int({start} + {shift})", f"int({end} - {start})"
-                found.append(Probe(surplus == shift == 0, length, part, *place))
-    return sorted(found, key=lambda probe: not probe.own)
+    for surplus, part in product(range(max_edits + 1), repeat=2):
+        after = max_edits - part
+        shifts = range(max(-part, surplus - after), min(part, surplus + after) + 1)
+        found += [Probe(surplus, part, shift) for shift in shifts]
+    return found
+
+
+def probed(rows: DataFrame, text: str, chosen: list[Probe], max_edits: int) -> DataFrame:
+    """A row for each chosen probe of the column ``text``: (own, sought_length, start, size, key).
+
+    The probes are rows and not columns, which keeps the generated code small enough to compile.
+    """
+    table = ", ".join(f"struct{tuple(probe)}" for probe in chosen)
+    start, end = (f"sought_length * {part} DIV {max_edits + 1}" for part in ("part", "(part + 1)"))
+    # Cutting by code points walks the text from its start. In ASCII, bytes give the same piece.
+    piece = (
+        f"if(length = octet_length({text}), substring(binary({text}), start + 1, size), "
+        f"binary(substring({text}, start + 1, size)))"
+    )
+    return (
+        rows.withColumn("length", F.length(text))
+        .selectExpr("*", f"inline(array({table})) AS ({', '.join(Probe._fields)})")
+        .selectExpr("*", "surplus = 0 AND shift = 0 AS own", "length - surplus AS sought_length")
+        .selectExpr("*", f"int({start} + shift) AS start", f"int({end} - {start}) AS size")
+        .withColumn("key", F.expr(f"xxhash64(sought_length, part, {piece})"))
+    )
 
 
 def split_crowded(entries: DataFrame, max_edits: int, limit: int) -> DataFrame:
@@ -87,13 +97,8 @@ def _sizes(entries: DataFrame) -> DataFrame:
 
 def _with_cuts(entries: DataFrame, max_edits: int) -> DataFrame:
     """A row for each probe of ``rest``, with its key, and with its substring cut out."""
-    cuts = ", ".join(
-        f"struct({probe.own} AS own, {probe.sought_length} AS sought_length, "
-        f"{probe.key('whole')} AS key, {probe.rest('whole')} AS rest)"
-        for probe in probes(max_edits)
-    )
-    sized = entries.withColumnRenamed("rest", "whole").withColumn("length", F.length("whole"))
-    return sized.selectExpr("*", f"inline(array({cuts}))")
+    rest = F.expr("left(rest, start) || substring(rest, start + size + 1)")
+    return probed(entries, "rest", probes(max_edits), max_edits).withColumn("rest", rest)
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
