@@ -29,11 +29,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that repeat an earlier one within two edits, and documents that lose all theirs.
+    """Drop lines that repeat within two edits or 5% of their length, and documents left empty.
 
     Null and blank texts stay as they are, and so do repeated rows. ``n_chars`` follows the text.
     """
-    shortened = line_dedup.without_repeated_lines(docs)
+    shortened = line_dedup.without_repeated_lines(docs, edit_percent=queries.LINE_EDIT_PERCENT)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("long"))

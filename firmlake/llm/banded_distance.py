@@ -7,22 +7,29 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions of code points make them equal.
 
     Only the ``2 * limit + 1`` diagonals around the main one can matter. One column of that band is
-    two bit vectors: where the distance rises, and where it falls, from one row to the next.
+    two bit vectors: where the distance rises, and where it falls, from one row to the next. Each
+    character's places in the band are a bit vector too, which is moved on only when it is needed.
     """
     shorter, longer = sorted(_without_common_ends(first, second), key=len)
+    if len(longer) <= limit:
+        return True
     distance = len(longer) - len(shorter)
     band = (1 << 2 * limit + 1) - 1
     final_diagonal = 1 << limit + distance
     falls = (1 << limit) - 1
     rises = band ^ falls
-    for column, char in enumerate(shorter):
+    last_row = 1 << 2 * limit
+    places: dict[str, tuple[int, int]] = {}
+    for column in range(-limit, len(shorter)):
         if distance > limit:
             break
-        top = max(column - limit, 0)
-        matches = 0
-        for bit, other in enumerate(longer[top : column + limit + 1], top - column + limit):
-            if other == char:
-                matches |= 1 << bit
+        if entering := longer[column + limit : column + limit + 1]:
+            bits, since = places.get(entering, (0, column))
+            places[entering] = bits >> column - since | last_row, column
+        if column < 0:
+            continue
+        bits, since = places.get(shorter[column], (0, column))
+        matches = bits >> column - since
         free = (((matches & rises) + rises) ^ rises | matches | falls) & band
         rises_across = falls | ~(free | rises)
         rises = (rises & free | ~(free >> 1 | rises_across)) & band

@@ -4,8 +4,10 @@ Near copies are found by a segment-partition edit join (Li, Deng, Wang and Feng,
 indexed by ``max_edits + 1`` segments, and that many edits cannot touch them all. A line that is at
 least as long therefore finds it by probing a few substrings for each length within reach. The join
 runs on hashes; only lines that hit another line's segment are fetched as text and verified.
+Lines that are allowed more edits for their length are joined in :mod:`long_lines`.
 """
 
+import math
 import string
 from functools import partial
 from itertools import pairwise
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm import segments
+from firmlake.llm import long_lines, segments
 from firmlake.llm.banded_distance import within_edits
 from firmlake.llm.blocks import bounds_of, text_blocks
 from firmlake.llm.tables import document_key, keyed_rows, store
@@ -35,6 +37,7 @@ def dedup_lines(
     max_edits: int = MAX_EDITS,
     min_length: int = MIN_LENGTH,
     tile_lines: int = TILE_LINES,
+    edit_percent: int = 0,
 ) -> DataFrame:
     """Each row's (doc_id, text, n_lines, n_removed, removed), without the repeated lines.
 
@@ -44,22 +47,29 @@ def dedup_lines(
     and then by position. ``removed`` lists each other ``line_no``, from 0, with the ``kept_doc_id``
     and ``kept_line_no`` that name its class. ``tile_lines`` changes no result.
 
+    With ``edit_percent``, two lines may instead differ by that share of the shorter one's length,
+    rounded down, wherever this is more. Prose needs it, as one changed word costs several edits.
+
     Lines without a word always stay. A null text stays null and has no lines; long lines are
     compared whole. Null ids come first. Rows equal in id and text are one document and all get its
     result; other rows that share an id follow each other by a hash of their text. Other columns
     are ignored, and no rows give no rows.
     """
-    removals = _removals(documents, max_edits, min_length, tile_lines)
+    removals = _removals(documents, max_edits, min_length, tile_lines, edit_percent)
     return _rewritten(documents.select("doc_id", "text"), removals).selectExpr(
         "row.doc_id", "text", "n_lines", "bigint(size(removed)) AS n_removed", "removed"
     )
 
 
 def without_repeated_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
+    documents: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_length: int = MIN_LENGTH,
+    edit_percent: int = 0,
 ) -> DataFrame:
     """The documents with the texts of :func:`dedup_lines`, but for those that it empties."""
-    rewritten = _rewritten(documents, _removals(documents, max_edits, min_length, TILE_LINES))
+    removals = _removals(documents, max_edits, min_length, TILE_LINES, edit_percent)
+    rewritten = _rewritten(documents, removals)
     emptied = (F.size("removed") > 0) & (F.size("removed") == F.col("n_worded"))
     shortened = F.col("row").withField("text", F.col("text")).alias("row")
     return rewritten.where(~emptied).select(shortened).select("row.*")
@@ -80,21 +90,24 @@ def _has_word(line: Column) -> Column:
     return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
-def _removals(documents: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
+def _removals(
+    documents: DataFrame, max_edits: int, min_length: int, tile_lines: int, edit_percent: int
+) -> DataFrame:
     """(document, removed) for the documents that lose a line."""
     if not 0 <= max_edits < min_length:
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
+    if not 0 <= edit_percent < 100:
+        raise ValueError("edit_percent must be at least 0 and below 100")
     lines = _lines(documents)
-    suspects = _suspects(lines, max_edits, min_length)
-    links = store(
-        map_tiles(
-            segments.split_crowded(suspects, max_edits, 2 * tile_lines),
-            F.greatest(F.length("line"), F.lit(_LINE_CHARS)),
-            tile_lines * _LINE_CHARS,
-            partial(_verify_tiles, max_edits=max_edits),
-            "src binary, dst binary",
+    if edit_percent:
+        long_from = max(math.ceil(100 * (max_edits + 1) / edit_percent), min_length)
+        # A short line's partner can be up to max_edits longer, and so be a long line itself.
+        short = lines.where(F.length("line") < long_from + max_edits)
+        links = _links(short, max_edits, min_length, tile_lines).unionByName(
+            store(long_lines.links(lines, edit_percent, long_from))
         )
-    )
+    else:
+        links = _links(lines, max_edits, min_length, tile_lines)
     places = store(with_roots(lines.select("place", "node"), links).drop("node"))
     firsts = places.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
     removal = F.expr(
@@ -108,6 +121,20 @@ def _removals(documents: DataFrame, max_edits: int, min_length: int, tile_lines:
     )
 
 
+def _links(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
+    """Stored (src, dst) links that span the classes of lines within ``max_edits``."""
+    suspects = _suspects(lines, max_edits, min_length)
+    return store(
+        map_tiles(
+            segments.split_crowded(suspects, max_edits, 2 * tile_lines),
+            F.greatest(F.length("line"), F.lit(_LINE_CHARS)),
+            tile_lines * _LINE_CHARS,
+            partial(_verify_tiles, max_edits=max_edits),
+            "src binary, dst binary",
+        )
+    )
+
+
 def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """(bucket, indexed, node, line) for each distinct line and segment that it shares with another.
 

@@ -21,6 +21,7 @@ from firmlake.llm.pii import detection
 from firmlake.llm.training import fold
 
 MIX = mixing.Recipe(weights=(3, 1, 2), budget_share=1.5, max_epochs=2)
+LINE_EDIT_PERCENT = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,8 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits."""
-    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    """Every document without the lines that repeat within two edits or 5% of their length."""
+    documents = read_table(spark, data_dir, "documents")
+    return line_dedup.dedup_lines(documents, edit_percent=LINE_EDIT_PERCENT)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

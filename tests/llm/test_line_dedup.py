@@ -1,20 +1,24 @@
 from collections import Counter
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmlake.llm import segments
+import corpus_pipeline
+from firmlake.llm import long_lines, queries, segments
 from firmlake.llm.banded_distance import within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
     CLASHING,
+    DOCUMENTS,
     ODD_TEXTS,
     Writer,
     edit_distance,
     groups,
     with_clashing_columns,
     words_of,
+    write_table,
 )
 from tests.support.tables import assert_same_rows
 
@@ -66,6 +70,44 @@ def test_all_classes_of_lines_are_found(table, max_edits, min_length, tile_lines
     assert_same_rows(found, brute_force(texts, max_edits, min_length))
 
 
+def test_a_long_line_with_one_replaced_word_goes_in_query_and_pipeline(spark, table, tmp_path):
+    words, huge = Writer(1).words(60), " ".join(Writer(2).words(5000))
+    texts = [" ".join(words), " ".join([*words[:30], "replacement", *words[31:]])]
+    texts += [huge, Writer(3).mistyped(huge, 900), LINE, LINE.replace("long", "wide")]
+    documents = spark.read.parquet(write_table(tmp_path, "documents", enumerate(texts), DOCUMENTS))
+    found = queries.deduplicated_lines(spark, str(tmp_path)).where("n_removed > 0")
+    assert_same_rows(found.select("doc_id", "removed"), [(1, [(0, 0, 0)]), (3, [(0, 2, 0)])])
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents, str(tmp_path))
+    assert_same_rows(kept, [(n, texts[n]) for n in (0, 2, 4, 5)])
+
+
+@pytest.mark.parametrize("tile_bytes", [long_lines.TILE_BYTES, 3000])
+def test_all_classes_are_found_when_edits_grow_with_the_length(table, monkeypatch, tile_bytes):
+    # Made-up lines, damaged on purpose by about as many edits as they are allowed.
+    writer, lines = Writer(4), []
+    for length in [*range(56, 66), 79, 80, 81, 99, 100, 140, 200, 333]:
+        line, limit = " ".join(writer.words(length, "fr"))[:length], max(2, length // 20)
+        lines += [line, "#" * limit + line, line + "%" * (limit + 1), line[limit:]]
+        lines += [writer.mistyped(line, limit + more) for more in (-1, 0, 0, 1)]
+    template = "This page of the archive has been served to reader {} by our mirror"
+    lines += [template.format(writer.randrange(10**7)) for _ in range(150)]
+    lines += [f"{writer.randrange(999)} {LINE * 2} {writer.randrange(10**5)}" for _ in range(150)]
+    lines = list(dict.fromkeys(lines))
+    near = set(
+        duckdb.execute(
+            "WITH t AS (SELECT unnest(?) AS line, unnest(?) AS bytes) SELECT a.line, b.line "
+            "FROM t a, t b WHERE levenshtein(a.bytes, b.bytes) "
+            "<= greatest(2, least(length(a.line), length(b.line)) // 20)",
+            [lines, [line.translate(str.maketrans("éèç😀", "EFCS")) for line in lines]],
+        ).fetchall()
+    )
+    classes = groups(lines, lambda *pair: pair in near)
+    firsts = [min(map(lines.index, classes[line])) for line in lines]
+    monkeypatch.setattr(long_lines, "TILE_BYTES", tile_bytes)
+    found = dedup_lines(table(enumerate(lines)), edit_percent=5).select("doc_id", "removed")
+    assert_same_rows(found, [(n, [(0, at, 0)] * (at != n)) for n, at in enumerate(firsts)])
+
+
 def test_lines_from_one_template_are_not_all_compared(table, monkeypatch):
     numbers = Writer(1).sample(range(10**11, 10**12), 3000)
     texts = [f"This page has been served to reader {number} by our mirror" for number in numbers]
