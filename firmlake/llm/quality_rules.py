@@ -1,7 +1,7 @@
 """Rule statistics of documents, two hard rules, and an isolation forest for all other oddities.
 
 Texts are read once, into a narrow table of counts. The forest grows on a bounded sample of that
-table and scores all of it, and every labelled row takes part in choosing the threshold.
+table and scores all of it. Every labelled row takes part in choosing splits and the threshold.
 """
 
 import string
@@ -88,8 +88,9 @@ def apply_rules(
     open_cases = store(
         lookup(measured.where("NOT base_failed").select("doc_id", "ratios"), votes, ["doc_id"])
     ).fillna(0, ["n_good", "n_bad"])
-    anomaly = _anomaly(_grow_forest(open_cases, n_trees, tree_rows))
-    threshold = _calibrated_threshold(open_cases.where("n_good + n_bad > 0"), anomaly)
+    labelled = open_cases.where("n_good + n_bad > 0")
+    anomaly = _anomaly(_grow_forest(open_cases, n_trees, tree_rows, _split_chances(labelled)))
+    threshold = _calibrated_threshold(labelled, anomaly)
     return (
         measured.withColumns({"anomaly": anomaly, "threshold": F.lit(threshold)})
         .withColumn("kept", F.expr("NOT base_failed AND anomaly < threshold"))
@@ -102,22 +103,37 @@ def text_statistics(text: Column) -> Column:
     return per_text(_statistics, ", ".join(f"{name} long" for name in STATISTICS), text)
 
 
-def _grow_forest(rows: DataFrame, n_trees: int, tree_rows: int) -> IsolationForest:
+def _grow_forest(
+    rows: DataFrame, n_trees: int, tree_rows: int, chances: np.ndarray
+) -> IsolationForest:
     sample = rows.orderBy(F.xxhash64("doc_id", "ratios")).limit(n_trees * tree_rows).toArrow()
     points = flattened(sample["ratios"].combine_chunks())[0].reshape(-1, len(_RATIOS))
-    good, bad = (points[sample[votes].to_numpy() > 0] for votes in ("n_good", "n_bad"))
-    return IsolationForest.grow(points, n_trees, tree_rows, _split_chances(good, bad))
+    return IsolationForest.grow(points, n_trees, tree_rows, chances)
 
 
-def _split_chances(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+def _split_chances(labelled: DataFrame) -> np.ndarray:
     """How often to split on each ratio: as often as bad texts leave the range of good ones there.
 
     Otherwise a good text with a harmless rarity, such as a few digits, looks as odd as junk does.
+    Ratios count to four decimals, which keeps their histogram small however many labels there are.
+    Only if the labels lack good or bad texts altogether are all ratios equally likely.
     """
-    if not len(good) or not len(bad):
+    histogram = (
+        labelled.select("n_good", "n_bad", F.posexplode("ratios").alias("ratio", "value"))
+        .groupBy("ratio", F.round("value", 4).alias("value"))
+        .agg(F.expr("count_if(n_good > 0) AS n_good"), F.expr("count_if(n_bad > 0) AS n_bad"))
+    )
+    usual = F.expr("percentile(value, array(0.001, 0.999), n_good) AS usual")
+    good = histogram.where("n_good > 0").groupBy("ratio").agg(usual)
+    shares = (
+        lookup(histogram.where("n_bad > 0"), F.broadcast(good), ["ratio"], "inner")
+        .groupBy("ratio")
+        .agg(F.expr("sum(if(value < usual[0] OR value > usual[1], n_bad, 0)) / sum(n_bad)"))
+        .collect()
+    )
+    if not shares:
         return np.ones(len(_RATIOS))
-    low, high = np.quantile(good, [0.001, 0.999], axis=0)
-    return _LEAST_CHANCE + ((bad < low) | (bad > high)).mean(axis=0)
+    return _LEAST_CHANCE + np.array([share for _, share in sorted(shares)])
 
 
 def _anomaly(forest: IsolationForest) -> Column:

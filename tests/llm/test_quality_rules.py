@@ -48,6 +48,23 @@ def test_the_calibrated_forest_catches_junk_that_the_hard_rules_pass(table):
     assert np.mean([row.kept for row in held_out if not is_good[row.doc_id]]) <= 0.02
 
 
+def test_labels_outside_the_sample_of_the_trees_still_weigh_the_splits(table, monkeypatch):
+    writer = Writer(3)
+    texts = [writer.prose(80) for _ in range(400)]
+    texts.append(texts[0].swapcase())
+    grow, seen = IsolationForest.grow, []
+
+    def watched(points, n_trees, tree_rows, chances):
+        seen.append(chances)
+        return grow(points, n_trees, tree_rows, chances)
+
+    monkeypatch.setattr(IsolationForest, "grow", watched)
+    labels = table([(0, 1), (400, 0)], LABELS)
+    quality_rules.apply_rules(table(enumerate(texts)), labels, n_trees=2, tree_rows=4)
+    only_capitals_differ = [0.02] * 4 + [1.02] + [0.02] * 4
+    assert seen[0] == pytest.approx(only_capitals_differ)
+
+
 def test_an_outlier_that_every_tree_sees_has_the_shortest_paths():
     points = np.vstack([np.random.default_rng(1).standard_normal((500, 3)), [0, 9, 0]])
     scores = IsolationForest.grow(points, 100, len(points), np.ones(3)).anomaly(points)
