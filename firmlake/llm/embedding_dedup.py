@@ -5,6 +5,9 @@ nearest cells, where it is compared exactly with those at home. How many cells i
 from the recall asked for: first on neighbours made up at the very threshold, the hardest case, and
 then on the true neighbours of some vectors, found by brute force among all rows.
 
+Each vector length has an index and a measured recall of its own. The vectors of a rare length
+share one cell instead, so that all their pairs are compared.
+
 A large group of near copies would make that quadratic. Its tight core is a clique, whose members
 are linked by counting and are compared only with vectors from outside it.
 """
@@ -18,7 +21,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from firmlake.llm.cliques import MAX_CLIQUES, NO_CLIQUE, Cliques
 from firmlake.llm.multi_index import MultiIndex
 from firmlake.llm.tables import store
 from firmlake.llm.tiles import least_linked, map_tiles, with_roots
-from firmlake.operators.joins import lookup
+from firmlake.operators.joins import lookup, stack
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,7 @@ MIN_COSINE = 0.95
 _SAMPLE_ROWS_PER_CODE = 8
 _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 512
+_RARE_LENGTH_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -111,17 +114,32 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _located(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> DataFrame:
-    """Add each vector's ``clique``, and as many of its nearest ``cells`` as the recall needs."""
+    """Add each vector's ``cells`` and ``clique``, which are numbered anew for each length."""
+    length = F.size("vector")
+    counts = distinct.groupBy(length.alias("length")).count().collect()
+    most = max((n_rows for _, n_rows in counts), default=0)
+    usual = min((size for size, n_rows in counts if n_rows == most), default=None)
+    indexed = {size: n for size, n in sorted(counts) if size == usual or n > _RARE_LENGTH_ROWS}
+    parts = [
+        _located_by_index(distinct.where(length == size), n_rows, min_cosine, options)
+        for size, n_rows in indexed.items()
+    ]
+    if len(indexed) < len(counts) or not parts:
+        rare = distinct.where(~length.isin(list(indexed)))
+        parts.append(rare.withColumns({"cells": F.lit([0]), "clique": F.lit(NO_CLIQUE)}))
+    return stack(parts)
+
+
+def _located_by_index(
+    distinct: DataFrame, n_rows: int, min_cosine: float, options: IndexOptions
+) -> DataFrame:
+    """Give vectors of one length their ``clique``, and as many ``cells`` as the recall needs."""
     drawn = distinct.orderBy(F.xxhash64("vector")).limit(options.sample_rows).toArrow()
-    if not len(drawn):
-        return distinct.withColumns({"cells": F.lit([0]), "clique": F.lit(NO_CLIQUE)})
-    usual_length = pc.mode(pc.list_value_length(drawn["vector"]))[0]["mode"].as_py()
-    drawn = drawn.filter(pc.equal(pc.list_value_length(drawn["vector"]), usual_length))
-    sample = _directions(drawn["vector"].combine_chunks(), usual_length)
+    sample = _directions(drawn["vector"].combine_chunks())
     cliques = Cliques.find(sample, min_cosine)
     # A clique counts once, or it would draw many codes to one spot and leave the other cells huge.
     spread = np.vstack([sample[cliques.of(sample) == NO_CLIQUE], cliques.centres])
-    n_codes = math.isqrt(distinct.count() // options.cell_size)
+    n_codes = math.isqrt(n_rows // options.cell_size)
     index = MultiIndex.fit(spread, max(1, min(n_codes, len(spread) // _SAMPLE_ROWS_PER_CODE)))
 
     queries = sample[: options.recall_queries]
@@ -171,9 +189,10 @@ def _entries(located: DataFrame) -> DataFrame:
 
 def _links_within_cliques(located: DataFrame) -> DataFrame:
     """(src, dst, n_found): each member, its clique's least node, and the other members' rows."""
-    members = located.where(F.col("clique") != NO_CLIQUE).select("clique", "node", "copies")
-    totals = members.groupBy("clique").agg(F.min("node").alias("dst"), F.sum("copies").alias("n"))
-    return lookup(members, F.broadcast(totals), ["clique"], "inner").selectExpr(
+    key = ["length", "clique"]
+    members = located.where(F.col("clique") != NO_CLIQUE).withColumn("length", F.size("vector"))
+    totals = members.groupBy(key).agg(F.min("node").alias("dst"), F.sum("copies").alias("n"))
+    return lookup(members, F.broadcast(totals), key, "inner").selectExpr(
         "node AS src", "dst", "n - copies AS n_found"
     )
 
@@ -202,11 +221,10 @@ def _with_places(
     distinct: DataFrame, index: MultiIndex, cliques: Cliques, n_visits: int
 ) -> DataFrame:
     def locate(vectors: pa.Array) -> pa.Array:
-        units = _directions(vectors, index.n_dimensions)
+        units = _directions(vectors)
         nearest = index.nearest_cells(units, n_visits)
         cells = lists(nearest.ravel().astype(np.int32), np.arange(0, nearest.size + 1, n_visits))
-        is_whole = pc.list_value_length(vectors).to_numpy() == index.n_dimensions
-        clique = pa.array(np.where(is_whole, cliques.of(units), NO_CLIQUE), pa.int32())
+        clique = pa.array(cliques.of(units), pa.int32())
         return pa.StructArray.from_arrays([cells, clique], ["cells", "clique"])
 
     place = F.arrow_udf(locate, "cells array<int>, clique int")("vector")
@@ -234,15 +252,14 @@ def _count_met(
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(start, _ROWS_AT_ONCE)
-                near = _directions(rows["vector"], queries.shape[1]) @ queries.T >= min_cosine
+                near = _directions(rows["vector"]) @ queries.T >= min_cosine
                 own_groups = _groups(rows["node"].to_numpy(), rows["clique"].to_numpy())
                 near &= own_groups[:, None] != groups
                 visits = rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
                 met = _are_visited(cells[:, 0], visits) | _are_visited(visits[:, 0], cells).T
                 yield pa.record_batch({"n_true": [near.sum()], "n_met": [(near & met).sum()]})
 
-    comparable = located.where(F.size("vector") == queries.shape[1])
-    return comparable.mapInArrow(compare, "n_true long, n_met long").groupBy().sum().first()
+    return located.mapInArrow(compare, "n_true long, n_met long").groupBy().sum().first()
 
 
 def _are_visited(homes: np.ndarray, visits: np.ndarray) -> np.ndarray:
@@ -287,10 +304,9 @@ def _verify_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, min_cosine: float)
     return pa.record_batch({"src": nodes, "dst": nodes[least], "n_found": n_found}).take(told)
 
 
-def _directions(vectors: pa.Array, length: int) -> np.ndarray:
-    """Unit vectors for finding cells. One of another length is cut or padded with zeros."""
-    fitted = pc.list_slice(vectors, 0, length, return_fixed_size_list=True)
-    return _unit_rows(fitted.flatten().fill_null(0).to_numpy().reshape(len(vectors), length))
+def _directions(vectors: pa.Array) -> np.ndarray:
+    """The unit vectors of one or more vectors that are equally long."""
+    return _unit_rows(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

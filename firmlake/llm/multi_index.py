@@ -26,10 +26,6 @@ class MultiIndex:
     def n_cells(self) -> int:
         return len(self.front) * len(self.back)
 
-    @property
-    def n_dimensions(self) -> int:
-        return self.front.shape[1] + self.back.shape[1]
-
     def nearest_cells(self, vectors: np.ndarray, n_visits: int) -> np.ndarray:
         """For each vector, its ``n_visits`` nearest cells in order. The first is its home."""
         return np.vstack([self._traverse(part, n_visits) for part in _in_parts(vectors)])

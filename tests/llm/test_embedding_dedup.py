@@ -43,6 +43,28 @@ def test_links_are_true_nearly_all_found_and_the_same_in_any_tiles(table):
     assert_same_rows(in_small_tiles, found)
 
 
+def test_every_vector_length_keeps_its_links_and_its_own_cliques(table):
+    draw = np.random.default_rng(6)
+    families = []
+    for length, n_pairs in [(8, 800), (48, 600), (64, 100)]:
+        lone = draw.standard_normal((n_pairs, length))
+        dense = lone[0] + 0.02 * draw.standard_normal((40, length))
+        near = lone + 0.28 * draw.standard_normal(lone.shape)
+        if length > 8:
+            # The first components say nothing about which of the longer vectors are near.
+            lone[:, :8], near[:, :8] = 0.1 * draw.standard_normal((2, n_pairs, 8))
+        families.append(np.vstack([lone, near, dense]).astype(np.float32))
+    vectors = [vector for family in families for vector in family.tolist()]
+    embeddings = table(enumerate(vectors), FLOATS)
+    found = sorted(near_duplicates(embeddings, options=IndexOptions(cell_size=2)).collect())
+    assert all(len(vectors[row.vec_id]) == len(vectors[row.component_id]) for row in found)
+    for family, recall in zip(families, [0.97, 0.97, 1]):
+        units = family / np.linalg.norm(family.astype(float), axis=1, keepdims=True)
+        n_true = (units @ units.T >= 0.95).sum(axis=1) - 1
+        n_links = [row.n_links for row in found if len(vectors[row.vec_id]) == family.shape[1]]
+        assert (n_links <= n_true).all() and sum(n_links) >= recall * n_true.sum()
+
+
 def test_cliques_with_fringes_and_neighbours_count_every_link_once(table):
     draw = np.random.default_rng(3)
     centre = draw.standard_normal(24)
