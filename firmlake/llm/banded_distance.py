@@ -1,7 +1,22 @@
 """Edit distance under a small limit, by the diagonal-band bit-vector method (Hyyrö, 2003)."""
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+
+from firmlake.llm.blocks import bounds_of
+
+# Eight bytes hold this many bits wherever in the first byte they start, with room for a carry.
+_WORD_BITS = 56
+_WORD = np.uint64((1 << _WORD_BITS) - 1)
+_WORDS_AT_ONCE = 1 << 13
+_CHARS_AT_ONCE = 1 << 20
+_COLUMNS_AT_ONCE = 16
+_MAX_SYMBOLS = 256
+# Fewer pairs are aligned faster one by one.
+_FEW_PAIRS = 24
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions of code points make them equal.
@@ -38,6 +53,100 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return distance <= limit
 
 
+def pairs_within_edits(texts: Sequence[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """:func:`within_edits` for many pairs side by side, each under its own limit.
+
+    The two rows of ``pairs`` hold positions in ``texts``. The second text is never the shorter.
+    """
+    near = np.zeros(len(limits), bool)
+    widths = np.ceil(np.log2(limits // _WORD_BITS + 1))
+    pending = [np.flatnonzero(widths == width) for width in np.unique(widths)]
+    while pending:
+        chosen = pending.pop()
+        if len(chosen) < _FEW_PAIRS:
+            for at in chosen:
+                near[at] = within_edits(texts[pairs[0, at]], texts[pairs[1, at]], int(limits[at]))
+            continue
+        used, renumbered = np.unique(pairs[:, chosen].ravel(), return_inverse=True)
+        own = [texts[text] for text in used.tolist()]
+        n_words = int(limits[chosen].max()) // _WORD_BITS + 1
+        if len(chosen) * n_words > _WORDS_AT_ONCE or sum(map(len, own)) > _CHARS_AT_ONCE:
+            pending += np.array_split(chosen, 2)
+        else:
+            near[chosen] = _aligned(own, renumbered.reshape(2, -1), limits[chosen], n_words)
+    return near
+
+
+def _aligned(texts: list[str], pairs: np.ndarray, limits: np.ndarray, n_words: int) -> np.ndarray:
+    """The same recurrence on arrays of words, over the ``limit + 1`` diagonals that a path can use.
+
+    Outside a text the band reads its neighbours, which cannot make any path cheaper.
+    """
+    margin = n_words * _WORD_BITS + _COLUMNS_AT_ONCE + 64
+    places, offsets, is_exact = _places_of_symbols("".join(texts), margin)
+    bounds = margin + bounds_of([len(text) for text in texts])
+    columns, ends = bounds[pairs[0]], bounds[pairs[0] + 1]
+    surplus = np.diff(bounds)[pairs[1]] - (ends - columns)
+    spare = limits - surplus
+    above = spare.clip(0) // 2
+    first_bits = _WORD_BITS * np.arange(n_words)[:, None]
+    rows = bounds[pairs[1]] - above + first_bits
+
+    def lowest(n_bits: np.ndarray) -> np.ndarray:
+        return ((1 << (n_bits - first_bits).clip(0, _WORD_BITS)) - 1).astype(np.uint64)
+
+    final_diagonal = lowest(above + surplus + 1) ^ lowest(above + surplus)
+    falls = lowest(above)
+    rises = falls ^ _WORD
+    near, undecided = np.zeros(len(limits), bool), np.arange(len(limits))
+    while len(undecided):
+        for _ in range(_COLUMNS_AT_ONCE):
+            bits = offsets.take(columns) + rows
+            matches = places[bits >> 3] >> (bits & 7).view(np.uint64)
+            sums = (matches & rises) + rises
+            while n_words > 1 and (carries := sums[:-1] >> _WORD_BITS).any():
+                sums &= _WORD
+                sums[1:] += carries
+            free = (sums ^ rises | matches | falls) & _WORD
+            free_below = free >> 1
+            if n_words > 1:
+                free_below[:-1] |= (free[1:] & 1) << _WORD_BITS - 1
+            rises_across = falls | ~(free | rises)
+            rises = (rises & free | ~(free_below | rises_across)) & _WORD
+            falls = free_below & rises_across
+            spare -= ~(free & final_diagonal).any(axis=0) & (columns < ends)
+            columns += 1
+            rows += 1
+        near[undecided] = spare >= 0
+        going = np.flatnonzero((spare >= 0) & (columns < ends))
+        state = undecided, spare, columns, ends, rows, rises, falls, final_diagonal
+        undecided, spare, columns, ends, rows, rises, falls, final_diagonal = (
+            values.take(going, axis=-1) for values in state
+        )
+    if not is_exact:
+        for at in np.flatnonzero(near):
+            near[at] = within_edits(texts[pairs[0, at]], texts[pairs[1, at]], int(limits[at]))
+    return near
+
+
+def _places_of_symbols(text: str, margin: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """A bit vector of each symbol's places in the padded text, readable as a word from any byte.
+
+    With it come the bit at which each character's vector starts, and whether every character has
+    a symbol of its own. If not, distances come out too low, and can only rule pairs out.
+    """
+    codes = np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), (margin, margin + 8))
+    n_bytes = len(codes) // 8
+    codes = codes[: 8 * n_bytes].astype(np.int64)
+    ranks = np.cumsum(np.bincount(codes) > 0)
+    offsets = ((ranks - 1) % _MAX_SYMBOLS * n_bytes).take(codes)
+    vectors = np.zeros(min(ranks[-1], _MAX_SYMBOLS) * n_bytes + 8, np.uint8)
+    for bit in range(8):
+        vectors[offsets[bit::8] + np.arange(n_bytes)] |= 1 << bit
+    words = np.ndarray(len(vectors) - 7, "<u8", vectors, strides=1)
+    return words, 8 * offsets, bool(ranks[-1] <= _MAX_SYMBOLS)
+
+
 def _without_common_ends(first: str, second: str) -> tuple[str, str]:
     for _ in range(2):
         shared = len(commonprefix((first, second)))

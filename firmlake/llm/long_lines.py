@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.banded_distance import within_edits
+from firmlake.llm.banded_distance import pairs_within_edits
 from firmlake.llm.blocks import bounds_of, owners_of, ranges, runs
 from firmlake.llm.tables import store
-from firmlake.llm.tiles import map_tiles
+from firmlake.llm.tiles import least_linked, map_tiles
 
 TILE_BYTES = 48 << 20
 _BLOCK_CHARS = 1 << 16
 # The lines that share a commoner segment are not expanded into pairs.
 _CROWD = 64
 _PAIRS_AT_ONCE = 4096
+_GLANCE = 8
 _SIEVE_BITS = 24
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,6 +59,7 @@ def _join_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, edit_percent: int) ->
     for start, stop in pairwise(bounds.tolist()):
         tile = _Tile(tiles.slice(start, stop - start), edit_percent)
         tile.join(np.arange(stop - start), tile.lines)
+        tile.verify_waiting()
         classes[start:stop] = start + tile.classes
     linked = np.flatnonzero(classes != np.arange(len(tiles)))
     nodes = tiles["node"]
@@ -73,7 +75,8 @@ class _Tile:
         self.lengths = _lengths(self.lines)
         self.limits = self.lengths * edit_percent // 100
         self.classes = np.arange(len(rows))
-        self._members: dict[int, list[int]] = {}
+        self._waiting: list[np.ndarray] = []
+        self._n_waiting = 0
         self._bigrams = np.zeros((len(rows), 256), np.uint8)
         self._counted = np.zeros(len(rows), bool)
 
@@ -90,7 +93,7 @@ class _Tile:
         index = _SegmentIndex([texts[host] for host in hosts], limits[hosts] + 1, size)
         crowded, in_crowds = np.diff(index.bounds) > _CROWD, []
         for guests, places, keys in index.hits(texts):
-            in_crowds.append(np.unique((keys * len(group) + guests)[crowded[keys]]))
+            in_crowds.append(_distinct((keys * len(group) + guests)[crowded[keys]]))
             paired = ~crowded[keys] & self.probing[group[guests]]
             guests, places, keys = guests[paired], places[paired], keys[paired]
             hit, segment = ranges(index.bounds[keys], index.bounds[keys + 1])
@@ -98,52 +101,92 @@ class _Tile:
             shift, surplus = places[hit] - index.starts[segment], lengths[guest] - lengths[host]
             fits = (surplus >= 0) & (abs(shift) + abs(surplus - shift) <= limits[host])
             fits &= self.classes[group[host]] != self.classes[group[guest]]
-            host, guest = np.divmod(np.unique((host * len(group) + guest)[fits]), len(group))
+            host, guest = np.divmod(_distinct((host * len(group) + guest)[fits]), len(group))
             self._compare(group[host], group[guest])
         keys, members = np.divmod(np.sort(np.concatenate(in_crowds)), len(group))
-        crowds = np.split(members, np.flatnonzero(np.diff(keys)) + 1)
-        for crowd in {crowd.tobytes(): crowd for crowd in crowds}.values():
-            if np.diff(self.classes[group[crowd]]).any():
-                self._join_crowd(group[crowd], [texts[member] for member in crowd])
-
-    def _join_crowd(self, group: np.ndarray, texts: list[str]) -> None:
-        """Lines that are mostly one template are joined anew on what lies between its ends."""
-        shortest = min(map(len, texts))
-        front = len(commonprefix(texts))
-        back = min(len(commonprefix([text[::-1] for text in texts])), shortest - front)
-        if 2 * (front + back) >= shortest:
-            self.join(group, [text[front : len(text) - back] for text in texts])
-        else:
-            self._compare_all(group)
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        crowds, templates = {}, set()
+        for key, crowd in zip(keys[firsts].tolist(), np.split(members, firsts[1:])):
+            if crowd.tobytes() in templates or not np.diff(self.classes[group[crowd]]).any():
+                continue
+            if cores := _cores(texts, crowd):
+                templates.add(crowd.tobytes())
+                self.join(group[crowd], cores)
+            else:
+                crowds[key] = group[crowd][self.probing[group[crowd]]]
+        keys = np.fromiter(crowds, np.int64)
+        crowd, segment = ranges(index.bounds[keys], index.bounds[keys + 1])
+        self._compare_crowds(group[hosts[index.owners[segment]]], crowd, list(crowds.values()))
+
+    def _compare_crowds(self, hosts: np.ndarray, own: np.ndarray, crowds: list[np.ndarray]) -> None:
+        """Compare the ``hosts`` with their ``own`` crowds: each pair once, however many it shares.
+
+        A crowd remembers who is outside its largest class, which is all that this class must meet.
+        """
+        hosts, own = np.divmod(_distinct(hosts * len(crowds) + own), max(len(crowds), 1))
+        firsts = np.flatnonzero(np.diff(hosts, prepend=-1))
+        insiders, outsiders = np.zeros(len(crowds), np.int64), list(crowds)
+        for host, numbers in zip(hosts[firsts].tolist(), np.split(own, firsts[1:])):
+            inside = (self.classes[insiders[numbers]] == self.classes[host]).tolist()
+            met = [(outsiders if known else crowds)[n] for n, known in zip(numbers, inside)]
+            guests = np.concatenate(met)
+            apart = self.classes.take(guests) != self.classes[host]
+            if 4 * np.count_nonzero(apart) < 3 * len(guests):
+                for number, members in zip(numbers, met):
+                    others = members[self.classes.take(members) != self.classes[host]]
+                    if len(others) < len(outsiders[number]):
+                        insiders[number], outsiders[number] = host, others
+            self._compare_with(host, _distinct(guests[apart].astype(np.int32)))
 
     def _compare_all(self, group: np.ndarray) -> None:
-        probing = group[self.probing[group]]
-        for host in group[self.indexed[group]]:
-            surplus = self.lengths[probing] - self.lengths[host]
-            within_reach = (surplus >= 0) & (surplus <= self.limits[host])
-            guests = probing[within_reach & (self.classes[probing] != self.classes[host])]
-            self._compare(np.full_like(guests, host), guests)
+        hosts = group[self.indexed[group]]
+        self._compare_crowds(hosts, np.zeros_like(hosts), [group[self.probing[group]]])
+
+    def _compare_with(self, host: int, guests: np.ndarray) -> None:
+        surplus = self.lengths[guests] - self.lengths[host]
+        guests = guests[(surplus >= 0) & (surplus <= self.limits[host])]
+        self._compare(np.full_like(guests, host), guests)
 
     def _compare(self, hosts: np.ndarray, guests: np.ndarray) -> None:
-        """One edit adds at most two bigrams, which rules out most pairs without aligning them."""
+        """One edit changes at most four bigram counts, which rules out pairs without aligning."""
         for start in range(0, len(hosts), _PAIRS_AT_ONCE):
             pairs = np.stack([side[start : start + _PAIRS_AT_ONCE] for side in (hosts, guests)])
-            if len(fresh := np.unique(pairs[~self._counted[pairs]])):
+            if len(fresh := _distinct(pairs[~self._counted[pairs]])):
                 self._bigrams[fresh] = _bigram_counts([self.lines[line] for line in fresh])
                 self._counted[fresh] = True
             before, after = self._bigrams[pairs]
-            added = (np.maximum(before, after) - before).sum(axis=1, dtype=np.uint16)
-            for pair in pairs.T[added <= 2 * self.limits[pairs[0]]].tolist():
-                self._verify(*pair)
-
-    def _verify(self, host: int, guest: int) -> None:
-        names = int(self.classes[host]), int(self.classes[guest])
-        limit = int(self.limits[host])
-        if names[0] != names[1] and within_edits(self.lines[host], self.lines[guest], limit):
-            fewer, more = sorted((self._members.pop(name, [name]) for name in names), key=len)
-            self.classes[fewer] = more[0]
-            more += fewer
-            self._members[more[0]] = more
+            changed = np.minimum(after - before, before - after).sum(axis=1, dtype=np.uint16)
+            self._waiting.append(pairs[:, changed <= 4 * self.limits[pairs[0]]])
+            self._n_waiting += self._waiting[-1].shape[1]
+            if self._n_waiting >= _PAIRS_AT_ONCE:
+                self.verify_waiting()
+
+    def verify_waiting(self) -> None:
+        """Align the pairs gathered so far, and merge the classes of those that are near."""
+        if self._n_waiting:
+            pairs = np.concatenate(self._waiting, axis=1)
+            near = pairs_within_edits(self.lines, pairs, self.limits[pairs[0]])
+            if near.any():
+                merged = least_linked(len(self.lines), *self.classes[pairs[:, near]])
+                self.classes = merged[self.classes]
+        self._waiting, self._n_waiting = [], 0
+
+
+def _cores(texts: list[str], crowd: np.ndarray) -> list[str]:
+    """What lies between the common ends of texts that are mostly one template; else nothing."""
+    for members in crowd[:_GLANCE], crowd:
+        own = [texts[member] for member in members]
+        shortest = min(map(len, own))
+        front = len(commonprefix(own))
+        back = min(len(commonprefix([text[::-1] for text in own])), shortest - front)
+        if 2 * (front + back) < max(shortest, 1):
+            return []
+    return [text[front : len(text) - back] for text in own]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 class _SegmentIndex:
@@ -203,11 +246,11 @@ def _hashes(codes: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndar
 
 
 def _bigram_counts(texts: list[str]) -> np.ndarray:
-    """Each text's bigrams, counted in 256 bins. Counts stop at 255, which only hides gaps."""
+    """Each text's bigrams, counted in 256 bins. Counts wrap at 256, which only hides gaps."""
     counts = np.empty((len(texts), 256), np.uint8)
     for run, codes, bounds in _blocks(texts):
         owners = owners_of(bounds)
         bins = owners << 8 | (_hashes(codes, slice(len(codes)), 2) >> 56).view(np.int64)
         seen = np.bincount(bins[:-1][np.diff(owners) == 0], minlength=len(bounds) - 1 << 8)
-        counts[run] = seen.reshape(-1, 256).clip(max=255)
+        counts[run] = seen.reshape(-1, 256) & 255
     return counts

@@ -1,13 +1,15 @@
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
 from firmlake.llm import long_lines, queries, segments
-from firmlake.llm.banded_distance import within_edits
+from firmlake.llm.banded_distance import pairs_within_edits, within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
     CLASHING,
@@ -31,6 +33,43 @@ def test_the_band_agrees_with_the_full_table(first, second, limit):
     assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
 
 
+@pytest.mark.parametrize("n_letters", [3, 900])
+def test_pairs_side_by_side_agree_with_single_pairs(n_letters):
+    # Made-up texts, damaged on purpose by about as many edits as they are allowed.
+    writer, texts, limits = Writer(n_letters), [], []
+    letters = [chr(0x4E00 + number) for number in range(n_letters)]
+    for length in [5, 40, 300, 700] * 150:
+        text, n_edits = "".join(writer.choices(letters, k=length)), writer.randint(0, length // 3)
+        texts += sorted([text, writer.mistyped(text, n_edits)], key=len)
+        limits.append(int(n_edits * writer.uniform(0.75, 1.05)))
+    expected = list(map(within_edits, texts[::2], texts[1::2], limits))
+    pairs = np.arange(len(texts)).reshape(-1, 2).T
+    assert pairs_within_edits(texts, pairs, np.array(limits)).tolist() == expected
+    assert 100 < sum(expected) < 500
+
+
+def test_variants_that_share_many_segments_are_not_compared_again_for_each(monkeypatch):
+    # Made-up variants of one line, damaged on purpose so that only some of them are near.
+    writer = Writer(5)
+    original = " ".join(writer.words(60))
+    lines = [writer.mistyped(original, writer.randint(4, 24)) for _ in range(200)]
+    compare, compared = long_lines._Tile._compare, Counter()
+
+    def watched(tile, hosts, guests):
+        compared.update(zip(hosts.tolist(), guests.tolist()))
+        assert all(compared[pair] <= 2 for pair in zip(hosts.tolist(), guests.tolist()))
+        compare(tile, hosts, guests)
+
+    monkeypatch.setattr(long_lines._Tile, "_compare", watched)
+    sides = dict.fromkeys(["indexed", "probing"], [True] * len(lines))
+    tile = pa.record_batch({"node": lines, "line": lines, **sides})
+    links = long_lines._join_tiles(tile, np.array([0, len(lines)]), 5).to_pydict()
+    linked = set(zip(links["src"], links["dst"]))
+    expected = groups(lines, lambda *pair: within_edits(*pair, min(map(len, pair)) // 20))
+    assert groups(lines, lambda *pair: pair in linked) == expected
+    assert 20 < len(linked) < 180
+
+
 def brute_force(texts, max_edits, min_length):
     def are_linked(first, second):
         if min(len(first), len(second)) < min_length or abs(len(first) - len(second)) > max_edits:
