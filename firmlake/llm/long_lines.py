@@ -1,9 +1,9 @@
 """The segment join for lines whose allowance of edits is a share of their length.
 
 A line that allows ``k`` edits is indexed by ``k + 1`` disjoint segments, one of which a near copy
-holds untouched. With many edits that segment can lie almost anywhere, so every position must be
-probed. These probes are too many to shuffle. The lines travel instead, to tiles of about their own
-length, where the join runs on arrays and finds every link.
+holds untouched. :mod:`anchors` finds the pairs that share one, and only their texts are fetched and
+verified. Lines that share a segment with many others would make too many pairs. They travel instead
+to tiles of about their own length, where the join runs on arrays and skips what is linked already.
 """
 
 import math
@@ -17,41 +17,101 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.llm import anchors
 from firmlake.llm.banded_distance import pairs_within_edits
 from firmlake.llm.blocks import bounds_of, owners_of, ranges, runs
+from firmlake.llm.substrings import coded_blocks, distinct, hashes_at, lengths_of
 from firmlake.llm.tables import store
 from firmlake.llm.tiles import least_linked, map_tiles
+from firmlake.operators.joins import lookup, sieved
+from firmlake.session import overriding
 
 TILE_BYTES = 48 << 20
-_BLOCK_CHARS = 1 << 16
+_LINKS = "src binary, dst binary"
+_FOR_DISTINCT_TEXT = {
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 # The lines that share a commoner segment are not expanded into pairs.
 _CROWD = 64
 _PAIRS_AT_ONCE = 4096
 _GLANCE = 8
 _SIEVE_BITS = 24
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def links(lines: DataFrame, edit_percent: int, min_length: int) -> DataFrame:
     """(src, dst): links that span the classes of the ``line``s, each named by its MD5 digest.
 
     Two lines of ``min_length`` are linked within ``edit_percent`` of the shorter one's length.
+    ``lines`` comes from :func:`numbered`.
     """
+    lines = lines.where(F.col("length") >= min_length).select("id", "length", "line")
+    found = store(anchors.candidates(lines, edit_percent).distinct())
+    wanted = store(
+        found.selectExpr("explode(array_compact(array(host, guest))) AS id", "guest")
+        .groupBy("id")
+        .agg(F.max(F.isnull("guest")).alias("crowded"))
+    )
+    spread = F.xxhash64("id").alias("spread")
+    likely = sieved(lines.select("*", spread), wanted.select(spread), "spread").drop("spread")
+    suspects = store(lookup(likely, wanted, ["id"], "inner"))
+    in_crowds = _links_in_crowds(suspects.where("crowded"), edit_percent, min_length)
+    return in_crowds.unionByName(_links_of_pairs(found.dropna(), suspects, edit_percent))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Stored (id, length, line) for each distinct ``line``, and its digest if it is ``copied``."""
+    columns = "monotonically_increasing_id() AS id", "bigint(length(line)) AS length", "line"
+    copied = "if(count > 1, unhex(md5(line)), NULL) AS copied"
+    with overriding(lines.sparkSession, _FOR_DISTINCT_TEXT):
+        return store(lines.groupBy("line").count().selectExpr(*columns, copied))
+
+
+def _links_of_pairs(pairs: DataFrame, lines: DataFrame, edit_percent: int) -> DataFrame:
+    """Verify the (host, guest) that the tiles do not cover. Only those are given their texts."""
+
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        for side in "host", "guest":
+            named = (f"{name} AS {side}_{name}" for name in columns)
+            rows = lookup(rows, lines.selectExpr(f"id AS {side}", *named), [side], "inner")
+        return rows
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["host_line"].to_pylist() + batch["guest_line"].to_pylist()
+            numbers, limits = np.arange(len(texts)).reshape(2, -1), batch["allowed"].to_numpy()
+            # Texts that lose equally long ends are no further apart, and strangers part early.
+            cuts = np.tile((lengths_of(texts[: len(batch)]) - 2 * limits - 4).clip(0), 2).tolist()
+            starts = [text[: len(text) - cut] for text, cut in zip(texts, cuts)]
+            near = pairs_within_edits(starts, numbers, limits)
+            near[near] = pairs_within_edits(texts, numbers[:, near], limits[near])
+            yield batch.select(["src", "dst"]).filter(near)
+
+    open_pairs = (
+        with_both(pairs, "length", "crowded")
+        .withColumn("allowed", F.expr(f"host_length * {edit_percent} DIV 100"))
+        .where("NOT (host_crowded AND guest_crowded)")
+        .where("guest_length - host_length BETWEEN int(guest < host) AND allowed")
+        .repartition("host", "guest")
+    )
+    nodes = "unhex(md5(host_line)) AS src", "unhex(md5(guest_line)) AS dst"
+    texts = with_both(open_pairs, "line").selectExpr(*nodes, "allowed", "host_line", "guest_line")
+    return texts.mapInArrow(verify, _LINKS)
 
+
+def _links_in_crowds(lines: DataFrame, edit_percent: int, min_length: int) -> DataFrame:
     def band(length: Column) -> Column:
         return F.floor(F.ln(length) / math.log1p(edit_percent / 100))
 
-    length = F.length("line").cast("long")
+    length = F.col("length")
     shortest_sought = F.greatest(F.ceil(length * 100 / (100 + edit_percent)), F.lit(min_length))
     entries = (
-        store(lines.where(length >= min_length).select("line").distinct())
-        .withColumns({"node": F.unhex(F.md5("line")), "home": band(length)})
+        lines.withColumns({"node": F.unhex(F.md5("line")), "home": band(length)})
         .withColumn("bucket", F.explode(F.sequence(band(shortest_sought), "home")))
         .selectExpr("bucket", "bucket = home AS indexed", "node", "line")
     )
     work = partial(_join_tiles, edit_percent=edit_percent)
-    weight = F.octet_length("line")
-    return map_tiles(entries, weight, TILE_BYTES, work, "src binary, dst binary")
+    return map_tiles(entries, F.octet_length("line"), TILE_BYTES, work, _LINKS)
 
 
 def _join_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, edit_percent: int) -> pa.RecordBatch:
@@ -72,7 +132,7 @@ class _Tile:
     def __init__(self, rows: pa.RecordBatch, edit_percent: int) -> None:
         self.lines = rows["line"].to_pylist()
         self.indexed, self.probing = (np.asarray(rows[side]) for side in ("indexed", "probing"))
-        self.lengths = _lengths(self.lines)
+        self.lengths = lengths_of(self.lines)
         self.limits = self.lengths * edit_percent // 100
         self.classes = np.arange(len(rows))
         self._waiting: list[np.ndarray] = []
@@ -85,7 +145,7 @@ class _Tile:
         hosts = np.flatnonzero(self.indexed[group])
         if not len(hosts) or len(group) < 2:
             return
-        lengths, limits = _lengths(texts), self.limits[group]
+        lengths, limits = lengths_of(texts), self.limits[group]
         size = int((lengths // (limits + 1))[hosts].min())
         if not size:
             self._compare_all(group)
@@ -93,7 +153,7 @@ class _Tile:
         index = _SegmentIndex([texts[host] for host in hosts], limits[hosts] + 1, size)
         crowded, in_crowds = np.diff(index.bounds) > _CROWD, []
         for guests, places, keys in index.hits(texts):
-            in_crowds.append(_distinct((keys * len(group) + guests)[crowded[keys]]))
+            in_crowds.append(distinct((keys * len(group) + guests)[crowded[keys]]))
             paired = ~crowded[keys] & self.probing[group[guests]]
             guests, places, keys = guests[paired], places[paired], keys[paired]
             hit, segment = ranges(index.bounds[keys], index.bounds[keys + 1])
@@ -101,7 +161,7 @@ class _Tile:
             shift, surplus = places[hit] - index.starts[segment], lengths[guest] - lengths[host]
             fits = (surplus >= 0) & (abs(shift) + abs(surplus - shift) <= limits[host])
             fits &= self.classes[group[host]] != self.classes[group[guest]]
-            host, guest = np.divmod(_distinct((host * len(group) + guest)[fits]), len(group))
+            host, guest = np.divmod(distinct((host * len(group) + guest)[fits]), len(group))
             self._compare(group[host], group[guest])
         keys, members = np.divmod(np.sort(np.concatenate(in_crowds)), len(group))
         firsts = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -123,7 +183,7 @@ class _Tile:
 
         A crowd remembers who is outside its largest class, which is all that this class must meet.
         """
-        hosts, own = np.divmod(_distinct(hosts * len(crowds) + own), max(len(crowds), 1))
+        hosts, own = np.divmod(distinct(hosts * len(crowds) + own), max(len(crowds), 1))
         firsts = np.flatnonzero(np.diff(hosts, prepend=-1))
         insiders, outsiders = np.zeros(len(crowds), np.int64), list(crowds)
         for host, numbers in zip(hosts[firsts].tolist(), np.split(own, firsts[1:])):
@@ -136,7 +196,7 @@ class _Tile:
                     others = members[self.classes.take(members) != self.classes[host]]
                     if len(others) < len(outsiders[number]):
                         insiders[number], outsiders[number] = host, others
-            self._compare_with(host, _distinct(guests[apart].astype(np.int32)))
+            self._compare_with(host, distinct(guests[apart].astype(np.int32)))
 
     def _compare_all(self, group: np.ndarray) -> None:
         hosts = group[self.indexed[group]]
@@ -151,7 +211,7 @@ class _Tile:
         """One edit changes at most four bigram counts, which rules out pairs without aligning."""
         for start in range(0, len(hosts), _PAIRS_AT_ONCE):
             pairs = np.stack([side[start : start + _PAIRS_AT_ONCE] for side in (hosts, guests)])
-            if len(fresh := _distinct(pairs[~self._counted[pairs]])):
+            if len(fresh := distinct(pairs[~self._counted[pairs]])):
                 self._bigrams[fresh] = _bigram_counts([self.lines[line] for line in fresh])
                 self._counted[fresh] = True
             before, after = self._bigrams[pairs]
@@ -184,21 +244,16 @@ def _cores(texts: list[str], crowd: np.ndarray) -> list[str]:
     return [text[front : len(text) - back] for text in own]
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
-
-
 class _SegmentIndex:
     """Evenly spaced segments of one ``size``. Those of each of the ``keys`` lie in ``bounds``."""
 
     def __init__(self, texts: list[str], n_segments: np.ndarray, size: int) -> None:
         owners, parts = ranges(np.zeros_like(n_segments), n_segments)
-        starts = parts * _lengths(texts)[owners] // n_segments[owners]
+        starts = parts * lengths_of(texts)[owners] // n_segments[owners]
         firsts, keys = bounds_of(n_segments), np.empty(len(owners), np.uint64)
-        for run, codes, bounds in _blocks(texts):
+        for run, codes, bounds in coded_blocks(texts):
             own = slice(firsts[run.start], firsts[run.stop])
-            keys[own] = _hashes(codes, bounds[owners[own] - run.start] + starts[own], size)
+            keys[own] = hashes_at(codes, bounds[owners[own] - run.start] + starts[own], size)
         order = np.argsort(keys)
         self.size, self.owners, self.starts = size, owners[order], starts[order]
         self.keys, counts = np.unique(keys, return_counts=True)
@@ -209,8 +264,8 @@ class _SegmentIndex:
 
     def hits(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Block by block, for each substring that has a key: its text, its start and that key."""
-        for run, codes, bounds in _blocks(texts):
-            hashes = _hashes(codes, slice(len(codes)), self.size)
+        for run, codes, bounds in coded_blocks(texts):
+            hashes = hashes_at(codes, slice(len(codes)), self.size)
             places = np.flatnonzero(self._sieve.take((hashes >> self._shift).view(np.int64)))
             places = places[np.argsort(hashes[places])]
             keys = np.searchsorted(self.keys, hashes[places]).clip(max=len(self.keys) - 1)
@@ -219,38 +274,12 @@ class _SegmentIndex:
             yield run.start + owners, places[found] - bounds[owners], keys[found]
 
 
-def _lengths(texts: list[str]) -> np.ndarray:
-    return np.fromiter(map(len, texts), np.int64, len(texts))
-
-
-def _blocks(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Runs of whole texts, with the low byte of each code point and the bounds of each text.
-
-    Code points that share that byte only add candidates, which are verified on the lines.
-    """
-    lengths = _lengths(texts)
-    for run in runs(lengths + 16, _BLOCK_CHARS):
-        codes = np.frombuffer("".join(texts[run]).encode("utf-32-le"), "<u4")
-        yield run, codes.astype(np.uint8), bounds_of(lengths[run])
-
-
-def _hashes(codes: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each start, which are read eight at a time."""
-    padded = np.concatenate([codes, np.zeros(size + 8, np.uint8)])
-    eights = np.ndarray(len(codes) + size, "<u8", padded, strides=1)
-    hashes = np.uint64(0)
-    for offset in range(0, size, 8):
-        wanted = np.uint64((1 << 8 * min(size - offset, 8)) - 1)
-        hashes = (hashes + (eights[offset:][starts] & wanted)) * _MIXER
-    return hashes
-
-
 def _bigram_counts(texts: list[str]) -> np.ndarray:
     """Each text's bigrams, counted in 256 bins. Counts wrap at 256, which only hides gaps."""
     counts = np.empty((len(texts), 256), np.uint8)
-    for run, codes, bounds in _blocks(texts):
+    for run, codes, bounds in coded_blocks(texts):
         owners = owners_of(bounds)
-        bins = owners << 8 | (_hashes(codes, slice(len(codes)), 2) >> 56).view(np.int64)
+        bins = owners << 8 | (hashes_at(codes, slice(len(codes)), 2) >> 56).view(np.int64)
         seen = np.bincount(bins[:-1][np.diff(owners) == 0], minlength=len(bounds) - 1 << 8)
         counts[run] = seen.reshape(-1, 256) & 255
     return counts

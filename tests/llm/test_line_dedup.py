@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from firmlake.llm import long_lines, queries, segments
+from firmlake.llm import anchors, long_lines, queries, segments
 from firmlake.llm.banded_distance import pairs_within_edits, within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
@@ -147,6 +147,34 @@ def test_all_classes_are_found_when_edits_grow_with_the_length(table, monkeypatc
     assert_same_rows(found, [(n, [(0, at, 0)] * (at != n)) for n, at in enumerate(firsts)])
 
 
+@pytest.mark.parametrize("edit_percent", [5, 14])
+def test_lone_copies_are_linked_up_to_their_limit_and_need_no_tile(table, monkeypatch, edit_percent):
+    # Made-up lines, each with a copy that has its allowed edits, or one more, evenly spread.
+    writer, lines, expected = Writer(6), [], []
+    for length in [*range(60, 420), *range(420, 1500, 7)]:
+        line = " ".join(writer.words(length, writer.choice(["de", "el"])))[:length]
+        limit, too_far, inserting = length * edit_percent // 100, length % 7 == 3, length % 3 == 0
+        copy, phase = list(line), writer.random()
+        for edit in range(limit + too_far):
+            at = int((edit + phase) * length / (limit + 1))
+            copy[at] = "#" + copy[at] * inserting
+        expected += [(len(lines) + 1, [(0, len(lines), 0)])] * (not too_far)
+        lines += [line, "".join(copy)]
+    map_tiles, tiled = long_lines.map_tiles, set()
+
+    def watched(entries, *arguments):
+        tiled.update(row.line for row in entries.collect())
+        return map_tiles(entries, *arguments)
+
+    monkeypatch.setattr(long_lines, "map_tiles", watched)
+    monkeypatch.setattr(anchors, "_PASS_CHARS", 100_000)
+    monkeypatch.setattr(anchors, "_PART_CHARS", 30_000)
+    found = dedup_lines(table(enumerate(lines)), edit_percent=edit_percent).where("n_removed > 0")
+    assert_same_rows(found.select("doc_id", "removed"), expected)
+    # Segments of a few letters, as with many edits, are shared by chance.
+    assert edit_percent > 5 or not tiled
+
+
 def test_lines_from_one_template_are_not_all_compared(table, monkeypatch):
     numbers = Writer(1).sample(range(10**11, 10**12), 3000)
     texts = [f"This page has been served to reader {number} by our mirror" for number in numbers]

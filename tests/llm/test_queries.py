@@ -76,6 +76,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [writer.junk(80) if n % 4 == 0 else f"{writer.prose(80)}\n{footer}" for n in range(200)]
     long_line = writer.prose(3000).replace("\n", " ")
     texts += [texts[5], long_line, f"{long_line} Anding.", f"{writer.prose(80)}\n{footer}.."]
+    texts.append(f"{long_line} Anding.".replace(". ", ".\n", 100))
     rows = [
         (doc_id, text, None, ["a", "b", None][n % 3], 0)
         for n, (doc_id, text) in enumerate(with_odd_rows(texts))
@@ -91,10 +92,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         outputs.append(docs.collect())
     good, shortened, distinct, mixed = (Counter(row.doc_id for row in rows) for rows in outputs[:4])
 
-    assert [n for n in range(204) if not good[n]] == list(range(0, 200, 4))
-    assert [n for n in range(4, 204) if good[n] != shortened[n]] == [200]
+    assert [n for n in range(205) if not good[n]] == list(range(0, 200, 4))
+    assert [n for n in range(4, 205) if good[n] != shortened[n]] == [200, 202]
     assert sum(footer in (row.text or "") for row in outputs[1]) == 1
     assert all(row.n_chars == len(row.text) for row in outputs[1] if row.text)
-    assert [n for n in range(3, 204) if shortened[n] != distinct[n]] == [3, 202]
+    assert [n for n in range(3, 205) if shortened[n] != distinct[n]] == [3, 204]
     assert mixed <= distinct + distinct and mixed.total() > distinct.total()
     assert Counter(piece.doc_id for piece in outputs[4] if piece.start == 0) == mixed
