@@ -55,6 +55,38 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def bounds_of_equal(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbours that agree in all ``columns``."""
+    changes = np.zeros(len(columns[0]) + 1, bool)
+    changes[[0, -1]] = True
+    for values in columns:
+        changes[1:-1] |= values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
+def sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit ``hashes`` in ascending order, and where each stood. Equal ones keep their order.
+
+    A plain sort of their leading bits, with the positions in the others, is several times faster
+    than ``np.argsort``. It leaves few hashes out of order, which a merge sort quickly puts right.
+    """
+    if not len(hashes):
+        return hashes, np.empty(0, np.int64)
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = (hashes - hashes.min()).view(np.uint64)
+    keys <<= 64 - max(int(keys.max()).bit_length(), 1)
+    keys &= ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    mended = np.argsort(hashes, kind="stable")
+    return hashes.take(mended), order.take(mended)
+
+
 def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all integers of all the half-open ranges: the number of the range, and the integer."""
     bounds = bounds_of(stops - starts)

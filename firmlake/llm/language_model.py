@@ -7,6 +7,9 @@ into scores. The model is never collected or broadcast, and it grows with the co
 One Spark row per n-gram would shuffle many times the corpus. So documents are kept in blocks of a
 few megabytes, and a row of the exploded table packs all distinct n-grams that a block has in one
 hash partition. Even the commonest word then counts only once per block in any shuffle.
+
+Texts are split and hashed once. A block keeps the sorted hashes of its distinct words, and each
+word as its rank among them.
 """
 
 import math
@@ -18,9 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.blocks import binaries, lists, raw_bytes, sums_by_run, text_runs
+from firmlake.llm.blocks import (
+    binaries,
+    bounds_of,
+    bounds_of_equal,
+    lists,
+    owners_of,
+    raw_bytes,
+    sorted_with_order,
+    sums_by_run,
+    text_runs,
+)
 from firmlake.llm.tables import ids_and_texts, shuffle_partitions, sparing_disk
-from firmlake.llm.words import Words, ngram_hashes
+from firmlake.llm.words import Words, chain
 from firmlake.operators.joins import stack
 from firmlake.session import overriding
 from firmlake.storage.scratch import Snapshot, materialize
@@ -33,6 +46,9 @@ BLOCKS_PER_LANE = 1 << 20
 # The shuffles hold several times the corpus, so their tasks are counted from its words.
 WORDS_PER_TASK = 1 << 23
 _WORDS_PER_BUCKET = 1 << 19
+# Hashing is several times faster in pieces that fit the processor's cache.
+_BYTES_AT_ONCE = 1 << 17
+_WORDS_AT_ONCE = 1 << 14
 # Parquet's defaults expect thousands of rows in the memory that a few blocks take.
 _FOR_HUGE_ROWS = {
     "parquet.block.size": str(16 << 20),
@@ -80,21 +96,73 @@ def score_documents(
 
 
 def _in_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """(doc_ids, sizes, vocabulary, ranks, n_words, block); ``sizes`` count each text's words."""
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_runs(batch["text"], block_bytes):
                 ids, texts = batch[run].columns
-                whole = np.array([0, len(ids)])
-                n_words = Words(texts).bounds[-1:]
+                sizes, hashes = map(np.concatenate, zip(*_hashed_words(texts)))
+                hashes, places = sorted_with_order(hashes)
+                bounds, ranks = bounds_of_equal(hashes), np.empty(len(hashes), np.int32)
+                ranks[places] = owners_of(bounds)
                 yield pa.record_batch(
-                    {"doc_ids": lists(ids, whole), "texts": lists(texts, whole), "n_words": n_words}
+                    {
+                        "doc_ids": lists(ids, np.array([0, len(ids)])),
+                        "sizes": [sizes.tobytes()],
+                        "vocabulary": [_as_planes(hashes[bounds[:-1]])],
+                        "ranks": [_as_planes(ranks)],
+                        "n_words": [len(ranks)],
+                    }
                 )
 
-    return (
-        ids_and_texts(documents)
-        .mapInArrow(gather, "doc_ids array<long>, texts array<string>, n_words long")
-        .withColumn("block", F.monotonically_increasing_id())
-    )
+    schema = "doc_ids array<long>, sizes binary, vocabulary binary, ranks binary, n_words long"
+    blocks = ids_and_texts(documents).mapInArrow(gather, schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time: how many words each has, and the hashes of those words."""
+    for run in text_runs(texts, _BYTES_AT_ONCE):
+        words = Words(pc.ascii_lower(texts[run]))
+        yield words.counts, words.hashes()
+
+
+class _Block:
+    """The words of one stored block. Those of each document lie in ``bounds``."""
+
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.sizes = _unpacked(row["sizes"], np.int64)
+        self.vocabulary = _from_planes(row["vocabulary"], np.uint64)
+        self.ranks = _from_planes(row["ranks"], np.int32)
+        self.bounds = bounds_of(self.sizes)
+
+    def ends(self, n: int) -> np.ndarray:
+        """Whether each word ends an ``n``-gram inside its document."""
+        ends = np.ones(len(self.ranks), bool)
+        for position in range(n - 1):
+            ends[self.bounds[:-1][self.sizes > position] + position] = False
+        return ends
+
+    def ngrams(self, n: int) -> np.ndarray:
+        """The hashes of those n-grams, in the order of the texts."""
+        grams = np.empty(max(len(self.ranks) - n + 1, 0), np.uint64)
+        for start in range(0, len(grams), _WORDS_AT_ONCE):
+            hashes = self.vocabulary.take(self.ranks[start : start + _WORDS_AT_ONCE + n - 1])
+            piece = hashes[n - 1 :]
+            for back in range(1, n):
+                piece = chain(piece, hashes[n - 1 - back : -back])
+            grams[start : start + _WORDS_AT_ONCE] = piece
+        return grams[self.ends(n)[n - 1 :]]
+
+    def counted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the distinct n-grams, and how often each occurs."""
+        if n == 1:
+            return self.vocabulary, np.bincount(self.ranks)
+        grams = self.ngrams(n)
+        grams.sort()
+        bounds = bounds_of_equal(grams)
+        return grams.take(bounds[:-1]), np.diff(bounds)
 
 
 def _answers(blocks: DataFrame, n: int, n_buckets: int, n_lanes: int) -> DataFrame:
@@ -109,13 +177,11 @@ def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, texts in zip(batch["block"], batch["texts"]):
-                words = Words(pc.ascii_lower(texts.values))
-                _, grams = ngram_hashes(words.hashes(), words.positions(), n)
-                grams, counts = np.unique(grams, return_counts=True)
-                buckets = ((grams >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-                starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-                bounds = np.append(starts, len(grams))
+            for row, block in enumerate(batch["block"]):
+                grams, counts = _Block(batch.slice(row, 1)).counted(n)
+                buckets = ((grams >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+                bounds = bounds_of_equal(buckets)
+                starts = bounds[:-1]
                 yield pa.record_batch(
                     {
                         "block": pa.repeat(block, len(starts)),
@@ -126,7 +192,7 @@ def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
                 )
 
     schema = "block long, bucket long, grams binary, counts binary"
-    return blocks.select("block", "texts").mapInArrow(explode, schema)
+    return blocks.select("block", "sizes", "vocabulary", "ranks").mapInArrow(explode, schema)
 
 
 def _count_table(ngrams: DataFrame) -> DataFrame:
@@ -135,10 +201,10 @@ def _count_table(ngrams: DataFrame) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.empty((2, 0), np.int64)
         for batch in batches:
-            grams = np.append(grams, _unpacked(batch["grams"], np.int64))
-            counts = np.append(counts, _unpacked(batch["counts"], np.int32))
-            grams, same = np.unique(grams, return_inverse=True)
-            counts = np.bincount(same, counts).astype(np.int64)
+            grams, order = sorted_with_order(np.append(grams, _unpacked(batch["grams"], np.int64)))
+            running = bounds_of(np.append(counts, _unpacked(batch["counts"], np.int32)).take(order))
+            bounds = bounds_of_equal(grams)
+            grams, counts = grams.take(bounds[:-1]), np.diff(running.take(bounds))
         shared = np.flatnonzero(counts > 1)
         bucket = pa.repeat(batch["bucket"][0], len(shared))
         yield pa.record_batch({"bucket": bucket, "gram": grams[shared], "count": counts[shared]})
@@ -171,29 +237,30 @@ def _summed(
 ) -> DataFrame:
     """All documents' scores. Sorted by bucket, a block's answers follow its sorted n-grams."""
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        words = Words(pc.ascii_lower(block["texts"][0].values))
-        hashes, positions = words.hashes(), words.positions()
-        answered = answered.sort_by("bucket")
-        contexts = corpus_words - words.counts[words.owners]
-        ratios, matched = 1 / (contexts + 1), np.zeros(len(hashes), np.int64)
+    def score(stored: pa.Table, answered: pa.Table) -> pa.Table:
+        block, answered = _Block(stored.to_batches()[0]), answered.sort_by("bucket")
+        owners = np.arange(len(block.sizes), dtype=np.int32).repeat(block.sizes)
+        contexts = (corpus_words - block.sizes).repeat(block.sizes)
+        ratios = 1 / (contexts + 1)
+        matched, longest = np.zeros((2, len(owners)), np.min_scalar_type(order))
         for n in range(1, order + 1):
-            totals = answered.filter(pc.field("n") == n)["totals"].combine_chunks()
-            ends, grams = ngram_hashes(hashes, positions, n)
-            counts = np.zeros(len(hashes), np.int64)
-            counts[ends] = _counts_elsewhere(grams, words.owners[ends], _unpacked(totals, np.int64))
+            packed = answered.filter(pc.equal(answered["n"], n))["totals"].combine_chunks()
+            ends, totals = block.ends(n), _unpacked(packed, np.int64)
+            counts = np.zeros(len(owners), np.int64)
+            counts[ends] = _counts_elsewhere(block.ngrams(n), owners[ends], totals)
             known = (counts > 0) & (matched == n - 1) & (contexts > 0)
-            ratios[known], matched[known] = counts[known] / contexts[known], n
+            np.divide(counts, contexts, out=ratios, where=known)
+            matched += known
+            longest += ends
             contexts = np.roll(counts, 1)
-        n_backoffs = np.minimum(positions + 1, order) - matched
-        logs = np.log10(ratios) + n_backoffs * math.log10(backoff)
-        size = len(words.counts) * (order + 1)
-        n_matched = np.bincount(words.owners * (order + 1) + matched, minlength=size)
+        logs = np.log10(ratios) + (longest - matched) * math.log10(backoff)
+        size = len(block.sizes) * (order + 1)
+        n_matched = np.bincount(owners * np.int64(order + 1) + matched, minlength=size)
         return pa.table(
             {
-                "doc_id": block["doc_ids"][0].values,
-                "n_words": words.counts,
-                "log10_score": sums_by_run(logs, words.bounds),
+                "doc_id": stored["doc_ids"][0].values,
+                "n_words": block.sizes,
+                "log10_score": sums_by_run(logs, block.bounds),
                 "n_matched": lists(n_matched, np.arange(0, size + 1, order + 1)),
             }
         )
@@ -204,10 +271,22 @@ def _summed(
 
 def _counts_elsewhere(grams: np.ndarray, owners: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each occurrence, its gram's total less the occurrences in its own document."""
-    _, ranks = np.unique(grams, return_inverse=True)
-    _, same, own = np.unique(owners * len(totals) + ranks, return_inverse=True, return_counts=True)
-    return totals[ranks] - own[same]
+    grams, places = sorted_with_order(grams)
+    own = np.diff(bounds_of_equal(grams, owners.take(places)))
+    counts = np.empty(len(grams), np.int64)
+    counts[places] = totals.repeat(np.diff(bounds_of_equal(grams))) - own.repeat(own)
+    return counts
 
 
 def _unpacked(packed: pa.Array, dtype: type) -> np.ndarray:
     return raw_bytes(packed)[0].view(dtype)
+
+
+def _as_planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which lets the high ones compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(packed: pa.Array, dtype: type) -> np.ndarray:
+    planes = _unpacked(packed, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(planes, axis=1).ravel().view(dtype)

@@ -2,8 +2,10 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from firmlake.llm import blocks
 from firmlake.llm.language_model import score_documents
 from tests.llm.corpus import Writer, with_clashing_columns, with_odd_rows, words_of
 from tests.support.tables import assert_same_rows
@@ -53,3 +55,21 @@ def test_a_lone_document_cannot_vouch_for_itself(table):
     (scored,) = score_documents(table([(1, "so so so")]), order=2).collect()
     assert scored.n_matched == [3, 0, 0]
     assert scored.log10_score == pytest.approx(math.log10(0.4**5))
+
+
+def test_texts_are_split_into_words_by_the_first_step_alone(table, written):
+    rows = [(n, " ".join(Writer(n % 2).words(9000 + n))) for n in range(4)]
+    assert_same_rows(score_documents(table(rows, n_files=1)), brute_force(rows, 3))
+    reads_text = [bool(re.search(r"\btexts?#\d", write.plan)) for write in written]
+    assert reads_text[0] and not any(reads_text[1:])
+
+
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 256, 5000])
+def test_hashes_that_differ_in_their_last_bits_are_sorted_stably(dtype, size):
+    random = np.random.default_rng(size)
+    leading = random.integers(0, 16, size, np.uint64) << 60
+    hashes = (leading | random.integers(0, 9, size, np.uint64)).view(dtype)
+    ascending, order = blocks.sorted_with_order(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ascending.tolist() == sorted(hashes.tolist())
