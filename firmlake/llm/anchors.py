@@ -8,11 +8,13 @@ pair, and shuffles about three bytes for each character, however many lines ther
 
 Stock phrases would pair many unrelated lines. A line is therefore cut into a few more segments than
 it needs, and leaves out those that are commonest in a sample of about 16 million characters. Any
-choice of segments finds all near copies, so the sample changes the work and never the result.
+choice of segments finds all near copies, so the sample changes the work and never the result. If
+a rare segment is left over, it is indexed too. A near copy then holds two, and a stranger seldom.
 
 An anchor travels as one integer. From its highest bits down, that holds a hash of the text, the
 line's length on a log scale, the anchor's relative place in the line, a checksum for each of the
 four substrings around it, and its role: 1 to 4 if that substring is a segment of the line, else 0.
+The role is 8 more if a near copy may hold just one of the line's segments.
 """
 
 import math
@@ -28,14 +30,16 @@ from pyspark.sql import functions as F
 from firmlake.llm.blocks import binaries, bounds_of, ranges, raw_bytes, runs
 from firmlake.llm.substrings import coded_blocks, distinct, hashes_at
 from firmlake.llm.tables import shuffle_partitions, store
-from firmlake.llm.words import scramble
 from firmlake.operators.joins import stack
 
-_SCHEMA = "host long, guest long"
+_SCHEMA = "host long, guest long, votes int"
 _ANCHORS = "part int, page long, anchors binary, lines binary"
 
 _CHOICES = 4
-_CHECKS_AT, _PLACE_AT, _LENGTH_AT, _HASH_AT = 3, 19, 27, 38
+_CHECKS_AT, _PLACE_AT, _LENGTH_AT, _HASH_AT = 4, 20, 28, 39
+_ONE_IS_ENOUGH = 8
+_VOTES_NEEDED = 2
+_MAX_TRIGRAMS = 16
 _LENGTH_STEPS = 95
 # Ids that agree in all higher bits form a page, whose number travels only once for many anchors.
 _PAGE_BITS = 16
@@ -48,8 +52,7 @@ _PASS_CHARS = 1 << 26
 # An anchor that meets more segments, or more that fit, is not expanded into pairs.
 _MAX_MET = 64
 _MAX_FITTING = 4
-_MATCHES_AT_ONCE = 1 << 17
-_SIEVE_BITS = 22
+_MATCHES_AT_ONCE = 1 << 15
 _SPARE_SEGMENTS = 2
 # Segments are not made shorter than this for the sake of spares, or too many would meet by chance.
 _SELECTIVE_SIZE = 15
@@ -59,7 +62,7 @@ _SLOT_BITS = 23
 
 
 def candidates(lines: DataFrame, edit_percent: int) -> DataFrame:
-    """Stored (host, guest): ids of stored (id, length, line) that may be near; rows can repeat.
+    """Stored (host, guest): ids of stored (id, length, line) that may be near.
 
     A line that shares a segment with many is listed as crowded instead, with a null ``guest``.
     Any two lines within ``edit_percent`` are both crowded or a pair, the shorter as its host.
@@ -76,7 +79,8 @@ def candidates(lines: DataFrame, edit_percent: int) -> DataFrame:
         return rows.mapInArrow(pack, _ANCHORS).repartition(n_tasks, "part").groupBy("part")
 
     sample = lines.sample(min(_SAMPLE_CHARS / sum(n_chars for *_, n_chars in passes), 1.0), seed=0)
-    counted = parts(sample, _SAMPLE_CHARS, 0, np.empty(0, np.uint32))
+    sample = sample.repartition(_SAMPLE_CHARS // _BATCH_CHARS, F.shiftright("id", _PAGE_BITS))
+    counted = parts(sample.sortWithinPartitions("id"), _SAMPLE_CHARS, 0, np.empty(0, np.uint32))
     tallies = counted.applyInArrow(_common_slots, "slots binary").collect()
     common = np.frombuffer(b"".join(row.slots for row in tallies), np.uint32)
     found = []
@@ -84,7 +88,8 @@ def candidates(lines: DataFrame, edit_percent: int) -> DataFrame:
         in_reach = F.col("length").between(shortest, longest * (100 + edit_percent) // 100)
         own = parts(lines.where(in_reach), n_chars, longest, common)
         found.append(store(own.applyInArrow(lambda part: _matches(part, edit_percent), _SCHEMA)))
-    return stack(found)
+    polled = stack(found).groupBy("host", "guest").agg(F.sum("votes").alias("votes"))
+    return store(polled.where(F.col("votes") >= _VOTES_NEEDED).drop("votes"))
 
 
 def _common_slots(part: pa.Table) -> pa.Table:
@@ -121,18 +126,21 @@ def _packed(
     commonness = np.zeros(1 << _SLOT_BITS, np.uint8)
     np.maximum.at(commonness, common >> 8, common.astype(np.uint8))
     for page, rows in _pages(batches):
-        found = zip(*_anchors_of_lines(rows, edit_percent, longest, commonness))
-        anchors, spreads, lines = map(np.concatenate, found)
-        parts = (spreads % np.uint32(n_parts)).astype(np.min_scalar_type(n_parts))
-        order, counts = np.argsort(parts, kind="stable"), np.bincount(parts)
-        filled = np.flatnonzero(counts)
-        bounds = bounds_of(counts[filled])
+        blocks = list(_anchors_of_lines(rows, edit_percent, longest, commonness, n_parts))
+        totals = sum(counts for counts, *_ in blocks)
+        filled, free = np.flatnonzero(totals), bounds_of(totals)[:-1]
+        bounds = bounds_of(totals[filled])
+        anchors, lines = np.empty(bounds[-1], np.uint64), np.empty(bounds[-1], np.uint16)
+        for counts, own_anchors, own_lines in blocks:
+            places = (free - bounds_of(counts)[:-1]).repeat(counts) + np.arange(len(own_lines))
+            anchors[places], lines[places] = own_anchors, own_lines
+            free += counts
         yield pa.record_batch(
             {
                 "part": filled.astype(np.int32),
                 "page": np.full(len(filled), page),
-                "anchors": binaries(anchors.take(order), bounds),
-                "lines": binaries(lines.take(order), bounds),
+                "anchors": binaries(anchors, bounds),
+                "lines": binaries(lines, bounds),
             }
         )
 
@@ -147,9 +155,12 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
 
 
 def _anchors_of_lines(
-    rows: pa.RecordBatch, edit_percent: int, longest: int, commonness: np.ndarray
+    rows: pa.RecordBatch, edit_percent: int, longest: int, commonness: np.ndarray, n_parts: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors, further hash bits and ids in the page. Lines beyond ``longest`` only probe."""
+    """Block by block: each part's count, the anchors by part, and their lines' ids in the page.
+
+    Lines beyond ``longest`` only probe.
+    """
 
     def segment_size(length: np.ndarray) -> np.ndarray:
         largest = 100 * length // (length * edit_percent + 100)
@@ -168,7 +179,19 @@ def _anchors_of_lines(
             own = chosen[run]
             indexed = n_segments[own] * (sizes[own] == size)
             anchors, spreads, counts = _anchors_of_block(codes, bounds, indexed, size, commonness)
-            yield anchors, spreads, ids[own].repeat(counts)
+            n_in_parts, order = _dealt(spreads, n_parts)
+            yield n_in_parts, anchors.take(order), ids[own].repeat(counts).take(order)
+
+
+def _dealt(spreads: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the 32-bit ``spreads`` fall into each part, and their order by part."""
+    n_bits = len(spreads).bit_length()
+    kind = np.min_scalar_type(n_parts << n_bits)
+    keys = (spreads * np.uint64(n_parts) >> 32).astype(kind) << n_bits
+    keys |= np.arange(len(keys), dtype=kind)
+    keys.sort()
+    bounds = np.searchsorted(keys, np.arange(n_parts + 1, dtype=kind) << n_bits)
+    return np.diff(bounds), (keys & (1 << n_bits) - 1).astype(np.int64)
 
 
 def _anchors_of_block(
@@ -177,96 +200,160 @@ def _anchors_of_block(
     """The anchors for segments of ``size``, further bits of their hashes, and each line's count."""
     lengths = np.diff(bounds)
     n_choices = _CHOICES if size >= 2 * _CHOICES else 1
-    picks = _picks(codes, size) if n_choices > 1 else np.arange(len(codes))
+    picks = _picks(codes, size) if n_choices > 1 else np.zeros(len(codes), np.uint8)
     picked, roles = np.zeros(len(codes) + _CHOICES, bool), np.zeros(len(codes), np.uint8)
-    picked[picks] = True
+    for choice in range(n_choices):
+        picked[choice : choice + len(codes)] |= picks == choice
     picked[(bounds[1:, None] - 1 - np.arange(size - n_choices)).ravel()] = False
     places = np.flatnonzero(picked[: len(codes)])
     counts = np.diff(np.searchsorted(places, bounds))
-    hashes = scramble(hashes_at(codes, places, size - n_choices + 1))
-
-    owners, numbers = ranges(np.zeros_like(lengths), lengths // size)
-    starts = bounds[owners] + numbers * size
-    slots = scramble(hashes_at(codes, picks[starts], size - n_choices + 1)) >> 64 - _SLOT_BITS
-    rarest_first = np.argsort(owners << 8 | commonness[slots], kind="stable")
-    starts = starts[rarest_first[numbers < n_segments[owners]]]
-    roles[picks[starts]] = _CHOICES - (picks[starts] - starts)
-
-    totals = np.cumsum(np.pad(codes, (_CHOICES, size)), dtype=np.uint8)
-    sums = totals[size:] - totals[:-size] & 15
-    checks = np.ndarray(len(codes), "<u4", sums, strides=1)[places]
-    checks = (checks | checks >> 4) & 0x00FF00FF
-    details = ((checks | checks >> 8) & 0xFFFF) << _CHECKS_AT | roles.take(places)
+
+    owners, numbers = ranges(np.zeros_like(lengths), lengths // size * (n_segments > 0))
+    starts = bounds.take(owners) + numbers * size
+    offsets = picks.take(starts)
+    hashes = hashes_at(codes, np.concatenate([places, starts + offsets]), size - n_choices + 1)
+    hashes, slots = hashes[: len(places)], hashes[len(places) :] >> 64 - _SLOT_BITS
+    seen = commonness.take(slots.view(np.int64))
+    rarest_first, needed = np.argsort(owners << 8 | seen, kind="stable"), n_segments.take(owners)
+    left_over = (numbers == needed) & (seen.take(rarest_first) == 0)
+    top_roles = np.full(len(lengths), _CHOICES + _ONE_IS_ENOUGH, np.uint8)
+    top_roles[owners[left_over]] = _CHOICES
+    chosen = rarest_first[(numbers < needed) | left_over]
+    roles[(starts + offsets).take(chosen)] = (top_roles.take(owners) - offsets).take(chosen)
+
+    details = _checksums(codes, size).take(places).astype(np.uint32) << _CHECKS_AT
+    details |= roles.take(places)
     relative = (places - bounds[:-1].repeat(counts)) * (256 / lengths).repeat(counts)
-    details |= relative.astype(np.uint32) << _PLACE_AT
+    details |= relative.astype(np.int32).view(np.uint32) << _PLACE_AT
     steps = (np.log(lengths) * _LENGTH_STEPS).astype(np.uint64) << _LENGTH_AT
     anchors = hashes >> _HASH_AT << _HASH_AT | steps.repeat(counts) | details
-    return anchors, hashes.astype(np.uint32), counts
+    return anchors, hashes << 64 - _HASH_AT >> 32, counts
 
 
 def _picks(codes: np.ndarray, size: int) -> np.ndarray:
-    """Each substring's anchor: as far in as its first least trigram, modulo the choices."""
-    span = (size - 2) // _CHOICES * _CHOICES
-    wide = np.pad(codes, (0, span + 1)).astype(np.uint16)
-    ranks = (wide[:-2] * 40_503 + wide[1:-1] * 25_117 + wide[2:] * 56_431) >> 2
-    kind = np.uint32 if len(ranks) < 1 << 18 else np.uint64
-    positions = np.arange(len(ranks), dtype=kind)
-    least, covered = ranks.astype(kind) << 8 * positions.itemsize - 14 | positions, 1
+    """How far in each substring's anchor is: as its first least trigram, modulo the choices."""
+    span = min((size - 2) // _CHOICES * _CHOICES, _MAX_TRIGRAMS)
+    wide = np.concatenate([codes, np.zeros(span + 1, np.uint16)])
+    ranks = wide[:-2] * 40_503 + wide[1:-1] * 25_117 + wide[2:] * 56_431
+    # The lowest bits say how far ahead the least rank lies.
+    least, covered = ranks & (1 << 16) - _MAX_TRIGRAMS, 1
     while step := min(covered, span - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    starts = positions[: len(codes)]
-    return (starts + (least - starts & _CHOICES - 1)).astype(np.int64)
+        least, covered = np.minimum(least[:-step], least[step:] + step), covered + step
+    return least.astype(np.uint8) & _CHOICES - 1
+
+
+def _checksums(codes: np.ndarray, size: int) -> np.ndarray:
+    """For each position, four bits of the sum of each substring that could pick it."""
+    window = np.concatenate([np.zeros(_CHOICES - 1, np.uint8), codes, np.zeros(2 * size, np.uint8)])
+    sums, width = np.zeros(len(codes) + _CHOICES - 1, np.uint8), 1
+    while width <= size:
+        if size & width:
+            sums += window[size & width - 1 :][: len(sums)]
+        window, width = window[:-width] + window[width:], 2 * width
+    twos = ((sums[:-1] & 15) + sums[1:] * 16).astype(np.uint16)
+    return twos[:-2] + twos[2:] * 256
 
 
 def _matches(part: pa.Table, edit_percent: int) -> pa.Table:
     """Look every anchor of a part up among its segments of the same hash and a length in reach."""
-    anchors, lines = _likely_anchors(part)
+    reach = int(math.log1p(edit_percent / 100) * _LENGTH_STEPS) + 1
+    anchors, lines = _likely_anchors(part, reach)
     indexed = np.flatnonzero(anchors & 7)
     segments, owners = anchors[indexed], lines[indexed]
-    keys, index = anchors >> _LENGTH_AT, segments >> _LENGTH_AT
-    reach = int(math.log1p(edit_percent / 100) * _LENGTH_STEPS) + 1
-    steps = keys & (1 << _HASH_AT - _LENGTH_AT) - 1
-    starts = np.searchsorted(index, keys - np.minimum(steps, reach))
+    keys = (anchors.view(np.uint64) >> _LENGTH_AT).view(np.int64)
+    index = keys[indexed]
+    starts = np.searchsorted(index, keys - np.minimum(_length_steps(anchors), reach))
     stops = np.searchsorted(index, keys, "right")
     n_met = stops - starts - (anchors & 7 > 0)
 
     common = n_met > _MAX_MET
     opened, closed = (np.bincount(at[common], minlength=len(index) + 1) for at in (starts, stops))
     crowded = [lines[common], owners[np.cumsum(opened - closed)[:-1] > 0]]
-    pairs = [np.empty((2, 0), np.int64)]
+    pairs = [np.empty((3, 0), np.int64)]
     probes = np.flatnonzero((n_met > 0) & ~common)
     for run in runs(n_met[probes], _MATCHES_AT_ONCE):
         number, segment = ranges(starts[probes[run]], stops[probes[run]])
         probe = probes[run][number]
-        met = np.stack([owners[segment], lines[probe]])
-        fits = (met[0] != met[1]) & _fit(segments[segment], anchors[probe], edit_percent)
-        number, met = number[fits], met[:, fits]
+        fits = (owners[segment] != lines[probe]) & _agree(segments[segment], anchors[probe])
+        fits = np.flatnonzero(fits)
+        fits = fits[_in_place(segments[segment[fits]], anchors[probe[fits]], edit_percent)]
+        number, segment, probe = number[fits], segment[fits], probe[fits]
         many = np.bincount(number)[number] > _MAX_FITTING
-        crowded.append(distinct(met[:, many].ravel()))
-        pairs.append(met[:, ~many])
+        crowded += [owners[distinct(segment[many])], lines[distinct(probe[many])]]
+        segment, probe = segment[~many], probe[~many]
+        votes = np.where(segments[segment] & _ONE_IS_ENOUGH, _VOTES_NEEDED, 1)
+        pairs.append(np.stack([owners[segment], lines[probe], votes]))
     crowded, pairs = distinct(np.concatenate(crowded)), np.concatenate(pairs, axis=1)
-    hosts, guests = pairs[:, ~np.isin(pairs, crowded).all(axis=0)]
-    guests = pa.concat_arrays([pa.array(guests), pa.nulls(len(crowded), pa.int64())])
-    return pa.table({"host": np.concatenate([hosts, crowded]), "guest": guests})
-
-
-def _likely_anchors(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted anchors of a part and their lines' ids, without most that meet no segment."""
-    data, bounds = raw_bytes(part["anchors"].combine_chunks())
-    anchors = data.view(np.int64)
-    slots, sieve = anchors >> 64 - _SIEVE_BITS, np.zeros(1 << _SIEVE_BITS, bool)
-    slots &= len(sieve) - 1
-    sieve[slots[anchors & 7 > 0]] = True
-    likely = np.flatnonzero(sieve.take(slots))
-    pages = part["page"].to_numpy().repeat(np.diff(np.searchsorted(likely, bounds // 8)))
-    in_page = raw_bytes(part["lines"].combine_chunks())[0].view(np.uint16)
-    anchors, lines = anchors[likely], pages << _PAGE_BITS | in_page[likely]
-    order = np.argsort(anchors)
-    return anchors[order], lines[order]
-
-
-def _fit(segments: np.ndarray, probes: np.ndarray, edit_percent: int) -> np.ndarray:
-    """Whether the checksums agree, and the edits allowed can have moved the segment that far."""
-    differing = (segments ^ probes) >> _CHECKS_AT + 4 * ((segments & 7) - 1) & 15
-    moved = abs((segments >> _PLACE_AT & 255) - (probes >> _PLACE_AT & 255))
-    return (differing == 0) & (moved <= 256 * edit_percent // 100 + 1)
+    hosts, guests, votes = pairs[:, ~np.isin(pairs[:2], crowded).all(axis=0)]
+    return pa.table(
+        {
+            "host": np.concatenate([hosts, crowded]),
+            "guest": pa.concat_arrays([pa.array(guests), pa.nulls(len(crowded), pa.int64())]),
+            "votes": np.append(votes, np.full(len(crowded), _VOTES_NEEDED)).astype(np.int32),
+        }
+    )
+
+
+def _likely_anchors(part: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """A part's anchors and their lines' ids, by hash and length, without most that meet no other.
+
+    Anchors can meet only within a run that has no gap beyond ``reach``. A run of a single line,
+    however often that repeats itself, pairs nothing.
+    """
+    data, bounds = _bytes_of(part["anchors"])
+    order, follows = _with_neighbours(data.view(np.uint64), reach)
+    rows = np.arange(len(part), dtype=np.min_scalar_type(len(part))).repeat(np.diff(bounds) // 8)
+    pages = part["page"].to_numpy().take(rows.take(order))
+    lines = pages << _PAGE_BITS | _bytes_of(part["lines"])[0].view(np.uint16).take(order)
+    run = np.cumsum(~follows)
+    mixed = np.zeros(len(run) + 1, bool)
+    mixed[run[follows & (lines != np.roll(lines, 1))]] = True
+    kept = np.flatnonzero(mixed[run])
+    return data.view(np.int64)[order[kept]], lines[kept]
+
+
+def _with_neighbours(anchors: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the anchors that lie in such runs, sorted, and whether each continues one.
+
+    The positions ride along in the lowest bits, since a plain sort is the fastest. Only that sort
+    works on the whole part at once.
+    """
+    low_bits = np.uint64((1 << _LENGTH_AT) - 1)
+    if len(anchors) > low_bits:
+        raise ValueError(f"A part holds at most {low_bits} anchors, and this has {len(anchors)}.")
+    keys, follows = anchors & ~low_bits, np.zeros(len(anchors) + 1, bool)
+    pieces = list(pairwise([*range(0, len(keys), _MATCHES_AT_ONCE), len(keys)]))
+    for start, stop in pieces:
+        keys[start:stop] |= np.arange(start, stop, dtype=np.uint64)
+    keys.sort()
+    for start, stop in pieces:
+        gaps = np.diff(keys[start : stop + 1] >> _LENGTH_AT)
+        follows[start + 1 :][: len(gaps)] = gaps <= reach
+    likely = np.flatnonzero(follows[:-1] | follows[1:])
+    return (keys.take(likely) & low_bits).view(np.int64), follows.take(likely)
+
+
+def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`raw_bytes` of a column, which is copied only if it has several chunks."""
+    return raw_bytes(column.chunk(0) if column.num_chunks == 1 else column.combine_chunks())
+
+
+def _length_steps(anchors: np.ndarray) -> np.ndarray:
+    return anchors >> _LENGTH_AT & (1 << _HASH_AT - _LENGTH_AT) - 1
+
+
+def _agree(segments: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Whether each segment has the checksum of the probe's substring in the same position."""
+    return (segments ^ probes) >> _CHECKS_AT + 4 * ((segments & 7) - 1) & 15 == 0
+
+
+def _in_place(segments: np.ndarray, probes: np.ndarray, edit_percent: int) -> np.ndarray:
+    """Whether the edits allowed can have moved each segment that far.
+
+    The edits on both sides of it must make up the difference in length. So it lies within half
+    their number from where half that difference would move it.
+    """
+    place = segments >> _PLACE_AT & 255
+    longer = (_length_steps(probes) - _length_steps(segments) + 1) / _LENGTH_STEPS
+    drift = longer.clip(max=edit_percent / 100) * (abs(place - 127.5) + 0.5)
+    return abs(place - (probes >> _PLACE_AT & 255)) <= 128 * edit_percent / 100 + drift + 1

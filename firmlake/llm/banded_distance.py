@@ -1,7 +1,6 @@
 """Edit distance under a small limit, by the diagonal-band bit-vector method (Hyyrö, 2003)."""
 
 from collections.abc import Sequence
-from os.path import commonprefix
 
 import numpy as np
 
@@ -25,7 +24,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     two bit vectors: where the distance rises, and where it falls, from one row to the next. Each
     character's places in the band are a bit vector too, which is moved on only when it is needed.
     """
-    shorter, longer = sorted(_without_common_ends(first, second), key=len)
+    shorter, longer = sorted(without_common_ends(first, second), key=len)
     if len(longer) <= limit:
         return True
     distance = len(longer) - len(shorter)
@@ -59,8 +58,9 @@ def pairs_within_edits(texts: Sequence[str], pairs: np.ndarray, limits: np.ndarr
     The two rows of ``pairs`` hold positions in ``texts``. The second text is never the shorter.
     """
     near = np.zeros(len(limits), bool)
-    widths = np.ceil(np.log2(limits // _WORD_BITS + 1))
-    pending = [np.flatnonzero(widths == width) for width in np.unique(widths)]
+    by_limit = np.argsort(limits, kind="stable")
+    widths = np.ceil(np.log2(limits[by_limit] // _WORD_BITS + 1))
+    pending = [by_limit[widths == width] for width in np.unique(widths)]
     while pending:
         chosen = pending.pop()
         if len(chosen) < _FEW_PAIRS:
@@ -147,8 +147,12 @@ def _places_of_symbols(text: str, margin: int) -> tuple[np.ndarray, np.ndarray,
     return words, 8 * offsets, bool(ranks[-1] <= _MAX_SYMBOLS)
 
 
-def _without_common_ends(first: str, second: str) -> tuple[str, str]:
+def without_common_ends(first: str, second: str) -> tuple[str, str]:
+    """Both texts without what they begin and end with alike, which leaves their distance as is."""
     for _ in range(2):
-        shared = len(commonprefix((first, second)))
+        shared, step = 0, 1 << len(first).bit_length()
+        while step := step >> 1:
+            if first[shared : shared + step] == second[shared : shared + step]:
+                shared += step
         first, second = first[shared:][::-1], second[shared:][::-1]
     return first, second

@@ -23,13 +23,18 @@ from firmlake.llm.blocks import bounds_of, text_blocks
 from firmlake.llm.tables import document_key, keyed_rows, store
 from firmlake.llm.tiles import map_tiles, with_roots
 from firmlake.llm.words import scramble
-from firmlake.operators.joins import lookup, sieved, with_keys
+from firmlake.operators.joins import lookup, sieved, sieved_out, with_keys
+from firmlake.session import overriding
 
 MAX_EDITS = 2
 MIN_LENGTH = 20
 TILE_LINES = 1024
 # A longer line weighs more than one, which bounds the text that a tile holds.
 _LINE_CHARS = 1024
+_FOR_MOSTLY_DISTINCT_TEXT = {
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def dedup_lines(
@@ -101,15 +106,16 @@ def _removals(
     lines = _lines(documents)
     if edit_percent:
         long_from = max(math.ceil(100 * (max_edits + 1) / edit_percent), min_length)
-        numbered = long_lines.numbered(lines)
+        numbered = _numbered(lines)
+        copied = store(numbered.groupBy("hash").count().where("count > 1").select("hash"))
+        distinct = _once_each(numbered, copied)
         # A short line's partner can be up to max_edits longer, and so be a long line itself.
-        short = store(numbered.where(F.col("length") < long_from + max_edits).select("line"))
+        short = store(distinct.where(F.col("length") < long_from + max_edits).select("line"))
         links = _links(short, max_edits, min_length, tile_lines).unionByName(
-            store(long_lines.links(numbered, edit_percent, long_from))
+            store(long_lines.links(distinct, edit_percent, long_from))
         )
-        linked = links.selectExpr("explode(array(src, dst)) AS node")
-        repeated = linked.union(numbered.select("copied").dropna())
-        lines = _among(lines, repeated)
+        linked = links.selectExpr("explode(array(xxhash64(src), xxhash64(dst))) AS hash")
+        lines = sieved(numbered, linked.union(copied), "hash")
     else:
         links = _links(lines, max_edits, min_length, tile_lines)
     places = store(with_roots(lines.select("place", "node"), links).drop("node"))
@@ -125,12 +131,23 @@ def _removals(
     )
 
 
-def _among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(place, node) of the lines that are one of the ``nodes``, and of a few others."""
-    # As a generator's output, the digest is not computed again for each use in the join.
-    places = lines.selectExpr("place", "explode(array(node)) AS node")
-    hashed = F.xxhash64("node").alias("hash")
-    return sieved(places.select("*", hashed), nodes.select(hashed), "hash").drop("hash")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The ``lines`` stored, each with an ``id``, its ``length`` and a ``hash`` of its node."""
+    # As a generator's output, the digest is not computed again for its hash.
+    digested = lines.withColumn("node", F.explode(F.array("node")))
+    added = "monotonically_increasing_id() AS id", "bigint(length(line)) AS length"
+    with overriding(lines.sparkSession, _FOR_MOSTLY_DISTINCT_TEXT):
+        return store(digested.selectExpr("*", *added, "xxhash64(node) AS hash"))
+
+
+def _once_each(numbered: DataFrame, copied: DataFrame) -> DataFrame:
+    """(id, length, line) for each distinct line. Only those that may be ``copied`` are shuffled."""
+    doubtful = sieved(numbered, copied, "hash").select("length", "line").distinct()
+    # Ids that follow each other pack well, so these lines get new ones, above all others.
+    renumbered = doubtful.withColumn("id", F.monotonically_increasing_id() + (1 << 62))
+    with overriding(numbered.sparkSession, _FOR_MOSTLY_DISTINCT_TEXT):
+        firsts = store(renumbered)
+    return sieved_out(numbered, copied, "hash").select(firsts.columns).unionByName(firsts)
 
 
 def _links(lines: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:

@@ -18,20 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm import anchors
-from firmlake.llm.banded_distance import pairs_within_edits
-from firmlake.llm.blocks import bounds_of, owners_of, ranges, runs
+from firmlake.llm.banded_distance import pairs_within_edits, without_common_ends
+from firmlake.llm.blocks import (
+    bounds_of,
+    bounds_of_equal,
+    owners_of,
+    ranges,
+    runs,
+    sorted_with_order,
+)
 from firmlake.llm.substrings import coded_blocks, distinct, hashes_at, lengths_of
 from firmlake.llm.tables import store
 from firmlake.llm.tiles import least_linked, map_tiles
 from firmlake.operators.joins import lookup, sieved
-from firmlake.session import overriding
 
 TILE_BYTES = 48 << 20
 _LINKS = "src binary, dst binary"
-_FOR_DISTINCT_TEXT = {
-    "parquet.enable.dictionary": "false",
-    "parquet.compression.codec.zstd.level": "1",
-}
 # The lines that share a commoner segment are not expanded into pairs.
 _CROWD = 64
 _PAIRS_AT_ONCE = 4096
@@ -43,10 +45,10 @@ def links(lines: DataFrame, edit_percent: int, min_length: int) -> DataFrame:
     """(src, dst): links that span the classes of the ``line``s, each named by its MD5 digest.
 
     Two lines of ``min_length`` are linked within ``edit_percent`` of the shorter one's length.
-    ``lines`` comes from :func:`numbered`.
+    ``lines`` holds each line once, as (id, length, line), and is read several times.
     """
     lines = lines.where(F.col("length") >= min_length).select("id", "length", "line")
-    found = store(anchors.candidates(lines, edit_percent).distinct())
+    found = anchors.candidates(lines, edit_percent)
     wanted = store(
         found.selectExpr("explode(array_compact(array(host, guest))) AS id", "guest")
         .groupBy("id")
@@ -59,14 +61,6 @@ def links(lines: DataFrame, edit_percent: int, min_length: int) -> DataFrame:
     return in_crowds.unionByName(_links_of_pairs(found.dropna(), suspects, edit_percent))
 
 
-def numbered(lines: DataFrame) -> DataFrame:
-    """Stored (id, length, line) for each distinct ``line``, and its digest if it is ``copied``."""
-    columns = "monotonically_increasing_id() AS id", "bigint(length(line)) AS length", "line"
-    copied = "if(count > 1, unhex(md5(line)), NULL) AS copied"
-    with overriding(lines.sparkSession, _FOR_DISTINCT_TEXT):
-        return store(lines.groupBy("line").count().selectExpr(*columns, copied))
-
-
 def _links_of_pairs(pairs: DataFrame, lines: DataFrame, edit_percent: int) -> DataFrame:
     """Verify the (host, guest) that the tiles do not cover. Only those are given their texts."""
 
@@ -78,10 +72,11 @@ def _links_of_pairs(pairs: DataFrame, lines: DataFrame, edit_percent: int) -> Da
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["host_line"].to_pylist() + batch["guest_line"].to_pylist()
-            numbers, limits = np.arange(len(texts)).reshape(2, -1), batch["allowed"].to_numpy()
+            sides = batch["host_line"].to_pylist(), batch["guest_line"].to_pylist()
+            texts = [text for pair in map(without_common_ends, *sides) for text in pair]
+            numbers, limits = np.arange(len(texts)).reshape(-1, 2).T, batch["allowed"].to_numpy()
             # Texts that lose equally long ends are no further apart, and strangers part early.
-            cuts = np.tile((lengths_of(texts[: len(batch)]) - 2 * limits - 4).clip(0), 2).tolist()
+            cuts = (lengths_of(texts[::2]) - 2 * limits - 4).clip(0).repeat(2).tolist()
             starts = [text[: len(text) - cut] for text, cut in zip(texts, cuts)]
             near = pairs_within_edits(starts, numbers, limits)
             near[near] = pairs_within_edits(texts, numbers[:, near], limits[near])
@@ -152,13 +147,15 @@ class _Tile:
             return
         index = _SegmentIndex([texts[host] for host in hosts], limits[hosts] + 1, size)
         crowded, in_crowds = np.diff(index.bounds) > _CROWD, []
-        for guests, places, keys in index.hits(texts):
-            in_crowds.append(distinct((keys * len(group) + guests)[crowded[keys]]))
+        for guests, keys, places in index.hits(texts):
+            in_crowds.append((keys * len(group) + guests)[crowded[keys]])
             paired = ~crowded[keys] & self.probing[group[guests]]
-            guests, places, keys = guests[paired], places[paired], keys[paired]
+            guests, places, keys = guests[paired], places[:, paired], keys[paired]
             hit, segment = ranges(index.bounds[keys], index.bounds[keys + 1])
             host, guest = hosts[index.owners[segment]], guests[hit]
-            shift, surplus = places[hit] - index.starts[segment], lengths[guest] - lengths[host]
+            # A repeated segment has a range of shifts, and the one nearest to 0 costs least.
+            shifts = places.take(hit, axis=1) - index.starts.take(segment, axis=1)[::-1]
+            shift, surplus = np.clip(0, *shifts), lengths[guest] - lengths[host]
             fits = (surplus >= 0) & (abs(shift) + abs(surplus - shift) <= limits[host])
             fits &= self.classes[group[host]] != self.classes[group[guest]]
             host, guest = np.divmod(distinct((host * len(group) + guest)[fits]), len(group))
@@ -245,7 +242,10 @@ def _cores(texts: list[str], crowd: np.ndarray) -> list[str]:
 
 
 class _SegmentIndex:
-    """Evenly spaced segments of one ``size``. Those of each of the ``keys`` lie in ``bounds``."""
+    """Evenly spaced segments of one ``size``. Those of each of the ``keys`` lie in ``bounds``.
+
+    A segment that a text repeats is listed once, with the first and the last of its ``starts``.
+    """
 
     def __init__(self, texts: list[str], n_segments: np.ndarray, size: int) -> None:
         owners, parts = ranges(np.zeros_like(n_segments), n_segments)
@@ -254,24 +254,32 @@ class _SegmentIndex:
         for run, codes, bounds in coded_blocks(texts):
             own = slice(firsts[run.start], firsts[run.stop])
             keys[own] = hashes_at(codes, bounds[owners[own] - run.start] + starts[own], size)
-        order = np.argsort(keys)
-        self.size, self.owners, self.starts = size, owners[order], starts[order]
-        self.keys, counts = np.unique(keys, return_counts=True)
-        self.bounds = bounds_of(counts)
+        order = np.argsort(keys, kind="stable")
+        self.owners, keys, self.starts = _spans(owners[order], keys[order], starts[order])
+        self.size, self.bounds = size, bounds_of_equal(keys)
+        self.keys = keys[self.bounds[:-1]]
         n_bits = min(len(keys).bit_length() + 5, _SIEVE_BITS)
         self._shift, self._sieve = 64 - n_bits, np.zeros(1 << n_bits, bool)
         self._sieve[self.keys >> self._shift] = True
 
     def hits(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Block by block, for each substring that has a key: its text, its start and that key."""
+        """Block by block: a text, a key that it holds, and where it does so first and last."""
         for run, codes, bounds in coded_blocks(texts):
             hashes = hashes_at(codes, slice(len(codes)), self.size)
             places = np.flatnonzero(self._sieve.take((hashes >> self._shift).view(np.int64)))
-            places = places[np.argsort(hashes[places])]
-            keys = np.searchsorted(self.keys, hashes[places]).clip(max=len(self.keys) - 1)
-            found = self.keys[keys] == hashes[places]
-            owners = np.searchsorted(bounds, places[found], "right") - 1
-            yield run.start + owners, places[found] - bounds[owners], keys[found]
+            hashes, order = sorted_with_order(hashes[places])
+            places = places[order]
+            owners = owners_of(bounds)[places]
+            owners, hashes, places = _spans(owners, hashes, places - bounds[owners])
+            keys = np.searchsorted(self.keys, hashes).clip(max=len(self.keys) - 1)
+            found = self.keys[keys] == hashes
+            yield run.start + owners[found], keys[found], places[:, found]
+
+
+def _spans(owners: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each run of one owner and key, with its first and its last place in two rows."""
+    bounds = bounds_of_equal(owners, keys)
+    return owners[bounds[:-1]], keys[bounds[:-1]], places[np.stack([bounds[:-1], bounds[1:] - 1])]
 
 
 def _bigram_counts(texts: list[str]) -> np.ndarray:

@@ -28,11 +28,15 @@ def coded_blocks(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.n
 def hashes_at(codes: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each start, which are read eight at a time."""
     padded = np.concatenate([codes, np.zeros(size + 8, np.uint8)])
-    eights = np.ndarray(len(codes) + size, "<u8", padded, strides=1)
+    eights = np.ndarray(len(codes) + size, "<u8", padded, strides=1).copy()
     hashes = np.uint64(0)
     for offset in range(0, size, 8):
-        wanted = np.uint64((1 << 8 * min(size - offset, 8)) - 1)
-        hashes = ((hashes ^ hashes >> 32) + (eights[offset:][starts] & wanted)) * _MIXER
+        words = eights[offset:][starts]
+        if size - offset < 8:
+            words = words & np.uint64((1 << 8 * (size - offset)) - 1)
+        hashes ^= hashes >> 32
+        hashes += words
+        hashes *= _MIXER
     return hashes
 
 

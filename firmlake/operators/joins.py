@@ -57,11 +57,20 @@ def sieved(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     This keeps wide rows out of a join that would drop them. Each key sets one bit in a table of
     bounded size, which is safe to broadcast; with very many keys it merely lets more rows pass.
     """
+    return _joined_to_sieve(rows, keys, column, "left_semi")
+
+
+def sieved_out(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows that :func:`sieved` drops. None of them has its ``column`` among the ``keys``."""
+    return _joined_to_sieve(rows, keys, column, "left_anti")
+
+
+def _joined_to_sieve(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     word = F.expr(f"pmod(shiftright(`{column}`, 6), {_SIEVE_WORDS})")
     bit = F.expr(f"shiftleft(1L, int(`{column}` & 63))")
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+    return rows.join(F.broadcast(sieve), is_set, how)
 
 
 def mark_matches(

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from firmlake.llm import anchors, long_lines, queries, segments
+from firmlake.llm import anchors, line_dedup, long_lines, queries, segments
 from firmlake.llm.banded_distance import pairs_within_edits, within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
@@ -175,6 +175,66 @@ def test_lone_copies_are_linked_up_to_their_limit_and_need_no_tile(table, monkey
     assert edit_percent > 5 or not tiled
 
 
+def candidates_of(table, lines, edit_percent):
+    rows = [(n, len(line), line) for n, line in enumerate(lines)]
+    numbered = table(rows, "id long, length long, line string")
+    return set(map(tuple, anchors.candidates(numbered, edit_percent).collect()))
+
+
+def test_lines_that_share_one_rare_segment_or_only_repeat_themselves_are_no_candidates(table):
+    # Made-up lines: strangers that begin alike in twos, one phrase many times, and a near copy.
+    writer = Writer(7)
+
+    def letters(count):
+        return "".join(writer.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    lines = [start + letters(380) for start in [letters(20) for _ in range(40)] * 2]
+    lines += [letters(7) * 2000, f"{lines[0][:200]}#{lines[0][200:]}"]
+    assert candidates_of(table, lines, 5) - {(81, 0)} == {(0, 81)}
+
+
+@pytest.mark.parametrize("edit_percent", [1, 5, 10])
+def test_copies_that_are_shifted_as_far_as_their_edits_allow_are_candidates(table, edit_percent):
+    # Made-up lines, each with a copy that spends all its edits at its two ends.
+    writer, lines = Writer(8), []
+    for length in range(100, 2500, 4):
+        line = "".join(writer.choices("abcdefghijklmnopqrstuvwxyzé", k=length))
+        limit = length * edit_percent // 100
+        cut = writer.choice([0, limit // 2, writer.randint(0, limit // 2)])
+        added = "#" * (limit - cut)
+        lines += [line, writer.choice([added + line[: length - cut], line[cut:] + added])]
+    expected = {(n, n + 1) for n in range(0, len(lines), 2)}
+    assert candidates_of(table, lines, edit_percent) >= expected
+
+
+def test_lines_that_repeat_a_phrase_are_indexed_once_for_each_segment_and_still_linked():
+    # Made-up lines of one repeated phrase, damaged on purpose so that only some of them are near.
+    writer = Writer(9)
+    lines = [writer.mistyped("buy it now " * 40, writer.randint(4, 24)) for _ in range(50)]
+    sides = dict.fromkeys(["indexed", "probing"], [True] * len(lines))
+    tile = pa.record_batch({"node": lines, "line": lines, **sides})
+    links = long_lines._join_tiles(tile, np.array([0, len(lines)]), 5).to_pydict()
+    linked = set(zip(links["src"], links["dst"]))
+    expected = groups(lines, lambda *pair: within_edits(*pair, min(map(len, pair)) // 20))
+    assert groups(lines, lambda *pair: pair in linked) == expected
+    assert 5 < len(linked) < 45
+    assert len(long_lines._SegmentIndex(["ab" * 1000], np.array([101]), 19).owners) == 2
+
+
+def test_the_text_of_a_line_without_copies_is_not_shuffled_to_find_them(table, monkeypatch):
+    texts = [" ".join(Writer(n).words(30)) for n in range(50)] + [LINE * 2] * 3
+    sieved, passed = line_dedup.sieved, []
+
+    def watched(*arguments):
+        passed.append(sieved(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(line_dedup, "sieved", watched)
+    found = dedup_lines(table(enumerate(texts)), edit_percent=5).where("n_removed > 0")
+    assert_same_rows(found.select("doc_id", "removed"), [(51, [(0, 50, 0)]), (52, [(0, 50, 0)])])
+    assert [row.line for row in passed[0].collect()] == [LINE * 2] * 3
+
+
 def test_lines_from_one_template_are_not_all_compared(table, monkeypatch):
     numbers = Writer(1).sample(range(10**11, 10**12), 3000)
     texts = [f"This page has been served to reader {number} by our mirror" for number in numbers]
