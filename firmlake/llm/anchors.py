@@ -27,12 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from firmlake.llm.blocks import binaries, bounds_of, ranges, raw_bytes, runs
+from firmlake.llm.blocks import binaries, bounds_of, bounds_of_equal, ranges, raw_bytes, runs
 from firmlake.llm.substrings import coded_blocks, distinct, hashes_at
-from firmlake.llm.tables import shuffle_partitions, store
+from firmlake.llm.tables import store
+from firmlake.llm.words import scramble
 from firmlake.operators.joins import stack
 
-_SCHEMA = "host long, guest long, votes int"
+_PAIRS = "host long, guest long"
+# Votes travel packed, as triples of a host, a guest and a number. Crowded lines have no guest.
+_VOTES = "part int, votes binary"
+_NO_GUEST = -1
 _ANCHORS = "part int, page long, anchors binary, lines binary"
 
 _CHOICES = 4
@@ -46,6 +50,8 @@ _PAGE_BITS = 16
 _BATCH_CHARS = 1 << 22
 _PART_CHARS = 1 << 22
 _PARTS_IN_TASK = 4
+# The votes from about this many parts of anchors are counted at once.
+_PARTS_IN_POLL = 8
 # Ranges of length are joined one after the other, so the disk holds a share of the anchors only.
 _MAX_PASSES = 3
 _PASS_CHARS = 1 << 26
@@ -72,13 +78,22 @@ def candidates(lines: DataFrame, edit_percent: int) -> DataFrame:
     if not passes:
         return lines.selectExpr("id AS host", "id AS guest")
 
+    def grouped(packed: DataFrame, n_parts: int) -> GroupedData:
+        n_cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(min(2 * n_cores, n_parts), n_parts // _PARTS_IN_TASK)
+        return packed.repartition(n_tasks, "part").groupBy("part")
+
     def parts(rows: DataFrame, n_chars: int, longest: int, common: np.ndarray) -> GroupedData:
         n_parts = math.ceil(n_chars / _PART_CHARS)
         pack = partial(_packed, edit_percent, longest, n_parts, common)
-        n_tasks = max(min(shuffle_partitions(spark), n_parts), n_parts // _PARTS_IN_TASK)
-        return rows.mapInArrow(pack, _ANCHORS).repartition(n_tasks, "part").groupBy("part")
+        return grouped(rows.mapInArrow(pack, _ANCHORS), n_parts)
+
+    def vote(part: pa.Table) -> pa.Table:
+        return _packed_votes(_matches(part, edit_percent), n_polls)
 
-    sample = lines.sample(min(_SAMPLE_CHARS / sum(n_chars for *_, n_chars in passes), 1.0), seed=0)
+    all_chars = sum(n_chars for *_, n_chars in passes)
+    n_polls = math.ceil(all_chars / (_PART_CHARS * _PARTS_IN_POLL))
+    sample = lines.sample(min(_SAMPLE_CHARS / all_chars, 1.0), seed=0)
     sample = sample.repartition(_SAMPLE_CHARS // _BATCH_CHARS, F.shiftright("id", _PAGE_BITS))
     counted = parts(sample.sortWithinPartitions("id"), _SAMPLE_CHARS, 0, np.empty(0, np.uint32))
     tallies = counted.applyInArrow(_common_slots, "slots binary").collect()
@@ -87,9 +102,26 @@ def candidates(lines: DataFrame, edit_percent: int) -> DataFrame:
     for shortest, longest, n_chars in passes:
         in_reach = F.col("length").between(shortest, longest * (100 + edit_percent) // 100)
         own = parts(lines.where(in_reach), n_chars, longest, common)
-        found.append(store(own.applyInArrow(lambda part: _matches(part, edit_percent), _SCHEMA)))
-    polled = stack(found).groupBy("host", "guest").agg(F.sum("votes").alias("votes"))
-    return store(polled.where(F.col("votes") >= _VOTES_NEEDED).drop("votes"))
+        found.append(store(own.applyInArrow(vote, _VOTES)))
+    return store(grouped(stack(found), n_polls).applyInArrow(_with_enough_votes, _PAIRS))
+
+
+def _packed_votes(votes: np.ndarray, n_parts: int) -> pa.Table:
+    """The triples dealt over parts, so that all those of one host and guest come together."""
+    hosts, guests, _ = votes.view(np.uint64).T
+    counts, order = _dealt(scramble(scramble(hosts) + guests) >> 32, n_parts)
+    filled = np.flatnonzero(counts)
+    packed = binaries(votes.take(order, axis=0).ravel(), 3 * bounds_of(counts[filled]))
+    return pa.table({"part": filled.astype(np.int32), "votes": packed})
+
+
+def _with_enough_votes(part: pa.Table) -> pa.Table:
+    triples = _bytes_of(part["votes"])[0].view(np.int64).reshape(-1, 3)
+    hosts, guests, votes = triples.take(np.lexsort(triples.T[:2]), axis=0).T
+    firsts = bounds_of_equal(hosts, guests)[:-1]
+    chosen = firsts[np.add.reduceat(votes, firsts) >= _VOTES_NEEDED]
+    guests = guests[chosen]
+    return pa.table({"host": hosts[chosen], "guest": pa.array(guests, mask=guests == _NO_GUEST)})
 
 
 def _common_slots(part: pa.Table) -> pa.Table:
@@ -126,25 +158,27 @@ def _packed(
     commonness = np.zeros(1 << _SLOT_BITS, np.uint8)
     np.maximum.at(commonness, common >> 8, common.astype(np.uint8))
     for page, rows in _pages(batches):
-        blocks = list(_anchors_of_lines(rows, edit_percent, longest, commonness, n_parts))
-        totals = sum(counts for counts, *_ in blocks)
-        filled, free = np.flatnonzero(totals), bounds_of(totals)[:-1]
-        bounds = bounds_of(totals[filled])
-        anchors, lines = np.empty(bounds[-1], np.uint64), np.empty(bounds[-1], np.uint16)
-        for counts, own_anchors, own_lines in blocks:
-            places = (free - bounds_of(counts)[:-1]).repeat(counts) + np.arange(len(own_lines))
-            anchors[places], lines[places] = own_anchors, own_lines
-            free += counts
+        blocks = _anchors_of_lines(rows, edit_percent, longest, commonness, n_parts)
+        counts, anchors, lines = map(np.concatenate, zip(*blocks))
+        counts = counts.reshape(-1, n_parts)
+        filled = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch(
             {
                 "part": filled.astype(np.int32),
                 "page": np.full(len(filled), page),
-                "anchors": binaries(anchors, bounds),
-                "lines": binaries(lines, bounds),
+                "anchors": _by_part(anchors, counts, filled),
+                "lines": _by_part(lines, counts, filled),
             }
         )
 
 
+def _by_part(values: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.Array:
+    """One binary for each of the ``parts``, from runs whose ``counts`` go by block and by part."""
+    numbers = np.arange(counts.size).reshape(counts.shape).T[parts].ravel()
+    data, _ = raw_bytes(binaries(values, bounds_of(counts.ravel())).take(numbers))
+    return binaries(data.view(values.dtype), bounds_of(counts.sum(axis=0)[parts]))
+
+
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         pages = batch["id"].to_numpy() >> _PAGE_BITS
@@ -254,8 +288,11 @@ def _checksums(codes: np.ndarray, size: int) -> np.ndarray:
     return twos[:-2] + twos[2:] * 256
 
 
-def _matches(part: pa.Table, edit_percent: int) -> pa.Table:
-    """Look every anchor of a part up among its segments of the same hash and a length in reach."""
+def _matches(part: pa.Table, edit_percent: int) -> np.ndarray:
+    """Look every anchor of a part up among its segments of the same hash and a length in reach.
+
+    Each row of the result holds a host, a guest and their votes.
+    """
     reach = int(math.log1p(edit_percent / 100) * _LENGTH_STEPS) + 1
     anchors, lines = _likely_anchors(part, reach)
     indexed = np.flatnonzero(anchors & 7)
@@ -284,14 +321,8 @@ def _matches(part: pa.Table, edit_percent: int) -> pa.Table:
         votes = np.where(segments[segment] & _ONE_IS_ENOUGH, _VOTES_NEEDED, 1)
         pairs.append(np.stack([owners[segment], lines[probe], votes]))
     crowded, pairs = distinct(np.concatenate(crowded)), np.concatenate(pairs, axis=1)
-    hosts, guests, votes = pairs[:, ~np.isin(pairs[:2], crowded).all(axis=0)]
-    return pa.table(
-        {
-            "host": np.concatenate([hosts, crowded]),
-            "guest": pa.concat_arrays([pa.array(guests), pa.nulls(len(crowded), pa.int64())]),
-            "votes": np.append(votes, np.full(len(crowded), _VOTES_NEEDED)).astype(np.int32),
-        }
-    )
+    alone = np.stack(np.broadcast_arrays(crowded, _NO_GUEST, _VOTES_NEEDED))
+    return np.concatenate([pairs.T[~np.isin(pairs[:2], crowded).all(axis=0)], alone.T])
 
 
 def _likely_anchors(part: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:

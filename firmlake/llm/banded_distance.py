@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from firmlake.llm.blocks import bounds_of
 
-# Eight bytes hold this many bits wherever in the first byte they start, with room for a carry.
+# Whole bytes, with room for a carry.
 _WORD_BITS = 56
-_WORD = np.uint64((1 << _WORD_BITS) - 1)
 _WORDS_AT_ONCE = 1 << 13
-_CHARS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 22
 _COLUMNS_AT_ONCE = 16
-_MAX_SYMBOLS = 256
 # Fewer pairs are aligned faster one by one.
 _FEW_PAIRS = 24
+# So few pairs no longer repay a pass over arrays, and those that are plainly near leave it.
+_STRAGGLERS = 128
+_PASSAGE = 8
+_MAX_STRETCH = 64
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -25,7 +28,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     character's places in the band are a bit vector too, which is moved on only when it is needed.
     """
     shorter, longer = sorted(without_common_ends(first, second), key=len)
-    if len(longer) <= limit:
+    if _plainly_within(shorter, longer, limit):
         return True
     distance = len(longer) - len(shorter)
     band = (1 << 2 * limit + 1) - 1
@@ -52,6 +55,42 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return distance <= limit
 
 
+def _plainly_within(first: str, second: str, limit: int) -> bool:
+    """Whether ``limit`` edits suffice to rewrite the short stretches between shared passages.
+
+    That is one alignment of many, so only a yes settles anything. It takes a few steps for each
+    stretch, however long the passages are.
+    """
+    here = there = 0
+    while limit >= 0:
+        shared = _shared_length(first, here, second, there)
+        here, there = here + shared, there + shared
+        if max(len(first) - here, len(second) - there) <= limit:
+            return True
+        reach = min(limit, _MAX_STRETCH)
+        for start in range(here, min(here + reach + 1, len(first))):
+            found = second.find(first[start : start + _PASSAGE], there, there + reach + _PASSAGE)
+            if found >= 0:
+                limit -= max(start - here, found - there)
+                here, there = start, found
+                break
+        else:
+            break
+    return False
+
+
+def _shared_length(first: str, here: int, second: str, there: int) -> int:
+    """How far both texts agree, from ``here`` in the first and ``there`` in the second."""
+    most, shared, step = min(len(first) - here, len(second) - there), 0, 1
+    while step <= most and second.startswith(first[here : here + step], there):
+        shared, step = step, step << 3
+    while step := step >> 1:
+        end = shared + step
+        if end <= most and second.startswith(first[here + shared : here + end], there + shared):
+            shared = end
+    return shared
+
+
 def pairs_within_edits(texts: Sequence[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """:func:`within_edits` for many pairs side by side, each under its own limit.
 
@@ -82,77 +121,101 @@ def _aligned(texts: list[str], pairs: np.ndarray, limits: np.ndarray, n_words: i
 
     Outside a text the band reads its neighbours, which cannot make any path cheaper.
     """
-    margin = n_words * _WORD_BITS + _COLUMNS_AT_ONCE + 64
-    places, offsets, is_exact = _places_of_symbols("".join(texts), margin)
+    margin = n_words * _WORD_BITS + _COLUMNS_AT_ONCE
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    codes = np.pad(codes.astype(np.min_scalar_type(codes.max(initial=0))), margin)
     bounds = margin + bounds_of([len(text) for text in texts])
     columns, ends = bounds[pairs[0]], bounds[pairs[0] + 1]
     surplus = np.diff(bounds)[pairs[1]] - (ends - columns)
     spare = limits - surplus
     above = spare.clip(0) // 2
     first_bits = _WORD_BITS * np.arange(n_words)[:, None]
-    rows = bounds[pairs[1]] - above + first_bits
+    rows = bounds[pairs[1]] - above
+    # The narrowest words that hold the band and a carry are the fastest.
+    word_bits = min(int(limits.max()) + 1, _WORD_BITS)
+    kind = np.min_scalar_type(1 << word_bits)
 
     def lowest(n_bits: np.ndarray) -> np.ndarray:
-        return ((1 << (n_bits - first_bits).clip(0, _WORD_BITS)) - 1).astype(np.uint64)
+        return ((1 << (n_bits - first_bits).clip(0, word_bits)) - 1).astype(kind)
 
     final_diagonal = lowest(above + surplus + 1) ^ lowest(above + surplus)
     falls = lowest(above)
-    rises = falls ^ _WORD
-    near, undecided = np.zeros(len(limits), bool), np.arange(len(limits))
+    rises = falls ^ (1 << word_bits) - 1
+    band = sliding_window_view(codes, n_words * -(word_bits // -8) * 8 + _COLUMNS_AT_ONCE - 1)
+    ahead, steps = sliding_window_view(codes, _COLUMNS_AT_ONCE), np.arange(_COLUMNS_AT_ONCE)
+    near, undecided, are_many = np.zeros(len(limits), bool), np.arange(len(limits)), True
     while len(undecided):
-        for _ in range(_COLUMNS_AT_ONCE):
-            bits = offsets.take(columns) + rows
-            matches = places[bits >> 3] >> (bits & 7).view(np.uint64)
-            sums = (matches & rises) + rises
-            while n_words > 1 and (carries := sums[:-1] >> _WORD_BITS).any():
-                sums &= _WORD
-                sums[1:] += carries
-            free = (sums ^ rises | matches | falls) & _WORD
-            free_below = free >> 1
-            if n_words > 1:
-                free_below[:-1] |= (free[1:] & 1) << _WORD_BITS - 1
-            rises_across = falls | ~(free | rises)
-            rises = (rises & free | ~(free_below | rises_across)) & _WORD
-            falls = free_below & rises_across
-            spare -= ~(free & final_diagonal).any(axis=0) & (columns < ends)
-            columns += 1
-            rows += 1
-        near[undecided] = spare >= 0
+        if are_many and len(undecided) <= _STRAGGLERS:
+            sides = ([texts[text] for text in side] for side in pairs[:, undecided].tolist())
+            plain = list(map(_plainly_within, *sides, limits[undecided].tolist()))
+            ends[plain], are_many = 0, False
+        free = _matches(ahead[columns], band[rows], n_words, kind)
+        _advance(free, rises, falls, word_bits)
+        free &= final_diagonal
+        paid = ~free.any(axis=1) & (steps[:, None] < ends - columns)
+        spare -= paid.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        columns += _COLUMNS_AT_ONCE
+        rows += _COLUMNS_AT_ONCE
         going = np.flatnonzero((spare >= 0) & (columns < ends))
-        state = undecided, spare, columns, ends, rows, rises, falls, final_diagonal
-        undecided, spare, columns, ends, rows, rises, falls, final_diagonal = (
-            values.take(going, axis=-1) for values in state
-        )
-    if not is_exact:
-        for at in np.flatnonzero(near):
-            near[at] = within_edits(texts[pairs[0, at]], texts[pairs[1, at]], int(limits[at]))
+        if len(going) < len(undecided):
+            near[undecided] = spare >= 0
+            state = undecided, spare, columns, ends, rows, rises, falls, final_diagonal
+            undecided, spare, columns, ends, rows, rises, falls, final_diagonal = (
+                values.take(going, axis=-1) for values in state
+            )
     return near
 
 
-def _places_of_symbols(text: str, margin: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """A bit vector of each symbol's places in the padded text, readable as a word from any byte.
+def _matches(columns: np.ndarray, rows: np.ndarray, n_words: int, kind: np.dtype) -> np.ndarray:
+    """By column, word and pair: a bit for each diagonal on which the two code points are equal.
 
-    With it come the bit at which each character's vector starts, and whether every character has
-    a symbol of its own. If not, distances come out too low, and can only rule pairs out.
+    ``columns`` and ``rows`` hold a run of code points for each pair. They are turned so that the
+    pairs lie side by side, and every comparison is one of long, gapless arrays.
     """
-    codes = np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), (margin, margin + 8))
-    n_bytes = len(codes) // 8
-    codes = codes[: 8 * n_bytes].astype(np.int64)
-    ranks = np.cumsum(np.bincount(codes) > 0)
-    offsets = ((ranks - 1) % _MAX_SYMBOLS * n_bytes).take(codes)
-    vectors = np.zeros(min(ranks[-1], _MAX_SYMBOLS) * n_bytes + 8, np.uint8)
-    for bit in range(8):
-        vectors[offsets[bit::8] + np.arange(n_bytes)] |= 1 << bit
-    words = np.ndarray(len(vectors) - 7, "<u8", vectors, strides=1)
-    return words, 8 * offsets, bool(ranks[-1] <= _MAX_SYMBOLS)
+    columns = columns.T.copy()
+    diagonals = sliding_window_view(rows.T.copy(), len(columns), axis=0).swapaxes(1, 2)
+    eights = (diagonals[7::8] == columns).view(np.uint8)
+    for bit in reversed(range(7)):
+        eights += eights
+        eights += (diagonals[bit::8] == columns).view(np.uint8)
+    *lower, highest = eights.reshape(n_words, -1, *columns.shape).transpose(1, 2, 0, 3)
+    words = highest.astype(kind, order="C")
+    for eight in reversed(lower):
+        words <<= 8
+        words |= eight
+    return words
+
+
+def _advance(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray, word_bits: int) -> None:
+    """Move the band over some columns, in place. Their ``matches`` become the free diagonals."""
+    one, word, width = (np.array(n, rises.dtype) for n in (1, (1 << word_bits) - 1, word_bits))
+    is_wide, last_bit = len(rises) > 1, np.array(width - one)
+    for free in matches:
+        sums = free & rises
+        sums += rises
+        while is_wide and np.count_nonzero(carries := sums[:-1] >> width):
+            sums &= word
+            sums[1:] += carries
+        sums ^= rises
+        free |= sums
+        free |= falls
+        free &= word
+        free_below = free >> one
+        if is_wide:
+            free_below[:-1] |= (free[1:] & one) << last_bit
+        rises_across = free | rises
+        rises_across ^= word
+        rises_across |= falls
+        np.bitwise_and(free_below, rises_across, out=falls)
+        rises_across |= free_below
+        rises_across ^= word
+        rises &= free
+        rises |= rises_across
 
 
 def without_common_ends(first: str, second: str) -> tuple[str, str]:
     """Both texts without what they begin and end with alike, which leaves their distance as is."""
     for _ in range(2):
-        shared, step = 0, 1 << len(first).bit_length()
-        while step := step >> 1:
-            if first[shared : shared + step] == second[shared : shared + step]:
-                shared += step
+        shared = _shared_length(first, 0, second, 0)
         first, second = first[shared:][::-1], second[shared:][::-1]
     return first, second

@@ -35,6 +35,10 @@ _FOR_MOSTLY_DISTINCT_TEXT = {
     "parquet.enable.dictionary": "false",
     "parquet.compression.codec.zstd.level": "1",
 }
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+# Where a line stands, in the order that decides which line of a class stays.
+_PLACE = ["doc_id", "digest", "line_no"]
 
 
 def dedup_lines(
@@ -81,13 +85,13 @@ def without_repeated_lines(
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(place, line, node) for each line with a word; ``node`` is a 128-bit digest of the line."""
+    """The place of each ``line`` with a word, and its ``node``: a 128-bit digest of the line."""
     # Were the lines a column first, Spark would infer filters on it that split the text again.
     return (
         documents.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_word(F.col("line")))
-        .selectExpr("struct(document, line_no) AS place", "line", "unhex(md5(line)) AS node")
+        .selectExpr("document.*", "line_no", "line", "unhex(md5(line)) AS node")
     )
 
 
@@ -103,7 +107,27 @@ def _removals(
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
     if not 0 <= edit_percent < 100:
         raise ValueError("edit_percent must be at least 0 and below 100")
-    lines = _lines(documents)
+    spark = documents.sparkSession
+    # A join needs no sorting where Spark measures that one side is small in every partition.
+    unsorted = {_HASH_JOIN_BYTES: spark.conf.get(_PARTITION_BYTES, None) or "64m"}
+    with overriding(spark, _FOR_MOSTLY_DISTINCT_TEXT | unsorted):
+        places = _classes(_lines(documents), max_edits, min_length, tile_lines, edit_percent)
+        firsts = places.groupBy("root").agg(F.min(F.struct(*_PLACE)).alias("kept"))
+        kept = firsts.selectExpr("root", *(f"kept.{name} AS kept_{name}" for name in _PLACE))
+        removal = F.struct("line_no", "kept_doc_id", "kept_line_no")
+        return store(
+            lookup(places, kept, ["root"], "inner")
+            .where(" OR ".join(f"NOT {name} <=> kept_{name}" for name in _PLACE))
+            .groupBy("digest", "doc_id")
+            .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+            .selectExpr("struct(doc_id, digest) AS document", "removed")
+        )
+
+
+def _classes(
+    lines: DataFrame, max_edits: int, min_length: int, tile_lines: int, edit_percent: int
+) -> DataFrame:
+    """Stored places with the ``root`` of their class, at least for all lines that are not alone."""
     if edit_percent:
         long_from = max(math.ceil(100 * (max_edits + 1) / edit_percent), min_length)
         numbered = _numbered(lines)
@@ -118,35 +142,25 @@ def _removals(
         lines = sieved(numbered, linked.union(copied), "hash")
     else:
         links = _links(lines, max_edits, min_length, tile_lines)
-    places = store(with_roots(lines.select("place", "node"), links).drop("node"))
-    firsts = places.groupBy("root").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
-    removal = F.expr(
-        "struct(place.line_no, kept.document.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
-    )
-    return store(
-        lookup(places, firsts.where("n > 1"), ["root"], "inner")
-        .where("place != kept")
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-    )
+    return store(with_roots(lines.select(*_PLACE, "node"), links).drop("node"))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """The ``lines`` stored, each with an ``id``, its ``length`` and a ``hash`` of its node."""
-    # As a generator's output, the digest is not computed again for its hash.
-    digested = lines.withColumn("node", F.explode(F.array("node")))
-    added = "monotonically_increasing_id() AS id", "bigint(length(line)) AS length"
-    with overriding(lines.sparkSession, _FOR_MOSTLY_DISTINCT_TEXT):
-        return store(digested.selectExpr("*", *added, "xxhash64(node) AS hash"))
+    """The ``lines`` stored, each with an ``id``, its ``length`` and a ``hash`` of its node.
+
+    Each file is in order of length, so a scan for some lengths skips the pages of all others.
+    """
+    measured = lines.selectExpr("*", "bigint(length(line)) AS length")
+    added = "monotonically_increasing_id() AS id", "xxhash64(node) AS hash"
+    return store(measured.sortWithinPartitions("length").selectExpr("*", *added))
 
 
 def _once_each(numbered: DataFrame, copied: DataFrame) -> DataFrame:
     """(id, length, line) for each distinct line. Only those that may be ``copied`` are shuffled."""
     doubtful = sieved(numbered, copied, "hash").select("length", "line").distinct()
     # Ids that follow each other pack well, so these lines get new ones, above all others.
-    renumbered = doubtful.withColumn("id", F.monotonically_increasing_id() + (1 << 62))
-    with overriding(numbered.sparkSession, _FOR_MOSTLY_DISTINCT_TEXT):
-        firsts = store(renumbered)
+    new_id = F.monotonically_increasing_id() + (1 << 62)
+    firsts = store(doubtful.sortWithinPartitions("length").withColumn("id", new_id))
     return sieved_out(numbered, copied, "hash").select(firsts.columns).unionByName(firsts)
 
 

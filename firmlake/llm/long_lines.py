@@ -37,7 +37,11 @@ _LINKS = "src binary, dst binary"
 # The lines that share a commoner segment are not expanded into pairs.
 _CROWD = 64
 _PAIRS_AT_ONCE = 4096
+_MAX_WAITING = 1 << 19
+_WORTH_SPARING = 256
 _GLANCE = 8
+# Longer lines count their bigrams in two bytes, as counts that wrap would hide how they differ.
+_NARROW_LENGTH = 1024
 _SIEVE_BITS = 24
 
 
@@ -50,7 +54,7 @@ def links(lines: DataFrame, edit_percent: int, min_length: int) -> DataFrame:
     lines = lines.where(F.col("length") >= min_length).select("id", "length", "line")
     found = anchors.candidates(lines, edit_percent)
     wanted = store(
-        found.selectExpr("explode(array_compact(array(host, guest))) AS id", "guest")
+        found.selectExpr("explode(array(host, nvl(guest, host))) AS id", "guest")
         .groupBy("id")
         .agg(F.max(F.isnull("guest")).alias("crowded"))
     )
@@ -130,9 +134,12 @@ class _Tile:
         self.lengths = lengths_of(self.lines)
         self.limits = self.lengths * edit_percent // 100
         self.classes = np.arange(len(rows))
-        self._waiting: list[np.ndarray] = []
-        self._n_waiting = 0
-        self._bigrams = np.zeros((len(rows), 256), np.uint8)
+        # Three rows each: hosts, guests, and by how much their bigram counts differ.
+        self._waiting = [np.empty((3, 0), np.int32)]
+        self._n_waiting, self._n_due = 0, _PAIRS_AT_ONCE
+        is_narrow = self.lengths.max() <= _NARROW_LENGTH
+        self._bigrams = np.zeros((len(rows), 256), np.uint8 if is_narrow else np.uint16)
+        self._totals = np.uint16 if is_narrow else np.uint32
         self._counted = np.zeros(len(rows), bool)
 
     def join(self, group: np.ndarray, texts: list[str]) -> None:
@@ -212,21 +219,55 @@ class _Tile:
                 self._bigrams[fresh] = _bigram_counts([self.lines[line] for line in fresh])
                 self._counted[fresh] = True
             before, after = self._bigrams[pairs]
-            changed = np.minimum(after - before, before - after).sum(axis=1, dtype=np.uint16)
-            self._waiting.append(pairs[:, changed <= 4 * self.limits[pairs[0]]])
+            changed = np.minimum(after - before, before - after).sum(axis=1, dtype=self._totals)
+            possible = changed <= 4 * self.limits[pairs[0]]
+            self._waiting.append(np.vstack([pairs, changed])[:, possible].astype(np.int32))
             self._n_waiting += self._waiting[-1].shape[1]
-            if self._n_waiting >= _PAIRS_AT_ONCE:
+            if self._n_waiting >= _MAX_WAITING:
                 self.verify_waiting()
+            elif self._n_waiting >= self._n_due:
+                self._verify_likeliest()
 
     def verify_waiting(self) -> None:
-        """Align the pairs gathered so far, and merge the classes of those that are near."""
+        """Settle all pairs gathered so far, and merge the classes of those that are near."""
         if self._n_waiting:
-            pairs = np.concatenate(self._waiting, axis=1)
-            near = pairs_within_edits(self.lines, pairs, self.limits[pairs[0]])
-            if near.any():
-                merged = least_linked(len(self.lines), *self.classes[pairs[:, near]])
-                self.classes = merged[self.classes]
-        self._waiting, self._n_waiting = [], 0
+            self._verify_likeliest()
+            (waiting,) = self._waiting
+            for start in range(0, self._n_waiting, _PAIRS_AT_ONCE):
+                self._verify(self._apart(waiting[:2, start : start + _PAIRS_AT_ONCE]))
+            self._keep_waiting(waiting[:, :0])
+
+    def _verify_likeliest(self) -> None:
+        """Align just the likeliest pair of each class, for as long as that spares many others."""
+        waiting = self._apart(np.concatenate(self._waiting, axis=1))
+        lesser, greater = waiting[:2].min(axis=0), waiting[:2].max(axis=0)
+        keys, order = sorted_with_order(lesser * np.int64(len(self.lines)) + greater)
+        waiting = waiting.take(order[bounds_of_equal(keys)[:-1]], axis=1)
+        n_spared = waiting.shape[1]
+        while n_spared >= _WORTH_SPARING:
+            n_pairs = waiting.shape[1]
+            ranks = waiting[2] * np.int64(n_pairs) + np.arange(n_pairs)
+            sides, best = self.classes.take(waiting[:2]), np.full(len(self.lines), ranks.max())
+            for side in sides:
+                np.minimum.at(best, side, ranks)
+            chosen = (best.take(sides) == ranks).any(axis=0)
+            self._verify(waiting[:2, chosen])
+            waiting = self._apart(waiting.compress(~chosen, axis=1))
+            n_spared = n_pairs - np.count_nonzero(chosen) - waiting.shape[1]
+        self._keep_waiting(waiting)
+
+    def _keep_waiting(self, waiting: np.ndarray) -> None:
+        self._waiting, self._n_waiting = [waiting], waiting.shape[1]
+        self._n_due = 4 * self._n_waiting + _PAIRS_AT_ONCE
+
+    def _apart(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs.compress(self.classes.take(pairs[0]) != self.classes.take(pairs[1]), axis=1)
+
+    def _verify(self, pairs: np.ndarray) -> None:
+        near = pairs_within_edits(self.lines, pairs, self.limits[pairs[0]])
+        if near.any():
+            merged = least_linked(len(self.lines), *self.classes[pairs[:, near]])
+            self.classes = merged[self.classes]
 
 
 def _cores(texts: list[str], crowd: np.ndarray) -> list[str]:
@@ -283,11 +324,11 @@ def _spans(owners: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np
 
 
 def _bigram_counts(texts: list[str]) -> np.ndarray:
-    """Each text's bigrams, counted in 256 bins. Counts wrap at 256, which only hides gaps."""
-    counts = np.empty((len(texts), 256), np.uint8)
+    """Each text's bigrams, counted in 256 bins. Counts may wrap, which only hides gaps."""
+    counts = np.empty((len(texts), 256), np.uint16)
     for run, codes, bounds in coded_blocks(texts):
         owners = owners_of(bounds)
         bins = owners << 8 | (hashes_at(codes, slice(len(codes)), 2) >> 56).view(np.int64)
         seen = np.bincount(bins[:-1][np.diff(owners) == 0], minlength=len(bounds) - 1 << 8)
-        counts[run] = seen.reshape(-1, 256) & 255
+        counts[run] = seen.reshape(-1, 256)
     return counts

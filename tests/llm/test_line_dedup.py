@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from firmlake.llm import anchors, line_dedup, long_lines, queries, segments
+from firmlake.llm import anchors, banded_distance, line_dedup, long_lines, queries, segments
 from firmlake.llm.banded_distance import pairs_within_edits, within_edits
 from firmlake.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.corpus import (
@@ -70,6 +70,58 @@ def test_variants_that_share_many_segments_are_not_compared_again_for_each(monke
     assert 20 < len(linked) < 180
 
 
+def test_variants_are_seldom_aligned_twice_or_when_other_links_join_them(monkeypatch):
+    # Made-up variants of one line, damaged on purpose so that most of them are near each other.
+    writer, aligned = Writer(10), []
+    original = " ".join(writer.words(60))
+    lines = [writer.mistyped(original, 22 if n % 15 == 0 else 4) for n in range(150)]
+
+    def watched(texts, pairs, limits):
+        near = pairs_within_edits(texts, pairs, limits)
+        aligned.extend(zip(map(frozenset, pairs.T.tolist()), near.tolist()))
+        return near
+
+    monkeypatch.setattr(long_lines, "pairs_within_edits", watched)
+    sides = dict.fromkeys(["indexed", "probing"], [True] * len(lines))
+    tile = pa.record_batch({"node": lines, "line": lines, **sides})
+    links = long_lines._join_tiles(tile, np.array([0, len(lines)]), 5).to_pydict()
+    linked = set(zip(links["src"], links["dst"]))
+    expected = groups(lines, lambda *pair: within_edits(*pair, min(map(len, pair)) // 20))
+    assert groups(lines, lambda *pair: pair in linked) == expected
+    assert 130 < len(linked) <= sum(near for _, near in aligned) < 2 * len(lines)
+    assert len(aligned) - len(set(aligned)) < len(lines)
+
+
+@pytest.mark.parametrize("letters", ["ab ", "abcdefghijklmnop ", "aé一😀 "])
+@pytest.mark.parametrize("most", [6, 7, 14, 15, 30, 31, 55, 56, 130])
+def test_pairs_at_and_just_beyond_their_limit_are_told_apart_in_bands_of_any_width(letters, most):
+    # Made-up texts, in which short stretches are replaced on purpose.
+    writer, texts = Writer(most), []
+    for _ in range(200):
+        text = copy = "".join(writer.choices(letters, k=writer.randint(most, 6 * most)))
+        for _ in range(writer.randint(1, most // 2)):
+            at, new = writer.randint(0, len(copy)), writer.choices(letters, k=writer.randrange(5))
+            copy = copy[:at] + "".join(new) + copy[at + writer.randrange(5) :]
+        texts += sorted([text, copy], key=len)
+    plain = [text.translate(str.maketrans("é一😀", "EOS")) for text in texts]
+    measured = duckdb.execute("SELECT levenshtein(unnest(?), unnest(?))", [plain[::2], plain[1::2]])
+    distances = np.array(measured.fetchall()).ravel()
+    limits = (distances - np.arange(len(distances)) % 2).clip(0, most)
+    pairs, expected = np.arange(len(texts)).reshape(-1, 2).T, (distances <= limits).tolist()
+    assert pairs_within_edits(texts, pairs, limits).tolist() == expected
+    assert list(map(within_edits, texts[::2], texts[1::2], limits.tolist())) == expected
+
+
+def test_long_copies_with_a_few_changes_are_not_aligned_to_their_ends(monkeypatch):
+    # Made-up copies of a long line, damaged on purpose by far fewer edits than they are allowed.
+    writer, advance, steps = Writer(11), banded_distance._advance, []
+    line = " ".join(writer.words(2000))
+    texts = sorted((writer.mistyped(line, 10) for _ in range(41)), key=len)
+    monkeypatch.setattr(banded_distance, "_advance", lambda *state: steps.append(advance(*state)))
+    assert pairs_within_edits(texts, np.arange(40) + [[0], [1]], np.full(40, 200)).all()
+    assert len(steps) == 1
+
+
 def brute_force(texts, max_edits, min_length):
     def are_linked(first, second):
         if min(len(first), len(second)) < min_length or abs(len(first) - len(second)) > max_edits:
@@ -193,6 +245,17 @@ def test_lines_that_share_one_rare_segment_or_only_repeat_themselves_are_no_cand
     assert candidates_of(table, lines, 5) - {(81, 0)} == {(0, 81)}
 
 
+def test_a_pair_is_not_stored_as_a_row_for_each_segment_that_it_shares(table, written):
+    # Made-up lines, each with a copy that is one character longer.
+    writer, lines = Writer(12), []
+    for _ in range(20):
+        line = "".join(writer.choices("abcdefghijklmnopqrstuvwxyz", k=1000))
+        lines += [line, f"{line}#"]
+    found = candidates_of(table, lines, 5)
+    assert {tuple(sorted(pair)) for pair in found} == {(n, n + 1) for n in range(0, 40, 2)}
+    assert max(len(stored.rows) for stored in written) == len(found)
+
+
 @pytest.mark.parametrize("edit_percent", [1, 5, 10])
 def test_copies_that_are_shifted_as_far_as_their_edits_allow_are_candidates(table, edit_percent):
     # Made-up lines, each with a copy that spends all its edits at its two ends.
