backoff_scores (op4): count and look up n-grams in one shuffle

Symptom: Scoring 0.51 GB of documents wrote and read 5542 MB of shuffle, 10.9 times the input.
Evidence: Each order's n-grams were exploded and shuffled by bucket twice, to count and to look up (2020 MB for the second trip), and the count tables were shuffled back to the buckets they came from (289 MB).
Fix: Join each partition of a count table in the task that builds it. Corpora large enough to need several lanes still store the table and send it to each lane.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 573 -> 472 s, shuffle 5.99 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.94 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3960 -> 2987 s, shuffle 61.10 -> 37.10 GB, spill 0.00 -> 0.00 GB, read 48.02 -> 30.34 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 295 -> 249 s, shuffle 1.65 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.84 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,7 +2,8 @@
 
 For each order the documents are exploded into hashed n-grams. Grouped by hash they give a count
 table; joined to that table they get their counts; and back with their documents they are summed
-into scores. The model is never collected or broadcast, and it grows with the corpus.
+into scores. The model is never collected or broadcast, and it grows with the corpus. Each partition
+of a count table is joined in the task that builds it, so grouping and joining share one shuffle.
 
 One Spark row per n-gram would shuffle many times the corpus. So documents are kept in blocks of a
 few megabytes, and a row of the exploded table packs all distinct n-grams that a block has in one
@@ -56,6 +57,8 @@ _FOR_HUGE_ROWS = {
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
+_COUNTS = "bucket long, gram long, count long"
+_ANSWERS = "block long, bucket long, totals binary"
 
 
 def score_documents(
@@ -168,8 +171,8 @@ class _Block:
 def _answers(blocks: DataFrame, n: int, n_buckets: int, n_lanes: int) -> DataFrame:
     """(block, bucket, totals, n), stored: the corpus counts of every block's n-grams."""
     ngrams = _exploded(blocks, n, n_buckets)
-    with Snapshot(_count_table(ngrams)) as counts:
-        return materialize(_with_counts(ngrams, counts, n_lanes)).withColumn("n", F.lit(n))
+    answers = _joined_in_place(ngrams) if n_lanes == 1 else _joined_in_lanes(ngrams, n_lanes)
+    return answers.withColumn("n", F.lit(n))
 
 
 def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
@@ -195,41 +198,51 @@ def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     return blocks.select("block", "sizes", "vocabulary", "ranks").mapInArrow(explode, schema)
 
 
-def _count_table(ngrams: DataFrame) -> DataFrame:
-    """(bucket, gram, count). A gram seen once is known to no other document, so it needs no row."""
+def _joined_in_place(ngrams: DataFrame) -> DataFrame:
+    """The stored answers, where one lane holds all n-grams that a bucket's counts are made of."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.empty((2, 0), np.int64)
-        for batch in batches:
-            grams, order = sorted_with_order(np.append(grams, _unpacked(batch["grams"], np.int64)))
-            running = bounds_of(np.append(counts, _unpacked(batch["counts"], np.int32)).take(order))
-            bounds = bounds_of_equal(grams)
-            grams, counts = grams.take(bounds[:-1]), np.diff(running.take(bounds))
-        shared = np.flatnonzero(counts > 1)
-        bucket = pa.repeat(batch["bucket"][0], len(shared))
-        yield pa.record_batch({"bucket": bucket, "gram": grams[shared], "count": counts[shared]})
+    def count_and_join(asking: pa.Table) -> pa.Table:
+        return _with_counts(asking, pa.Table.from_batches(_count_table(asking.to_batches())))
 
-    schema = "bucket long, gram long, count long"
-    return ngrams.drop("block").groupBy("bucket").applyInArrow(add_up, schema)
+    return materialize(ngrams.groupBy("bucket").applyInArrow(count_and_join, _ANSWERS))
 
 
-def _with_counts(ngrams: DataFrame, counts: DataFrame, n_lanes: int) -> DataFrame:
-    """(block, bucket, totals): the left join of the packed n-grams to their count table."""
+def _joined_in_lanes(ngrams: DataFrame, n_lanes: int) -> DataFrame:
+    """The same for buckets too long to hold: they are counted as a stream, and joined by lane."""
+    lanes = F.sequence(F.lit(0), F.lit(n_lanes - 1))
+    counted = ngrams.drop("block").groupBy("bucket").applyInArrow(_count_table, _COUNTS)
+    asking = ngrams.drop("counts").withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
+    with Snapshot(counted) as counts:
+        return materialize(
+            asking.groupBy("bucket", "lane")
+            .cogroup(counts.withColumn("lane", F.explode(lanes)).groupBy("bucket", "lane"))
+            .applyInArrow(_with_counts, _ANSWERS)
+        )
 
-    def join(asking: pa.Table, table: pa.Table) -> pa.Table:
-        grams, bounds = raw_bytes(asking["grams"].combine_chunks())
-        rows = pc.index_in(grams.view(np.int64), table["gram"].combine_chunks())
-        totals = table["count"].take(rows).fill_null(0).to_numpy()
-        packed = binaries(totals, bounds // 8)
-        return asking.select(["block", "bucket"]).append_column("totals", packed)
 
-    asking = ngrams.drop("counts").withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
-    table = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    return (
-        asking.groupBy("bucket", "lane")
-        .cogroup(table.groupBy("bucket", "lane"))
-        .applyInArrow(join, "block long, bucket long, totals binary")
-    )
+def _count_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, gram, count) for the n-grams of one bucket.
+
+    A gram seen once is known to no other document, so it needs no row.
+    """
+    grams, counts = np.empty((2, 0), np.int64)
+    for batch in batches:
+        grams, order = sorted_with_order(np.append(grams, _unpacked(batch["grams"], np.int64)))
+        running = bounds_of(np.append(counts, _unpacked(batch["counts"], np.int32)).take(order))
+        bounds = bounds_of_equal(grams)
+        grams, counts = grams.take(bounds[:-1]), np.diff(running.take(bounds))
+    shared = np.flatnonzero(counts > 1)
+    bucket = pa.repeat(batch["bucket"][0], len(shared))
+    yield pa.record_batch({"bucket": bucket, "gram": grams[shared], "count": counts[shared]})
+
+
+def _with_counts(asking: pa.Table, table: pa.Table) -> pa.Table:
+    """(block, bucket, totals): the left join of a bucket's packed n-grams to its count table."""
+    grams, bounds = raw_bytes(asking["grams"].combine_chunks())
+    rows = pc.index_in(grams.view(np.int64), table["gram"].combine_chunks())
+    totals = table["count"].take(rows).fill_null(0).to_numpy()
+    packed = binaries(totals, bounds // 8)
+    return asking.select(["block", "bucket"]).append_column("totals", packed)
 
 
 def _summed(

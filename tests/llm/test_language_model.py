@@ -51,6 +51,24 @@ def test_the_number_of_tasks_grows_with_the_words(spark, table, written):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
+def test_the_ngrams_of_each_order_are_shuffled_once(table, written):
+    rows = [(n, f"a b c {n % 7} d") for n in range(40)]
+    assert_same_rows(score_documents(table(rows)), brute_force(rows, 3))
+    plans = "\n".join(write.plan for write in written)
+    assert plans.count("Exchange hashpartitioning(bucket") == 3
+    assert "Broadcast" not in plans
+
+
+def test_odd_rows_score_alike_in_one_lane_and_in_several(table):
+    texts = [None, "", " \n", "a", "a b", "a b c", "A b c a b c", "b c d e"]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts] + [(2, "x y x y z")]
+    whole, split = (
+        score_documents(table(rows), block_bytes=600, blocks_per_lane=n) for n in (100, 4)
+    )
+    assert_same_rows(whole, brute_force(rows, 3))
+    assert sorted(map(repr, whole.collect())) == sorted(map(repr, split.collect()))
+
+
 def test_a_lone_document_cannot_vouch_for_itself(table):
     (scored,) = score_documents(table([(1, "so so so")]), order=2).collect()
     assert scored.n_matched == [3, 0, 0]
