predicted_languages (op7): count character n-grams text by text

Symptom: Naming the languages of 0.51 GB of documents took 225 CPU s/GB, 186 of them in Python.
Evidence: In a line profile of prediction, about two thirds of the time went into building (text, n-gram) keys and sorting all three million of a block at once.
Fix: Keep each text's n-grams together, and let tally sort every owner's items on their own when the owners ascend and have enough items. The counts and their order are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 393 -> 280 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2389 -> 1448 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 204 -> 183 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,6 +5,7 @@ longer than a block makes a larger one, since no text is ever cut short.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 # What a row weighs on top of its text, so that short texts cannot crowd a block either.
 _ROW_BYTES = 256
+# With fewer items than this for each owner, a call to sort them costs more than it saves.
+_LONG_RUN = 128
 
 
 def runs(costs: np.ndarray, limit: int) -> Iterator[slice]:
@@ -104,14 +107,34 @@ def sums_by_run(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def tally(owners: np.ndarray, items: np.ndarray, n_items: int) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of an owner and an item below ``n_items``, sorted, and their counts."""
-    narrowest = np.min_scalar_type((int(owners.max(initial=0)) + 1) * n_items)
+    """The distinct pairs of an owner and an item below ``n_items``, sorted, and their counts.
+
+    Ascending ``owners`` cost least, since the items of each can be sorted on their own.
+    """
+    n_owners = int(owners.max(initial=0)) + 1
+    narrowest = np.min_scalar_type(n_owners * n_items)
+    if len(items) >= _LONG_RUN * n_owners and (owners[1:] >= owners[:-1]).all():
+        return _tally_by_owner(owners, items, narrowest)
     keys = owners.astype(narrowest) * narrowest.type(n_items) + items.astype(narrowest)
     keys, counts = np.unique(keys, return_counts=True)
     owners = keys // n_items
     return owners, keys - owners * n_items, counts
 
 
+def _tally_by_owner(
+    owners: np.ndarray, items: np.ndarray, dtype: np.dtype
+) -> tuple[np.ndarray, ...]:
+    """Many small sorts take fewer steps than one large sort, and fit the processor's cache."""
+    items = items.astype(dtype)
+    stops = np.searchsorted(owners, np.arange(int(owners[-1]) + 1, dtype=owners.dtype), "right")
+    for start, stop in pairwise([0, *stops.tolist()]):
+        items[start:stop].sort()
+    changes = np.concatenate([[True], items[1:] != items[:-1], [True]])
+    changes[stops] = True
+    bounds = np.flatnonzero(changes)
+    return owners.take(bounds[:-1]).astype(dtype), items.take(bounds[:-1]), np.diff(bounds)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the bounds of each."""
     bounds = bounds_of(pc.binary_length(values).to_numpy())

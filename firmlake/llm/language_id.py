@@ -151,12 +151,12 @@ def _ngram_profile(texts: pa.Array) -> SparseRows:
     codes = np.frombuffer(gap.join([*lowered.to_pylist(), ""]).encode("utf-32-le"), "<u4")
     codes = np.where(codes < 128, _FOLDED_ASCII.take(codes, mode="clip"), codes)
     lengths = pc.utf8_length(lowered).to_numpy() + len(gap)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
-    grams, features = np.zeros_like(codes), []
+    numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts)))
+    owners = np.repeat(numbers, lengths * np.int64(_LONGEST_NGRAM))
+    # The n-grams that end in one character lie side by side, which keeps those of a text together.
+    grams, features = np.zeros_like(codes), np.empty((len(codes), _LONGEST_NGRAM), np.uint32)
     for back in range(_LONGEST_NGRAM):
         grams = ((grams ^ grams >> 15) + np.roll(codes, back)) * np.uint32(0x9E3779B1)
-        features.append(grams >> 32 - _FEATURE_BITS)
-    rows = SparseRows.counted(
-        np.tile(owners, _LONGEST_NGRAM), np.concatenate(features), len(texts), 1 << _FEATURE_BITS
-    )
+        features[:, back] = grams >> 32 - _FEATURE_BITS
+    rows = SparseRows.counted(owners, features.ravel(), len(texts), 1 << _FEATURE_BITS)
     return rows.with_values(np.sqrt(rows.values)).normalised()

@@ -1,4 +1,8 @@
+import tracemalloc
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from firmlake.llm import language_id
@@ -8,6 +12,16 @@ from tests.support.tables import assert_same_rows
 COLUMNS = "doc_id long, text string, lang string"
 
 
+def peak_bytes(compute, *arguments):
+    compute(*arguments)
+    tracemalloc.start()
+    try:
+        compute(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_held_out_texts_get_their_language(table):
     writer = Writer(1)
     languages = writer.choices(["en", "de", "fr", "el"], [30, 8, 8, 1], k=900)
@@ -43,3 +57,20 @@ def test_decoding_corrects_wrong_bits(n_languages, n_errors):
     flips = np.tile(np.where(np.arange(codes.shape[1]) < n_errors, -1, 1), (n_languages, 1))
     received = codes * np.random.default_rng(1).permuted(flips, axis=1)
     assert model.decode(received).argmax(axis=1).tolist() == list(range(n_languages))
+
+
+@pytest.mark.parametrize("repeats", [1, 300])
+def test_a_profile_holds_the_ngram_counts_of_its_own_text(repeats):
+    texts = [text * repeats for text in ["", " ", "a", "a", "Über 12 ÜBEL!", "", "語言😀\0x", "7"]]
+    rows = language_id._ngram_profile(pa.array(texts))
+    for text, values in zip(texts, np.split(rows.values, rows.bounds[1:-1]), strict=True):
+        folded = "".join(c if c.isalpha() or not c.isascii() else " " for c in text.lower())
+        ends, padded = range(3, len(folded) + 5), f"  {folded}  "
+        counts = Counter(padded[end - n : end] for end in ends for n in (1, 2, 3))
+        assert sorted(values**2 * counts.total()) == pytest.approx(sorted(counts.values()))
+
+
+def test_counting_takes_under_sixteen_bytes_for_each_ngram():
+    texts = [Writer(n).prose(400) for n in range(100)]
+    n_ngrams = 3 * sum(map(len, texts))
+    assert peak_bytes(language_id._ngram_profile, pa.array(texts)) < 16 * n_ngrams
