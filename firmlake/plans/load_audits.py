layer_reconciliation: shuffle bronze keys once instead of twice

Symptom: Reconciling 53 MB of tables wrote and read 64 MB of shuffle, although only their keys are needed.
Evidence: Bronze keys were shuffled by month, shard and key to drop repeats (27 MB), and then nearly all of them again by key alone to be joined with silver (28 MB).
Fix: Group bronze and silver together by key, with the set of shards that deliver each key, so a hot key is still thinned out before the shuffle. Row totals come from a scan of the two shard columns, and the small result is stored when reconcile is called.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 268 s, shuffle 0.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 929 -> 807 s, shuffle 4.34 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 317 -> 305 s, shuffle 0.71 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from firmlake.entities import COMPANIES, ENTITIES, PARTNERS, Entity
 from firmlake.functions import clock, names
 from firmlake.operators.joins import lookup, stack
+from firmlake.session import overriding
 from firmlake.storage.lake import Lake
 from firmlake.storage.scratch import materialize
 
 SHORT_LOAD_SHARE = 0.75
 
+# Spark sorts anyway to collect sets for more than a few keys, but would then hold each key twice.
+_COLLECTING_BY_SORT = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def load_sizes(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """(table_name, ano_mes, lote, data_carga, n_rows) for every load of the given bronze tables."""
@@ -121,19 +125,46 @@ def column_profile(entity: Entity, bronze: DataFrame) -> DataFrame:
 
 def reconcile(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per shard, its rows divided into unusable keys, known keys, new keys and repeats."""
-    keys = entity.clean(bronze).groupBy("ano_mes", "lote", *entity.key).count()
-    stored = silver.select(*entity.key).distinct().withColumn("stored", F.lit(True))
-    unusable, copies, known = entity.has_null_key(), F.col("count"), F.col("stored").isNotNull()
+    shard = ["ano_mes", "lote"]
+    sizes = bronze.groupBy(F.lit(entity.bronze_name).alias("table_name"), *shard).agg(
+        F.count("*").alias("n_rows")
+    )
+    keys = (
+        _distinct_keys(entity, bronze, silver)
+        .groupBy(shard)
+        .agg(
+            F.sum("n_unusable").alias("n_null_key"),
+            F.count_if("known").alias("n_known"),
+            F.count_if(F.expr("n_unusable = 0 AND NOT known")).alias("n_new"),
+        )
+    )
+    counts = lookup(sizes, keys, shard, nulls_match=True)
+    repeats = F.expr("n_rows - n_null_key - n_known - n_new")
+    with overriding(bronze.sparkSession, _COLLECTING_BY_SORT):
+        return materialize(counts.withColumn("n_repeats", repeats))
+
+
+def _distinct_keys(entity: Entity, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """(ano_mes, lote, known, n_unusable) for every distinct key of every shard.
+
+    One shuffle by key serves both to drop repeats and to meet silver. A task sends each key once,
+    with the set of its shards, so even a hot key grows only with the number of shards. A key that
+    holds a null is grouped by its shard too, which counts its rows there and parts it from silver.
+    """
+    shard = F.struct("ano_mes", "lote")
+    delivered = entity.clean(bronze).select(
+        *entity.key, shard.alias("shard"), F.when(entity.has_null_key(), shard).alias("unusable_in")
+    )
+    stored = silver.select(*entity.key, F.lit(True).alias("stored"))
     return (
-        keys.join(stored, list(entity.key), "left")
-        .groupBy(F.lit(entity.bronze_name).alias("table_name"), "ano_mes", "lote")
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*entity.key, "unusable_in")
         .agg(
-            F.sum(copies).alias("n_rows"),
-            F.sum(F.when(unusable, copies).otherwise(0)).alias("n_null_key"),
-            F.count_if(known).alias("n_known"),
-            F.count_if(~unusable & ~known).alias("n_new"),
-            F.sum(F.when(unusable, 0).otherwise(copies - 1)).alias("n_repeats"),
+            F.collect_set("shard").alias("shards"),
+            F.max("stored").isNotNull().alias("known"),
+            F.count("unusable_in").alias("n_unusable"),
         )
+        .select(F.inline("shards"), "known", "n_unusable")
     )
 
 

@@ -1,9 +1,10 @@
 """Worked examples of findings that random tables rarely contain. All rows are made up."""
 
+import re
 from datetime import UTC, datetime
 
 from firmlake.queries import audits, history
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.tables import assert_same_rows, final_plan, write_tables
 
 LOADED, RERUN = (datetime(2025, 10, day, tzinfo=UTC) for day in (1, 2))
 
@@ -92,3 +93,44 @@ def test_a_number_is_repaired_only_to_one_known_company(spark, tmp_path):
     expected = [(retyped, 2, 1, meant), (swapped, 1, 1, meant)]
     expected += [(stranger, 1, 0, None), (torn, 1, 2, None)]
     assert_same_rows(audits.check_digit_repairs(spark, write_tables(tmp_path, tables)), expected)
+
+
+def test_reconciliation_accounts_for_nulls_repeats_and_keys_in_several_shards(spark, tmp_path):
+    def partner(cnpj, document, kind, **values):
+        return row(cnpj, documento_socio=document, tipo_socio=kind, **values)
+
+    tables = {
+        "bronze_empresas": [
+            *(row(cnpj) for cnpj in ("1", " 1 ", "2", "2", "2", None, " ")),
+            *(row(cnpj, ano_mes=None, lote=None) for cnpj in ("1", "2")),
+            row(None, lote="2"),
+        ],
+        "silver_empresas": [row(cnpj) for cnpj in ("1", "1", "9", None)],
+        "bronze_socios": [
+            *(partner("1", document, "2") for document in ("7", "7.", "8", "", "-", None)),
+            *(partner("1", "7", kind, ano_mes="2025-08") for kind in ("02", "1", "x")),
+        ],
+        "silver_socios": [
+            partner("1", *key) for key in [("7", 2), ("7", 2), ("", 2), (None, 2), ("7", None)]
+        ],
+    }
+    found = audits.layer_reconciliation(spark, write_tables(tmp_path, tables, n_files=3))
+    expected = [
+        ("bronze_empresas", "2025-07", "1", 7, 2, 1, 1, 3),
+        ("bronze_empresas", "2025-07", "2", 1, 1, 0, 0, 0),
+        ("bronze_empresas", None, None, 2, 0, 1, 1, 0),
+        ("bronze_socios", "2025-07", "1", 6, 1, 2, 1, 2),
+        ("bronze_socios", "2025-08", "1", 3, 1, 1, 1, 0),
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_reconciliation_thins_out_keys_and_shuffles_them_once(spark, tmp_path, written):
+    rows = [row(str(n % 5), lote=str(n % 2)) for n in range(30)]
+    names = ["bronze_empresas", "bronze_socios", "silver_empresas", "silver_socios"]
+    found = audits.layer_reconciliation(spark, write_tables(tmp_path, dict.fromkeys(names, rows)))
+    plans = "\n".join([*(write.plan for write in written), final_plan(found)])
+    shuffled = re.findall(r"Exchange hashpartitioning\(.*cnpj.*\n(.*)", plans)
+    assert len(shuffled) == 2 and all("partial_" in step for step in shuffled)
+    assert not re.search("Join.*cnpj", plans)
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
